@@ -49,6 +49,14 @@ EXPECTATIONS = {
     "coin_list": (["coin_id", "symbol", "name"], ["coin_id", "symbol", "name"]),
 }
 
+_WITHOUT_NAN_SQL = """
+    SELECT * REPLACE (
+        if(isnan(seen_at), NULL, seen_at) AS seen_at, if(isnan(rating), NULL, rating) AS rating,
+        if(isnan(legacy_score), NULL, legacy_score) AS legacy_score
+    )
+    FROM entity_records
+"""
+
 
 def _entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "entity_records")
@@ -76,17 +84,10 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = c
     return spark.createDataFrame(judged, "column_name string, total_rows bigint, missing bigint, kept boolean")
 
 
-DROP_SPARSE_COLUMNS_SQL = """
-    WITH present AS (
-        SELECT count(COLUMNS(*)) FROM (
-            SELECT * REPLACE (nullif(seen_at, 'NaN') AS seen_at, nullif(rating, 'NaN') AS rating,
-                              nullif(legacy_score, 'NaN') AS legacy_score)
-            FROM entity_records
-        )
-    )
-    SELECT column_name, (SELECT count(*) FROM entity_records) AS total_rows, total_rows - filled AS missing,
-           missing * 100 <= total_rows * 95 AS kept
-    FROM (UNPIVOT present ON COLUMNS(*) INTO NAME column_name VALUE filled)
+DROP_SPARSE_COLUMNS_SQL = f"""
+    WITH present AS (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM ({_WITHOUT_NAN_SQL}))
+    SELECT column_name, total_rows, total_rows - filled AS missing, missing * 100 <= total_rows * 95 AS kept
+    FROM (UNPIVOT present ON COLUMNS(* EXCLUDE total_rows) INTO NAME column_name VALUE filled)
 """
 
 
@@ -100,13 +101,13 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FILL_NULLS_SQL = """
+FILL_NULLS_SQL = f"""
     SELECT record_no, coalesce(external_id, '') AS external_id, coalesce(name, '') AS name,
            coalesce(status, '') AS status, coalesce(created_at, '') AS created_at, coalesce(price, '') AS price,
            coalesce(updated_at, 0) AS updated_at, coalesce(volume, 0) AS volume,
-           coalesce(nullif(rating, 'NaN'), 0) AS rating, coalesce(nullif(legacy_score, 'NaN'), 0) AS legacy_score,
+           coalesce(rating, 0) AS rating, coalesce(legacy_score, 0) AS legacy_score,
            verified, address.city AS address_city, CAST(len(tags) AS INTEGER) AS tag_count
-    FROM entity_records
+    FROM ({_WITHOUT_NAN_SQL})
 """
 
 
@@ -138,11 +139,11 @@ def detect_epoch_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _converted_cells(records, converted, lambda field: [column(field.name)], shape)
 
 
-DETECT_EPOCH_COLUMNS_SQL = """
+DETECT_EPOCH_COLUMNS_SQL = f"""
     WITH cells AS (
         SELECT record_no, unnest(['updated_at', 'seen_at', 'volume', 'rating', 'legacy_score']) AS column_name,
-               nullif(unnest([updated_at, seen_at, volume, rating, legacy_score]), 'NaN') AS seconds
-        FROM entity_records
+               unnest([updated_at, seen_at, volume, rating, legacy_score]) AS seconds
+        FROM ({_WITHOUT_NAN_SQL})
     ), detected AS (
         SELECT * FROM cells QUALIFY bool_and(seconds > 1e9 AND seconds < 1e11) OVER (PARTITION BY column_name)
     )
@@ -206,10 +207,10 @@ def validate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(errors, EXPECTATIONS))
 
 
-VALIDATE_SCHEMA_SQL = """
+VALIDATE_SCHEMA_SQL = f"""
     WITH nulls AS (
         SELECT 'entity_records' AS table_name, count(*) - count(COLUMNS(*))
-        FROM (SELECT record_no, external_id, name, nullif(rating, 'NaN') AS rating FROM entity_records)
+        FROM (SELECT record_no, external_id, name, rating FROM ({_WITHOUT_NAN_SQL}))
         UNION ALL BY NAME
         SELECT 'coin_snapshots' AS table_name, count(*) - count(COLUMNS(*))
         FROM (SELECT coin_id, current_price, last_updated FROM coin_snapshots)

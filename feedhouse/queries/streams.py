@@ -10,7 +10,6 @@ from feedhouse.queries.common import (
     FACTS_SQL,
     FINISHED_RUNS_SQL,
     MEASURES_SQL,
-    MERGED_COINS_SQL,
     PRICE_MEASURES_SQL,
     SUMMARY_OF_RUNS_SQL,
     warehouse_with,
@@ -37,9 +36,6 @@ def stream_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(DIM_COINS).read().select("coin_id", "id", "symbol", "name", "image_url", "_extracted_at")
 
 
-STREAM_COIN_DIMENSION_SQL = f"SELECT * EXCLUDE outcome FROM ({MERGED_COINS_SQL})"
-
-
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn snapshots into facts as they arrive, each once even if it is delivered again days later."""
     warehouse = warehouse_with(spark, data_dir, DIM_COINS)
