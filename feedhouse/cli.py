@@ -9,6 +9,8 @@ import os
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from feedhouse.plans import lifecycle, reports
 from feedhouse.plans.extract import extract
 from feedhouse.plans.feeds import FEEDS, Feed, feed_named
@@ -17,11 +19,15 @@ from feedhouse.session import build_session
 from feedhouse.sources.datasets import has_table
 from feedhouse.sources.http import HttpOptions
 from feedhouse.sources.statements import run_sql
+from feedhouse.streaming.coins import COIN_DAYS
+from feedhouse.streaming.loads import FINISH_CALLS, LOAD_SUMMARY
+from feedhouse.streaming.pages import MARKET_QUOTES
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import ENTITIES, RAW_PAGES, REJECTED_ROWS, STANDARD_TABLES
+from feedhouse.warehouse.tables import ENTITIES, ETL_JOBS, RAW_PAGES, STANDARD_TABLES, rejects_of
 from feedhouse.warehouse.views import publish_views
 
-_TABLES = {table.name: table for table in (*STANDARD_TABLES, ENTITIES, REJECTED_ROWS)}
+_OPTIONAL_TABLES = (ENTITIES, MARKET_QUOTES, COIN_DAYS, FINISH_CALLS, LOAD_SUMMARY)
+_TABLES = {table.name: table for table in (*STANDARD_TABLES, *_OPTIONAL_TABLES)}
 _REPORTS = {"market": reports.market_report, "library": reports.library_report}
 
 
@@ -41,10 +47,19 @@ def _assignment(argument: str) -> tuple[str, Any]:
         return name, value
 
 
+def _from_environment(name: str) -> str:
+    if name not in os.environ:
+        raise argparse.ArgumentTypeError(f"the environment has no variable {name}")
+    return os.environ[name]
+
+
 def _feed(name: str, assignments: Sequence[tuple[str, Any]]) -> Feed:
     overrides = dict(assignments)
     if "target" in overrides:
-        overrides["target"] = _TABLES[overrides["target"].rpartition(".")[2]]
+        target = str(overrides["target"]).rpartition(".")[2]
+        if target not in _TABLES:
+            raise ValueError(f"unknown table {target!r}; choose from {sorted(_TABLES)}")
+        overrides["target"] = _TABLES[target]
     return feed_named(name, **overrides)
 
 
@@ -59,14 +74,16 @@ def _init(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _extract(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    api_key = os.environ[arguments.api_key_variable] if arguments.api_key_variable else None
-    options = HttpOptions(api_key, dict(arguments.header))
-    pages = extract(warehouse, _feed(arguments.feed, arguments.set), arguments.base_url, options)
-    print(f"landed {pages} pages")
+    options = HttpOptions(arguments.api_key, dict(arguments.header))
+    for feed in arguments.feeds:
+        print(f"{feed.name}: landed {extract(warehouse, feed, arguments.base_url, options)} pages")
 
 
 def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    ingest(warehouse, warehouse.table(RAW_PAGES).read(), *(_feed(name, arguments.set) for name in arguments.feeds))
+    ingest(warehouse, warehouse.table(RAW_PAGES).read(), *arguments.feeds)
+    runs = warehouse.table(ETL_JOBS).read().where(F.col("job_name").isin([feed.name for feed in arguments.feeds]))
+    totals = runs.groupBy("job_name", "status").agg(F.count("*").alias("runs"), F.sum("records_loaded").alias("loaded"))
+    totals.orderBy("job_name", "status").show(truncate=False)
 
 
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -80,8 +97,9 @@ def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     # Without a metastore each process starts with an empty catalog.
-    for table in _TABLES.values():
-        warehouse.table(table)
+    for table in (*_TABLES.values(), *map(rejects_of, _TABLES.values())):
+        if warehouse.exists(table.label):
+            warehouse.table(table)
     publish_views(warehouse)
     run_sql(warehouse.spark, arguments.statement, dict(arguments.param)).show(arguments.rows, truncate=False)
 
@@ -104,10 +122,16 @@ def _parser() -> argparse.ArgumentParser:
     init = command("init", _init, "create the tables, the calendar and the views")
     init.add_argument("--data", help="folder of <table>.parquet files to import into tables that are still empty")
 
-    fetch = command("extract", _extract, "fetch a feed and land its pages")
-    fetch.add_argument("feed", choices=FEEDS)
+    fetch = command("extract", _extract, "fetch feeds and land their pages")
+    fetch.add_argument("feeds", nargs="+", choices=FEEDS)
     fetch.add_argument("--base-url", required=True)
-    fetch.add_argument("--api-key-variable", help="name of the environment variable that holds the bearer token")
+    fetch.add_argument(
+        "--api-key-variable",
+        dest="api_key",
+        type=_from_environment,
+        metavar="NAME",
+        help="the environment variable that holds the bearer token",
+    )
     pairs(fetch, "--header", "a request header", _text_assignment)
     pairs(fetch, "--set", "override a parameter of the feed")
 
@@ -130,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "feeds" in arguments:
+        try:
+            arguments.feeds = [_feed(name, arguments.set) for name in arguments.feeds]
+        except (TypeError, ValueError) as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     arguments.run(Warehouse(build_session(arguments.master), arguments.warehouse, arguments.prefix), arguments)

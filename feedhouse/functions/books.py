@@ -18,19 +18,16 @@ def primary_author(authors: Column) -> Column:
     """
 
     def name_of(author: Column) -> Column:
-        name = json_values.member(author, "name")
-        unnamed = json_values.is_object(author) & name.isNull()
-        return F.when(unnamed, UNNAMED_AUTHOR).otherwise(json_values.string(name))
+        unnamed = author.isNotNull() & author["name"].isNull()
+        return F.when(unnamed, UNNAMED_AUTHOR).otherwise(json_values.string(author["name"]))
 
-    return let(F.try_variant_get(json_values.parse(authors), "$[0]", "variant"), name_of)
+    return let(json_values.parse(authors, "struct<name variant>", "[0]"), name_of)
 
 
 def author_keys(authors: Column) -> Column:
     """The ``key`` of each element of a JSON author list, null in the place of an element without one."""
-    return F.transform(
-        json_values.items(json_values.parse(authors)),
-        lambda author: json_values.string(json_values.member(author, "key")),
-    )
+    listed = json_values.parse(authors, "array<struct<key variant>>")
+    return F.transform(listed, lambda author: json_values.string(author["key"]))
 
 
 def known_year(year: Column) -> Column:

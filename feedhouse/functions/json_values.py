@@ -18,7 +18,7 @@ from feedhouse.functions.columns import let
 
 NESTED_TYPES = (StructType, ArrayType, MapType, VariantType)
 
-_END_MARK = "feedhouse:end-of-document"
+_END_MARK = "feedhouse_end_of_document"
 _ENCODING = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -32,19 +32,18 @@ def encode(value: Column) -> Column:
     return F.to_json(value, _ENCODING)
 
 
-def parse(text: Column) -> Column:
-    """The tree of a JSON document; null if it is malformed anywhere.
+def parse(text: Column, as_type: str = "variant", path: str = "") -> Column:
+    """The tree of a JSON document, or its part at a ``path`` like '[0]' cast to a type; null if it is malformed.
 
     Spark's parser stops after the first value and overlooks whatever follows. Parsing the text as the first
     element of an array, with a mark as the second, proves that nothing does.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+
+    def unmarked(pair: Column) -> Column:
+        reached_mark = F.try_variant_get(pair, f"$[1].{_END_MARK}", "variant").isNotNull()
+        return F.when(reached_mark, F.try_variant_get(pair, f"$[0]{path}", as_type))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))), unmarked)
 
 
 def is_object(tree: Column) -> Column:
@@ -52,20 +51,26 @@ def is_object(tree: Column) -> Column:
     return tree.try_cast("struct<>").isNotNull()
 
 
+def length(tree: Column) -> Column:
+    """The number of an array's elements; null for anything else."""
+    # Hardly any element can be cast to this type, so none is copied.
+    return F.array_size(tree.try_cast("array<array<boolean>>"))
+
+
 def is_array(tree: Column) -> Column:
     """Whether a tree is a JSON array; never null."""
-    return tree.try_cast("array<array<boolean>>").isNotNull()
+    return length(tree).isNotNull()
 
 
 def kind(tree: Column) -> Column:
     """One of 'object', 'array', 'string', 'boolean' and 'number'; null for a JSON null or no value."""
-    scalar_kinds = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean")))
-    scalar = F.coalesce(F.try_element_at(scalar_kinds, F.schema_of_variant(tree)), F.lit("number"))
     return (
-        F.when(tree.isNull() | F.is_variant_null(tree), F.lit(None))
+        F.when(tree.isNull() | F.is_variant_null(tree), None)
         .when(is_object(tree), "object")
         .when(is_array(tree), "array")
-        .otherwise(scalar)
+        .when(F.schema_of_variant(tree) == "STRING", "string")
+        .when(F.schema_of_variant(tree) == "BOOLEAN", "boolean")
+        .otherwise("number")
     )
 
 
@@ -88,7 +93,7 @@ def member(tree: Column, key: Column | str) -> Column:
 
 def string(tree: Column) -> Column:
     """The value of a JSON string; null for any other kind."""
-    return let(tree, lambda value: F.when(kind(value) == "string", value.cast("string")))
+    return let(tree, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
 
 
 def number_text(tree: Column) -> Column:

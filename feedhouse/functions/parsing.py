@@ -23,6 +23,7 @@ from feedhouse.functions.dates import from_epoch_seconds, utc_day
 from feedhouse.functions.json_values import NESTED_TYPES, encode
 
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_SHORT_INTEGER = r"^ *[+-]?\d{1,18} *\z"
 _DATE = r"^\d{4}-\d\d-\d\d"
 _MINUTES = _DATE + r"[T ]\d\d:\d\d"
 _SECONDS = _MINUTES + r":\d\d(?:\.\d+)?"
@@ -45,6 +46,7 @@ def is_whole_number(text: Column) -> Column:
     approximate = text.try_cast("double")
     return (
         F.when(~is_number(text), False)
+        .when(text.rlike(_SHORT_INTEGER), True)
         .when(F.rint(approximate) != approximate, False)
         .otherwise(no_fraction & _exact(text, DecimalType(20, 0)).try_cast("bigint").isNotNull())
     )
@@ -103,7 +105,7 @@ def parse_text(text: Column, target: DataType) -> Column:
     if isinstance(target, BooleanType):
         return F.when(text.rlike(r"(?i)^ *(?:true|false) *\z"), text.try_cast(target))
     if isinstance(target, NESTED_TYPES):
-        return F.from_json(text, target.simpleString())
+        return F.from_json(text, target)
     return text.try_cast(target)
 
 

@@ -15,7 +15,7 @@ class Field:
         max_length: Most code points that a text may have.
         required: Whether null is forbidden.
         default: SQL expression that fills the column when incoming rows lack it altogether.
-        parent: ``layer.table`` whose primary key the column refers to.
+        parent: ``layer.table`` whose first column, its key, this one refers to.
         holds_json: Whether the text is a JSON document.
     """
 
@@ -72,6 +72,11 @@ class TableDef:
         primary = (self.primary_key,) if self.primary_key else ()
         return [key for key in (primary, self.natural_key) if key]
 
+    @property
+    def parents(self) -> list[str]:
+        """The labels of the tables that this one refers to."""
+        return [field.parent for field in self.fields if field.parent]
+
     def field(self, name: str) -> Field:
         """The column of that name."""
         return {field.name: field for field in self.fields}[name]

@@ -1,7 +1,7 @@
 """Cleaning of raw tables of any schema.
 
-Where the values decide the schema, one aggregate measures all columns at once and yields a single row, from
-which a plain projection is built. No step runs a job per column.
+Where the values decide the schema, one aggregate measures all columns at once, and a plain projection is
+built from its few figures per column. No step runs a job per column.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def rename_keys(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 
 
 def measure_sparseness(rows: DataFrame, threshold: float = NULL_THRESHOLD) -> list[Sparseness]:
-    """Judge each column: it is kept unless null or NaN in strictly more than ``threshold`` of the rows."""
+    """Assess each column: it is kept unless null or NaN in strictly more than ``threshold`` of the rows."""
     total, *missing = rows.agg(F.count("*"), *(F.count_if(is_missing(field)) for field in rows.schema)).first()
     return [
         Sparseness(name, total, count, not exceeds_share(count, total, threshold))
@@ -74,9 +74,9 @@ def measure_sparseness(rows: DataFrame, threshold: float = NULL_THRESHOLD) -> li
     ]
 
 
-def keep_columns(rows: DataFrame, judged: list[Sparseness]) -> DataFrame:
+def keep_columns(rows: DataFrame, assessed: list[Sparseness]) -> DataFrame:
     """Apply what :func:`measure_sparseness` decided."""
-    return rows.select(*(column(verdict.column_name) for verdict in judged if verdict.kept))
+    return rows.select(*(column(verdict.column_name) for verdict in assessed if verdict.kept))
 
 
 def drop_sparse_columns(rows: DataFrame, threshold: float = NULL_THRESHOLD) -> DataFrame:
@@ -155,23 +155,25 @@ def detect_types(
     rows: DataFrame, threshold: float = PARSE_THRESHOLD, skip: Collection[str] = ()
 ) -> dict[str, DataType]:
     """The text columns in which strictly more than ``threshold`` of the values are times, or else numbers."""
-
-    def tally(text: Column) -> Column:
-        return F.struct(
-            F.count(text).alias("texts"),
+    names = [field.name for field in _fields(rows, StringType, skip)]
+    text = F.col("text")
+    tallies = (
+        rows.select(F.posexplode(F.array(*map(column, names)).cast("array<string>")).alias("position", "text"))
+        .where(text.isNotNull())
+        .groupBy("position")
+        .agg(
+            F.count("*").alias("texts"),
             F.count(parse_time(text, short_forms=False)).alias("times"),
             F.count_if(is_number(text)).alias("numbers"),
             F.count_if(is_whole_number(text)).alias("whole"),
         )
-
-    names = [field.name for field in _fields(rows, StringType, skip)]
-    tallies = rows.agg(*(tally(column(name)) for name in names)).first() if names else ()
+    )
     detected: dict[str, DataType] = {}
-    for name, found in zip(names, tallies):
+    for found in tallies.collect():
         if exceeds_share(found.times, found.texts, threshold):
-            detected[name] = TimestampType()
+            detected[names[found.position]] = TimestampType()
         elif exceeds_share(found.numbers, found.texts, threshold):
-            detected[name] = LongType() if found.whole == found.numbers else DoubleType()
+            detected[names[found.position]] = LongType() if found.whole == found.numbers else DoubleType()
     return detected
 
 

@@ -9,19 +9,17 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.columns import column
 from feedhouse.functions.json_values import NESTED_TYPES
+from feedhouse.operators.sizing import fits_broadcast
 
 # A key with this share of the rows is split, so at most 100 keys are. Adaptive execution evens out the rest.
 HOT_SHARE = 0.01
+# Pieces are hashed to partitions, so there must be more pieces than partitions for each to get its share.
+PIECES_PER_PARTITION = 4
+MIN_PIECES = 256
 
 _SALT = "__salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit, so that it broadcasts the rows by itself."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare both sides of a join; returns them with the columns to join on.
 
@@ -31,7 +29,7 @@ def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     """
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows, table, list(keys)
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = max(PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_PIECES)
     key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     scalars = [column(field.name) for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]

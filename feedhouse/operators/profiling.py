@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructField, TimestampTy
 from feedhouse.functions.columns import column, is_missing
 from feedhouse.operators.cleaning import blank
 from feedhouse.operators.ranking import weight_before
+from feedhouse.session import literal_rows
 
 QUARTILES = {"q1": Decimal("0.25"), "median": Decimal("0.50"), "q3": Decimal("0.75")}
 WHISKER_REACH = Decimal("1.5")
@@ -38,9 +39,9 @@ def _measure(name: str) -> Column:
     return F.nanvl(column(name).cast("double"), F.lit(None))
 
 
-def stack_measures(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _stacked(rows: DataFrame) -> DataFrame:
     """Numeric columns as rows of ``column_name`` and ``value``, with NaN as null."""
-    return rows.select(F.inline(F.array(*(_struct(column_name=name, value=_measure(name)) for name in columns))))
+    return rows.select(F.inline(F.array(*(_struct(column_name=name, value=_measure(name)) for name in rows.columns))))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -137,8 +138,15 @@ def _quartiles(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy("column_name").agg(*(interpolated(share).alias(name) for name, share in QUARTILES.items()))
 
 
-def describe_stacked(values: DataFrame) -> DataFrame:
-    """:func:`describe` for the output of :func:`stack_measures`, which may combine several tables."""
+def describe(*tables: DataFrame) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of all columns of the given tables.
+
+    Reads the rows twice.
+    """
+    # A null for each column lets a table without rows still list its columns.
+    nulls = [F.lit(None).alias(name) for rows in tables for name in rows.columns]
+    listed = tables[0].sparkSession.range(1, numPartitions=1).select(*nulls)
+    values = reduce(DataFrame.unionByName, map(_stacked, (*tables, listed)))
     moments = values.groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
@@ -146,16 +154,8 @@ def describe_stacked(values: DataFrame) -> DataFrame:
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
     )
-    return moments.join(_quartiles(_ranked_values(values)), "column_name", "left")
-
-
-def describe(*tables: DataFrame) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles of all columns of the given tables."""
-    # A null for each column lets a table without rows still list its columns.
-    names = [name for rows in tables for name in rows.columns]
-    listed = tables[0].sparkSession.range(1).select(*(F.lit(None).alias(name) for name in names))
-    values = reduce(DataFrame.unionByName, (stack_measures(rows, rows.columns) for rows in (*tables, listed)))
-    return describe_stacked(values).select("column_name", "n", "mean", "std", "minimum", *QUARTILES, "maximum")
+    described = moments.join(_quartiles(_ranked_values(values)), "column_name", "left")
+    return described.select("column_name", "n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
 def box_summary(rows: DataFrame, name: str) -> DataFrame:
@@ -198,7 +198,9 @@ def _bin_of(value: Column, edges: Sequence[float]) -> Column:
     return choice.otherwise(len(edges) - 1)
 
 
-def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS, count_name: str = "count") -> DataFrame:
+def histograms(
+    rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS, count_name: str = "count"
+) -> DataFrame:
     """Counts in equal-width bins from each column's minimum to its maximum, empty bins included.
 
     A constant column spans 0.5 either way, and one without values gives no rows. Reads the rows twice.
@@ -210,7 +212,8 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BI
         for name, (least, greatest) in zip(columns, bounds)
         if least is not None
     }
-    grid = rows.sparkSession.createDataFrame(
+    grid = literal_rows(
+        rows.sparkSession,
         [(name, index + 1, *cuts[index : index + 2]) for name, cuts in edges.items() for index in range(bins)],
         "column_name string, bin int, lower_edge double, upper_edge double",
     )

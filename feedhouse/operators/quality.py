@@ -76,7 +76,8 @@ def screen(rows: DataFrame, target: TableDef, parents: Mapping[str, DataFrame] |
         for source in rows.schema
     )
     return Screened(
-        marked.where(~unfit).select(*typed), marked.where(unfit).select(*map(column, rows.columns), reason.alias(REASON))
+        marked.where(~unfit).select(*typed),
+        marked.where(unfit).select(*map(column, rows.columns), reason.alias(REASON)),
     )
 
 
@@ -100,8 +101,10 @@ def conform(rows: DataFrame, target: TableDef) -> Screened:
         raise ValueError(f"none of the columns {rows.columns} is in {target.label}")
     if dropped:
         log.warning("%s has no columns %s; they are dropped", target.label, dropped)
-    accepted, rejected = screen(rows, target)
     fields = [field for field in target.fields if field.name != target.primary_key or field.name in rows.columns]
+    unfillable = [field for field in fields if field.required and not field.default and field.name not in rows.columns]
+    nulls = {field.name: F.lit(None).cast(field.data_type) for field in unfillable}
+    accepted, rejected = screen(rows.withColumns(nulls), target)
     return Screened(with_defaults(accepted, fields), rejected)
 
 

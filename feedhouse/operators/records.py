@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions import json_values
 from feedhouse.functions.columns import standard_name, standard_name_of
 from feedhouse.operators.joins import lookup
+from feedhouse.operators.sizing import spread
 from feedhouse.session import concurrently, stage
 
 
@@ -21,14 +22,14 @@ def descend_record_path(pages: DataFrame, results_key: str, path: str) -> DataFr
     One row per record: ``page_id``, ``pos`` from 1 in document order, and the ``record`` as a JSON node.
     """
     results = json_values.elements(json_values.child(json_values.document(F.col("raw_payload")), results_key))
-    found = pages.select("id", F.posexplode(json_values.descend(results, path)).alias("pos", "record"))
+    found = spread(pages, "id").select("id", F.posexplode(json_values.descend(results, path)).alias("pos", "record"))
     return found.select(F.col("id").alias("page_id"), (F.col("pos") + 1).alias("pos"), "record")
 
 
 def array_records(pages: DataFrame) -> DataFrame:
     """One row per object in the pages that are JSON arrays: ``endpoint`` and ``fields``, a map of trees."""
-    records = json_values.parse(F.col("raw_payload")).try_cast("array<map<string,variant>>")
-    arrays = pages.where(F.col("raw_payload").rlike(r"^\s*\["))
+    records = json_values.parse(F.col("raw_payload"), "array<map<string,variant>>")
+    arrays = spread(pages.where(F.col("raw_payload").rlike(r"^\s*\[")), "id")
     return arrays.select("endpoint", F.explode(records).alias("fields")).where(F.col("fields").isNotNull())
 
 
@@ -40,10 +41,14 @@ def discover_columns(pages: DataFrame) -> DataFrame:
     """
     # One more entry without a key stands for the record itself, so that one pass also counts the records.
     entries = F.concat(F.map_entries("fields"), F.array(F.lit(None)))
-    values = array_records(pages).select("endpoint", F.inline(entries)).withColumn("kind", json_values.kind(F.col("value")))
+    values = array_records(pages).select("endpoint", F.inline(entries))
     is_whole = F.when(F.col("kind") == "number", F.schema_of_variant("value") == "BIGINT")
     kind = F.when(F.min("kind") < F.max("kind"), "mixed").otherwise(F.coalesce(F.min("kind"), F.lit("null")))
-    per_kind = values.groupBy("endpoint", "key", "kind").agg(F.count("*").alias("uses"), F.bool_and(is_whole).alias("whole"))
+    per_kind = (
+        values.withColumn("kind", json_values.kind(F.col("value")))
+        .groupBy("endpoint", "key", "kind")
+        .agg(F.count("*").alias("uses"), F.bool_and(is_whole).alias("whole"))
+    )
     keys = stage(
         per_kind.groupBy("endpoint", F.col("key").alias("column_name")).agg(
             kind.alias("kind"),

@@ -46,7 +46,7 @@ def approx_distinct(rows: DataFrame, name: str, period: Column, count_name: str
     sketches = rows.groupBy(period.alias("period")).agg(
         F.count("*").alias("total_rows"), F.theta_sketch_agg(value, SKETCH_SIZE_LOG2).alias("sketch")
     )
-    listed = rows.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("total_rows"))
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).cast("bigint").alias("total_rows"))
     periods = F.explode(F.array_compact(F.array("period", F.lit(OVERALL))))
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2))
     return (

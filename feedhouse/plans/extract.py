@@ -63,9 +63,8 @@ def extract(warehouse: Warehouse, feed: Feed, base_url: str, options: HttpOption
         Scan(number, feed.pagination_type, base_url, endpoint, feed.results_key or "results", feed.page_size, query)
         for number, endpoint in enumerate(feed.endpoints)
     ]
-    options = replace(
-        options, rate_limit=min(options.rate_limit, feed.rate_limit), workers=min(options.workers, len(scans))
-    )
+    workers = min(options.workers, len(scans) * feed.lanes)
+    options = replace(options, rate_limit=min(options.rate_limit, feed.rate_limit), workers=workers, lanes=feed.lanes)
     with recorded_run(warehouse, f"extract_{feed.name}", feed.source_api, feed.endpoint) as run:
         began = datetime.now(UTC)
         walked = replay(stage(fetch_responses(scans_table(warehouse.spark, scans), options)), options.max_retries)

@@ -23,6 +23,8 @@ class Feed:
 
     Attributes:
         endpoint: May hold one ``{column}``, which takes each of ``fan_out`` and then fills that column.
+        rate_limit: The most requests per second that the API allows.
+        lanes: How many tasks fetch an endpoint's pages side by side, if those have numbers or offsets.
         results_key: Key of the records in each page; ``None`` if pages are bare arrays of objects.
         single_record: Whether the key holds one object instead of an array. A page without it is the record.
         record_path: Dotted path from each result to the records. Missing levels are tolerated.
@@ -50,6 +52,7 @@ class Feed:
     query_params: Mapping[str, Any] = field(default_factory=dict)
     fan_out: Sequence[str] = ()
     rate_limit: float = 10
+    lanes: int = 1
 
     results_key: str | None = "results"
     single_record: bool = False
@@ -109,6 +112,7 @@ COIN_MARKETS = Feed(
     tables.COIN_SNAPSHOTS,
     pagination_type="page",
     query_params={"vs_currency": "usd"},
+    lanes=4,
     results_key=None,
     standardize_names=False,
     field_names={"coin_id": "id"},

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.columns import column
 from feedhouse.operators.joins import lookup
 from feedhouse.operators.merge import incoming
+from feedhouse.operators.sizing import spread
 from feedhouse.plans import runs
 from feedhouse.plans.feeds import Feed
 from feedhouse.session import checkpoint, concurrently, stage
@@ -111,12 +112,13 @@ def _upsert(table: Table, latest: DataFrame, feed: Feed) -> None:
 def load_runs(warehouse: Warehouse, pages: DataFrame, feed: Feed, opened: OpenRuns) -> DataFrame:
     """Validate a feed's open runs and write the successful ones. Returns each run's outcome."""
     entries = opened.entries.where(F.col("job_name") == feed.name)
-    candidates = lookup(runs.pages_of(pages, feed).select("*", _extraction()), entries, ["extraction"])
+    landed = spread(runs.pages_of(pages, feed), "id").withColumn("extraction", _extraction())
+    candidates = lookup(landed, entries, ["extraction"])
     pending = candidates.where("id <= last_page_id AND (after_page_id IS NULL OR id > after_page_id)")
     records = checkpoint(runs.read_records(pending, feed))
     usage = checkpoint(runs.field_usage(records))
     _warn_of_unknown_fields(usage, feed)
-    verdicts = stage(runs.judge_runs(records, usage, feed))
+    verdicts = stage(runs.assess_runs(records, usage, feed))
     cleaned = runs.clean_records(records, verdicts, feed)
     counted = runs.distinct_records(cleaned, feed)
     table = warehouse.table(feed.target)

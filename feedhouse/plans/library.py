@@ -29,7 +29,8 @@ def top_books(books: DataFrame, count: int = 15) -> DataFrame:
 def top_authors(books: DataFrame, count: int = 15) -> DataFrame:
     """The most frequent first authors. Equal author lists are counted first, so each is parsed only once."""
     lists = books.groupBy("authors").agg(F.count("*").alias("rows"))
-    named = lists.select(F.explode(F.array_compact(F.array(primary_author(F.col("authors"))))).alias("primary_author"), "rows")
+    author = F.explode(F.array_compact(F.array(primary_author(F.col("authors")))))
+    named = lists.select(author.alias("primary_author"), "rows")
     totals = named.groupBy("primary_author").agg(F.sum("rows").alias("total_books"))
     return top(totals, [F.desc("total_books"), "primary_author"], count)
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedhouse.model import TableDef
 from feedhouse.operators.profiling import row_counts
 from feedhouse.plans import feeds
 from feedhouse.plans.coin_star import refresh_star
 from feedhouse.plans.ingest import ingest
-from feedhouse.session import concurrently
+from feedhouse.session import concurrently, literal_rows
 from feedhouse.sources.datasets import read_table
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
@@ -42,10 +41,8 @@ def inventory(warehouse: Warehouse, labels: Iterable[str]) -> DataFrame:
     labels = list(labels)
     present = {label: warehouse.read(label) for label in labels if warehouse.exists(label)}
     counts = dict(row_counts(present).collect()) if present else {}
-    listed = warehouse.spark.createDataFrame(
-        [(*label.split("."), counts.get(label)) for label in labels], "layer string, name string, row_count bigint"
-    )
-    return listed.select("layer", "name", F.col("row_count").isNotNull().alias("present"), "row_count")
+    lines = [(*label.split("."), label in counts, counts.get(label)) for label in labels]
+    return literal_rows(warehouse.spark, lines, "layer string, name string, present boolean, row_count bigint")
 
 
 def daily_refresh(warehouse: Warehouse, pages: DataFrame) -> int:

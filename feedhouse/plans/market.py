@@ -13,7 +13,7 @@ from feedhouse.operators import learning
 from feedhouse.operators.profiling import value_counts
 from feedhouse.operators.ranking import first_per_key, top
 from feedhouse.plans.coin_star import Star
-from feedhouse.plans.feeds import GLOBAL_MARKET
+from feedhouse.plans.feeds import GLOBAL_MARKET, LOAD_TIMES
 from feedhouse.plans.runs import pages_of
 from feedhouse.session import checkpoint
 from feedhouse.warehouse.tables import BIGINT
@@ -25,12 +25,13 @@ SIZE_MEASURES = ("current_price", "market_cap", "total_volume")
 DESCRIBED_MEASURES = (*SIZE_MEASURES, "circulating_supply")
 CORRELATED_MEASURES = (*SIZE_MEASURES, DAILY_CHANGE, "circulating_supply")
 
-_NOT_ANALYSED = ("id", "image", "fully_diluted_valuation", "market_cap_change_24h", "roi", "_extracted_at", "_loaded_at")
+_NOT_ANALYSED = ("id", "image", "fully_diluted_valuation", "market_cap_change_24h", "roi", *LOAD_TIMES)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each coin's snapshot with the latest quote. As in the views, an undated row counts as the newest."""
-    return first_per_key(snapshots, ["coin_id"], [F.desc_nulls_first("last_updated"), F.desc("id")]).drop(*_NOT_ANALYSED)
+    newest_first = [F.desc_nulls_first("last_updated"), F.desc("id")]
+    return first_per_key(snapshots, ["coin_id"], newest_first).drop(*_NOT_ANALYSED)
 
 
 def top_by_rank(latest: DataFrame, count: int = 10) -> DataFrame:
@@ -79,7 +80,9 @@ def trending_with_prices(trending: DataFrame, snapshots: DataFrame) -> DataFrame
     )
     prices = snapshots.groupBy("coin_id", utc_day("last_updated").alias("full_date")).agg(*map(F.expr, PRICE_MEASURES))
     return appearances.join(prices, ["coin_id", "full_date"], "left").select(
-        *appearances.columns, F.coalesce("data_points", F.lit(0)).alias("data_points"), "avg_price", "max_high", "min_low"
+        *appearances.columns,
+        F.coalesce("data_points", F.lit(0)).alias("data_points"),
+        *("avg_price", "max_high", "min_low"),
     )
 
 
@@ -105,7 +108,8 @@ def global_metrics(pages: DataFrame) -> DataFrame:
         return F.filter(F.array(record), json_values.is_object)
 
     def whole(key: str) -> Column:
-        return let(_number(record, key), lambda text: F.when(is_whole_number(text), parse_number(text, BIGINT))).alias(key)
+        number = let(_number(record, key), lambda text: F.when(is_whole_number(text), parse_number(text, BIGINT)))
+        return number.alias(key)
 
     record = F.col("record")
     records = F.explode(let(json_values.parse(F.col("raw_payload")), record_of)).alias("record")
@@ -130,7 +134,9 @@ def fit_volume(snapshots: DataFrame) -> learning.LinearFit:
     """Regress ln(volume) on ln(market cap) and ln(1 + |daily change|), over all snapshots that have the three."""
     usable = (F.col("total_volume") > 0) & (F.col("market_cap") > 0) & F.col(DAILY_CHANGE).isNotNull()
     logs = snapshots.where(usable).select(
-        F.log("total_volume").alias("volume"), F.log("market_cap").alias("cap"), F.log1p(F.abs(DAILY_CHANGE)).alias("move")
+        F.log("total_volume").alias("volume"),
+        F.log("market_cap").alias("cap"),
+        F.log1p(F.abs(DAILY_CHANGE)).alias("move"),
     )
     return learning.fit_linear(logs, "volume", ["cap", "move"])
 

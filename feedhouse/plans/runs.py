@@ -27,7 +27,8 @@ def pages_of(pages: DataFrame, feed: Feed) -> DataFrame:
     endpoint = F.col("endpoint")
     if feed.endpoint_column is None:
         return pages.where(endpoint == feed.endpoint)
-    return pages.where(endpoint.startswith(PLACEHOLDER.split(feed.endpoint)[0]) & endpoint.rlike(_endpoint_pattern(feed)))
+    fixed_start = PLACEHOLDER.split(feed.endpoint)[0]
+    return pages.where(endpoint.startswith(fixed_start) & endpoint.rlike(_endpoint_pattern(feed)))
 
 
 def _endpoint_pattern(feed: Feed) -> str:
@@ -57,22 +58,51 @@ def _records_in(page: Column, feed: Feed) -> Column:
     return F.transform(records, unwrapped) if feed.wrapper else records
 
 
+def _one_row_per_record(pages: DataFrame, feed: Feed) -> DataFrame:
+    """An unreadable page gets a row with a position but no ``record``, and an empty page one with neither."""
+    records = let(json_values.document(F.col("raw_payload")), lambda page: _records_in(page, feed))
+    listed = F.posexplode_outer(F.coalesce(records, F.array(F.lit(None)))).alias("pos", "record")
+    return pages.select("job_id", "extracted_at", F.col("id").alias("page_id"), "endpoint", listed)
+
+
+def _with_fields(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add parallel arrays of a record's fields: ``paths`` as received, ``names``, ``trees`` and ``texts``."""
+    # No level below the one that the longest field name can spell out has to be opened.
+    depth = max(name.count("_") + 1 for name in feed.record_fields.values()) if feed.flatten else 0
+    paths, trees = F.col("entries.key"), F.col("entries.value")
+    names = F.transform(paths, standard_name_of) if feed.standardize_names else paths
+    return records.withColumn("entries", json_values.leaves(F.col("record.tree"), depth)).withColumns(
+        {"paths": paths, "names": names, "trees": trees, "texts": trees.cast("array<string>")}
+    )
+
+
 def _text_of(target: Field, name: str, feed: Feed) -> Column:
     """A field's value as the text to convert; null if it is missing."""
     index = F.array_position("names", name).cast("int") - 1
-    text, tree = F.get("texts", index), F.get("entries", index)["value"]
+    text = F.get("texts", index)
+    is_numeric = isinstance(target.data_type, NumericType) or target.name in feed.epoch_columns
+    if not target.holds_json and (feed.quoted_numbers or not is_numeric):
+        return text
+    as_json = F.to_json(F.get("trees", index))
     if target.holds_json:
-        as_received = json_values.child(F.col("record"), F.get("paths", index))["text"]
-        return F.when(text.isNotNull(), F.coalesce(as_received, F.to_json(tree)))
-    if not feed.quoted_numbers and (isinstance(target.data_type, NumericType) or target.name in feed.epoch_columns):
-        return F.when(text.isNotNull(), F.to_json(tree))
-    return text
+        as_json = F.coalesce(json_values.child(F.col("record"), F.get("paths", index))["text"], as_json)
+    return F.when(text.isNotNull(), as_json)
+
 
+def _with_row(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add structs with a member per column: the ``text`` that came for it, and the converted ``row``."""
 
-def _value_of(text: Column, target: Field, feed: Feed) -> Column:
-    if target.name in feed.epoch_columns:
-        return from_epoch_seconds(parse_number(text, DoubleType()))
-    return parse_text(text, target.data_type)
+    def value(target: Field) -> Column:
+        text = F.col("text")[target.name]
+        if target.name in feed.epoch_columns:
+            return from_epoch_seconds(parse_number(text, DoubleType()))
+        return parse_text(text, target.data_type)
+
+    texts = {target: _text_of(target, name, feed) for target, name in feed.record_fields.items()}
+    if feed.endpoint_column:
+        texts[feed.target.field(feed.endpoint_column)] = F.regexp_extract("endpoint", _endpoint_pattern(feed), 1)
+    with_text = records.withColumn("text", F.struct(*(text.alias(target.name) for target, text in texts.items())))
+    return with_text.withColumn("row", F.struct(*(value(target).alias(target.name) for target in texts)))
 
 
 def _is_unfit(target: Field) -> Column:
@@ -85,62 +115,56 @@ def _is_unfit(target: Field) -> Column:
     return text.isNotNull() & value.isNull()
 
 
+def _page_problem(feed: Feed) -> Column:
+    problem = F.when(F.col("record").isNull(), "is not the JSON that was expected")
+    if feed.flatten:
+        repeated = F.filter("paths", lambda path, index: F.array_position("paths", path) <= index)
+        problem = F.coalesce(problem, F.concat(F.lit("has fields that collide as "), F.get(repeated, 0)))
+    if feed.endpoint_column:
+        is_unfit = _is_unfit(feed.target.field(feed.endpoint_column))
+        problem = F.coalesce(problem, F.when(is_unfit, f"has an endpoint that does not fit {feed.endpoint_column}"))
+    return F.when(F.col("pos").isNotNull(), F.concat(F.lit("page "), "page_id", F.lit(" "), problem))
+
+
 def read_records(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of pages that carry their run's ``job_id``, and one per page without records.
 
     ``row`` holds the values in the target's types and ``unfit`` names the fields that do not fit. ``paths``,
-    ``names`` and ``marks`` cover every field, known or not: its name as received, its name for the feed and
-    a hash of its value, which is null if it is missing.
+    ``names`` and ``marks`` cover every field, known or not. A mark is a hash of the field's value: null if
+    that is missing, and 0 if it is what filling would put there.
     """
-    fields = feed.record_fields
-    records = let(json_values.document(F.col("raw_payload")), lambda page: _records_in(page, feed))
-    # An unreadable page gets a position without a record; an empty page gets neither.
-    listed = F.posexplode_outer(F.coalesce(records, F.array(F.lit(None)))).alias("pos", "record")
-    # No level below the one that the longest field name can spell out has to be opened.
-    depth = max(name.count("_") + 1 for name in fields.values()) if feed.flatten else 0
     blanks = ["", "0"] if feed.fill_nulls else []
 
     def mark(name: Column, text: Column) -> Column:
         return F.when(text.isin(blanks), 0).when(text.isNotNull(), F.xxhash64(name, text))
 
-    texts = {target: _text_of(target, name, feed) for target, name in fields.items()}
-    if feed.endpoint_column:
-        texts[feed.target.field(feed.endpoint_column)] = F.regexp_extract("endpoint", _endpoint_pattern(feed), 1)
-    values = (_value_of(F.col("text")[target.name], target, feed).alias(target.name) for target in texts)
-    page_problem = F.when(F.col("pos").isNotNull() & F.col("record").isNull(), "is not the JSON that was expected")
-    if feed.endpoint_column:
-        unfit_endpoint = F.col("pos").isNotNull() & _is_unfit(feed.target.field(feed.endpoint_column))
-        page_problem = page_problem.when(unfit_endpoint, f"has an endpoint that does not fit {feed.endpoint_column}")
-    return (
-        pages.select("job_id", "extracted_at", F.col("id").alias("page_id"), "endpoint", listed)
-        .withColumn("entries", json_values.leaves(F.col("record.tree"), depth))
-        .withColumns({"paths": F.col("entries.key"), "texts": F.col("entries.value").cast("array<string>")})
-        .withColumn("names", F.transform("paths", standard_name_of) if feed.standardize_names else F.col("paths"))
-        .withColumn("text", F.struct(*(text.alias(target.name) for target, text in texts.items())))
-        .withColumn("row", F.struct(*values))
-        .select(
-            *("job_id", "extracted_at", "page_id", "pos", "row", "paths", "names"),
-            F.zip_with("names", "texts", mark).alias("marks"),
-            F.array_compact(F.array(*(F.when(_is_unfit(target), name) for target, name in fields.items()))).alias("unfit"),
-            F.concat(F.lit("page "), "page_id", F.lit(" "), page_problem).alias("page_problem"),
-        )
+    unfit = F.array(*(F.when(_is_unfit(target), name) for target, name in feed.record_fields.items()))
+    return _with_row(_with_fields(_one_row_per_record(pages, feed), feed), feed).select(
+        *("job_id", "extracted_at", "page_id", "pos", "row", "paths", "names"),
+        F.zip_with("names", "texts", mark).alias("marks"),
+        F.array_compact(unfit).alias("unfit"),
+        _page_problem(feed).alias("page_problem"),
     )
 
 
 def field_usage(records: DataFrame) -> DataFrame:
-    """Per run and field ``name``: in how many records it is ``present``, and what is wrong with it."""
-    fields = records.select("job_id", "page_id", "unfit", F.inline(F.arrays_zip("paths", "names", "marks")).alias("path", "name", "mark"), "names")
-    twice = F.size(F.array_remove("names", F.col("name"))) < F.size("names") - 1
-    collides = (F.min("path") < F.max("path")) | F.bool_or(twice)
-    unfit_page = F.min(F.when(F.array_contains("unfit", F.col("name")), F.col("page_id")))
-    return fields.groupBy("job_id", "name").agg(
-        F.count("mark").alias("present"),
-        F.when(collides, F.format_string("fields '%s' and '%s' collide", F.min("path"), F.max("path"))).alias("collision"),
-        F.concat("name", F.lit(" does not fit its column on page "), unfit_page).alias("misfit"),
+    """Per run and field ``name``: in how many records it is ``present``, and any ``collision`` or ``misfit``."""
+    field = F.inline(F.arrays_zip("paths", "names", "marks")).alias("path", "name", "mark")
+    unfit_page = F.when(F.array_contains("unfit", F.col("name")), F.col("page_id"))
+    spellings = (
+        records.select("job_id", "page_id", "unfit", field)
+        .groupBy("job_id", "name", "path")
+        .agg(F.count("mark").alias("present"), F.min(unfit_page).alias("unfit_page"))
+    )
+    first, last = F.min("path"), F.max("path")
+    return spellings.groupBy("job_id", "name").agg(
+        F.sum("present").alias("present"),
+        F.when(first < last, F.format_string("fields '%s' and '%s' collide", first, last)).alias("collision"),
+        F.concat("name", F.lit(" does not fit its column on page "), F.min("unfit_page")).alias("misfit"),
     )
 
 
-def judge_runs(records: DataFrame, usage: DataFrame, feed: Feed) -> DataFrame:
+def assess_runs(records: DataFrame, usage: DataFrame, feed: Feed) -> DataFrame:
     """One row per run: its ``records``, its ``error`` if it fails, and what its sparse fields mean.
 
     ``dropped`` names the known fields that are too sparse, and ``extras`` the unknown ones that are not.
@@ -187,7 +211,8 @@ def _filler(target: Field, feed: Feed) -> Column | None:
 
 def _from_template(template: str, values: dict[str, Column]) -> Column:
     pieces = PLACEHOLDER.split(template)
-    return F.concat(*(values[piece].cast("string") if index % 2 else F.lit(piece) for index, piece in enumerate(pieces)))
+    parts = (values[piece].cast("string") if index % 2 else F.lit(piece) for index, piece in enumerate(pieces))
+    return F.concat(*parts)
 
 
 def _fingerprint(feed: Feed) -> Column:
@@ -196,12 +221,12 @@ def _fingerprint(feed: Feed) -> Column:
     def kept_mark(name: Column, mark: Column) -> Column:
         is_known = name.isin(*feed.record_fields.values())
         is_kept = F.when(is_known, ~F.array_contains("dropped", name)).otherwise(F.array_contains("extras", name))
-        return F.coalesce(F.when(is_kept, mark), F.lit(0))
+        return F.when(is_kept, mark)
 
     if feed.duplicates != "same_record":
         return F.lit(0)
-    marks = F.zip_with("names", "marks", kept_mark)
-    return F.aggregate(marks, F.lit(0).cast("bigint"), lambda so_far, mark: so_far.bitwiseXOR(mark))
+    marks = F.zip_with("names", "marks", kept_mark) if feed.drops_sparse_fields else F.col("marks")
+    return F.aggregate(F.array_compact(marks), F.lit(0).cast("bigint"), lambda so_far, mark: so_far.bitwiseXOR(mark))
 
 
 def clean_records(records: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:

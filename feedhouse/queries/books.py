@@ -85,7 +85,8 @@ def flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLAG_SHARES_SQL = """
-    SELECT flag, flag_value, count(*) AS total_books, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY flag) AS share_pct
+    SELECT flag, flag_value, count(*) AS total_books,
+           100.0 * count(*) / sum(count(*)) OVER (PARTITION BY flag) AS share_pct
     FROM (UNPIVOT (SELECT public_scan, has_fulltext FROM books) ON COLUMNS(*) INTO NAME flag VALUE flag_value)
     GROUP BY flag, flag_value
 """
@@ -93,7 +94,8 @@ FLAG_SHARES_SQL = """
 
 def primary_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's first author, out of its JSON author list."""
-    return _books(spark, data_dir).select("id", "olid", book_fields.primary_author(F.col("authors")).alias("primary_author"))
+    author = book_fields.primary_author(F.col("authors"))
+    return _books(spark, data_dir).select("id", "olid", author.alias("primary_author"))
 
 
 PRIMARY_AUTHOR_SQL = """

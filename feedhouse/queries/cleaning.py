@@ -14,7 +14,7 @@ from feedhouse.functions.columns import column
 from feedhouse.model import Field, TableDef
 from feedhouse.operators import cleaning, nested, quality
 from feedhouse.operators.profiling import column_ranges
-from feedhouse.session import stage
+from feedhouse.session import literal_rows, stage
 from feedhouse.sources.datasets import read_table
 from feedhouse.warehouse.loading import set_aside
 from feedhouse.warehouse.store import Warehouse
@@ -79,9 +79,9 @@ def clean_records(spark: SparkSession, data_dir: str, extracted_at: datetime = E
 def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = cleaning.NULL_THRESHOLD) -> DataFrame:
     """Write the table without its almost empty columns, and report the decision on each."""
     records = _entities(spark, data_dir)
-    judged = cleaning.measure_sparseness(records, threshold)
-    stage(cleaning.keep_columns(records, judged))
-    return spark.createDataFrame(judged, "column_name string, total_rows bigint, missing bigint, kept boolean")
+    assessed = cleaning.measure_sparseness(records, threshold)
+    stage(cleaning.keep_columns(records, assessed))
+    return literal_rows(spark, assessed, "column_name string, total_rows bigint, missing bigint, kept boolean")
 
 
 DROP_SPARSE_COLUMNS_SQL = f"""
@@ -124,7 +124,8 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cell(field: StructField) -> list[Column]:
         value, nothing = column(field.name), F.lit(None)
-        return [F.lit(field.dataType.simpleString()), *((value, nothing) if field.dataType == TIMESTAMP else (nothing, value))]
+        time, number = (value, nothing) if field.dataType == TIMESTAMP else (nothing, value)
+        return [F.lit(field.dataType.simpleString()), time, number]
 
     records = _entities(spark, data_dir)
     shape = "struct<column_name string, inferred_type string, time_value timestamp, number_value double>"
@@ -215,7 +216,8 @@ VALIDATE_SCHEMA_SQL = f"""
         SELECT 'coin_snapshots' AS table_name, count(*) - count(COLUMNS(*))
         FROM (SELECT coin_id, current_price, last_updated FROM coin_snapshots)
         UNION ALL BY NAME
-        SELECT 'coin_list' AS table_name, count(*) - count(COLUMNS(*)) FROM (SELECT coin_id, symbol, name FROM coin_list)
+        SELECT 'coin_list' AS table_name, count(*) - count(COLUMNS(*))
+        FROM (SELECT coin_id, symbol, name FROM coin_list)
     )
     SELECT table_name, 'null_values' AS kind, column_names, error_count
     FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE table_name) INTO NAME column_names VALUE error_count)

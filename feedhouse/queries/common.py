@@ -82,7 +82,8 @@ FINISHED_RUNS_SQL = """
 SUMMARY_OF_RUNS_SQL = """
     SELECT source_api, count(*) AS total_jobs,
            count(*) FILTER (status = 'success') AS successful_jobs, count(*) FILTER (status = 'failed') AS failed_jobs,
-           CAST(sum(records_extracted) AS BIGINT) AS total_extracted, CAST(sum(records_loaded) AS BIGINT) AS total_loaded,
+           CAST(sum(records_extracted) AS BIGINT) AS total_extracted,
+           CAST(sum(records_loaded) AS BIGINT) AS total_loaded,
            max(finished_at) AS last_run
     FROM runs WHERE status IN ('success', 'failed') GROUP BY source_api
 """

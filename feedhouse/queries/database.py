@@ -58,7 +58,8 @@ def relational_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = keyed.withColumn("id", F.coalesce("id", unused_id)).withColumnRenamed("image", "image_url")
     database.upsert(coins, offered, update_columns=["image_url"])
 
-    quoted = database.read(quotes).groupBy("coin_id").agg(F.count("*").alias("quotes"), F.max("last_updated").alias("last_quote"))
+    figures = F.count("*").alias("quotes"), F.max("last_updated").alias("last_quote")
+    quoted = database.read(quotes).groupBy("coin_id").agg(*figures)
     return database.read(coins).drop("id").join(quoted, "coin_id", "left").fillna(0, ["quotes"])
 
 

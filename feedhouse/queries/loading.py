@@ -17,7 +17,7 @@ from feedhouse.operators.quality import screen
 from feedhouse.operators.ranking import first_per_key
 from feedhouse.plans.lifecycle import create_tables, import_tables, inventory
 from feedhouse.queries.common import FIRST_LOAD_UNTIL, warehouse_with
-from feedhouse.session import concurrently, stage
+from feedhouse.session import concurrently, literal_rows, stage
 from feedhouse.sources.datasets import has_table, read_table
 from feedhouse.sources.statements import run_sql
 from feedhouse.warehouse.loading import TableExistsError, bulk_insert, insert_absent, load_checked, set_aside, upsert
@@ -48,7 +48,8 @@ _IMPORTED_COUNTS_SQL = " UNION ALL ".join(
 CREATE_WAREHOUSE_SQL = f"""
     {_IMPORTED_COUNTS_SQL}
     UNION ALL VALUES ('dim', 'dim_date', true, 2191), ('dim', 'dim_entities', true, 0),
-        ('fact', 'fact_coin_daily', true, 0), ('fact', 'fact_events', true, 0), ('staging', 'missing_table', false, NULL)
+        ('fact', 'fact_coin_daily', true, 0), ('fact', 'fact_events', true, 0),
+        ('staging', 'missing_table', false, NULL)
 """
 
 
@@ -105,17 +106,20 @@ def bulk_insert_modes(spark: SparkSession, data_dir: str) -> DataFrame:
             written, outcome = 0, "refused"
         stored = warehouse.read(BOOKS.label).count() if warehouse.exists(BOOKS.label) else 0
         steps.append((step, mode, outcome, written, stored))
-    return spark.createDataFrame(steps, "step int, write_mode string, outcome string, rows_written long, table_rows long")
+    return literal_rows(spark, steps, "step int, write_mode string, outcome string, rows_written long, table_rows long")
 
 
 BULK_INSERT_MODES_SQL = """
     WITH sizes AS (SELECT count(*) AS n, count(*) FILTER (has_fulltext) AS readable FROM books), steps AS (
-        SELECT unnest([1, 2, 3, 4, 5]) AS step, unnest(['append', 'append', 'fail', 'replace', 'replace']) AS write_mode,
+        SELECT unnest([1, 2, 3, 4, 5]) AS step,
+               unnest(['append', 'append', 'fail', 'replace', 'replace']) AS write_mode,
                unnest([n, n, n, readable, 0]) AS offered,
-               unnest([n, 2 * n, 2 * n, if(readable > 0, readable, 2 * n), if(readable > 0, readable, 2 * n)]) AS table_rows
+               if(readable > 0, readable, 2 * n) AS left_over,
+               unnest([n, 2 * n, 2 * n, left_over, left_over]) AS table_rows
         FROM sizes
     )
-    SELECT step, write_mode, CASE WHEN offered = 0 THEN 'empty' WHEN step = 3 THEN 'refused' ELSE 'written' END AS outcome,
+    SELECT step, write_mode,
+           CASE WHEN offered = 0 THEN 'empty' WHEN step = 3 THEN 'refused' ELSE 'written' END AS outcome,
            if(step = 3, 0, offered) AS rows_written, table_rows
     FROM steps
 """
@@ -126,7 +130,9 @@ def upsert_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension = warehouse_with(spark, data_dir, DIM_COINS).table(DIM_COINS)
     stored_id = F.when(F.col("id") < dimension.first_unused_key(), F.col("id")).alias("stored_id")
     offered = read_table(spark, data_dir, "coin_snapshots").select(
-        F.col("id").alias("snapshot_id"), "coin_id", "symbol", "name", F.col("image").alias("image_url"), "_extracted_at"
+        F.col("id").alias("snapshot_id"),
+        F.col("image").alias("image_url"),
+        *("coin_id", "symbol", "name", "_extracted_at"),
     )
     upsert(dimension, offered, ["coin_id"], ["image_url", "_extracted_at"], winner_by=[F.desc("snapshot_id")])
     return dimension.read().select("coin_id", stored_id, "symbol", "name", "image_url", "_extracted_at")
@@ -222,17 +228,19 @@ _LISTING = replace(COIN_LIST, name="listing")
 _FACTS = TableDef(
     "fact",
     "facts",
-    tuple(replace(field, parent=_DIMENSION.label) if field.name == "coin_id" else field for field in COIN_SNAPSHOTS.fields),
+    tuple(
+        replace(field, parent=_DIMENSION.label) if field.name == "coin_id" else field for field in COIN_SNAPSHOTS.fields
+    ),
 )
 _SUMMARY = "analytics.summary"
 
 
 def truncate_and_drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncate, reload and drop a dimension with cascade, and report what is left after each stage."""
-    coins = read_table(spark, data_dir, "dim_coins")
+    coins, snapshots = read_table(spark, data_dir, "dim_coins"), read_table(spark, data_dir, "coin_snapshots")
     contents = {
         _DIMENSION: coins,
-        _FACTS: lookup(read_table(spark, data_dir, "coin_snapshots"), coins.select("coin_id"), ["coin_id"], "left_semi"),
+        _FACTS: lookup(snapshots, coins.select("coin_id"), ["coin_id"], "left_semi"),
         _LISTING: read_table(spark, data_dir, "coin_list"),
     }
     warehouse = Warehouse.scratch(spark)

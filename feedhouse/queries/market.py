@@ -69,7 +69,8 @@ def trending_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trending coins of all extractions by score. Equal scores share a ``place``."""
     listed = ("coin_id", "name", "symbol", "market_cap_rank", "score", "price_btc", "_extracted_at")
     trending = read_table(spark, data_dir, "trending_snapshots").select("id", *listed)
-    return rank_rows(trending, "score", F.desc_nulls_first("score"), "place").orderBy("place", "id").select("place", *listed)
+    placed = rank_rows(trending, "score", F.desc_nulls_first("score"), "place")
+    return placed.orderBy("place", "id").select("place", *listed)
 
 
 TRENDING_COINS_SQL = """

@@ -57,7 +57,7 @@ def extraction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTRACTION_STATS_SQL = """
-    WITH judged AS (
+    WITH assessed AS (
         SELECT *, coalesce(http_status IN (429, 500, 502, 503, 504), false) AS retried,
                CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS document
         FROM api_responses
@@ -68,5 +68,5 @@ EXTRACTION_STATS_SQL = """
            CAST(coalesce(sum(json_array_length(coalesce(
                json_extract(document, '/' || results_key), json_extract(document, '/data'), document
            ))), 0) AS BIGINT) AS records_extracted
-    FROM judged GROUP BY ALL
+    FROM assessed GROUP BY ALL
 """

@@ -12,7 +12,7 @@ from feedhouse.operators import profiling, sketches
 from feedhouse.plans import library, market
 from feedhouse.queries.common import LATEST_SNAPSHOTS_SQL
 from feedhouse.queries.market import latest_coin_snapshot
-from feedhouse.session import checkpoint
+from feedhouse.session import checkpoint, literal_rows
 from feedhouse.sources.datasets import read_table
 
 
@@ -55,7 +55,9 @@ COIN_HISTOGRAMS_SQL = f"""
     )
     SELECT column_name, CAST(bin AS INTEGER) AS bin, low + span::DOUBLE * (bin - 1) / 30 AS lower_edge,
            low + span::DOUBLE * bin / 30 AS upper_edge,
-           count(*) FILTER ((value - low) * 30 >= span * (bin - 1) AND ((value - low) * 30 < span * bin OR bin = 30)) AS coins
+           count(*) FILTER (
+               (value - low) * 30 >= span * (bin - 1) AND ((value - low) * 30 < span * bin OR bin = 30)
+           ) AS coins
     FROM bins JOIN cells USING (column_name) GROUP BY ALL
 """
 
@@ -113,7 +115,8 @@ DISTINCT_COUNTS_SQL = "SELECT count(*) AS total_rows, count(DISTINCT coin_id) AS
 def approx_snapshot_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily quartiles of price, market cap and volume over the whole snapshot history."""
     dated = read_table(spark, data_dir, "coin_snapshots").where(F.col("last_updated").isNotNull())
-    return sketches.approx_quantiles(dated.withColumn("full_date", utc_day("last_updated")), "full_date", market.SIZE_MEASURES)
+    days = dated.withColumn("full_date", utc_day("last_updated"))
+    return sketches.approx_quantiles(days, "full_date", market.SIZE_MEASURES)
 
 
 def approx_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +133,8 @@ def approx_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trading volume depends on market cap and on the size of the daily move, by least squares."""
     fit = market.fit_volume(read_table(spark, data_dir, "coin_snapshots"))
-    return spark.createDataFrame(
+    return literal_rows(
+        spark,
         [(fit.n, fit.intercept, *fit.weights, fit.rmse, fit.r_squared)],
         "n bigint, intercept double, cap_weight double, move_weight double, rmse double, r_squared double",
     )

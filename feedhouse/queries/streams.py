@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.plans.coin_star import MEASURES
 from feedhouse.queries.common import (
     FACTS_SQL,
     FINISHED_RUNS_SQL,
@@ -22,6 +23,12 @@ from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import DIM_COINS, FACT_COIN_DAILY
 
 
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots, with the columns that facts and daily figures are made of."""
+    snapshots = read_table(spark, data_dir, "coin_snapshots")
+    return snapshots.select("id", "coin_id", *MEASURES, "last_updated", "_extracted_at")
+
+
 def stream_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load market pages as they land, without holding a whole extraction."""
     warehouse = Warehouse.scratch(spark)
@@ -40,7 +47,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn snapshots into facts as they arrive, each once even if it is delivered again days later."""
     warehouse = warehouse_with(spark, data_dir, DIM_COINS)
     extend_calendar(warehouse)
-    backfill(read_table(spark, data_dir, "coin_snapshots"), "id", partial(coins.maintain_facts, warehouse))
+    backfill(_quotes(spark, data_dir), "id", partial(coins.maintain_facts, warehouse))
     return warehouse.table(FACT_COIN_DAILY).read().drop("id", "_loaded_at")
 
 
@@ -50,7 +57,7 @@ STREAM_FACT_LOAD_SQL = f"SELECT DISTINCT coin_key, date_key, {MEASURES_SQL}, _ex
 def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each coin's daily price, high, low and volume up to date as snapshots arrive."""
     warehouse = Warehouse.scratch(spark)
-    backfill(read_table(spark, data_dir, "coin_snapshots"), "id", partial(coins.maintain_days, warehouse))
+    backfill(_quotes(spark, data_dir), "id", partial(coins.maintain_days, warehouse))
     days = warehouse.table(coins.COIN_DAYS).read()
     return days.select("coin_id", "full_date", "avg_price", "max_high", "min_low", "total_volume", "data_points")
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 Item = TypeVar("Item")
@@ -88,6 +91,13 @@ def stage_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame
     return staged, observation.get
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A handful of rows as a DataFrame whose size Spark knows and for which it starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one independent Spark action per item side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

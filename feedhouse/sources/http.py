@@ -1,6 +1,6 @@
 """What one task does with one live scan: ask for page after page and report every response.
 
-It reads no more of a response than it takes to form the next request. Judging the responses and taking
+It reads no more of a response than it takes to form the next request. Assessing the responses and taking
 records out of them is Spark's work, in :mod:`feedhouse.sources.paging`. This module imports nothing else
 from the library, so it can be sent to executors that do not have the package installed.
 """
@@ -26,6 +26,8 @@ POSITIONS = {
     "cursor": ("req_cursor", None),
     "link": ("req_url", None),
 }
+# The modes in which a page can be asked for without knowing the one before it.
+ADDRESSABLE_MODES = ("offset", "page")
 
 # Statuses that mean "try again", and how often to.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
@@ -44,7 +46,10 @@ NEXT_LINK = (
 
 
 class Scan(NamedTuple):
-    """One walk through an endpoint. ``query`` holds the extra query parameters, URL-encoded."""
+    """One walk through an endpoint, or one of the ``lanes`` that take turns at its pages.
+
+    ``query`` holds the extra query parameters, URL-encoded.
+    """
 
     scan_id: int
     pagination_type: str
@@ -53,6 +58,8 @@ class Scan(NamedTuple):
     results_key: str = "results"
     page_size: int = 100
     query: str = ""
+    lane: int = 0
+    lanes: int = 1
 
 
 @dataclass(frozen=True)
@@ -62,6 +69,8 @@ class HttpOptions:
     Attributes:
         api_key: Sent as a bearer token. Like ``headers``, it only goes to the origin of a scan's base URL.
         rate_limit: Requests per second of all ``workers`` together, retries included.
+        lanes: How many tasks share a scan by offset or page number. Each asks for one page beyond the end.
+            Offsets can only be shared if the server never sends more records than were asked for.
         backoff: Seconds before the first retry. The wait doubles, unless the server asks for a longer one.
         session: Makes a task's ``requests`` session, for instance with proxies or certificates.
     """
@@ -71,6 +80,7 @@ class HttpOptions:
     timeout: float = 30
     rate_limit: float = 10
     workers: int = 8
+    lanes: int = 1
     max_retries: int = MAX_RETRIES
     backoff: float = 1
     session: Callable[[], requests.Session] = requests.Session
@@ -97,9 +107,11 @@ def _url(scan: Scan, position: Any) -> str:
     url = f"{scan.base_url.rstrip('/')}/{path.lstrip('/')}"
     if is_link:
         return url
+    # After a short page, a lane asks only for the rest of its turn, so that the next lane's offset follows on.
+    received = position % scan.page_size if scan.pagination_type == "offset" and scan.lanes > 1 else 0
     paging = {
         "none": {},
-        "offset": {"offset": position, "limit": scan.page_size},
+        "offset": {"offset": position, "limit": scan.page_size - received},
         "page": {"page": position, "per_page": scan.page_size},
         "cursor": {"cursor": position, "limit": scan.page_size},
         "link": {"per_page": scan.page_size},
@@ -122,11 +134,13 @@ def _next_position(scan: Scan, position: Any, response: requests.Response) -> An
     if not isinstance(records, list) or not records:
         return None
     if scan.pagination_type == "page":
-        return position + 1
+        return position + scan.lanes
     if scan.pagination_type == "cursor" and isinstance(envelope.get(CURSOR_KEY), str):
         return envelope[CURSOR_KEY] or None
     if scan.pagination_type == "offset" and envelope:
         offset, total = position + len(records), envelope.get(TOTAL_KEY)
+        if scan.lanes > 1 and offset % scan.page_size == 0:
+            offset += (scan.lanes - 1) * scan.page_size
         return None if type(total) in (int, float) and offset >= total else offset
     return None
 
@@ -148,6 +162,8 @@ class Fetcher:
     def walk(self, scan: Scan) -> Iterator[dict[str, Any]]:
         """The responses of a scan as rows of the response log, one at a time."""
         position_column, position = POSITIONS[check_mode(scan.pagination_type)]
+        if scan.lane:
+            position += scan.lane * (scan.page_size if scan.pagination_type == "offset" else 1)
         asked = set()
         while position not in asked:
             asked.add(position)
@@ -173,7 +189,7 @@ class Fetcher:
         yield self._get(scan, position)
 
     def _get(self, scan: Scan, position: Any) -> requests.Response | None:
-        """One attempt. Redirects are followed here, so that each hop is paced and judged for credentials."""
+        """One attempt. Redirects are followed here, so that each hop is paced and assessed for credentials."""
         options = self._options
         credentials = {**options.headers, **({"Authorization": f"Bearer {options.api_key}"} if options.api_key else {})}
         try:
@@ -181,7 +197,7 @@ class Fetcher:
             for _ in range(self._session.max_redirects):
                 options.sleep(max(self._next_slot - time.monotonic(), 0))
                 self._next_slot = time.monotonic() + self._interval
-                # The origin is judged on the URL as it will be sent, not as the server spelt it.
+                # The origin is assessed on the URL as it will be sent, not as the server spelt it.
                 url = requests.Request("GET", url).prepare().url
                 headers = credentials if _origin(url) == _origin(scan.base_url) else {}
                 response = self._session.get(url, headers=headers, timeout=options.timeout, allow_redirects=False)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 from feedhouse.functions.columns import quote
 from feedhouse.model import TableDef
 from feedhouse.operators.merge import repeated_keys
-from feedhouse.session import checkpoint
+from feedhouse.session import checkpoint, literal_rows
 
 BATCH_SIZE = 5_000
 CONNECTIONS = 8
@@ -78,7 +78,7 @@ class Database:
 
     def create(self, table: TableDef) -> None:
         """Create an empty table, with a unique index for each of its keys."""
-        self._write(self.spark.createDataFrame([], table.schema), table.label, table)
+        self._write(literal_rows(self.spark, [], table.schema.toDDL()), table.label, table)
         for number, key in enumerate(table.unique_keys):
             self.execute(f"CREATE UNIQUE INDEX {table.name}_key_{number} ON {table.label} ({_quoted(*key)})")
 
@@ -94,7 +94,11 @@ class Database:
         return count
 
     def upsert(
-        self, table: TableDef, rows: DataFrame, keys: Sequence[str] = ("id",), update_columns: Sequence[str] | None = None
+        self,
+        table: TableDef,
+        rows: DataFrame,
+        keys: Sequence[str] = ("id",),
+        update_columns: Sequence[str] | None = None,
     ) -> int:
         """Insert new keys and overwrite ``update_columns``, by default all others, of stored ones.
 
@@ -134,7 +138,7 @@ class Database:
         that, and the upload starts over.
         """
         work, expected = f"{table.layer}.load_{uuid.uuid4().hex}", rows.count()
-        self._write(self.spark.createDataFrame([], rows.schema), work, table)
+        self._write(literal_rows(self.spark, [], rows.schema.toDDL()), work, table)
         try:
             for _ in range(UPLOAD_ATTEMPTS):
                 self._write(rows, work, table, "append")

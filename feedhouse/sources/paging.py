@@ -26,6 +26,7 @@ from feedhouse.functions.columns import let
 from feedhouse.operators.chains import follow_chains
 from feedhouse.operators.joins import lookup
 from feedhouse.operators.ranking import first_per_key
+from feedhouse.operators.sizing import spread
 from feedhouse.session import stage
 from feedhouse.sources.http import (
     CURSOR_KEY,
@@ -56,7 +57,7 @@ def _parsed_body() -> Column:
 
 
 def _length(tree: Column) -> Column:
-    return F.coalesce(F.array_size(json_values.items(tree)), F.lit(0))
+    return F.coalesce(json_values.length(tree), F.lit(0))
 
 
 def _request_for(position: Column) -> Column:
@@ -164,7 +165,8 @@ class Replay:
 
     def records(self) -> DataFrame:
         """Each record of the successful scans: its ``page_no``, ``pos`` from 1, ``record_id`` and JSON text."""
-        pages = self.responses.join(self.accepted().select("response_id", "page_no"), "response_id")
+        numbers = self.accepted().select("response_id", "page_no")
+        pages = spread(self.responses, "response_id").join(numbers, "response_id")
         nodes = let(json_values.document(F.col("body")), _records)
         return pages.select(*SCAN, "endpoint", "page_no", F.posexplode(nodes).alias("pos", "node")).select(
             *SCAN,
@@ -183,7 +185,7 @@ def replay(responses: DataFrame, max_retries: int = MAX_RETRIES) -> Replay:
     ``max_retries`` times. A scan fails as a whole if a request then lacks a readable response with status 200.
     """
     request = [*SCAN, "node"]
-    described = responses.select(
+    described = spread(responses, "response_id").select(
         *SCAN,
         _request().alias("node"),
         "response_id",
@@ -216,8 +218,10 @@ def endpoint_usage(responses: DataFrame) -> DataFrame:
         results = F.coalesce(json_values.member(body, F.col("results_key")), json_values.member(body, "data"), body)
         return F.when(body.isNotNull(), _length(results))
 
-    counted = responses.select(
-        "base_url", "endpoint", "scan_id", _is_retried().alias("retried"), let(_parsed_body(), received).alias("records")
+    counted = spread(responses, "response_id").select(
+        *("base_url", "endpoint", "scan_id"),
+        _is_retried().alias("retried"),
+        let(_parsed_body(), received).alias("records"),
     )
     per_scan = counted.groupBy("base_url", "endpoint", "scan_id").agg(
         F.count_if(~F.col("retried")).alias("requests_made"),

@@ -1,7 +1,7 @@
 """Live REST endpoints as a Spark source. Executors do the fetching, and the result is a response log.
 
-Feed the log to :func:`feedhouse.sources.paging.replay` for pages and records. A scan is a chain of requests
-that each depend on the last answer, so the work is spread over scans.
+Feed the log to :func:`feedhouse.sources.paging.replay` for pages and records. The work is spread over scans,
+and over the lanes of a scan whose pages have numbers or offsets. A chain of cursors or links cannot be split.
 """
 
 from __future__ import annotations
@@ -16,16 +16,18 @@ from itertools import batched
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedhouse.session import literal_rows
 from feedhouse.sources import http
-from feedhouse.sources.http import Fetcher, HttpOptions, Scan, check_mode
+from feedhouse.sources.http import ADDRESSABLE_MODES, Fetcher, HttpOptions, Scan, check_mode
 
 SCAN_SCHEMA = (
     "scan_id bigint, pagination_type string, base_url string, endpoint string, results_key string, "
-    "page_size int, query string"
+    "page_size int, query string, lane int, lanes int"
 )
 
 RESPONSE_LOG = pa.schema(
@@ -63,22 +65,28 @@ def _fetch(scans: Iterable[Scan], options: HttpOptions, worker: int) -> Iterator
 def scans_table(spark: SparkSession, scans: Iterable[Scan]) -> DataFrame:
     """A few hand-written scans as input for :func:`fetch_responses`."""
     checked = [scan._replace(pagination_type=check_mode(scan.pagination_type)) for scan in scans]
-    return spark.createDataFrame([tuple(scan) for scan in checked], SCAN_SCHEMA)
+    # Out of a single partition, the scans are dealt to the workers evenly.
+    return literal_rows(spark, checked, SCAN_SCHEMA).coalesce(1)
 
 
 def fetch_responses(scans: DataFrame, options: HttpOptions = HttpOptions()) -> DataFrame:
     """The response log of any number of scans, given as rows with the fields of :class:`Scan`.
 
-    Every action on the result asks the endpoints again, so checkpoint or write it first.
+    A null takes the field's default. Every action on the result asks the endpoints again, so checkpoint or
+    write it first.
     """
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        assigned = (Scan(**row) for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for row in batch.to_pylist())
+        assigned = (Scan(**{name: value for name, value in row.items() if value is not None}) for row in rows)
         return _fetch(assigned, options, TaskContext.get().partitionId())
 
-    given = [name for name in Scan._fields if name in scans.columns]
-    per_worker = scans.select(*given).repartition(options.workers)
-    return per_worker.mapInArrow(fetch_partition, from_arrow_schema(RESPONSE_LOG))
+    lanes = (
+        scans.select(*(name for name in Scan._fields if name in scans.columns))
+        .withColumn("lanes", F.when(F.col("pagination_type").isin(*ADDRESSABLE_MODES), options.lanes).otherwise(1))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    )
+    return lanes.repartition(options.workers).mapInArrow(fetch_partition, from_arrow_schema(RESPONSE_LOG))
 
 
 class RestSource(DataSource):
@@ -86,7 +94,7 @@ class RestSource(DataSource):
 
     Options: ``base_url``; ``endpoints``, separated by white space; ``pagination_type`` (default 'offset'),
     ``page_size``, ``results_key`` and ``query`` as in :class:`Scan`; and ``api_key``, ``headers`` (a JSON
-    object), ``timeout``, ``rate_limit`` and ``max_retries`` as in :class:`HttpOptions`.
+    object), ``timeout``, ``rate_limit``, ``max_retries`` and ``lanes`` as in :class:`HttpOptions`.
     """
 
     defaults = HttpOptions()
@@ -101,10 +109,17 @@ class RestSource(DataSource):
     def reader(self, schema: StructType) -> DataSourceReader:
         mode = check_mode(self.options.get("pagination_type", "offset"))
         paging = self._given(results_key=str, page_size=int, query=str)
-        endpoints = enumerate(self.options["endpoints"].split(), start=1)
-        scans = [Scan(number, mode, self.options["base_url"], endpoint, **paging) for number, endpoint in endpoints]
-        given = self._given(api_key=str, headers=json.loads, timeout=float, rate_limit=float, max_retries=int)
-        return _RestReader(scans, replace(self.defaults, workers=min(self.defaults.workers, len(scans)), **given))
+        given = self._given(
+            api_key=str, headers=json.loads, timeout=float, rate_limit=float, max_retries=int, lanes=int
+        )
+        options = replace(self.defaults, **given)
+        lanes = options.lanes if mode in ADDRESSABLE_MODES else 1
+        scans = [
+            Scan(number, mode, self.options["base_url"], endpoint, lane=lane, lanes=lanes, **paging)
+            for number, endpoint in enumerate(self.options["endpoints"].split(), start=1)
+            for lane in range(lanes)
+        ]
+        return _RestReader(scans, replace(options, workers=min(options.workers, len(scans))))
 
     def _given(self, **readers) -> dict:
         return {name: read(self.options[name]) for name, read in readers.items() if name in self.options}

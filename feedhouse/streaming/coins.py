@@ -46,7 +46,9 @@ COIN_DAYS = TableDef(
 
 def maintain_dimension(warehouse: Warehouse, listing: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``dim.dim_coins`` current from catalogue rows that may come late or twice."""
-    return start(warehouse, "dim_coins", listing, lambda batch, _: merge_coins(warehouse, batch, skip_older=True), every)
+    return start(
+        warehouse, "dim_coins", listing, lambda batch, _: merge_coins(warehouse, batch, skip_older=True), every
+    )
 
 
 def load_fact_batch(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -54,7 +56,8 @@ def load_fact_batch(warehouse: Warehouse, snapshots: DataFrame) -> None:
     content = [*FACT_IDENTITY, *MEASURES]
     accepted, rejected = screen_facts(warehouse, snapshots)
     set_aside(warehouse, FACT_COIN_DAILY, rejected)
-    insert_absent(warehouse.table(FACT_COIN_DAILY), stage(accepted.select(*content).distinct()), content, nulls_match=True)
+    facts = stage(accepted.select(*content).distinct())
+    insert_absent(warehouse.table(FACT_COIN_DAILY), facts, content, nulls_match=True)
 
 
 def maintain_facts(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -71,7 +74,11 @@ def add_to_days(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> No
     figures = (
         snapshots.where(F.col("last_updated").isNotNull())
         .groupBy("coin_id", utc_day("last_updated").alias("full_date"))
-        .agg(*map(F.expr, PRICE_MEASURES), F.sum("current_price").alias("_price_sum"), F.count("current_price").alias("_prices"))
+        .agg(
+            *map(F.expr, PRICE_MEASURES),
+            F.sum("current_price").alias("_price_sum"),
+            F.count("current_price").alias("_prices"),
+        )
         .withColumns({"date_key": date_key("full_date"), "_batch_id": F.lit(batch_id)})
     )
     updates = {
@@ -81,7 +88,8 @@ def add_to_days(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> No
         "min_low": F.least("min_low", incoming("min_low")),
         "_batch_id": incoming("_batch_id"),
     }
-    merge(warehouse.table(COIN_DAYS), figures, ["coin_id", "date_key"], updates, incoming("_batch_id") > F.col("_batch_id"))
+    is_new_batch = incoming("_batch_id") > F.col("_batch_id")
+    merge(warehouse.table(COIN_DAYS), figures, ["coin_id", "date_key"], updates, is_new_batch)
 
 
 def maintain_days(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:

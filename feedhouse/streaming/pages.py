@@ -10,6 +10,7 @@ from feedhouse.functions import json_values
 from feedhouse.functions.parsing import parse_text
 from feedhouse.model import Field, TableDef
 from feedhouse.operators.quality import REASON
+from feedhouse.operators.sizing import spread
 from feedhouse.plans.feeds import COIN_MARKETS
 from feedhouse.plans.runs import pages_of
 from feedhouse.session import stage_and_measure
@@ -44,10 +45,11 @@ def _quotes(pages: DataFrame) -> DataFrame:
     def value(field: Field) -> Column:
         return parse_text(F.col("texts")[field.name], field.data_type).alias(field.name)
 
-    records = F.coalesce(json_values.items(json_values.parse(F.col("raw_payload"))), F.array(F.lit(None)))
+    records = F.coalesce(json_values.parse(F.col("raw_payload"), "array<variant>"), F.array(F.lit(None)))
     texts = record.try_cast(f"struct<{', '.join(f'{field.name} string' for field in _QUOTE_FIELDS)}>")
     return (
-        pages.select("id", "extracted_at", F.posexplode(records).alias("pos", "record"))
+        spread(pages, "id")
+        .select("id", "extracted_at", F.posexplode(records).alias("pos", "record"))
         .where(record.isNull() | json_values.is_object(record))
         .withColumn("texts", texts)
         .select(
@@ -67,8 +69,8 @@ def load_page_batch(warehouse: Warehouse, pages: DataFrame) -> None:
         _quotes(pages), first=F.min("page_id"), last=F.max("page_id"), unreadable=F.count_if("unreadable")
     )
     if found["unreadable"]:
-        unreadable = quotes.where("unreadable").select("page_id", F.lit("the page is no JSON array").alias(REASON))
-        set_aside(warehouse, MARKET_QUOTES, unreadable)
+        unreadable = pages.join(quotes.where("unreadable").select(F.col("page_id").alias("id")), "id", "left_semi")
+        set_aside(warehouse, MARKET_QUOTES, unreadable.withColumn(REASON, F.lit("the page is no JSON array")))
     same_pages = F.col("page_id").between(found["first"], found["last"])
     insert_absent(warehouse.table(MARKET_QUOTES), quotes.where("NOT unreadable"), ["page_id", "pos"], within=same_pages)
 

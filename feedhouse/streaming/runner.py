@@ -27,7 +27,9 @@ def start(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def backfill(rows: DataFrame, key: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def backfill(
+    rows: DataFrame, key: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
+) -> None:
     """Put all rows of a stored table through a streaming job, in portions that are unrelated to their order.
 
     The job is started for each portion and stops when it has drained it, as it would on a schedule.

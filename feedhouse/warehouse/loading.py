@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,13 @@ from feedhouse.functions.json_values import encode
 from feedhouse.model import TableDef
 from feedhouse.operators.joins import absent_from
 from feedhouse.operators.merge import one_per_key, overwrite, repeated_keys, update_matches
-from feedhouse.operators.quality import REASON, check_constraints, conform
+from feedhouse.operators.quality import REASON, check_constraints, conform, with_defaults
 from feedhouse.operators.ranking import Order
 from feedhouse.session import stage, stage_and_measure
 from feedhouse.warehouse.store import Table, Warehouse
-from feedhouse.warehouse.tables import REJECTED_ROWS
+from feedhouse.warehouse.tables import rejects_of
+
+log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "replace", "fail")
 
@@ -115,51 +118,66 @@ def upsert(
         rows = one_per_key(rows, keys, winner_by)
     elif repeated := repeated_keys(rows, keys).first():
         raise ConstraintError(f"keys repeat, such as {repeated.asDict()}, and no order says which row wins")
-    shared = [name for name in rows.columns if name in table.definition.columns]
+    source = with_defaults(rows, [field for field in table.definition.fields if field.name in rows.columns])
     if update_columns is None:
-        update_columns = [name for name in shared if name not in keys]
-    merge(table, rows.select(*map(column, shared)), keys, overwrite(update_columns))
+        update_columns = [name for name in source.columns if name not in keys]
+    merge(table, source, keys, overwrite(update_columns))
+    log.info("%d rows were submitted to %s", submitted, table.name)
     return submitted
 
 
-def load_checked(
-    warehouse: Warehouse, target: TableDef, rows: DataFrame, conflict_columns: Sequence[str] = ()
-) -> int:
+def _parent_keys(warehouse: Warehouse, target: TableDef, rows: DataFrame) -> dict[str, DataFrame]:
+    """What each referring column may hold. Rows may refer to one another if their table refers to itself."""
+
+    def keys_of(label: str) -> DataFrame:
+        parent = warehouse.read(label)
+        keys = parent.select(parent[0])
+        if label == target.label and target.primary_key in rows.columns:
+            return keys.union(rows.select(target.primary_key)).distinct()
+        return keys
+
+    return {field.name: keys_of(field.parent) for field in target.fields if field.parent}
+
+
+def _is_taken(table: Table, rows: DataFrame, key: Sequence[str], conflict_columns: Sequence[str]) -> bool:
+    """Whether a stored row that the load leaves alone already has one of the rows' values of a unique key."""
+    if not set(key) <= set(rows.columns) or set(key) == set(conflict_columns):
+        return False
+    untouched = absent_from(table.read(), rows, conflict_columns) if conflict_columns else table.read()
+    return not untouched.join(rows.select(*key).distinct(), list(key), "left_semi").isEmpty()
+
+
+def load_checked(warehouse: Warehouse, target: TableDef, rows: DataFrame, conflict_columns: Sequence[str] = ()) -> int:
     """Fit rows to a table, check all its rules and then upsert them, or without conflict columns append them.
 
     Like a relational database, it loads all rows or raises :class:`ConstraintError` and loads none.
     """
     table = warehouse.table(target)
-    brought = [name for name in rows.columns if name in target.columns]
     accepted, rejected = conform(rows, target)
     if unfit := rejected.select(REASON).first():
         raise ConstraintError(f"rows for {target.label} break {unfit[REASON]}")
     accepted = stage(accepted)
-    parents = {field.name: warehouse.read(field.parent) for field in target.fields if field.parent}
-    report = check_constraints(accepted, target, {name: parent.select(parent[0]) for name, parent in parents.items()})
-    broken = [f"{found.column_name}_{found.kind}" for found in report.where(F.col("violations") > 0).collect()]
-    broken += [f"{'_'.join(key)}_unique" for key in target.unique_keys if _is_taken(table, accepted, key, conflict_columns)]
+    report = check_constraints(accepted, target, _parent_keys(warehouse, target, accepted))
+    broken = {f"{found.column_name}_{found.kind}" for found in report.where(F.col("violations") > 0).collect()}
+    taken = (key for key in target.unique_keys if _is_taken(table, accepted, key, conflict_columns))
+    broken |= {f"{'_'.join(key)}_unique" for key in taken}
     if broken:
-        raise ConstraintError(f"rows for {target.label} break {', '.join(sorted(set(broken)))}")
-    if conflict_columns:
-        return upsert(table, accepted, conflict_columns, [name for name in brought if name not in conflict_columns])
-    return table.append(accepted)
-
-
-def _is_taken(table: Table, rows: DataFrame, key: Sequence[str], conflict_columns: Sequence[str]) -> bool:
-    """Whether a stored row that the load leaves alone already has one of the rows' values of a unique key."""
-    if not set(key) <= set(rows.columns) or set(key) == set(conflict_columns):
-        return False
-    untouched = absent_from(table.read(), rows, conflict_columns) if conflict_columns else table.read()
-    return not untouched.join(rows.select(*key).distinct(), list(key), "left_semi").isEmpty()
+        raise ConstraintError(f"rows for {target.label} break {', '.join(sorted(broken))}")
+    if not conflict_columns:
+        return table.append(accepted)
+    brought = [name for name in rows.columns if name in target.columns and name not in conflict_columns]
+    return upsert(table, accepted, conflict_columns, brought)
 
 
 def set_aside(warehouse: Warehouse, target: TableDef, rejected: DataFrame) -> int:
-    """Keep rejected rows as JSON in ``metadata.rejected_rows``, with their reason and intended target.
+    """Keep rejected rows as JSON, with their reason, in the table ``<target>_rejects``.
 
     A row that an earlier load already set aside is not added again. Returns the number added.
     """
     record = encode(F.struct(*(column(name) for name in rejected.columns if name != REASON)))
-    entries = rejected.select(F.lit(target.label).alias("target"), F.col(REASON).alias("reason"), record.alias("record"))
-    entries = entries.withColumn("digest", F.sha2(F.concat("reason", "record"), 256))
-    return insert_absent(warehouse.table(REJECTED_ROWS), entries, ["digest"], within=F.col("target") == target.label)
+    entries = rejected.select(F.col(REASON).alias("reason"), record.alias("record"))
+    rejects = warehouse.table(rejects_of(target))
+    added = insert_absent(rejects, entries.withColumn("digest", F.sha2(F.concat("reason", "record"), 256)), ["digest"])
+    if added:
+        log.warning("%d rows were set aside in %s with their reasons", added, rejects.name)
+    return added

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedhouse import files
 from feedhouse.functions.columns import column, quote
@@ -21,12 +22,14 @@ from feedhouse.model import Field, TableDef
 from feedhouse.operators.quality import with_defaults
 from feedhouse.operators.ranking import number_rows
 from feedhouse.session import prepare, scratch_folder
+from feedhouse.warehouse.tables import STANDARD_TABLES
 
 MONTH = "month_key"
 
-_WHOLE, _MONTHS = "whole", "months"
-_FIRST_FOLDER = f"v{0:08d}-{_WHOLE}"
-_FOLDER_NAME = re.compile(rf"v(\d{{8}})-({_WHOLE}|{_MONTHS})")
+# A table's folders are named like 'v00000002-whole': an empty start, a rewrite of all rows or of some months,
+# or the mark that the table was dropped.
+_START, _WHOLE, _MONTHS, _DROPPED = "start", "whole", "months", "dropped"
+_FOLDER_NAME = re.compile(r"v(\d{8})-[a-z]+")
 _FOLDER_PROPERTY = "feedhouse.folder"
 _DEPENDS_PROPERTY = "feedhouse.depends_on"
 
@@ -48,13 +51,22 @@ def _column_clause(field: Field) -> str:
     }
     comment = ", ".join(rule for rule, applies in rules.items() if applies)
     default = f" DEFAULT {field.default}" if field.default else ""
-    return f"{quote(field.name)} {field.data_type.simpleString()}{default} COMMENT {_literal(comment)}"
+    return f"{StructType().add(field.name, field.data_type).toDDL()}{default} COMMENT {_literal(comment)}"
 
 
 def _property(spark: SparkSession, name: str, key: str) -> str:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key, "")
 
 
+def _folders(spark: SparkSession, table_folder: str) -> list[str]:
+    return [name for name in files.children(spark, table_folder) if _FOLDER_NAME.fullmatch(name)]
+
+
+def _is_stored(spark: SparkSession, table_folder: str) -> bool:
+    folders = _folders(spark, table_folder)
+    return bool(folders) and not folders[-1].endswith(_DROPPED)
+
+
 class Table:
     """One stored table. Get it from :meth:`Warehouse.table`."""
 
@@ -104,41 +116,47 @@ class Table:
     def replace(self, rows: DataFrame, only_their_months: bool = False) -> int:
         """Make the rows, which may be derived from this table, its content or that of their months."""
         counted, observation = self._for_writing(rows)
-        number = int(_FOLDER_NAME.fullmatch(self._folders()[-1])[1]) + 1
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.definition.monthly_by:
             writer = writer.partitionBy(MONTH)
-        writer.parquet(f"{self.folder}/v{number:08d}-{_MONTHS if only_their_months else _WHOLE}")
+        writer.parquet(self._next_folder(_MONTHS if only_their_months else _WHOLE))
         self._point_catalog()
         return observation.get["rows"]
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        self.replace(self.read().where(F.lit(False)))
+        files.make_folder(self.spark, self._next_folder(_START))
+        self._point_catalog()
 
     def superseded_folders(self) -> list[str]:
         """Earlier contents and failed writes, for a retention job to expire while nothing writes the table."""
         current = self._current_folders()
         in_use = {current[0], current[-1], *self._month_folders(current).values()}
-        return [f"{self.folder}/{name}" for name in self._folders() if name not in in_use]
+        return [f"{self.folder}/{name}" for name in _folders(self.spark, self.folder) if name not in in_use]
 
     def register(self) -> None:
         """Enter the table in the catalog unless it is there, and catch up with whatever is stored."""
         definition = self.definition
-        if not self._folders():
-            files.make_folder(self.spark, f"{self.folder}/{_FIRST_FOLDER}")
+        if not _is_stored(self.spark, self.folder):
+            files.make_folder(self.spark, self._next_folder(_START))
+        current = self._current_folders()
         properties = {
             "feedhouse.unique_keys": "; ".join(", ".join(key) for key in definition.unique_keys),
-            _DEPENDS_PROPERTY: ",".join(field.parent for field in definition.fields if field.parent),
+            _DEPENDS_PROPERTY: ",".join(definition.parents),
         }
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column_clause, definition.fields))}) "
             f"USING parquet {f'PARTITIONED BY ({MONTH} int)' if definition.monthly_by else ''} "
-            f"LOCATION {_literal(f'{self.folder}/{self._current_folders()[0]}')} {_properties_clause(properties)}"
+            f"LOCATION {_literal(f'{self.folder}/{current[0]}')} {_properties_clause(properties)}"
         )
-        if _property(self.spark, self.name, _FOLDER_PROPERTY) != self._current_folders()[-1]:
+        if _property(self.spark, self.name, _FOLDER_PROPERTY) != current[-1]:
             self._point_catalog()
 
+    def unregister(self) -> None:
+        """Take the table out of the catalog for good: one of the same name will start empty."""
+        files.make_folder(self.spark, self._next_folder(_DROPPED))
+        self.spark.sql(f"DROP TABLE {self.name}")
+
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, F.floor(column(self.definition.monthly_by) / 100).cast("int"))
 
@@ -150,16 +168,17 @@ class Table:
             rows = self._with_month(rows).sortWithinPartitions(MONTH, self.definition.monthly_by)
         return rows, observation
 
-    def _folders(self) -> list[str]:
-        return [name for name in files.children(self.spark, self.folder) if _FOLDER_NAME.fullmatch(name)]
+    def _next_folder(self, kind: str) -> str:
+        numbers = (int(_FOLDER_NAME.fullmatch(name)[1]) for name in _folders(self.spark, self.folder))
+        return f"{self.folder}/v{max(numbers, default=-1) + 1:08d}-{kind}"
 
     def _current_folders(self) -> list[str]:
-        """The last finished write of the whole table, then the finished writes of single months since."""
+        """The last start or finished rewrite of all rows, then the finished rewrites of months since."""
         current: list[str] = []
-        for name in reversed(self._folders()):
-            if name == _FIRST_FOLDER or files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+        for name in reversed(_folders(self.spark, self.folder)):
+            if name.endswith(_START) or files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 current.insert(0, name)
-                if name.endswith(_WHOLE):
+                if not name.endswith(_MONTHS):
                     break
         return current
 
@@ -215,18 +234,17 @@ class Warehouse:
         with self._lock:
             if definition not in self._tables:
                 self.create_layer(definition.layer)
-                folder = f"{self.root}/{definition.layer}/{definition.name}"
-                table = Table(self.spark, definition, self.name(definition.label), folder)
+                table = Table(self.spark, definition, self.name(definition.label), self._folder(definition.label))
                 table.register()
                 self._tables[definition] = table
             return self._tables[definition]
 
     def exists(self, label: str) -> bool:
-        """Whether the catalog has the table or view."""
-        return self.spark.catalog.tableExists(self.name(label))
+        """Whether there is such a table or view, in the catalog or only in storage."""
+        return self.spark.catalog.tableExists(self.name(label)) or _is_stored(self.spark, self._folder(label))
 
     def read(self, label: str) -> DataFrame:
-        """The rows of a table or view."""
+        """The rows of a table or view that is in the catalog."""
         return self.spark.table(self.name(label))
 
     def create_view(self, label: str, query: str, depends_on: Iterable[str]) -> None:
@@ -236,11 +254,15 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(label)} {properties} AS {query}")
 
     def truncate(self, definition: TableDef, cascade: bool = False) -> None:
-        """Empty a table. Tables that refer to it are emptied first with ``cascade``, and forbid it without."""
+        """Empty a table. Tables that refer to it are emptied first with ``cascade``, and forbid it without.
+
+        Those are looked for among the standard tables and the ones that :meth:`table` has opened.
+        """
+        known = dict.fromkeys([*self._tables, *STANDARD_TABLES])
         doomed = [definition]
         for parent in doomed:
-            referring = (other for other in self._tables if any(field.parent == parent.label for field in other.fields))
-            doomed.extend([other for other in referring if other not in doomed])
+            referring = [other for other in known if parent.label in other.parents and other not in doomed]
+            doomed.extend(other for other in referring if self.exists(other.label))
         if len(doomed) > 1 and not cascade:
             raise ValueError(f"{[other.label for other in doomed[1:]]} refer to {definition.label}; use cascade")
         for table in reversed(doomed):
@@ -258,11 +280,12 @@ class Warehouse:
             raise ValueError(f"{views} depend on {definition.label}; use cascade")
         for view in reversed(views):
             self.spark.sql(f"DROP VIEW {self.name(view)}")
-        # Cleared first, or the rows would be back when a table of that name is created again.
-        self.table(definition).clear()
-        self.spark.sql(f"DROP TABLE {self.name(definition.label)}")
+        self.table(definition).unregister()
         del self._tables[definition]
 
+    def _folder(self, label: str) -> str:
+        return f"{self.root}/{label.replace('.', '/')}"
+
     def _views_over(self, label: str) -> list[str]:
         sources = {}
         for layer in files.children(self.spark, self.root):

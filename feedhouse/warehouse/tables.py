@@ -311,15 +311,13 @@ ENTITIES = TableDef(
     ),
 )
 
-REJECTED_ROWS = TableDef(
-    "metadata",
-    "rejected_rows",
-    (
-        Field("target", TEXT, required=True),
+
+def rejects_of(target: TableDef) -> TableDef:
+    """Where the rows that a table could not take are kept. Each has its own, so that jobs share no writes."""
+    fields = (
         Field("reason", TEXT, required=True),
         Field("record", TEXT, required=True, holds_json=True),
         Field("digest", TEXT, required=True),
         Field("rejected_at", TIMESTAMP, default=NOW),
-    ),
-    primary_key=None,
-)
+    )
+    return TableDef(target.layer, f"{target.name}_rejects", fields, primary_key=None)

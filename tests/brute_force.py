@@ -204,7 +204,8 @@ def book_rows(pages):
     def load(bodies):
         return [row(work, endpoint) for endpoint, body in bodies for work in _objects(_listed(body, "works"))]
 
-    return [{**row, "_extracted_at": time} for time, rows in _runs(pages, r"/subjects/.*\.json", load) for row in rows or []]
+    runs = _runs(pages, r"/subjects/.*\.json", load)
+    return [{**row, "_extracted_at": time} for time, rows in runs for row in rows or []]
 
 
 def descend(records, path):
@@ -231,7 +232,10 @@ def entity_rows(pages):
     for time, records in _runs(pages, "/entities", load):
         for record in records or []:
             row = {name: record.get(name) or "" for name in texts}
-            times = {"created_at": from_epoch(record.get("created_at")), "updated_at": to_time(record.get("updated_at"))}
+            times = {
+                "created_at": from_epoch(record.get("created_at")),
+                "updated_at": to_time(record.get("updated_at")),
+            }
             stored[row["external_id"]] = {**row, **times, "_extracted_at": time}
     return list(stored.values())
 

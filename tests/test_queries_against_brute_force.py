@@ -10,6 +10,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from feedhouse.plans.market import DAILY_CHANGE
 from feedhouse.queries import cleaning, ingestion, market, scans, statistics, streams
 from feedhouse.queries import records as record_queries
 from feedhouse.queries.common import LATEST_SNAPSHOTS_SQL, MERGED_COINS_SQL
@@ -258,7 +259,8 @@ def test_whole_cleaning(spark, data_dir, entities):
 
     def described(name, kind, values):
         present = [value for value in values if value is not None]
-        sizes = list(map({"number": float, "timestamp": datetime.timestamp}[kind], present)) if kind in ("number", "timestamp") else []
+        size = {"number": float, "timestamp": datetime.timestamp}.get(kind)
+        sizes = list(map(size, present)) if size else []
         return {
             "column_name": name,
             "kind": kind,
@@ -290,7 +292,10 @@ def _decoded(rows, *names):
     def restore(fields):
         return {key: brute_force.to_time(value) if key == "occurred_at" else value for key, value in fields.items()}
 
-    return [{**row, **{name: row[name] and json.loads(row[name], object_hook=restore) for name in names}} for row in rows]
+    def parsed(text):
+        return text and json.loads(text, object_hook=restore)
+
+    return [{**row, **{name: parsed(row[name]) for name in names}} for row in rows]
 
 
 def _as_json_can_hold(value):
@@ -301,7 +306,9 @@ def _as_json_can_hold(value):
     return json.dumps(value) if isinstance(value, float) and not math.isfinite(value) else value
 
 
-@pytest.mark.parametrize(("job", "distinct"), [(cleaning.encode_nested_json, False), (cleaning.drop_duplicate_rows, True)])
+@pytest.mark.parametrize(
+    ("job", "distinct"), [(cleaning.encode_nested_json, False), (cleaning.drop_duplicate_rows, True)]
+)
 def test_nested_values_survive_as_json(spark, data_dir, entities, job, distinct):
     actual = job(spark, data_dir)
     rows = {row["record_no"]: row for row in entities}.values() if distinct else entities
@@ -360,9 +367,9 @@ def test_estimated_distinct_coins_are_close(spark, data_dir):
 
 def test_regression_equals_a_direct_least_squares_fit(spark, data_dir):
     usable = [
-        (1, math.log(row["market_cap"]), math.log1p(abs(row["price_change_percentage_24h"])), math.log(row["total_volume"]))
+        (1, math.log(row["market_cap"]), math.log1p(abs(row[DAILY_CHANGE])), math.log(row["total_volume"]))
         for row in input_rows(data_dir, "coin_snapshots")
-        if (row["market_cap"] or 0) > 0 and (row["total_volume"] or 0) > 0 and row["price_change_percentage_24h"] is not None
+        if (row["market_cap"] or 0) > 0 and (row["total_volume"] or 0) > 0 and row[DAILY_CHANGE] is not None
     ]
     design, target = np.array(usable)[:, :3], np.array(usable)[:, 3]
     weights, (residual,), *_ = np.linalg.lstsq(design, target)
