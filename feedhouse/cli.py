@@ -7,6 +7,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def _assignment(argument: str) -> tuple[str, Any]:
         return name, value
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _from_environment(name: str) -> str:
     if name not in os.environ:
         raise argparse.ArgumentTypeError(f"the environment has no variable {name}")
@@ -67,7 +73,7 @@ def _init(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     lifecycle.create_tables(warehouse)
     if arguments.data:
         offered = [table for table in STANDARD_TABLES if has_table(warehouse.spark, arguments.data, table.name)]
-        empty = [table for table in offered if warehouse.table(table).read().isEmpty()]
+        empty = [table for table in offered if warehouse.table(table).is_empty()]
         lifecycle.import_tables(warehouse, arguments.data, empty)
     publish_views(warehouse)
     lifecycle.inventory(warehouse, (table.label for table in STANDARD_TABLES)).show(truncate=False)
@@ -86,8 +92,8 @@ def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     totals.orderBy("job_name", "status").show(truncate=False)
 
 
-def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> None:
-    print(f"added {lifecycle.daily_refresh(warehouse, warehouse.table(RAW_PAGES).read())} facts")
+def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+    print(f"added {lifecycle.daily_refresh(warehouse, warehouse.table(RAW_PAGES).read(), arguments.since)} facts")
 
 
 def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
@@ -139,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("feeds", nargs="+", choices=FEEDS)
     pairs(load, "--set", "override a parameter of the feeds")
 
-    command("refresh", _refresh, "ingest the coin feeds, then bring the dimension and the facts up to date")
+    refresh = command("refresh", _refresh, "ingest the coin feeds, then bring the dimension and the facts up to date")
+    refresh.add_argument("--since", type=_instant, help="take only snapshots staged since this ISO date or time")
 
     report = command("report", _report, "write the tables of an analysis to a new folder")
     report.add_argument("report", choices=_REPORTS)

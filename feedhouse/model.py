@@ -35,7 +35,7 @@ class TableDef:
     Attributes:
         primary_key: Whole-number key column, generated for incoming rows that lack it.
         natural_key: Columns that identify a member of a dimension in the outside world.
-        monthly_by: A yyyyMMdd column by whose month the files are partitioned.
+        monthly_by: A yyyyMMdd column, never null, by whose month the files are partitioned.
     """
 
     layer: str

@@ -21,7 +21,7 @@ from feedhouse.operators.merge import incoming
 from feedhouse.operators.sizing import spread
 from feedhouse.plans import runs
 from feedhouse.plans.feeds import Feed
-from feedhouse.session import checkpoint, concurrently, stage
+from feedhouse.session import checkpoint, concurrently, stage, stage_and_measure
 from feedhouse.warehouse.ledger import FAILED, RUNNING, SUCCESS, finish_runs
 from feedhouse.warehouse.loading import merge
 from feedhouse.warehouse.store import Table, Warehouse
@@ -42,12 +42,18 @@ class OpenRuns:
 
     Attributes:
         entries: Each run's ``job_id``, and its pages: an extraction's ids in (``after_page_id``, ``last_page_id``].
+        earliest: The earliest time among their extractions, in epoch microseconds.
         interrupted: For feeds with an unfinished earlier attempt, when that began, in epoch microseconds.
     """
 
     entries: DataFrame
+    earliest: int | None
     interrupted: Mapping[str, int]
 
+    def of(self, feed: Feed) -> DataFrame:
+        """The entries of one feed."""
+        return self.entries.where(F.col("job_name") == feed.name)
+
 
 def _extraction() -> Column:
     # Wrapped in a struct, the null of unstamped pages joins like any other time.
@@ -80,10 +86,19 @@ def open_runs(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]) ->
     ledger.append(new)
     after_page_id = F.lag("last_page_id").over(Window.partitionBy(*_RUN).orderBy("last_page_id"))
     opened = entries().withColumn("after_page_id", after_page_id).where(is_open)
-    return OpenRuns(
-        stage(opened.select(F.col("id").alias("job_id"), *_RUN, "after_page_id", "last_page_id")),
-        {job_name: since for job_name, since in began if since is not None},
+    staged, found = stage_and_measure(
+        opened.select(F.col("id").alias("job_id"), *_RUN, "after_page_id", "last_page_id"),
+        earliest=F.min(F.unix_micros("extraction.extracted_at")),
     )
+    return OpenRuns(staged, found["earliest"], {job_name: since for job_name, since in began if since is not None})
+
+
+def _pending_pages(pages: DataFrame, feed: Feed, opened: OpenRuns) -> DataFrame:
+    """The pages of a feed's open runs, with their ``job_id``. Files that hold only older pages are skipped."""
+    is_recent = F.col("extracted_at").isNull() | (F.col("extracted_at") >= F.timestamp_micros(F.lit(opened.earliest)))
+    landed = spread(runs.pages_of(pages, feed).where(is_recent), "id").withColumn("extraction", _extraction())
+    candidates = lookup(landed, opened.of(feed), ["extraction"])
+    return candidates.where("id <= last_page_id AND (after_page_id IS NULL OR id > after_page_id)")
 
 
 def _warn_of_unknown_fields(usage: DataFrame, feed: Feed) -> None:
@@ -111,11 +126,7 @@ def _upsert(table: Table, latest: DataFrame, feed: Feed) -> None:
 
 def load_runs(warehouse: Warehouse, pages: DataFrame, feed: Feed, opened: OpenRuns) -> DataFrame:
     """Validate a feed's open runs and write the successful ones. Returns each run's outcome."""
-    entries = opened.entries.where(F.col("job_name") == feed.name)
-    landed = spread(runs.pages_of(pages, feed), "id").withColumn("extraction", _extraction())
-    candidates = lookup(landed, entries, ["extraction"])
-    pending = candidates.where("id <= last_page_id AND (after_page_id IS NULL OR id > after_page_id)")
-    records = checkpoint(runs.read_records(pending, feed))
+    records = checkpoint(runs.read_records(_pending_pages(pages, feed, opened), feed))
     usage = checkpoint(runs.field_usage(records))
     _warn_of_unknown_fields(usage, feed)
     verdicts = stage(runs.assess_runs(records, usage, feed))
@@ -156,8 +167,7 @@ def ingest(warehouse: Warehouse, pages: DataFrame, *feeds: Feed) -> None:
         except Exception as error:
             errors.append(error)
             failure = {"records_extracted": 0, "records_loaded": 0, "error_message": f"{LOAD_ERROR}{error}"}
-            entries = opened.entries.where(F.col("job_name") == feed.name)
-            return entries.select("job_id", *(F.lit(value).alias(name) for name, value in failure.items()))
+            return opened.of(feed).select("job_id", *(F.lit(value).alias(name) for name, value in failure.items()))
 
     close_runs(warehouse, concurrently(warehouse.spark, attempt, feeds))
     if errors:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedhouse.model import TableDef
 from feedhouse.operators.profiling import row_counts
@@ -45,7 +47,14 @@ def inventory(warehouse: Warehouse, labels: Iterable[str]) -> DataFrame:
     return literal_rows(warehouse.spark, lines, "layer string, name string, present boolean, row_count bigint")
 
 
-def daily_refresh(warehouse: Warehouse, pages: DataFrame) -> int:
-    """Stage the new catalogue and market pages, then refresh the star. Returns the number of facts added."""
+def daily_refresh(warehouse: Warehouse, pages: DataFrame, since: datetime | None = None) -> int:
+    """Stage the new catalogue and market pages, then refresh the star. Returns the number of facts added.
+
+    By default all staged snapshots are offered, which picks up old ones whose coin has been listed since.
+    With ``since``, only those staged from that time on are, and the work no longer grows with the history.
+    """
     ingest(warehouse, pages, feeds.COIN_LIST, feeds.COIN_MARKETS)
-    return refresh_star(warehouse, warehouse.table(COIN_LIST).read(), warehouse.table(COIN_SNAPSHOTS).read())
+    snapshots = warehouse.table(COIN_SNAPSHOTS).read()
+    if since:
+        snapshots = snapshots.where(F.col("_loaded_at") >= since)
+    return refresh_star(warehouse, warehouse.table(COIN_LIST).read(), snapshots)

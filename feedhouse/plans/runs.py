@@ -131,12 +131,13 @@ def read_records(pages: DataFrame, feed: Feed) -> DataFrame:
 
     ``row`` holds the values in the target's types and ``unfit`` names the fields that do not fit. ``paths``,
     ``names`` and ``marks`` cover every field, known or not. A mark is a hash of the field's value: null if
-    that is missing, and 0 if it is what filling would put there.
+    that is missing, and 0 if it is what filling would put there or if another field replaces this one.
     """
     blanks = ["", "0"] if feed.fill_nulls else []
+    replaced = list(feed.field_names.keys() - feed.record_fields.values())
 
     def mark(name: Column, text: Column) -> Column:
-        return F.when(text.isin(blanks), 0).when(text.isNotNull(), F.xxhash64(name, text))
+        return F.when(text.isin(blanks) | name.isin(replaced), 0).when(text.isNotNull(), F.xxhash64(name, text))
 
     unfit = F.array(*(F.when(_is_unfit(target), name) for target, name in feed.record_fields.items()))
     return _with_row(_with_fields(_one_row_per_record(pages, feed), feed), feed).select(

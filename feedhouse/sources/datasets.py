@@ -8,15 +8,16 @@ from feedhouse import files
 from feedhouse.session import prepare
 
 
-def _path(data_dir: str, table: str) -> str:
+def table_path(data_dir: str, table: str) -> str:
+    """Where a dataset keeps a table."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
 def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether a dataset holds the table."""
-    return files.exists(spark, _path(data_dir, table))
+    return files.exists(spark, table_path(data_dir, table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a dataset."""
-    return prepare(spark).read.parquet(_path(data_dir, table))
+    return prepare(spark).read.parquet(table_path(data_dir, table))

@@ -22,6 +22,10 @@ from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import BIGINT, DATE, DOUBLE, FACT_COIN_DAILY, INT, PRICE, TEXT
 from feedhouse.warehouse.views import PRICE_MEASURES
 
+# Spark cannot prune a stream's columns by what its batch function reads, so the jobs select theirs first.
+FACT_INPUTS = ("id", "coin_id", *MEASURES, "last_updated", "_extracted_at")
+DAY_INPUTS = ("coin_id", "current_price", "high_24h", "low_24h", "total_volume", "last_updated")
+
 COIN_DAYS = TableDef(
     "analytics",
     "coin_days",
@@ -62,7 +66,8 @@ def load_fact_batch(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 def maintain_facts(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Fill ``fact.fact_coin_daily`` from snapshots, each once however far apart its copies arrive."""
-    return start(warehouse, "fact_coin_daily", snapshots, lambda batch, _: load_fact_batch(warehouse, batch), every)
+    inputs = snapshots.select(*FACT_INPUTS)
+    return start(warehouse, "fact_coin_daily", inputs, lambda batch, _: load_fact_batch(warehouse, batch), every)
 
 
 def _added(name: str) -> Column:
@@ -94,4 +99,5 @@ def add_to_days(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> No
 
 def maintain_days(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each coin's daily price, high, low and volume current in ``analytics.coin_days``."""
-    return start(warehouse, "coin_days", snapshots, lambda batch, number: add_to_days(warehouse, batch, number), every)
+    inputs = snapshots.select(*DAY_INPUTS)
+    return start(warehouse, "coin_days", inputs, lambda batch, number: add_to_days(warehouse, batch, number), every)

@@ -61,6 +61,6 @@ def maintain_load_summary(
     warehouse: Warehouse, runs: DataFrame, calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``metadata.load_summary`` current from a stream of finish calls for the ledger rows in ``runs``."""
-    if warehouse.table(LOAD_SUMMARY).read().isEmpty():
+    if warehouse.table(LOAD_SUMMARY).is_empty():
         _summarise(warehouse, runs)
     return start(warehouse, "load_summary", calls, lambda batch, _: add_calls(warehouse, runs, batch), every)

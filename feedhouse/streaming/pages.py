@@ -19,6 +19,8 @@ from feedhouse.warehouse.loading import insert_absent, set_aside
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import BIGINT, COIN_SNAPSHOTS, INT, MODEL_TIMES, TEXT
 
+PAGE_COLUMNS = ("id", "endpoint", "raw_payload", "extracted_at")
+
 _QUOTE_FIELDS = tuple(
     Field(name, COIN_SNAPSHOTS.field(name).data_type)
     for name in ("symbol", "name", "current_price", "market_cap", "market_cap_rank", "total_volume", "last_updated")
@@ -77,5 +79,5 @@ def load_page_batch(warehouse: Warehouse, pages: DataFrame) -> None:
 
 def load_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Fill ``staging.market_quotes`` from a stream of landed pages."""
-    market_pages = pages_of(pages, COIN_MARKETS)
+    market_pages = pages_of(pages, COIN_MARKETS).select(*PAGE_COLUMNS)
     return start(warehouse, "market_quotes", market_pages, lambda batch, _: load_page_batch(warehouse, batch), every)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,10 @@ from feedhouse import files
 from feedhouse.session import scratch_folder
 from feedhouse.warehouse.store import Warehouse
 
-DELIVERIES = 3
+Job = Callable[[DataFrame], StreamingQuery]
+
+BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 
 def start(
@@ -27,19 +30,26 @@ def start(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def backfill(
-    rows: DataFrame, key: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
-) -> None:
-    """Put all rows of a stored table through a streaming job, in portions that are unrelated to their order.
+def backfill(spark: SparkSession, path: str, columns: Sequence[str], job: Job, batches: int = BATCHES) -> None:
+    """Put some columns of a whole Parquet table through a streaming job, in at least ``batches`` batches."""
+    rows = spark.read.parquet(path).select(*columns)
+    files_per_batch = min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH)
+    if files_per_batch:
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        job(stream).awaitTermination()
+    else:
+        _deliver_in_portions(rows, job, batches)
+
 
-    The job is started for each portion and stops when it has drained it, as it would on a schedule.
-    """
+def _deliver_in_portions(rows: DataFrame, job: Job, portions: int) -> None:
+    """Split a table of too few files, and start the job for each portion as a schedule would."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "backfill")
-    portion = F.pmod(F.xxhash64(key), F.lit(deliveries))
-    rows.withColumn("delivery", portion).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{files.make_folder(spark, f'{folder}/inbox')}/*")
-    for delivery in range(deliveries):
-        if files.exists(spark, waiting := f"{folder}/waiting/delivery={delivery}"):
-            files.move(spark, waiting, f"{folder}/inbox/{delivery}")
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(*rows.columns), F.lit(portions)))
+    dealt.write.partitionBy("portion").parquet(f"{folder}/waiting")
+    inbox = files.make_folder(spark, f"{folder}/inbox")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
+    for portion in range(portions):
+        if files.exists(spark, waiting := f"{folder}/waiting/portion={portion}"):
+            files.move(spark, waiting, f"{inbox}/{portion}")
         job(stream).awaitTermination()

@@ -47,9 +47,21 @@ def bulk_insert(warehouse: Warehouse, target: TableDef, rows: DataFrame, mode: s
     return table.replace(rows) if mode == "replace" else table.append(rows)
 
 
-def _months_to_match(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[int] | None:
-    """The only partitions in which the rows can find their keys; ``None`` if they could be anywhere."""
-    return table.months_of(rows) if table.definition.monthly_by in keys else None
+def _days_of(rows: DataFrame, table: Table) -> list[int]:
+    """The yyyyMMdd days that rows for a partitioned table fall on: one value per calendar day at most."""
+    return [day for (day,) in rows.select(table.definition.monthly_by).distinct().collect()]
+
+
+def _months(days: Sequence[int]) -> set[int]:
+    return {day // 100 for day in days}
+
+
+def _possible_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows, narrowed to the days of the given rows if the day is part of the key."""
+    if table.definition.monthly_by not in keys:
+        return table.read()
+    days = _days_of(rows, table)
+    return table.read(_months(days)).where(column(table.definition.monthly_by).isin(days))
 
 
 def insert_absent(
@@ -69,8 +81,8 @@ def insert_absent(
     """
     if first_by:
         rows = one_per_key(rows, keys, first_by)
-    if not table.read().isEmpty():
-        stored = table.read(_months_to_match(table, rows, keys))
+    if not table.is_empty():
+        stored = _possible_matches(table, rows, keys)
         rows = absent_from(rows, stored if within is None else stored.where(within), keys, nulls_match)
     return table.append(rows)
 
@@ -91,7 +103,7 @@ def merge(
     source, size = stage_and_measure(source, rows=F.count("*"))
     if size["rows"] == 0:
         return
-    months = _months_to_match(table, source, keys)
+    months = _months(_days_of(source, table)) if table.definition.monthly_by in keys else None
     stored = table.read(months)
     merged = update_matches(stored, source, keys, updates, only_if)
     if insert:

@@ -1,16 +1,15 @@
 """The warehouse as external Parquet tables and views in Spark's catalog.
 
-An append adds files to a table's current folder. Anything that changes stored rows writes a new numbered
-folder beside it and then points the catalog there. So a failed write leaves the table as it was, and no
-file is ever deleted. One job at a time may write a given table.
+An append adds files to a table's current folder. Anything that changes stored rows writes a new folder and
+then points the catalog there, so a failed write leaves the table as it was. One job at a time may write a
+given table.
 """
 
 from __future__ import annotations
 
-import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +21,12 @@ from feedhouse.model import Field, TableDef
 from feedhouse.operators.quality import with_defaults
 from feedhouse.operators.ranking import number_rows
 from feedhouse.session import prepare, scratch_folder
+from feedhouse.warehouse.folders import DROPPED, MONTH, MONTHS, START, WHOLE, TableFolder
 from feedhouse.warehouse.tables import STANDARD_TABLES
 
-MONTH = "month_key"
-
-# A table's folders are named like 'v00000002-whole': an empty start, a rewrite of all rows or of some months,
-# or the mark that the table was dropped.
-_START, _WHOLE, _MONTHS, _DROPPED = "start", "whole", "months", "dropped"
-_FOLDER_NAME = re.compile(r"v(\d{8})-[a-z]+")
-_FOLDER_PROPERTY = "feedhouse.folder"
-_DEPENDS_PROPERTY = "feedhouse.depends_on"
+# The catalog's comment on a table names its newest folder, and that on a view what it reads.
+_STORED_IN = "Stored in "
+_READS = "Reads "
 
 
 def _literal(text: str) -> str:
@@ -54,23 +49,14 @@ def _column_clause(field: Field) -> str:
     return f"{StructType().add(field.name, field.data_type).toDDL()}{default} COMMENT {_literal(comment)}"
 
 
-def _property(spark: SparkSession, name: str, key: str) -> str:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key, "")
-
-
-def _folders(spark: SparkSession, table_folder: str) -> list[str]:
-    return [name for name in files.children(spark, table_folder) if _FOLDER_NAME.fullmatch(name)]
-
-
-def _is_stored(spark: SparkSession, table_folder: str) -> bool:
-    folders = _folders(spark, table_folder)
-    return bool(folders) and not folders[-1].endswith(_DROPPED)
+def _comment_on(spark: SparkSession, name: str, after: str) -> str:
+    return (spark.catalog.getTable(name).description or "").removeprefix(after)
 
 
 class Table:
     """One stored table. Get it from :meth:`Warehouse.table`."""
 
-    def __init__(self, spark: SparkSession, definition: TableDef, name: str, folder: str) -> None:
+    def __init__(self, spark: SparkSession, definition: TableDef, name: str, folder: TableFolder) -> None:
         self.spark = spark
         self.definition = definition
         self.name = name
@@ -82,13 +68,16 @@ class Table:
         rows = self.spark.table(self.name)
         return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH)
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that the rows belong to."""
-        return [month for (month,) in self._with_month(rows).select(MONTH).distinct().collect()]
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._partitions() if self.definition.monthly_by else self.read().isEmpty()
 
     def first_unused_key(self) -> int:
-        """A positive number above every stored primary key."""
-        return max(self.read().agg(F.max(self.definition.primary_key)).first()[0] or 0, 0) + 1
+        """A positive number above every stored primary key. The keys are only read after an interrupted write."""
+        if self.folder.next_key() is None:
+            greatest = self.read().agg(F.max(self.definition.primary_key)).first()[0]
+            self.folder.mark_next_key(max(greatest or 0, 0) + 1)
+        return self.folder.next_key()
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """New rows in the table's shape, with defaults for absent columns and, if they lack one, an unused key.
@@ -106,98 +95,88 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows unchecked and return their number."""
-        counted, observation = self._for_writing(rows)
         # The rows of a micro-batch belong to a session of their own, which may remember an earlier folder.
-        counted.sparkSession.catalog.refreshTable(self.name)
-        counted.write.insertInto(self.name)
+        rows.sparkSession.catalog.refreshTable(self.name)
+        count = self._write(rows, lambda completed: completed.write.insertInto(self.name))
         self.spark.catalog.refreshTable(self.name)
-        return observation.get["rows"]
+        return count
 
     def replace(self, rows: DataFrame, only_their_months: bool = False) -> int:
         """Make the rows, which may be derived from this table, its content or that of their months."""
-        counted, observation = self._for_writing(rows)
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self.definition.monthly_by:
-            writer = writer.partitionBy(MONTH)
-        writer.parquet(self._next_folder(_MONTHS if only_their_months else _WHOLE))
-        self._point_catalog()
-        return observation.get["rows"]
+
+        def to_new_folder(completed: DataFrame) -> None:
+            writer = completed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            path = self.folder.unused(MONTHS if only_their_months else WHOLE)
+            writer.parquet(path, partitionBy=MONTH if self.definition.monthly_by else None)
+            self._point_catalog_at([path])
+
+        return self._write(rows, to_new_folder)
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        files.make_folder(self.spark, self._next_folder(_START))
-        self._point_catalog()
+        self.folder.add_empty(START)
+        self._point_catalog_at(self.folder.current())
 
     def superseded_folders(self) -> list[str]:
         """Earlier contents and failed writes, for a retention job to expire while nothing writes the table."""
-        current = self._current_folders()
-        in_use = {current[0], current[-1], *self._month_folders(current).values()}
-        return [f"{self.folder}/{name}" for name in _folders(self.spark, self.folder) if name not in in_use]
+        current = self.folder.current()
+        in_use = {current[0], current[-1], *self.folder.partitions(current).values()}
+        return [folder for folder in self.folder.numbered() if folder not in in_use]
 
     def register(self) -> None:
         """Enter the table in the catalog unless it is there, and catch up with whatever is stored."""
         definition = self.definition
-        if not _is_stored(self.spark, self.folder):
-            files.make_folder(self.spark, self._next_folder(_START))
-        current = self._current_folders()
+        if not self.folder.holds_table():
+            self.folder.add_empty(START)
+            self.folder.mark_next_key(1)
+        current = self.folder.current()
         properties = {
             "feedhouse.unique_keys": "; ".join(", ".join(key) for key in definition.unique_keys),
-            _DEPENDS_PROPERTY: ",".join(definition.parents),
+            "feedhouse.parents": ", ".join(definition.parents),
         }
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column_clause, definition.fields))}) "
             f"USING parquet {f'PARTITIONED BY ({MONTH} int)' if definition.monthly_by else ''} "
-            f"LOCATION {_literal(f'{self.folder}/{current[0]}')} {_properties_clause(properties)}"
+            f"LOCATION {_literal(current[0])} COMMENT {_literal(f'{_STORED_IN}{self.folder.path}/')} "
+            + _properties_clause(properties)
         )
-        if _property(self.spark, self.name, _FOLDER_PROPERTY) != current[-1]:
-            self._point_catalog()
+        registered = _comment_on(self.spark, self.name, _STORED_IN)
+        if not registered.startswith(f"{self.folder.path}/"):
+            raise ValueError(f"{self.name} belongs to something other than {self.folder.path}; use another prefix")
+        if registered != current[-1]:
+            self._point_catalog_at(current)
 
     def unregister(self) -> None:
         """Take the table out of the catalog for good: one of the same name will start empty."""
-        files.make_folder(self.spark, self._next_folder(_DROPPED))
+        self.folder.add_empty(DROPPED)
         self.spark.sql(f"DROP TABLE {self.name}")
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(MONTH, F.floor(column(self.definition.monthly_by) / 100).cast("int"))
-
-    def _for_writing(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
-        observation = Observation()
-        rows = self.complete(rows).observe(observation, F.count("*").alias("rows"))
-        if self.definition.monthly_by:
+    def _write(self, rows: DataFrame, save: Callable[[DataFrame], None]) -> int:
+        key, day = self.definition.primary_key, self.definition.monthly_by
+        written = Observation()
+        rows = self.complete(rows).observe(written, F.count("*").alias("rows"), F.max(key or F.lit(0)).alias("key"))
+        if day:
             # Sorted by day, the row groups of a month can be skipped by their statistics.
-            rows = self._with_month(rows).sortWithinPartitions(MONTH, self.definition.monthly_by)
-        return rows, observation
-
-    def _next_folder(self, kind: str) -> str:
-        numbers = (int(_FOLDER_NAME.fullmatch(name)[1]) for name in _folders(self.spark, self.folder))
-        return f"{self.folder}/v{max(numbers, default=-1) + 1:08d}-{kind}"
-
-    def _current_folders(self) -> list[str]:
-        """The last start or finished rewrite of all rows, then the finished rewrites of months since."""
-        current: list[str] = []
-        for name in reversed(_folders(self.spark, self.folder)):
-            if name.endswith(_START) or files.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
-                current.insert(0, name)
-                if not name.endswith(_MONTHS):
-                    break
-        return current
-
-    def _month_folders(self, current: list[str]) -> dict[str, str]:
-        """For each partition, such as 'month_key=202601', the newest folder that has it."""
-        listings = ((name, files.children(self.spark, f"{self.folder}/{name}")) for name in current)
-        return {entry: name for name, entries in listings for entry in entries if entry.startswith(f"{MONTH}=")}
-
-    def _point_catalog(self) -> None:
-        current = self._current_folders()
-        changes = [f"SET LOCATION {_literal(f'{self.folder}/{current[0]}')}"]
+            rows = rows.withColumn(MONTH, F.floor(column(day) / 100).cast("int")).sortWithinPartitions(MONTH, day)
+        next_key = self.folder.next_key()
+        self.folder.mark_next_key(None)
+        save(rows)
+        self.folder.mark_next_key(next_key and max(next_key, (written.get["key"] or 0) + 1))
+        return written.get["rows"]
+
+    def _partitions(self) -> set[str]:
+        return {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _point_catalog_at(self, folders: list[str]) -> None:
+        is_whole = not folders[0].endswith(MONTHS)
+        changes = [f"SET LOCATION {_literal(folders[0])}"] if is_whole else []
         if self.definition.monthly_by:
-            known = {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-            stored = self._month_folders(current)
-            changes += [f"DROP PARTITION ({partition})" for partition in known - stored.keys()]
-            for partition, name in stored.items():
+            known, stored = self._partitions(), self.folder.partitions(folders)
+            changes += [f"DROP PARTITION ({partition})" for partition in known - stored.keys() if is_whole]
+            for partition, folder in stored.items():
                 change = f"PARTITION ({partition}) SET" if partition in known else f"ADD PARTITION ({partition})"
-                changes.append(f"{change} LOCATION {_literal(f'{self.folder}/{name}/{partition}')}")
-        for change in (*changes, f"SET {_properties_clause({_FOLDER_PROPERTY: current[-1]})}"):
+                changes.append(f"{change} LOCATION {_literal(f'{folder}/{partition}')}")
+        for change in (*changes, f"SET {_properties_clause({'comment': _STORED_IN + folders[-1]})}"):
             self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
@@ -241,7 +220,7 @@ class Warehouse:
 
     def exists(self, label: str) -> bool:
         """Whether there is such a table or view, in the catalog or only in storage."""
-        return self.spark.catalog.tableExists(self.name(label)) or _is_stored(self.spark, self._folder(label))
+        return self.spark.catalog.tableExists(self.name(label)) or self._folder(label).holds_table()
 
     def read(self, label: str) -> DataFrame:
         """The rows of a table or view that is in the catalog."""
@@ -249,9 +228,9 @@ class Warehouse:
 
     def create_view(self, label: str, query: str, depends_on: Iterable[str]) -> None:
         """Create or replace a view over the labelled tables and views."""
-        properties = _properties_clause({_DEPENDS_PROPERTY: ",".join(depends_on)})
+        comment = _literal(_READS + ", ".join(depends_on))
         self.create_layer(label.partition(".")[0])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(label)} {properties} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(label)} COMMENT {comment} AS {query}")
 
     def truncate(self, definition: TableDef, cascade: bool = False) -> None:
         """Empty a table. Tables that refer to it are emptied first with ``cascade``, and forbid it without.
@@ -283,8 +262,8 @@ class Warehouse:
         self.table(definition).unregister()
         del self._tables[definition]
 
-    def _folder(self, label: str) -> str:
-        return f"{self.root}/{label.replace('.', '/')}"
+    def _folder(self, label: str) -> TableFolder:
+        return TableFolder(self.spark, f"{self.root}/{label.replace('.', '/')}")
 
     def _views_over(self, label: str) -> list[str]:
         sources = {}
@@ -293,7 +272,7 @@ class Warehouse:
                 for view in self.spark.sql(f"SHOW VIEWS IN {quote(self.prefix + layer)}").collect():
                     if not view.isTemporary:
                         found = f"{layer}.{view.viewName}"
-                        sources[found] = _property(self.spark, self.name(found), _DEPENDS_PROPERTY).split(",")
+                        sources[found] = _comment_on(self.spark, self.name(found), _READS).split(", ")
         reached = [label]
         for source in reached:
             reached.extend([view for view, used in sources.items() if source in used and view not in reached])

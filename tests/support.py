@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 PAGE_SCHEMA = "id bigint, endpoint string, raw_payload string, extracted_at timestamp"
@@ -17,9 +18,20 @@ def at(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def dicts(table):
+    """An Arrow table's rows. Arrow would look the time zone up anew for every single time."""
+
+    def values(column):
+        if not pa.types.is_timestamp(column.type):
+            return column.to_pylist()
+        return [time and time.replace(tzinfo=UTC) for time in column.cast(pa.timestamp("us")).to_pylist()]
+
+    return [dict(zip(table.column_names, row)) for row in zip(*map(values, table.columns))]
+
+
 def records(frame):
     """A DataFrame's rows as dicts, with times in UTC."""
-    return frame.toArrow().to_pylist()
+    return dicts(frame.toArrow())
 
 
 def tuples(frame, *columns):
@@ -41,7 +53,7 @@ def page(page_id, endpoint, payload, extracted_on):
 
 def input_rows(data_dir, table):
     """A dataset's table as dicts, read without Spark."""
-    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+    return dicts(pq.read_table(Path(data_dir, f"{table}.parquet")))
 
 
 def duckdb_result(data_dir, statement):
@@ -76,9 +88,10 @@ def assert_same_rows(actual, expected, json_columns=()):
     assert len(parsed) == len(expected)
     names = sorted(parsed[0]) if parsed else []
     inexact = {name for row in parsed for name in names if isinstance(row[name], float)}
+    exact_first = sorted(names, key=inexact.__contains__)
 
     def order(row):
-        return [_sortable(row[name]) for name in sorted(names, key=inexact.__contains__)]
+        return [_sortable(row[name]) for name in exact_first]
 
     for mine, theirs in zip(sorted(parsed, key=order), sorted(expected, key=order)):
         assert sorted(theirs) == names

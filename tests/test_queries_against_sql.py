@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 from feedhouse import queries
-from tests.support import assert_same_rows, duckdb_result
+from tests.support import assert_same_rows, dicts, duckdb_result
 
 
 def _jobs_with_sql():
@@ -25,4 +25,4 @@ def _types(table):
 def test_job_equals_its_sql(spark, data_dir, job, statement):
     expected, actual = duckdb_result(data_dir, statement), job(spark, data_dir).toArrow()
     assert _types(actual) == _types(expected)
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert_same_rows(dicts(actual), dicts(expected))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedhouse.plans import coin_star
 from feedhouse.plans.entity_star import load_entities
-from feedhouse.streaming import coins, loads, pages
+from feedhouse.streaming import coins, loads, pages, runner
 from feedhouse.warehouse import tables
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
@@ -127,6 +127,18 @@ def stream_with_a_crash(spark, market, tmp_path, monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark, warehouse, tmp_path, files):
+    def job(stream):
+        return runner.start(warehouse, "probe", stream, lambda batch, _: batches.append(tuples(batch)), None)
+
+    batches = []
+    spark.range(60, numPartitions=files).write.parquet(str(tmp_path / "table"))
+    runner.backfill(spark, str(tmp_path / "table"), ["id"], job)
+    assert len(batches) == 3
+    assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(60)]
+
+
 def test_streamed_pages_are_stored_once(stream_with_a_crash):
     # The cut-off page is made up for the test.
     ragged = [{"id": 7, "market_cap": "1.5"}, "no record", {"id": "a", "market_cap": "n/a"}]

@@ -93,6 +93,7 @@ def test_a_fit_predicts_held_out_rows(spark):
 def test_an_undetermined_fit_has_only_its_count(spark, second):
     rows = spark.range(50).selectExpr("double(id) AS a", f"double({second}) AS b", "sqrt(id) AS y")
     assert learning.fit_linear(rows, "y", ["a", "b"]) == (50, None, [None, None], None, None)
+    assert learning.fit_linear(rows.limit(0), "y", ["a", "b"]) == (0, None, [None, None], None, None)
 
 
 def test_a_constant_target_has_no_r_squared(spark):

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedhouse.model import Field, TableDef
@@ -153,6 +154,34 @@ def test_a_catalog_that_fell_behind_catches_up(warehouse, stocked, items):
     assert tuples(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix).table(ITEMS).read(), "code") == [("z",)]
 
 
+def test_keys_stay_unique_after_a_stop_right_after_a_write(warehouse, sales, monkeypatch):
+    insert = DataFrameWriter.insertInto
+
+    def insert_then_stop(writer, name):
+        insert(writer, name)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DataFrameWriter, "insertInto", insert_then_stop)
+        warehouse.table(SALES).append(sales((1, 20260101, 1)))
+    table = _from_storage_alone(warehouse).table(SALES)
+    table.append(sales((1, 20260101, 1)))
+    assert len(set(tuples(table.read(), "id"))) == 2
+
+
+def test_a_catalog_entry_of_another_warehouse_is_never_taken_over(spark, tmp_path, warehouse, stocked):
+    with pytest.raises(ValueError, match="use another prefix"):
+        Warehouse(spark, str(tmp_path), warehouse.prefix).table(ITEMS)
+    assert stocked.read().count() == 2
+
+
+def test_a_root_may_have_any_name(spark, tmp_path, warehouse, sales):
+    table = Warehouse(spark, str(tmp_path / "Zoë's token store"), warehouse.prefix).table(SALES)
+    table.append(sales((1, 20260101, 1)))
+    upsert(table, sales((1, 20260101, 2)), ["item_key", "date_key"])
+    assert tuples(table.read(), "units") == [(2,)]
+
+
 def test_a_checked_load_is_all_or_nothing(warehouse, stocked, items, sales):
     refused = {
         "code_length": (ITEMS, items(("c", "fine"), ("too long", "x"))),
