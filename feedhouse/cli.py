@@ -86,7 +86,7 @@ def _extract(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    ingest(warehouse, warehouse.table(RAW_PAGES).read(), *arguments.feeds)
+    ingest(warehouse, warehouse.table(RAW_PAGES).read(), *arguments.feeds, retry_failed=arguments.retry_failed)
     runs = warehouse.table(ETL_JOBS).read().where(F.col("job_name").isin([feed.name for feed in arguments.feeds]))
     totals = runs.groupBy("job_name", "status").agg(F.count("*").alias("runs"), F.sum("records_loaded").alias("loaded"))
     totals.orderBy("job_name", "status").show(truncate=False)
@@ -143,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("ingest", _ingest, "load landed pages into staging")
     load.add_argument("feeds", nargs="+", choices=FEEDS)
+    load.add_argument("--retry-failed", action="store_true", help="also take up the runs that failed before")
     pairs(load, "--set", "override a parameter of the feeds")
 
     refresh = command("refresh", _refresh, "ingest the coin feeds, then bring the dimension and the facts up to date")

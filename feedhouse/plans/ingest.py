@@ -66,13 +66,14 @@ def _landed_runs(pages: DataFrame, feed: Feed) -> DataFrame:
     return landed.select("*", _extraction(), *(F.lit(value).alias(name) for name, value in labels.items()))
 
 
-def open_runs(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed]) -> OpenRuns:
+def open_runs(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed], retry_failed: bool = False) -> OpenRuns:
     """Enter a 'running' row for every run with pages that the ledger does not cover yet.
 
     Pages that land after their run was opened form a further run.
     """
     ledger = warehouse.table(ETL_JOBS)
-    is_open = (F.col("status") == RUNNING) | F.col("error_message").startswith(LOAD_ERROR)
+    unfinished = [RUNNING, FAILED] if retry_failed else [RUNNING]
+    is_open = F.col("status").isin(unfinished) | F.col("error_message").startswith(LOAD_ERROR)
 
     def entries() -> DataFrame:
         of_feeds = F.col("job_name").isin([feed.name for feed in feeds]) & F.col("last_page_id").isNotNull()
@@ -150,15 +151,16 @@ def close_runs(warehouse: Warehouse, outcomes: Sequence[DataFrame]) -> None:
     finish_runs(warehouse, calls)
 
 
-def ingest(warehouse: Warehouse, pages: DataFrame, *feeds: Feed) -> None:
+def ingest(warehouse: Warehouse, pages: DataFrame, *feeds: Feed, retry_failed: bool = False) -> None:
     """Load the pages, shaped like ``staging.raw_pages``, that the ledger does not show as done.
 
     Feeds load side by side. A run with bad pages is recorded as failed and stops nothing else. If a write
     itself fails, its runs are recorded as failed too, and the error is raised once all feeds are through.
+    ``retry_failed`` gives the runs with bad pages another try, as after a column was widened.
     """
     if min(len({feed.name for feed in feeds}), len({feed.target.label for feed in feeds})) < len(feeds):
         raise ValueError("feeds that load together need different names and targets")
-    opened = open_runs(warehouse, pages, feeds)
+    opened = open_runs(warehouse, pages, feeds, retry_failed)
     errors = []
 
     def attempt(feed: Feed) -> DataFrame:

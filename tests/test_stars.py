@@ -14,7 +14,7 @@ from feedhouse.warehouse import tables
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.views import publish_views
-from tests.support import at, page, table_of, tuples
+from tests.support import at, page, plan_of, table_of, tuples
 
 NEW_YEAR = at("2026-01-01")
 
@@ -76,6 +76,17 @@ def test_views_show_later_loads_and_merges(spark, market):
     assert tuples(spark.sql(summary), "name") == [("New",)]
 
 
+def test_adaptive_execution_can_split_a_hot_coin_in_a_published_view(spark, market, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    facts = spark.range(4000, numPartitions=4).selectExpr("id", "7 AS coin_key", "20260101 + id % 28 AS date_key")
+    market.table(tables.FACT_COIN_DAILY).append(facts)
+    publish_views(market)
+    summary = market.read("analytics.v_coin_daily_summary")
+    assert len(summary.collect()) == 4000
+    assert "SortMergeJoin(skew=true) [coin_key" in plan_of(summary)
+
+
 def test_a_change_feed_may_be_loaded_in_any_order_and_again(spark, warehouse):
     schema = (
         "record_no long, external_id string, name string, status string, "
