@@ -54,6 +54,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's position, type and number of values, beside the table's number of rows."""
+    if not rows.columns:
+        shape = "column_name string, ordinal int, data_type string, total_rows bigint, non_null bigint"
+        return literal_rows(rows.sparkSession, [], shape)
     lines = [
         _struct(
             column_name=field.name,

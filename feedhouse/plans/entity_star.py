@@ -23,7 +23,7 @@ def _changes(records: DataFrame) -> DataFrame:
     """Each change once, however often it was delivered, in the dimension's terms."""
     return first_per_key(records, ["record_no"], ["record_no"]).select(
         F.col("record_no").alias("_record_no"),
-        *("external_id", "name", "description", "category"),
+        "external_id", "name", "description", "category",
         F.coalesce("status", F.expr(DIM_ENTITIES.field("status").default)).alias("status"),
         parse_time(F.col("created_at")).alias("created_at"),
         from_epoch_seconds(F.col("updated_at")).alias("updated_at"),
@@ -35,7 +35,7 @@ def _events(changes: DataFrame, entities: DataFrame) -> DataFrame:
     keys = entities.select("external_id", F.col("id").alias("entity_key"))
     keyed = lookup(changes.select("_record_no", "external_id", "activity"), keys, ["external_id"])
     return keyed.select("_record_no", "entity_key", F.posexplode("activity").alias("pos", "event")).select(
-        *("_record_no", "pos", "entity_key", "event.event_type"),
+        "_record_no", "pos", "entity_key", "event.event_type",
         date_key(utc_day("event.occurred_at")).alias("date_key"),
         F.col("event.metric.amount").alias("metric_value"),
         F.coalesce("event.metric.units", F.expr(FACT_EVENTS.field("metric_count").default)).alias("metric_count"),

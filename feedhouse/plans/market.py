@@ -82,7 +82,7 @@ def trending_with_prices(trending: DataFrame, snapshots: DataFrame) -> DataFrame
     return appearances.join(prices, ["coin_id", "full_date"], "left").select(
         *appearances.columns,
         F.coalesce("data_points", F.lit(0)).alias("data_points"),
-        *("avg_price", "max_high", "min_low"),
+        "avg_price", "max_high", "min_low",
     )
 
 

@@ -141,7 +141,7 @@ def read_records(pages: DataFrame, feed: Feed) -> DataFrame:
 
     unfit = F.array(*(F.when(_is_unfit(target), name) for target, name in feed.record_fields.items()))
     return _with_row(_with_fields(_one_row_per_record(pages, feed), feed), feed).select(
-        *("job_id", "extracted_at", "page_id", "pos", "row", "paths", "names"),
+        "job_id", "extracted_at", "page_id", "pos", "row", "paths", "names",
         F.zip_with("names", "texts", mark).alias("marks"),
         F.array_compact(unfit).alias("unfit"),
         _page_problem(feed).alias("page_problem"),
@@ -242,7 +242,7 @@ def clean_records(records: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFr
     values["_extracted_at"] = F.col("extracted_at")
     successful = verdicts.where(F.col("error").isNull()).select("job_id", "dropped", "extras")
     return lookup(records.where(F.col("pos").isNotNull()), successful, ["job_id"]).select(
-        *("job_id", "page_id", "pos", "dropped"),
+        "job_id", "page_id", "pos", "dropped",
         F.struct(*(value.alias(name) for name, value in values.items())).alias("row"),
         _fingerprint(feed).alias("fingerprint"),
     )

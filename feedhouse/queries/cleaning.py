@@ -94,8 +94,8 @@ DROP_SPARSE_COLUMNS_SQL = f"""
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing numbers with 0 and missing text with ''; flags and nested values stay as they are."""
     return cleaning.fill_nulls(_entities(spark, data_dir)).select(
-        *("record_no", "external_id", "name", "status", "created_at", "price", "updated_at", "volume"),
-        *("rating", "legacy_score", "verified"),
+        "record_no", "external_id", "name", "status", "created_at", "price", "updated_at", "volume",
+        "rating", "legacy_score", "verified",
         F.col("address.city").alias("address_city"),
         F.array_size("tags").alias("tag_count"),
     )
@@ -114,8 +114,8 @@ FILL_NULLS_SQL = f"""
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep wholly identical records once, with their nested values as JSON text."""
     return cleaning.drop_duplicate_rows(_entities(spark, data_dir)).select(
-        *("record_no", "external_id", "name", "description", "status", "updated_at", "verified"),
-        *("address", "tags", "activity"),
+        "record_no", "external_id", "name", "description", "status", "updated_at", "verified",
+        "address", "tags", "activity",
     )
 
 
@@ -173,7 +173,7 @@ def encode_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten nested objects of any depth into parent_child columns."""
     return nested.flatten(_entities(spark, data_dir)).select(
-        *("record_no", "external_id", "address_city", "address_zip", "address_geo_lat", "address_geo_lon"),
+        "record_no", "external_id", "address_city", "address_zip", "address_geo_lat", "address_geo_lon",
         F.array_size("tags").alias("tag_count"),
         "activity",
     )

@@ -29,6 +29,7 @@ def _database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     folder = urlsplit(files.make_folder(spark, scratch_folder(spark, "database"))).path
     spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}/derby.log")
+    spark.sparkContext.setSystemProperty("derby.storage.pageCacheSize", "8000")
     return Database(spark, f"jdbc:derby:{folder}/data;create=true")
 
 

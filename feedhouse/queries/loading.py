@@ -132,7 +132,7 @@ def upsert_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = read_table(spark, data_dir, "coin_snapshots").select(
         F.col("id").alias("snapshot_id"),
         F.col("image").alias("image_url"),
-        *("coin_id", "symbol", "name", "_extracted_at"),
+        "coin_id", "symbol", "name", "_extracted_at",
     )
     upsert(dimension, offered, ["coin_id"], ["image_url", "_extracted_at"], winner_by=[F.desc("snapshot_id")])
     return dimension.read().select("coin_id", stored_id, "symbol", "name", "image_url", "_extracted_at")

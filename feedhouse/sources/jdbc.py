@@ -31,8 +31,8 @@ def _quoted(*names: str) -> str:
 class Database:
     """A database whose tables are named by their definitions' labels.
 
-    ``properties`` go to the JDBC connection, such as ``user`` and ``password``. No job opens more than
-    ``connections`` at once, however large the cluster is.
+    The database's JDBC jar must be on Spark's class path. ``properties`` go to the connection, such as ``user``
+    and ``password``. No job opens more than ``connections`` at once, however large the cluster is.
     """
 
     def __init__(

@@ -219,7 +219,7 @@ def endpoint_usage(responses: DataFrame) -> DataFrame:
         return F.when(body.isNotNull(), _length(results))
 
     counted = spread(responses, "response_id").select(
-        *("base_url", "endpoint", "scan_id"),
+        "base_url", "endpoint", "scan_id",
         _is_retried().alias("retried"),
         let(_parsed_body(), received).alias("records"),
     )

@@ -3,7 +3,7 @@
 import json
 import math
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import suppress
 from datetime import datetime
 
@@ -62,6 +62,17 @@ def test_entity_pages(spark, data_dir, pages):
     assert_same_rows(records(ingestion.ingest_custom_endpoint(spark, data_dir)), brute_force.entity_rows(pages))
 
 
+def test_an_undeclared_endpoint_keeps_its_dense_fields_and_distinct_records(spark, data_dir, pages):
+    arrays = (body for _, body in _bodies(pages, "/coins/markets") if isinstance(body, list))
+    found = [record for body in arrays for record in body if isinstance(record, dict)]
+    present = Counter(key for record in found for key, value in record.items() if value is not None)
+    dense = sorted(key for key, count in present.items() if 20 * count >= len(found))
+    distinct = {json.dumps([record.get(key) or None for key in dense], sort_keys=True) for record in found}
+    profile = records(ingestion.ingest_undeclared_endpoint(spark, data_dir))
+    assert [row["column_name"] for row in profile] == ([*dense, "_extracted_at"] if found else [])
+    assert all(row["total_rows"] == len(distinct) for row in profile)
+
+
 def _upserted_catalogue(data_dir, pages):
     landed = brute_force.upserted_coins(pages, "/coins/list")
     stored = input_rows(data_dir, "coin_list")
