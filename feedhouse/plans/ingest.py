@@ -69,7 +69,7 @@ def _landed_runs(pages: DataFrame, feed: Feed) -> DataFrame:
 def open_runs(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed], retry_failed: bool = False) -> OpenRuns:
     """Enter a 'running' row for every run with pages that the ledger does not cover yet.
 
-    Pages that land after their run was opened form a further run.
+    Page ids rise in the order of landing, so pages that land after their run was opened form a further run.
     """
     ledger = warehouse.table(ETL_JOBS)
     unfinished = [RUNNING, FAILED] if retry_failed else [RUNNING]
@@ -161,6 +161,8 @@ def ingest(warehouse: Warehouse, pages: DataFrame, *feeds: Feed, retry_failed: b
     if min(len({feed.name for feed in feeds}), len({feed.target.label for feed in feeds})) < len(feeds):
         raise ValueError("feeds that load together need different names and targets")
     opened = open_runs(warehouse, pages, feeds, retry_failed)
+    if opened.entries.isEmpty():
+        return
     errors = []
 
     def attempt(feed: Feed) -> DataFrame:

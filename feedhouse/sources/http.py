@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import parse_qs, urlsplit
 
 import requests
 
@@ -99,25 +99,26 @@ def _origin(url: str) -> tuple[str, str | None, int | None]:
     return parts.scheme, parts.hostname, parts.port or {"http": 80, "https": 443}.get(parts.scheme)
 
 
-def _url(scan: Scan, position: Any) -> str:
-    is_link = scan.pagination_type == "link" and position is not None
-    if is_link and re.match(r"(?i)https?://", position):
-        return position
-    path = position if is_link else scan.endpoint
-    url = f"{scan.base_url.rstrip('/')}/{path.lstrip('/')}"
-    if is_link:
-        return url
+def _paging_parameters(scan: Scan, position: Any) -> dict[str, Any]:
     # After a short page, a lane asks only for the rest of its turn, so that the next lane's offset follows on.
     received = position % scan.page_size if scan.pagination_type == "offset" and scan.lanes > 1 else 0
-    paging = {
+    return {
         "none": {},
         "offset": {"offset": position, "limit": scan.page_size - received},
         "page": {"page": position, "per_page": scan.page_size},
         "cursor": {"cursor": position, "limit": scan.page_size},
         "link": {"per_page": scan.page_size},
     }[scan.pagination_type]
-    with_query = requests.Request("GET", url, params=scan.query).prepare().url
-    return requests.Request("GET", with_query, params=paging).prepare().url
+
+
+def _url(scan: Scan, position: Any) -> str:
+    def below_base(path: str) -> str:
+        return f"{scan.base_url.rstrip('/')}/{path.lstrip('/')}"
+
+    if scan.pagination_type == "link" and position is not None:
+        return position if re.match(r"(?i)https?://", position) else below_base(position)
+    parameters = parse_qs(scan.query, keep_blank_values=True) | _paging_parameters(scan, position)
+    return requests.Request("GET", below_base(scan.endpoint), params=parameters).prepare().url
 
 
 def _next_position(scan: Scan, position: Any, response: requests.Response) -> Any:

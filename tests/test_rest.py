@@ -112,6 +112,12 @@ def test_credentials_stay_with_the_base_origin(elsewhere, way):
     assert sent == [("Bearer made-up", "made-up", 30), (None, None, 30)]
 
 
+def test_paging_overrides_the_callers_own_parameters():
+    api = ScriptedApi({})
+    list(Fetcher(_options(api)).walk(_scan("offset", query="limit=99&tag=a&tag=&q=x+y")))
+    assert [asked.url for asked in api.requests] == [f"{BASE_URL}/offset?limit=5&tag=a&tag=&q=x+y&offset=0"]
+
+
 def test_retries_back_off_and_give_up(clock):
     api = ScriptedApi({"/none": [reply(status=503), TIMEOUT, reply(status=429, Retry_After="60"), reply(status=500)]})
     fetcher = Fetcher(_options(api, sleep=clock.sleep, workers=1))
