@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     IntegralType,
     NumericType,
     StringType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -119,6 +120,8 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         return fit_number(value, target)
     if isinstance(source, NumericType) and isinstance(target, TimestampType):
         return from_epoch_seconds(value)
+    if isinstance(source, (DateType, TimestampNTZType)) and isinstance(target, TimestampType):
+        return parse_time(value.cast("string"))
     if isinstance(source, TimestampType) and isinstance(target, DateType):
         return utc_day(value)
     if isinstance(source, NESTED_TYPES) and isinstance(target, StringType):

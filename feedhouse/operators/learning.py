@@ -18,6 +18,7 @@ Point = tuple[float, ...]
 COLLINEARITY = 1e-10
 # Segments are final once no centre is further than this from the mean of its members.
 CENTRE_TOLERANCE = 0.01
+MAX_STEPS = 300
 
 
 class LinearFit(NamedTuple):
@@ -62,12 +63,12 @@ def _nearest(distances: Column) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def _settle(points: DataFrame, features: Sequence[str], centres: list[Point], count: int) -> list[Point]:
+def settle_centres(points: DataFrame, features: Sequence[str], centres: list[Point], count: int) -> list[Point]:
     """Run Lloyd's steps until there are ``count`` centres, each with members and close to their mean.
 
     MLlib promises neither. A missing centre restarts at the point that is worst served by the others.
     """
-    while True:
+    for _ in range(MAX_STEPS):
         groups = (
             points.withColumn("__distances", _distances(features, centres))
             .groupBy(_nearest(F.col("__distances")).alias("segment"))
@@ -82,6 +83,7 @@ def _settle(points: DataFrame, features: Sequence[str], centres: list[Point], co
             return centres
         restart = [max(group.outermost for group in groups)[1:]] if len(groups) < count else []
         centres = sorted([*(tuple(group.mean) for group in groups), *restart])
+    raise RuntimeError(f"{count} centres did not settle in {MAX_STEPS} steps")
 
 
 def segment(points: DataFrame, features: Sequence[str], count: int, seed: int = 0) -> DataFrame:
@@ -93,8 +95,9 @@ def segment(points: DataFrame, features: Sequence[str], count: int, seed: int =
     centres = [tuple(point) for point in points.select(*features).distinct().take(count + 1)]
     if len(centres) > count:
         vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=CENTRE_TOLERANCE / 2).fit(vectors)
-        centres = _settle(points, features, sorted(tuple(at.tolist()) for at in model.clusterCenters()), count)
+        model = KMeans(k=count, seed=seed, maxIter=MAX_STEPS, tol=CENTRE_TOLERANCE / 2).fit(vectors)
+        learnt = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+        centres = settle_centres(points, features, learnt, count)
     centres = sorted(centres) or [(0.0,) * len(features)]
     placed = points.withColumn("segment", _nearest(_distances(features, centres)))
     return placed.withColumn("centre", F.element_at(F.lit([list(centre) for centre in centres]), F.col("segment")))

@@ -98,9 +98,12 @@ class Feed:
 
     @property
     def record_fields(self) -> dict[Field, str]:
-        """The endpoint's schema: each column that records fill, with the name of its field."""
-        elsewhere = {*LOAD_TIMES, *self.templates, self.endpoint_column}
-        elsewhere |= {self.target.primary_key} - {*self.conflict_columns, *self.field_names}
+        """The endpoint's schema: each column that records fill, with the name of its field.
+
+        The primary key and columns that start with '_' are the warehouse's own, unless the feed names them.
+        """
+        own = {self.target.primary_key, *(name for name in self.target.columns if name.startswith("_"))}
+        elsewhere = (own - {*self.conflict_columns, *self.field_names}) | {*self.templates, self.endpoint_column}
         filled = (column for column in self.target.fields if column.name not in elsewhere)
         return {column: self.field_names.get(column.name, column.name) for column in filled}
 

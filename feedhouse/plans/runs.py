@@ -20,6 +20,7 @@ from feedhouse.model import Field
 from feedhouse.operators.cleaning import blank
 from feedhouse.operators.joins import lookup
 from feedhouse.plans.feeds import PLACEHOLDER, Feed
+from feedhouse.warehouse.tables import NOW
 
 
 def pages_of(pages: DataFrame, feed: Feed) -> DataFrame:
@@ -210,6 +211,11 @@ def _filler(target: Field, feed: Feed) -> Column | None:
     return blank(target.data_type) if feed.fill_nulls and not target.holds_json else None
 
 
+def _default(target: Field) -> Column:
+    """For a run, 'now' is its extraction. So a resumed load builds the same rows and knows the ones it wrote."""
+    return F.col("extracted_at") if target.default == NOW else F.expr(target.default or "NULL").cast(target.data_type)
+
+
 def _from_template(template: str, values: dict[str, Column]) -> Column:
     pieces = PLACEHOLDER.split(template)
     parts = (values[piece].cast("string") if index % 2 else F.lit(piece) for index, piece in enumerate(pieces))
@@ -217,7 +223,7 @@ def _from_template(template: str, values: dict[str, Column]) -> Column:
 
 
 def _fingerprint(feed: Feed) -> Column:
-    """Tells records apart by the fields that their run keeps, as received and in any order."""
+    """Tells records with equal rows apart by the fields that their run keeps, as received and in any order."""
 
     def kept_mark(name: Column, mark: Column) -> Column:
         is_known = name.isin(*feed.record_fields.values())
@@ -236,8 +242,7 @@ def clean_records(records: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFr
     for target, name in feed.record_fields.items():
         filler = _filler(target, feed)
         filled = values[target.name] if filler is None else F.coalesce(values[target.name], filler)
-        default = F.expr(target.default or "NULL").cast(target.data_type)
-        values[target.name] = F.when(F.array_contains("dropped", name), default).otherwise(filled)
+        values[target.name] = F.when(F.array_contains("dropped", name), _default(target)).otherwise(filled)
     values |= {name: _from_template(template, values) for name, template in feed.templates.items()}
     values["_extracted_at"] = F.col("extracted_at")
     successful = verdicts.where(F.col("error").isNull()).select("job_id", "dropped", "extras")

@@ -61,12 +61,12 @@ def test_only_numbers_and_text_are_filled(spark):
 
 def test_duplicates_are_compared_by_value_even_in_maps(spark):
     rows = spark.sql("""
-        VALUES (named_struct('x', 0.0d), array(map('a', 1, 'b', 2)), double('NaN')),
-               (named_struct('x', -0.0d), array(map('b', 2, 'a', 1)), double('NaN')),
+        VALUES (named_struct('x', 0.0d), array(struct(map('a', 1, 'b', 2) AS m)), double('NaN')),
+               (named_struct('x', -0.0d), array(struct(map('b', 2, 'a', 1) AS m)), double('NaN')),
                (named_struct('x', NULL), NULL, NULL)
     """)
     assert [row[:2] for row in tuples(cleaning.drop_duplicate_rows(rows))] == [
-        ('{"x":0.0}', '[{"a":1,"b":2}]'),
+        ('{"x":0.0}', '[{"m":{"a":1,"b":2}}]'),
         ('{"x":null}', None),
     ]
 

@@ -31,6 +31,7 @@ def test_from_landed_pages_to_a_report(spark, tmp_path, command):
     table_of(spark, RAW_PAGES, pages).write.parquet(str(tmp_path / "data" / "raw_pages.parquet"))
     assert "2191" in command("init", "--data", str(tmp_path / "data"))
     command("ingest", "trending_coins", "--set", "endpoint=/hot")
+    assert command("refresh", "--since", "2999-01-01") == "added 0 facts\n"
     assert command("refresh") == "added 1 facts\n"
     statement = "SELECT name, avg_price FROM $analytics.v_weekly_performance WHERE year = :year"
     assert "|A Coin|2.5 " in command("sql", statement, "--param", "year=2026")

@@ -1,20 +1,20 @@
 """Column expressions on awkward values."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType
 
 from feedhouse.functions import json_values
 from feedhouse.functions.books import author_keys, primary_author
 from feedhouse.functions.columns import standard_name, standard_name_of
 from feedhouse.functions.dates import date_key, from_epoch_seconds, utc_day
-from feedhouse.functions.parsing import is_whole_number, parse_number, parse_time
+from feedhouse.functions.parsing import convert, is_whole_number, parse_number, parse_time
 from tests import brute_force
 from tests.support import at, tuples
 
@@ -72,6 +72,29 @@ def test_times_are_iso_8601_and_utc_by_default(check):
     check(lambda text: parse_time(text, short_forms=False), cases | dict.fromkeys(short))
 
 
+@pytest.mark.parametrize(
+    ("source", "value", "target", "expected"),
+    [
+        ("double", -2.5, "int", -3),
+        ("double", float("inf"), "decimal(10,2)", None),
+        ("bigint", 1_700_000_000, "timestamp", at("2023-11-14T22:13:20")),
+        ("timestamp", at("2026-01-01T23:00"), "date", date(2026, 1, 1)),
+        ("date", date(2026, 1, 1), "timestamp", at("2026-01-01")),
+        ("timestamp_ntz", datetime(2026, 1, 1, 12), "timestamp", at("2026-01-01T12:00")),
+        ("string", "2026-01-01T00:30:00+02:00", "date", date(2025, 12, 31)),
+        ("string", "yes", "boolean", None),
+        ("string", "[1]", "array<int>", [1]),
+        ("array<int>", [1, None], "string", "[1,null]"),
+        ("int", 7, "string", "7"),
+    ],
+)
+def test_conversions_for_a_load(evaluate, source, value, target, expected):
+    def converted(column):
+        return convert(column, DataType.fromDDL(source), DataType.fromDDL(target))
+
+    assert evaluate(converted, [value], source) == [expected]
+
+
 def test_days_are_utc_days(check):
     days = {at("2025-12-31T23:59:59.999999"): date(2025, 12, 31), at("1969-12-31T23:59:59.5"): date(1969, 12, 31)}
     check(utc_day, days, "timestamp")

@@ -107,6 +107,11 @@ def test_few_distinct_points_are_a_segment_each(spark):
     assert learning.segment(rows.limit(0), ["x", "y"], 5).isEmpty()
 
 
+def test_a_centre_without_members_moves_to_where_it_is_needed(spark):
+    points = spark.createDataFrame([(0.0,), (1.0,), (10.0,), (11.0,), (30.0,)], ["x"])
+    assert learning.settle_centres(points, ["x"], [(0.0,), (10.0,), (1000.0,)], 3) == [(0.5,), (10.5,), (30.0,)]
+
+
 def test_no_segment_is_empty_when_most_points_coincide(spark):
     points = [(0.0, 0.0)] * 500 + [(step / 1000, 0.0) for step in range(1, 7)]
     segments = records(learning.segment(spark.createDataFrame(points, ["x", "y"]), ["x", "y"], 5))
