@@ -42,6 +42,14 @@ TOP_COINS_BY_MARKET_CAP_SQL = f"""
 """
 
 
+def latest_top_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten by market cap as they stand: the same facts, but only those of the newest day."""
+    return views.TOP_COINS_BY_MARKET_CAP.over(*_star(spark, data_dir).latest_day().balanced())
+
+
+LATEST_TOP_COINS_SQL = f"{TOP_COINS_BY_MARKET_CAP_SQL} AND full_date = (SELECT max(full_date) FROM ({FACTS_SQL}))"
+
+
 def coin_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's mean price, high, low and volume per day, the newest day first."""
     return views.DAILY_PERFORMANCE.over(*_star(spark, data_dir))

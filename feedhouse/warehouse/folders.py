@@ -8,6 +8,7 @@ write leaves an unfinished folder that nothing reads, and no file ever has to be
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -47,14 +48,19 @@ class TableFolder:
         """Start the table afresh, or mark it as dropped."""
         files.make_folder(self.spark, self.unused(kind))
 
+    def finished(self) -> Iterator[str]:
+        """The starts and the rewrites that came to their end, newest first."""
+        for folder in reversed(self.numbered()):
+            if folder.endswith(START) or files.exists(self.spark, f"{folder}/_SUCCESS"):
+                yield folder
+
     def current(self) -> list[str]:
         """The last start or finished rewrite of all rows, then the finished rewrites of months since."""
         current: list[str] = []
-        for folder in reversed(self.numbered()):
-            if folder.endswith(START) or files.exists(self.spark, f"{folder}/_SUCCESS"):
-                current.insert(0, folder)
-                if not folder.endswith(MONTHS):
-                    break
+        for folder in self.finished():
+            current.insert(0, folder)
+            if not folder.endswith(MONTHS):
+                break
         return current
 
     def partitions(self, folders: list[str]) -> dict[str, str]:

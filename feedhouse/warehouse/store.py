@@ -1,8 +1,8 @@
 """The warehouse as external Parquet tables and views in Spark's catalog.
 
 An append adds files to a table's current folder. Anything that changes stored rows writes a new folder and
-then points the catalog there, so a failed write leaves the table as it was. One job at a time may write a
-given table.
+then points the catalog there, so a failed write leaves the table as it was. Jobs may take turns at a table,
+but no two may write it at the same time.
 """
 
 from __future__ import annotations
@@ -61,9 +61,11 @@ class Table:
         self.definition = definition
         self.name = name
         self.folder = folder
+        self._in_catalog = ""
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The stored rows; of a table partitioned by month, optionally only those of some yyyyMM months."""
+        self._catch_up()
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         return (rows if months is None else rows.where(F.col(MONTH).isin(*months))).drop(MONTH)
@@ -95,6 +97,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows unchecked and return their number."""
+        self._catch_up()
         # The rows of a micro-batch belong to a session of their own, which may remember an earlier folder.
         rows.sparkSession.catalog.refreshTable(self.name)
         count = self._write(rows, lambda completed: completed.write.insertInto(self.name))
@@ -129,7 +132,6 @@ class Table:
         if not self.folder.holds_table():
             self.folder.add_empty(START)
             self.folder.mark_next_key(1)
-        current = self.folder.current()
         properties = {
             "feedhouse.unique_keys": "; ".join(", ".join(key) for key in definition.unique_keys),
             "feedhouse.parents": ", ".join(definition.parents),
@@ -137,14 +139,13 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column_clause, definition.fields))}) "
             f"USING parquet {f'PARTITIONED BY ({MONTH} int)' if definition.monthly_by else ''} "
-            f"LOCATION {_literal(current[0])} COMMENT {_literal(f'{_STORED_IN}{self.folder.path}/')} "
+            f"LOCATION {_literal(self.folder.current()[0])} COMMENT {_literal(f'{_STORED_IN}{self.folder.path}/')} "
             + _properties_clause(properties)
         )
-        registered = _comment_on(self.spark, self.name, _STORED_IN)
-        if not registered.startswith(f"{self.folder.path}/"):
+        self._in_catalog = _comment_on(self.spark, self.name, _STORED_IN)
+        if not self._in_catalog.startswith(f"{self.folder.path}/"):
             raise ValueError(f"{self.name} belongs to something other than {self.folder.path}; use another prefix")
-        if registered != current[-1]:
-            self._point_catalog_at(current)
+        self._catch_up()
 
     def unregister(self) -> None:
         """Take the table out of the catalog for good: one of the same name will start empty."""
@@ -167,6 +168,11 @@ class Table:
     def _partitions(self) -> set[str]:
         return {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
+    def _catch_up(self) -> None:
+        """Follow rewrites that the catalog missed: those of a job with a catalog of its own, or one that stopped."""
+        if self._in_catalog != next(self.folder.finished()):
+            self._point_catalog_at(self.folder.current())
+
     def _point_catalog_at(self, folders: list[str]) -> None:
         is_whole = not folders[0].endswith(MONTHS)
         changes = [f"SET LOCATION {_literal(folders[0])}"] if is_whole else []
@@ -178,6 +184,7 @@ class Table:
                 changes.append(f"{change} LOCATION {_literal(f'{folder}/{partition}')}")
         for change in (*changes, f"SET {_properties_clause({'comment': _STORED_IN + folders[-1]})}"):
             self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        self._in_catalog = folders[-1]
 
 
 class Warehouse:

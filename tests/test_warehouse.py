@@ -252,6 +252,13 @@ def test_a_recorded_run_is_open_while_it_works_and_closed_either_way(warehouse):
     assert entries() == [(1, "success", 2**33, 4, None), (2, "failed", 0, 0, "OSError: no route")]
 
 
+def test_another_job_may_run_while_one_is_open(warehouse):
+    with ledger.recorded_run(warehouse, "long"), ledger.recorded_run(_from_storage_alone(warehouse), "short"):
+        pass
+    closed = [(1, "long", "success"), (2, "short", "success")]
+    assert tuples(warehouse.table(ETL_JOBS).read(), "id", "job_name", "status") == closed
+
+
 def test_the_last_call_closes_a_run(spark):
     start = at("2026-01-01")
     stored = [{"id": 1, "started_at": start}, {"id": 2}, {"id": 3, "started_at": at("1970-01-01")}]
