@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions import json_values
-from feedhouse.functions.columns import standard_name, standard_name_of
+from feedhouse.functions.columns import standard_name_of
 from feedhouse.operators.joins import lookup
 from feedhouse.operators.sizing import spread
 from feedhouse.session import concurrently, stage
 
+Schema = tuple[tuple[str, str], ...]
+
+_TABLE = "endpoint_digest"
+
 
 def descend_record_path(pages: DataFrame, results_key: str, path: str) -> DataFrame:
     """The records that a dotted path reaches from the array under ``results_key``, tolerating missing levels.
@@ -69,38 +74,54 @@ def name_collisions(pages: DataFrame) -> DataFrame:
     return lookup(names, shared, ["endpoint", "standard_name"]).select(*names.columns, "collides")
 
 
-def _storable_names(keys: Sequence[str]) -> Iterator[str]:
-    """The keys themselves, with underscores added to one that is empty or differs from another only in case."""
-    taken = {""}
-    for name in keys:
+def endpoint_schemas(columns: DataFrame) -> dict[str, Schema]:
+    """What :func:`discover_columns` found, as each endpoint's keys with their types. Mixed and nested ones are text.
+
+    A table's columns must be known to plan its write, so the schemas, and nothing else, are collected.
+    """
+    data_type = (
+        F.when(F.col("kind") == "number", F.when(F.col("whole"), "bigint").otherwise("double"))
+        .when(F.col("kind") == "boolean", "boolean")
+        .otherwise("string")
+    )
+    found = sorted(columns.select("endpoint", "column_name", data_type).collect())
+    return {endpoint: tuple(row[1:] for row in rows) for endpoint, rows in groupby(found, lambda row: row.endpoint)}
+
+
+def _typed_fields(schema: Schema) -> Iterator[Column]:
+    """Each key's column. A key that is empty or differs from another only in case gets underscores added."""
+    taken = {"", _TABLE}
+    for key, data_type in schema:
+        name = key
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        yield name
-
-
-def records_table(pages: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """One row per record, with the columns that :func:`discover_columns` found. Mixed and nested ones are text."""
+        yield F.try_element_at("fields", F.lit(key)).cast(data_type).alias(name)
 
-    def type_of(found: Row) -> str:
-        if found.kind == "number":
-            return "bigint" if found.whole else "double"
-        return "boolean" if found.kind == "boolean" else "string"
 
-    values = [F.try_element_at("fields", F.lit(found.column_name)).cast(type_of(found)) for found in columns]
-    return array_records(pages).select(*values).toDF(*_storable_names([found.column_name for found in columns]))
+def records_table(pages: DataFrame, schema: Schema) -> DataFrame:
+    """One row per record, with a column for each key of the schema."""
+    return array_records(pages).select(*_typed_fields(schema))
 
 
 def write_endpoint_tables(pages: DataFrame, columns: DataFrame, folder: str) -> dict[str, str]:
-    """Write one Parquet table per endpoint in ``columns`` to a new folder; returns each endpoint's path."""
-
-    def write(table: tuple[str, list[Row]]) -> tuple[str, str]:
-        endpoint, found = table
-        path = f"{folder}/{standard_name(endpoint):.100}-{hashlib.sha256(endpoint.encode()).hexdigest():.12}"
-        records_table(pages.where(F.col("endpoint") == endpoint), found).write.parquet(path)
-        return endpoint, path
-
-    # A table's columns must be known to plan its write, so the schemas, and nothing else, are collected.
-    schemas = sorted(columns.select("endpoint", "column_name", "kind", "whole").collect())
-    tables = [(endpoint, list(found)) for endpoint, found in groupby(schemas, lambda found: found.endpoint)]
-    return dict(concurrently(pages.sparkSession, write, tables))
+    """Write one Parquet table per endpoint in ``columns`` to a new folder; returns each endpoint's path.
+
+    Endpoints with the same schema, as those of a fan-out have, are written by one job.
+    """
+    alike = defaultdict(list)
+    for endpoint, schema in endpoint_schemas(columns).items():
+        alike[schema].append(endpoint)
+    folders = {schema: f"{folder}/schema-{number}" for number, schema in enumerate(alike)}
+
+    def write(schema: Schema) -> None:
+        found = array_records(pages.where(F.col("endpoint").isin(alike[schema])))
+        tables = found.select(*_typed_fields(schema), F.sha2("endpoint", 256).alias(_TABLE))
+        tables.write.partitionBy(_TABLE).parquet(folders[schema])
+
+    concurrently(pages.sparkSession, write, alike)
+    return {
+        endpoint: f"{folders[schema]}/{_TABLE}={hashlib.sha256(endpoint.encode()).hexdigest()}"
+        for schema, endpoints in alike.items()
+        for endpoint in endpoints
+    }

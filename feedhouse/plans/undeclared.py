@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions import json_values
 from feedhouse.model import TableDef
 from feedhouse.operators.cleaning import clean, convert_epoch_columns
-from feedhouse.operators.records import discover_columns, records_table
+from feedhouse.operators.records import discover_columns, endpoint_schemas, records_table
 from feedhouse.session import checkpoint
 from feedhouse.warehouse.loading import bulk_insert
 from feedhouse.warehouse.store import Warehouse
@@ -39,10 +39,10 @@ def load_undeclared(
     if results_key:
         results = json_values.child(json_values.document(F.col("raw_payload")), results_key)
         pages = checkpoint(pages.select("id", "endpoint", results["text"].alias("raw_payload")))
-    columns = sorted(discover_columns(pages).collect())
-    if not columns:
+    schema = endpoint_schemas(discover_columns(pages)).get(endpoint)
+    if not schema:
         return None
-    cleaned = clean(checkpoint(records_table(pages, columns)), extracted_at=extracted_at)
+    cleaned = clean(checkpoint(records_table(pages, schema)), extracted_at=extracted_at)
     rows = convert_epoch_columns(cleaned, skip=not_epochs)
     definition = TableDef.like(label, rows.schema)
     bulk_insert(warehouse, definition, rows, "fail")

@@ -216,3 +216,11 @@ def test_ragged_records_become_one_table_per_endpoint(spark, tmp_path):
     assert table.columns == ["_", "N", "a.b", "mixed", "n_", "void"]
     nested_text = json.dumps({"c": 1}, separators=",:")
     assert tuples(table) == [(None,) * 6, (None, None, nested_text, "x", None, None), (True, 1.5, None, "7", 1, None)]
+
+
+def test_endpoints_with_one_schema_still_get_a_table_each(spark, tmp_path):
+    landed = [page(1, "/é?a=1", [{"n": 1}], None), page(2, "/É?a=1", [{"n": 2}], None)]
+    pages = spark.createDataFrame(landed, PAGE_SCHEMA)
+    paths = json_records.write_endpoint_tables(pages, json_records.discover_columns(pages), str(tmp_path))
+    tables = {endpoint: tuples(spark.read.parquet(path)) for endpoint, path in paths.items()}
+    assert tables == {"/é?a=1": [(1,)], "/É?a=1": [(2,)]}
