@@ -6,7 +6,7 @@ import argparse
 import json
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -27,6 +27,8 @@ from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import ENTITIES, ETL_JOBS, RAW_PAGES, STANDARD_TABLES, rejects_of
 from feedhouse.warehouse.views import publish_views
 
+Command = Callable[[Warehouse, argparse.Namespace], None]
+
 _OPTIONAL_TABLES = (ENTITIES, MARKET_QUOTES, COIN_DAYS, FINISH_CALLS, LOAD_SUMMARY)
 _TABLES = {table.name: table for table in (*STANDARD_TABLES, *_OPTIONAL_TABLES)}
 _REPORTS = {"market": reports.market_report, "library": reports.library_report}
@@ -110,6 +112,11 @@ def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     run_sql(warehouse.spark, arguments.statement, dict(arguments.param)).show(arguments.rows, truncate=False)
 
 
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, summary: str, as_json: bool = True) -> None:
+    read = _assignment if as_json else _text_assignment
+    parser.add_argument(flag, type=read, action="append", default=[], metavar="NAME=VALUE", help=summary)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedhouse", description="Turn paginated JSON feeds into a warehouse.")
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
@@ -117,14 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of the environment")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=run)
         return subparser
 
-    def pairs(subparser: argparse.ArgumentParser, flag: str, summary: str, read=_assignment) -> None:
-        subparser.add_argument(flag, type=read, action="append", default=[], metavar="NAME=VALUE", help=summary)
-
     init = command("init", _init, "create the tables, the calendar and the views")
     init.add_argument("--data", help="folder of <table>.parquet files to import into tables that are still empty")
 
@@ -138,13 +142,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME",
         help="the environment variable that holds the bearer token",
     )
-    pairs(fetch, "--header", "a request header", _text_assignment)
-    pairs(fetch, "--set", "override a parameter of the feed")
+    _add_pairs(fetch, "--header", "a request header", as_json=False)
+    _add_pairs(fetch, "--set", "override a parameter of the feed")
 
     load = command("ingest", _ingest, "load landed pages into staging")
     load.add_argument("feeds", nargs="+", choices=FEEDS)
     load.add_argument("--retry-failed", action="store_true", help="also take up the runs that failed before")
-    pairs(load, "--set", "override a parameter of the feeds")
+    _add_pairs(load, "--set", "override a parameter of the feeds")
 
     refresh = command("refresh", _refresh, "ingest the coin feeds, then bring the dimension and the facts up to date")
     refresh.add_argument("--since", type=_instant, help="take only snapshots staged since this ISO date or time")
@@ -156,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run Spark SQL over the tables and views")
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    pairs(sql, "--param", "the value of a :name in the statement")
+    _add_pairs(sql, "--param", "the value of a :name in the statement")
     return parser
 
 

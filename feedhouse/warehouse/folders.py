@@ -73,6 +73,10 @@ class TableFolder:
         number = (self._key_mark() or "").removeprefix(_KEY_MARK)
         return int(number) if number.isdecimal() else None
 
+    def was_interrupted(self) -> bool:
+        """Whether the last write did not come to its end. A write withdraws the next key until it is through."""
+        return self.next_key() is None
+
     def mark_next_key(self, key: int | None) -> None:
         """Record a number above all of the table's keys, or that none is known, in the name of an empty folder."""
         old, new = self._key_mark(), f"{_KEY_MARK}{'unknown' if key is None else key}"

@@ -11,7 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,13 +72,13 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
+        self._catch_up()
         return not self._partitions() if self.definition.monthly_by else self.read().isEmpty()
 
     def first_unused_key(self) -> int:
         """A positive number above every stored primary key. The keys are only read after an interrupted write."""
-        if self.folder.next_key() is None:
-            greatest = self.read().agg(F.max(self.definition.primary_key)).first()[0]
-            self.folder.mark_next_key(max(greatest or 0, 0) + 1)
+        if self.folder.was_interrupted():
+            self.folder.mark_next_key(self.read().agg(self._greatest_key()).first()[0] + 1)
         return self.folder.next_key()
 
     def complete(self, rows: DataFrame) -> DataFrame:
@@ -152,25 +152,28 @@ class Table:
         self.folder.add_empty(DROPPED)
         self.spark.sql(f"DROP TABLE {self.name}")
 
+    def _greatest_key(self) -> Column:
+        key = F.lit(0) if self.definition.primary_key is None else column(self.definition.primary_key)
+        return F.greatest(F.max(key), F.lit(0))
+
     def _write(self, rows: DataFrame, save: Callable[[DataFrame], None]) -> int:
-        key, day = self.definition.primary_key, self.definition.monthly_by
         written = Observation()
-        rows = self.complete(rows).observe(written, F.count("*").alias("rows"), F.max(key or F.lit(0)).alias("key"))
-        if day:
+        rows = self.complete(rows).observe(written, F.count("*").alias("rows"), self._greatest_key().alias("key"))
+        if day := self.definition.monthly_by:
             # Sorted by day, the row groups of a month can be skipped by their statistics.
             rows = rows.withColumn(MONTH, F.floor(column(day) / 100).cast("int")).sortWithinPartitions(MONTH, day)
-        next_key = self.folder.next_key()
+        next_key = self.first_unused_key()
         self.folder.mark_next_key(None)
         save(rows)
-        self.folder.mark_next_key(next_key and max(next_key, (written.get["key"] or 0) + 1))
+        self.folder.mark_next_key(max(next_key, written.get["key"] + 1))
         return written.get["rows"]
 
     def _partitions(self) -> set[str]:
         return {partition for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def _catch_up(self) -> None:
-        """Follow rewrites that the catalog missed: those of a job with a catalog of its own, or one that stopped."""
-        if self._in_catalog != next(self.folder.finished()):
+        """Follow writes that the catalog missed: a rewrite by a job with a catalog of its own, or one that stopped."""
+        if self._in_catalog != next(self.folder.finished()) or self.folder.was_interrupted():
             self._point_catalog_at(self.folder.current())
 
     def _point_catalog_at(self, folders: list[str]) -> None:

@@ -169,6 +169,22 @@ def test_keys_stay_unique_after_a_stop_right_after_a_write(warehouse, sales, mon
     assert len(set(tuples(table.read(), "id"))) == 2
 
 
+def test_a_written_month_that_the_catalog_missed_is_not_loaded_twice(spark, warehouse, sales, monkeypatch):
+    insert = DataFrameWriter.insertInto
+
+    def insert_files_only(writer, name):
+        insert(writer, name)
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (month_key = 202601)")
+        raise OSError("power cut")
+
+    table, offered = warehouse.table(SALES), sales((1, 20260101, 1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DataFrameWriter, "insertInto", insert_files_only)
+        insert_absent(table, offered, ["item_key", "date_key"])
+    insert_absent(table, offered, ["item_key", "date_key"])
+    assert table.read().count() == 1
+
+
 def test_a_catalog_entry_of_another_warehouse_is_never_taken_over(spark, tmp_path, warehouse, stocked):
     with pytest.raises(ValueError, match="use another prefix"):
         Warehouse(spark, str(tmp_path), warehouse.prefix).table(ITEMS)
