@@ -30,10 +30,10 @@ def create_tables(warehouse: Warehouse) -> None:
 
 
 def import_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[TableDef]) -> None:
-    """Append a dataset's tables to the warehouse's tables of the same names, unchanged and unchecked."""
+    """Make a dataset's tables the content of the warehouse's tables of the same names, unchanged and unchecked."""
 
     def copy(table: TableDef) -> int:
-        return warehouse.table(table).append(read_table(warehouse.spark, data_dir, table.name))
+        return warehouse.table(table).replace(read_table(warehouse.spark, data_dir, table.name))
 
     concurrently(warehouse.spark, copy, tables)
 

@@ -20,7 +20,7 @@ MONTH = "month_key"
 START, WHOLE, MONTHS, DROPPED = "start", "whole", "months", "dropped"
 
 _NUMBERED = re.compile(r"v(\d{8})-[a-z]+")
-_KEY_MARK = "next-key-"
+_KEY_MARK = re.compile(r"next-key-(\d+)(-writing)?")
 
 
 class TableFolder:
@@ -68,22 +68,23 @@ class TableFolder:
         listings = ((folder, files.children(self.spark, folder)) for folder in folders)
         return {name: folder for folder, names in listings for name in names if name.startswith(f"{MONTH}=")}
 
-    def next_key(self) -> int | None:
-        """What :meth:`mark_next_key` last recorded, if anything."""
-        number = (self._key_mark() or "").removeprefix(_KEY_MARK)
-        return int(number) if number.isdecimal() else None
+    def next_key(self) -> int:
+        """A number above the keys of all writes that came to their end."""
+        mark = self._key_mark()
+        return int(mark[1]) if mark else 1
 
     def was_interrupted(self) -> bool:
-        """Whether the last write did not come to its end. A write withdraws the next key until it is through."""
-        return self.next_key() is None
+        """Whether the last write did not come to its end."""
+        mark = self._key_mark()
+        return mark is None or mark[2] is not None
 
-    def mark_next_key(self, key: int | None) -> None:
-        """Record a number above all of the table's keys, or that none is known, in the name of an empty folder."""
-        old, new = self._key_mark(), f"{_KEY_MARK}{'unknown' if key is None else key}"
+    def mark_next_key(self, key: int, writing: bool = False) -> None:
+        """Record the next key, and whether a write is under way, in the name of an empty folder."""
+        old, new = self._key_mark(), f"next-key-{key}{'-writing' if writing else ''}"
         if old is None:
             files.make_folder(self.spark, f"{self.path}/{new}")
-        elif old != new:
-            files.move(self.spark, f"{self.path}/{old}", f"{self.path}/{new}")
+        elif old[0] != new:
+            files.move(self.spark, f"{self.path}/{old[0]}", f"{self.path}/{new}")
 
-    def _key_mark(self) -> str | None:
-        return max((name for name in files.children(self.spark, self.path) if name.startswith(_KEY_MARK)), default=None)
+    def _key_mark(self) -> re.Match | None:
+        return next(filter(None, map(_KEY_MARK.fullmatch, files.children(self.spark, self.path))), None)

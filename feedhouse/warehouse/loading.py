@@ -81,10 +81,16 @@ def insert_absent(
     """
     if first_by:
         rows = one_per_key(rows, keys, first_by)
-    if not table.is_empty():
-        stored = _possible_matches(table, rows, keys)
-        rows = absent_from(rows, stored if within is None else stored.where(within), keys, nulls_match)
-    return table.append(rows)
+    if table.is_empty():
+        return table.append(rows)
+    stored = _possible_matches(table, rows, keys).where(F.lit(True) if within is None else within)
+    unfinished = table.left_unfinished()
+    if unfinished is None or first_by or table.definition.primary_key in rows.columns:
+        return table.append(absent_from(rows, stored, keys, nulls_match))
+    # An interrupted load may have stored only some of a key's rows, so those are matched one by one instead.
+    content = [field for field in table.definition.fields if field.name in rows.columns]
+    due = with_defaults(absent_from(rows, stored.where(~unfinished), keys, nulls_match), content)
+    return table.append(due.exceptAll(with_defaults(stored.where(unfinished), content)))
 
 
 def merge(

@@ -7,6 +7,7 @@ but no two may write it at the same time.
 
 from __future__ import annotations
 
+import secrets
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -77,9 +78,16 @@ class Table:
 
     def first_unused_key(self) -> int:
         """A positive number above every stored primary key. The keys are only read after an interrupted write."""
-        if self.folder.was_interrupted():
-            self.folder.mark_next_key(self.read().agg(self._greatest_key()).first()[0] + 1)
-        return self.folder.next_key()
+        greatest = self.read().agg(self._greatest_key()).first()[0] if self.folder.was_interrupted() else 0
+        return max(self.folder.next_key(), greatest + 1)
+
+    def left_unfinished(self) -> Column | None:
+        """Which rows got their generated key from a write that was interrupted; ``None`` if there was none.
+
+        The files of an append appear one by one, so such a write may have stored any part of its rows.
+        """
+        key = self.definition.primary_key
+        return column(key) >= self.folder.next_key() if key and self.folder.was_interrupted() else None
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """New rows in the table's shape, with defaults for absent columns and, if they lack one, an unused key.
@@ -100,6 +108,8 @@ class Table:
         self._catch_up()
         # The rows of a micro-batch belong to a session of their own, which may remember an earlier folder.
         rows.sparkSession.catalog.refreshTable(self.name)
+        # Under the usual attempt number, Hadoop would also commit the tasks that a killed append left behind.
+        rows.sparkSession.conf.set("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         count = self._write(rows, lambda completed: completed.write.insertInto(self.name))
         self.spark.catalog.refreshTable(self.name)
         return count
@@ -163,7 +173,7 @@ class Table:
             # Sorted by day, the row groups of a month can be skipped by their statistics.
             rows = rows.withColumn(MONTH, F.floor(column(day) / 100).cast("int")).sortWithinPartitions(MONTH, day)
         next_key = self.first_unused_key()
-        self.folder.mark_next_key(None)
+        self.folder.mark_next_key(self.folder.next_key(), writing=True)
         save(rows)
         self.folder.mark_next_key(max(next_key, written.get["key"] + 1))
         return written.get["rows"]

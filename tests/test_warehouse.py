@@ -60,6 +60,19 @@ def _from_storage_alone(warehouse):
     return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.prefix}again_")
 
 
+def _append_then_stop(table, rows):
+    """Store rows as a job does that stops before it has recorded the end of its write."""
+    insert = DataFrameWriter.insertInto
+
+    def insert_then_stop(writer, name):
+        insert(writer, name)
+        raise OSError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(DataFrameWriter, "insertInto", insert_then_stop)
+        table.append(rows)
+
+
 def test_members_are_numbered_in_key_order_and_defaults_are_filled(stocked):
     assert tuples(stocked.read()) == [(1, "a", "axle", 1), (2, "b", "bolt", 1)]
 
@@ -154,37 +167,39 @@ def test_a_catalog_that_fell_behind_catches_up(warehouse, stocked, items):
     assert tuples(Warehouse(warehouse.spark, warehouse.root, warehouse.prefix).table(ITEMS).read(), "code") == [("z",)]
 
 
-def test_keys_stay_unique_after_a_stop_right_after_a_write(warehouse, sales, monkeypatch):
-    insert = DataFrameWriter.insertInto
-
-    def insert_then_stop(writer, name):
-        insert(writer, name)
-        raise OSError("power cut")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DataFrameWriter, "insertInto", insert_then_stop)
-        warehouse.table(SALES).append(sales((1, 20260101, 1)))
+def test_keys_stay_unique_after_a_stop_right_after_a_write(warehouse, sales):
+    _append_then_stop(warehouse.table(SALES), sales((1, 20260101, 1)))
     table = _from_storage_alone(warehouse).table(SALES)
     table.append(sales((1, 20260101, 1)))
     assert len(set(tuples(table.read(), "id"))) == 2
 
 
-def test_a_written_month_that_the_catalog_missed_is_not_loaded_twice(spark, warehouse, sales, monkeypatch):
-    insert = DataFrameWriter.insertInto
-
-    def insert_files_only(writer, name):
-        insert(writer, name)
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION (month_key = 202601)")
-        raise OSError("power cut")
-
+def test_a_written_month_that_the_catalog_missed_is_not_loaded_twice(spark, warehouse, sales):
     table, offered = warehouse.table(SALES), sales((1, 20260101, 1))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DataFrameWriter, "insertInto", insert_files_only)
-        insert_absent(table, offered, ["item_key", "date_key"])
+    _append_then_stop(table, offered)
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (month_key = 202601)")
     insert_absent(table, offered, ["item_key", "date_key"])
     assert table.read().count() == 1
 
 
+def test_tasks_of_a_killed_append_are_not_committed_by_the_next_one(spark, stocked, items):
+    left_behind = f"{stocked.folder.current()[0]}/_temporary/0/task_0_0000_m_000000"
+    table_of(spark, ITEMS, [{"id": 3, "code": "c"}]).write.parquet(left_behind)
+    stocked.append(items(("c", "cog")))
+    assert tuples(stocked.read(), "id", "code") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_load_that_stored_part_of_a_keys_rows_is_completed(warehouse, sales):
+    table, earlier, repeated = warehouse.table(SALES), (1, 20260101, 1), (2, 20260101, 1)
+    table.append(sales(earlier))
+    for _ in range(2):
+        _append_then_stop(table, sales(repeated))
+    offered = sales(earlier, earlier, repeated, repeated, repeated)
+    assert [insert_absent(table, offered, ["item_key", "date_key"]) for _ in range(2)] == [1, 0]
+    assert tuples(table.read(), "item_key") == [(1,), (2,), (2,), (2,)]
+    assert len(set(tuples(table.read(), "id"))) == 4
+
+
 def test_a_catalog_entry_of_another_warehouse_is_never_taken_over(spark, tmp_path, warehouse, stocked):
     with pytest.raises(ValueError, match="use another prefix"):
         Warehouse(spark, str(tmp_path), warehouse.prefix).table(ITEMS)
