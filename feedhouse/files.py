@@ -37,3 +37,13 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system, location = _locate(spark, source)
     if not system.rename(location, _locate(spark, destination)[1]):
         raise OSError(f"cannot move {source} to {destination}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, and the folders above it. One that is there already is never replaced."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
