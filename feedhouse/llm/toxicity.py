@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cache, cached_property
 
@@ -38,7 +38,9 @@ ROLE_WORDS = {
 }
 # Insults that need no labels. On its own, such a word is as likely to be abuse as not.
 COMMON_INSULTS = "idiot moron imbecile stupid dumb loser jerk scum dummkopf trottel crétin abruti idiota estúpido"
-COMMON_CHANCE, THREAT_CHANCE, MAX_CHANCE = 0.5, 0.8, 0.9
+COMMON_CHANCE = 0.5
+# No word reaches the threshold by itself. It takes a clause that aims or sharpens it, or a second match.
+MAX_CHANCE = 0.65
 
 # Learning asks whether a word is in toxic documents as often as any word, or nearly always, as an insult is.
 INSULT_PURITY = 0.95
@@ -79,8 +81,8 @@ class ToxicityModel:
         chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
         examples = documents.select("doc_id", "text").join(F.broadcast(chosen.limit(max_examples)), "doc_id")
         terms = _attested_terms(_independent(examples))
-        learnt = terms.orderBy(F.desc("evidence"), "term").select("term", "chance").take(max_insults)
-        return cls({**cls().insults, **dict(learnt)})
+        best = terms.orderBy(F.desc("evidence"), F.desc("term")).select("term", "chance").take(max_insults)
+        return cls({**cls().insults, **_without_overlaps(best)})
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that a text of any length holds an abusive clause; 0 if it is null or empty."""
@@ -104,7 +106,7 @@ class ToxicityModel:
     @cached_property
     def _lexicon(self) -> dict[str, tuple[Role, float]]:
         # Of these words only a target can become a match, when it completes a threat.
-        roles = {word: (role, _weight(THREAT_CHANCE)) for role, words in ROLE_WORDS.items() for word in words.split()}
+        roles = {word: (role, _weight(MAX_CHANCE)) for role, words in ROLE_WORDS.items() for word in words.split()}
         insults = {term: (Role.INSULT, _weight(chance)) for term, chance in self.insults.items()}
         return {**insults, **roles, "\n": (Role.LINE_END, 0.0)}
 
@@ -173,6 +175,17 @@ def _attested_terms(examples: DataFrame) -> DataFrame:
     return terms.select("term", evidence.alias("evidence"), (belief * purity).alias("chance"))
 
 
+def _without_overlaps(best_first: Iterable[tuple[str, float]]) -> dict[str, float]:
+    """Leave out what a better stem covers already, and stems that only add harmless words to a better term."""
+    learnt, too_short = {}, set()
+    for term, chance in best_first:
+        stems = {f"{term[:size]}*" for size in STEM_LENGTHS if size < len(term.rstrip("*"))}
+        if term not in too_short and all(learnt.get(stem, 0) < chance for stem in stems):
+            learnt[term] = chance
+            too_short |= stems
+    return learnt
+
+
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, as they are. Null and empty texts stay, and so do repeats."""
     return documents.where(model.score() < threshold)

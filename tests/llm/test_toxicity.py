@@ -57,7 +57,8 @@ def test_new_insults_and_their_stems_are_learnt_but_not_the_words_of_a_much_copi
     texts = clean + toxic + [f"{copied} grobnak {prose(number, 1)}" for number in range(30)]
     known = labels(spark, [(number, int(number >= len(clean))) for number in range(len(texts))])
     model = ToxicityModel.fit(corpus(spark, enumerate(texts)), known)
-    scores = values(spark, ["a grobnak", "two zilthum", "not a grobnak", copied, prose("new", 500)], model.score())
+    unseen = ["you grobnak", "you zilthum", "you're no grobnak", copied, prose("new", 500)]
+    scores = values(spark, unseen, model.score())
     assert [score >= THRESHOLD for score in scores] == [True, True, False, False, False]
 
 
