@@ -1,10 +1,4 @@
-"""Runs the library's live fetcher without a network: ``api_responses`` stands in for the servers.
-
-Only the transport adapter under ``requests`` is replaced, and waits are skipped. URLs, headers, retries,
-pacing and paging are the library's own.
-"""
-
-from __future__ import annotations
+"""The live fetcher over every recorded scan. The recording stands in for the network, and waits are skipped."""
 
 import sys
 from collections import defaultdict, deque
@@ -15,7 +9,6 @@ from urllib.parse import parse_qs, urlsplit
 import pyarrow.dataset as ds
 import requests
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.session import scratch_folder, stage
@@ -23,8 +16,10 @@ from feedhouse.sources.datasets import read_table
 from feedhouse.sources.http import POSITIONS, HttpOptions
 from feedhouse.sources.paging import SCAN, replay
 from feedhouse.sources.rest import fetch_responses
+from tests import brute_force
+from tests.support import assert_same_rows, input_rows, records
 
-# Made up for this run; no service accepts it.
+# Made up for the test; no service accepts it.
 TOKEN = "recorded-token"
 
 
@@ -87,9 +82,8 @@ def _session(recording: str) -> requests.Session:
     return session
 
 
-def rest_live_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fetch every recorded scan anew on the executors, and report its outcome, requests and records."""
-    recorded = read_table(spark, sf_dir, "api_responses").where(F.col("pagination_type").isin(*POSITIONS))
+def test_the_fetcher_ends_where_a_plain_walk_of_the_recording_ends(spark, data_dir):
+    recorded = read_table(spark, data_dir, "api_responses").where(F.col("pagination_type").isin(*POSITIONS))
     recording = scratch_folder(spark, "recording")
     recorded.orderBy("scan_id", "response_id").write.option("parquet.block.size", 1 << 16).parquet(recording)
     settings = F.min_by(F.struct("base_url", "endpoint", "results_key", "page_size"), "response_id")
@@ -98,7 +92,11 @@ def rest_live_fetch(spark: SparkSession, sf_dir: str) -> DataFrame:
     options = HttpOptions(
         TOKEN, {"Accept": "application/json"}, session=partial(_session, recording), sleep=lambda seconds: None
     )
-    return replay(stage(fetch_responses(scans, options))).outcomes()
+    fetched = replay(stage(fetch_responses(scans, options))).outcomes()
+    # A live request that times out is tried again, so recorded timeouts do not end a scan here.
+    answered = [row for row in input_rows(data_dir, "api_responses") if row["http_status"] is not None]
+    succeeded = [scan for scan in brute_force.scan_outcomes(answered) if scan["outcome"] == "success"]
+    assert_same_rows(records(fetched.where("outcome = 'success'").drop("reason")), succeeded)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
