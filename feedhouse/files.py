@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -42,8 +44,18 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file, and the folders above it. One that is there already is never replaced."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.create(location, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run named and wrote itself. Never pass a path that came from anywhere else."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, StructField, StructType
@@ -36,6 +37,7 @@ class TableDef:
         primary_key: Whole-number key column, generated for incoming rows that lack it.
         natural_key: Columns that identify a member of a dimension in the outside world.
         monthly_by: A yyyyMMdd column, never null, by whose month the files are partitioned.
+        is_log: Whether each append shows wholly or not at all, so that jobs may append at the same time.
     """
 
     layer: str
@@ -44,6 +46,7 @@ class TableDef:
     primary_key: str | None = "id"
     natural_key: tuple[str, ...] = ()
     monthly_by: str | None = None
+    is_log: bool = False
 
     @classmethod
     def like(cls, label: str, schema: StructType) -> TableDef:
@@ -51,6 +54,19 @@ class TableDef:
         layer, name = label.split(".")
         return cls(layer, name, tuple(Field(column.name, column.dataType) for column in schema), None)
 
+    @classmethod
+    def from_json(cls, text: str | bytes) -> TableDef:
+        """The definition that :meth:`to_json` wrote."""
+        table = json.loads(text)
+        types = (column.dataType for column in StructType.fromJson(table.pop("schema")))
+        fields = tuple(Field(**rules, data_type=data_type) for rules, data_type in zip(table["fields"], types))
+        return cls(**{**table, "fields": fields, "natural_key": tuple(table["natural_key"])})
+
+    def to_json(self) -> str:
+        """The whole definition as text, to be stored with the table."""
+        rules = [{key: value for key, value in vars(field).items() if key != "data_type"} for field in self.fields]
+        return json.dumps({**vars(self), "fields": rules, "schema": self.schema.jsonValue()})
+
     @property
     def label(self) -> str:
         """The table's name within a warehouse: ``layer.name``."""

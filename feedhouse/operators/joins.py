@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.functions.columns import column
@@ -20,6 +20,11 @@ MIN_PIECES = 256
 _SALT = "__salt"
 
 
+def salt_pieces(spark: SparkSession) -> int:
+    """Into how many pieces a hot key is split."""
+    return max(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_PIECES)
+
+
 def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare both sides of a join; returns them with the columns to join on.
 
@@ -29,7 +34,7 @@ def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     """
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows, table, list(keys)
-    pieces = max(PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_PIECES)
+    pieces = salt_pieces(rows.sparkSession)
     key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
     scalars = [column(field.name) for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]

@@ -18,6 +18,17 @@ Order = Sequence[Column | str]
 _POSITION_MASK = (1 << 33) - 1
 
 
+def unique_number() -> Column:
+    """A different number, from 0, for each row, without a pass to count them.
+
+    The partitions take turns, so the range that this uses up grows with the largest partition alone. That of
+    ``monotonically_increasing_id`` grows by 2**33 with each partition.
+    """
+    turns, position = 1 << 20, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    partition = F.spark_partition_id()
+    return (F.floor(partition / turns) * (_POSITION_MASK + 1) + position) * turns + partition % turns
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key in the given order.
 

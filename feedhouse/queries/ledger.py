@@ -11,7 +11,7 @@ from feedhouse.plans.ingest import open_runs
 from feedhouse.queries.common import FINISHED_RUNS_SQL, SUMMARY_OF_RUNS_SQL, warehouse_with
 from feedhouse.sources.datasets import read_table
 from feedhouse.warehouse import views
-from feedhouse.warehouse.ledger import finish_runs, last_calls
+from feedhouse.warehouse.ledger import entries, finish_runs
 from feedhouse.warehouse.tables import ETL_JOBS
 
 
@@ -19,7 +19,7 @@ def ledger_start_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a run in the ledger for every landed extraction that is yet to be loaded, and list those runs."""
     warehouse = warehouse_with(spark, data_dir, ETL_JOBS)
     open_runs(warehouse, read_table(spark, data_dir, "raw_pages"), list(FEEDS.values()))
-    opened = warehouse.table(ETL_JOBS).read().where(F.col("last_page_id").isNotNull())
+    opened = entries(warehouse).where(F.col("last_page_id").isNotNull())
     return opened.select("endpoint", "extracted_at", "last_page_id", "status", "records_extracted", "records_loaded")
 
 
@@ -37,9 +37,9 @@ LEDGER_START_RUNS_SQL = """
 def ledger_finish_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close runs in the ledger from their finish calls: status, counts, error, finish time and duration."""
     warehouse = warehouse_with(spark, data_dir, ETL_JOBS)
-    finish_runs(warehouse, last_calls(read_table(spark, data_dir, "job_finishes")))
+    finish_runs(warehouse, read_table(spark, data_dir, "job_finishes"))
     counts = {name: F.col(name).cast("int") for name in ("records_extracted", "records_loaded")}
-    return warehouse.table(ETL_JOBS).read().drop("extracted_at", "last_page_id").withColumns(counts)
+    return entries(warehouse).drop("extracted_at", "last_page_id", "run_id").withColumns(counts)
 
 
 LEDGER_FINISH_RUNS_SQL = FINISHED_RUNS_SQL

@@ -20,6 +20,7 @@ from feedhouse.queries.common import FIRST_LOAD_UNTIL, warehouse_with
 from feedhouse.session import concurrently, literal_rows, stage
 from feedhouse.sources.datasets import has_table, read_table
 from feedhouse.sources.statements import run_sql
+from feedhouse.warehouse import hot_keys
 from feedhouse.warehouse.loading import TableExistsError, bulk_insert, insert_absent, load_checked, set_aside, upsert
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import BOOKS, COIN_LIST, COIN_SNAPSHOTS, DIM_COINS, STANDARD_TABLES
@@ -255,8 +256,10 @@ def truncate_and_drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         stages.append(stock.select(number, F.col("name").alias("object_name"), "present", "row_count"))
 
     load(*contents)
-    sources = f"{warehouse.name(_FACTS.label)} AS fact JOIN {warehouse.name(_DIMENSION.label)} AS coin USING (coin_id)"
-    summary = f"SELECT coin_id, coin.name, fact.current_price, fact.last_updated FROM {sources}"
+    hot_keys.measure(warehouse, _FACTS, "coin_id")
+    facts, members = hot_keys.salted(warehouse, _FACTS, "coin_id", warehouse.name(_DIMENSION.label), "coin_id")
+    sources = f"{facts} AS fact JOIN {members} AS coin USING (coin_id)"
+    summary = f"SELECT coin_id.key AS coin_id, coin.name, fact.current_price, fact.last_updated FROM {sources}"
     warehouse.create_view(_SUMMARY, summary, [_FACTS.label, _DIMENSION.label])
     take_stock()
     warehouse.truncate(_DIMENSION, cascade=True)

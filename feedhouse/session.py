@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
+from feedhouse import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -30,6 +34,8 @@ PREFERRED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_stages: ContextVar[list[str]] = ContextVar("temporary_stages")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's preferred settings, which ``settings`` override."""
@@ -80,6 +86,7 @@ def stage(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of the plan behind it, and estimates multiply with every join.
     """
     path = scratch_folder(rows.sparkSession, "stage")
+    _temporary_stages.get([]).append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -91,6 +98,19 @@ def stage_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame
     return staged, observation.get
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, whatever this thread staged within it. A job that never ends needs that."""
+    staged: list[str] = []
+    outer = _temporary_stages.set(staged)
+    try:
+        yield
+    finally:
+        _temporary_stages.reset(outer)
+        for path in staged:
+            files.remove_own(spark, path)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame whose size Spark knows and for which it starts no Python worker."""
     columns = StructType.fromDDL(schema)

@@ -8,6 +8,7 @@ write leaves an unfinished folder that nothing reads, and no file ever has to be
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ MONTH = "month_key"
 START, WHOLE, MONTHS, DROPPED = "start", "whole", "months", "dropped"
 
 _NUMBERED = re.compile(r"v(\d{8})-[a-z]+")
+_DEFINITION = re.compile(r"definition-\d+\.json")
 _KEY_MARK = re.compile(r"next-key-(\d+)(-writing)?")
 
 
@@ -39,14 +41,34 @@ class TableFolder:
         folders = self.numbered()
         return bool(folders) and not folders[-1].endswith(DROPPED)
 
+    def create(self) -> None:
+        """Start a table unless one is here. Jobs that do so at the same moment make the same folder."""
+        folders = self.numbered()
+        if not folders or folders[-1].endswith(DROPPED):
+            self.mark_next_key(1)
+            files.make_folder(self.spark, self._after(folders, START))
+
     def unused(self, kind: str) -> str:
         """The path for the next numbered folder."""
-        numbers = (int(_NUMBERED.fullmatch(folder.rpartition("/")[2])[1]) for folder in self.numbered())
-        return f"{self.path}/v{max(numbers, default=-1) + 1:08d}-{kind}"
-
-    def add_empty(self, kind: str) -> None:
-        """Start the table afresh, or mark it as dropped."""
-        files.make_folder(self.spark, self.unused(kind))
+        return self._after(self.numbered(), kind)
+
+    def definition(self) -> str | None:
+        """The definition that was stored last."""
+        names = list(filter(_DEFINITION.fullmatch, files.children(self.spark, self.path)))
+        return files.read_bytes(self.spark, f"{self.path}/{names[-1]}").decode() if names else None
+
+    def store_definition(self, text: str) -> None:
+        """Keep a definition beside the rows, unless it is the one that is there."""
+        if text != self.definition():
+            name = f"definition-{time.time_ns()}.json"
+            files.write_bytes(self.spark, f"{self.path}/_{name}", text.encode())
+            files.move(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
+
+    def add_empty(self, kind: str) -> str:
+        """Start the table afresh, or mark it as dropped. Returns the new folder."""
+        folder = self.unused(kind)
+        files.make_folder(self.spark, folder)
+        return folder
 
     def finished(self) -> Iterator[str]:
         """The starts and the rewrites that came to their end, newest first."""
@@ -86,5 +108,9 @@ class TableFolder:
         elif old[0] != new:
             files.move(self.spark, f"{self.path}/{old[0]}", f"{self.path}/{new}")
 
+    def _after(self, folders: list[str], kind: str) -> str:
+        numbers = (int(_NUMBERED.fullmatch(folder.rpartition("/")[2])[1]) for folder in folders)
+        return f"{self.path}/v{max(numbers, default=-1) + 1:08d}-{kind}"
+
     def _key_mark(self) -> re.Match | None:
         return next(filter(None, map(_KEY_MARK.fullmatch, files.children(self.spark, self.path))), None)

@@ -1,7 +1,12 @@
-"""The run ledger: one row per run of a job, opened as 'running' and closed with its outcome."""
+"""The run ledger: one row per run of a job, opened as 'running' and closed with its outcome.
+
+Opening and closing only append to a log each, and ids are drawn at random. So any number of jobs can keep one
+ledger at the same time, and none ever rewrites a file of it.
+"""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,55 +14,42 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.operators.merge import incoming, update_matches
-from feedhouse.operators.ranking import first_per_key
-from feedhouse.warehouse.loading import merge
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import ETL_JOBS
+from feedhouse.warehouse.tables import JOB_FINISHES, JOB_STARTS
+from feedhouse.warehouse.views import LEDGER
 
 RUNNING, SUCCESS, FAILED = "running", "success", "failed"
 
-
-def last_calls(calls: DataFrame) -> DataFrame:
-    """Of the finish calls for each ``job_id``, the one that counts: latest ``called_at``, then ``call_id``."""
-    addressed = calls.where(F.col("job_id").isNotNull())
-    return first_per_key(addressed, ["job_id"], [F.desc("called_at"), F.desc("call_id")])
+# Ids have this many random bits below a set one, which keeps them clear of an imported ledger's serial ids.
+_ID_BITS = 62
 
 
-def _closing() -> dict[str, Column]:
-    def count(name: str) -> Column:
-        return F.when(incoming("status") == FAILED, 0).otherwise(F.coalesce(incoming(name), F.lit(0)))
+def entries(warehouse: Warehouse) -> DataFrame:
+    """Every run as it stands: the rows of the view ``metadata.etl_jobs``."""
+    return LEDGER.over(*(warehouse.table(log).read() for log in LEDGER.tables))
 
-    micros = F.unix_micros(incoming("called_at")).cast("decimal(20,0)") - F.unix_micros("started_at")
-    return {
-        "status": incoming("status"),
-        "records_extracted": count("records_extracted"),
-        "records_loaded": count("records_loaded"),
-        "error_message": incoming("error_message"),
-        "finished_at": incoming("called_at"),
-        "duration_seconds": (micros / 1_000_000).try_cast(ETL_JOBS.field("duration_seconds").data_type),
-    }
 
+def new_job_id(*run_key: Column | str) -> Column:
+    """An id that is the same for all rows of one run, and another each time this function is called."""
+    drawn = F.xxhash64(F.lit(secrets.token_hex()), *run_key)
+    return F.shiftrightunsigned(drawn, 64 - _ID_BITS) + (1 << _ID_BITS)
 
-def with_outcomes(runs: DataFrame, calls: DataFrame) -> DataFrame:
-    """Ledger rows as they are after finish calls, of which there is at most one per ``job_id``.
 
-    A call has ``status``, both record counts, ``error_message`` and ``called_at``. Missing counts, and those
-    of a failure, become 0. A call for an unknown run changes nothing.
-    """
-    return update_matches(runs, calls.withColumnRenamed("job_id", "id"), ["id"], _closing())
+def start_runs(warehouse: Warehouse, runs: DataFrame) -> None:
+    """Open a run, with zero counts, for each row with a ``job_id``, a ``job_name`` and any other ledger columns."""
+    warehouse.table(JOB_STARTS).append(runs.withColumnRenamed("job_id", "id"))
 
 
 def finish_runs(warehouse: Warehouse, calls: DataFrame) -> None:
-    """Store what :func:`with_outcomes` gives."""
-    merge(warehouse.table(ETL_JOBS), calls.withColumnRenamed("job_id", "id"), ["id"], _closing(), insert=False)
+    """Close runs by calls with ``job_id``, ``status``, counts and error. One for an unknown run changes nothing."""
+    warehouse.table(JOB_FINISHES).append(calls)
 
 
 def start_run(warehouse: Warehouse, job_name: str, source_api: str | None = None, endpoint: str | None = None) -> int:
     """Open one run, with zero counts, and return its id."""
-    ledger = warehouse.table(ETL_JOBS)
-    job_id = ledger.first_unused_key()
-    ledger.append(_one_row(warehouse, id=job_id, job_name=job_name, source_api=source_api, endpoint=endpoint))
+    job_id = secrets.randbits(_ID_BITS) + (1 << _ID_BITS)
+    run = _one_row(warehouse, job_id=job_id, job_name=job_name, source_api=source_api, endpoint=endpoint)
+    start_runs(warehouse, run)
     return job_id
 
 
@@ -65,16 +57,8 @@ def finish_run(
     warehouse: Warehouse, job_id: int, status: str, extracted: int = 0, loaded: int = 0, error: str | None = None
 ) -> None:
     """Close one run now."""
-    call = _one_row(
-        warehouse,
-        job_id=job_id,
-        status=status,
-        records_extracted=extracted,
-        records_loaded=loaded,
-        error_message=F.lit(error).cast("string"),
-        called_at=F.current_timestamp(),
-    )
-    finish_runs(warehouse, call)
+    counts = {"records_extracted": extracted, "records_loaded": loaded}
+    finish_runs(warehouse, _one_row(warehouse, job_id=job_id, status=status, error_message=error, **counts))
 
 
 def _one_row(warehouse: Warehouse, **values: object) -> DataFrame:

@@ -56,11 +56,11 @@ def _months(days: Sequence[int]) -> set[int]:
     return {day // 100 for day in days}
 
 
-def _possible_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _possible_matches(table: Table, rows: DataFrame, keys: Sequence[str], days: Sequence[int] | None) -> DataFrame:
     """The stored rows, narrowed to the days of the given rows if the day is part of the key."""
     if table.definition.monthly_by not in keys:
         return table.read()
-    days = _days_of(rows, table)
+    days = _days_of(rows, table) if days is None else days
     return table.read(_months(days)).where(column(table.definition.monthly_by).isin(days))
 
 
@@ -71,6 +71,7 @@ def insert_absent(
     first_by: Order = (),
     nulls_match: bool = False,
     within: Column | None = None,
+    days: Sequence[int] | None = None,
 ) -> int:
     """Append the rows whose key is not stored yet, and return their number. Stored files stay untouched.
 
@@ -78,12 +79,13 @@ def insert_absent(
         first_by: Of several rows with one new key, insert only the first in this order; by default all.
         nulls_match: Whether a null in a key equals a stored null.
         within: A condition that every stored row with one of the keys meets, so that others need not be read.
+        days: For a partitioned table, the days that the rows fall on, if they are known without another pass.
     """
     if first_by:
         rows = one_per_key(rows, keys, first_by)
     if table.is_empty():
         return table.append(rows)
-    stored = _possible_matches(table, rows, keys).where(F.lit(True) if within is None else within)
+    stored = _possible_matches(table, rows, keys, days).where(F.lit(True) if within is None else within)
     unfinished = table.left_unfinished()
     if unfinished is None or first_by or table.definition.primary_key in rows.columns:
         return table.append(absent_from(rows, stored, keys, nulls_match))
@@ -94,12 +96,7 @@ def insert_absent(
 
 
 def merge(
-    table: Table,
-    source: DataFrame,
-    keys: Sequence[str],
-    updates: Mapping[str, Column],
-    only_if: Column | None = None,
-    insert: bool = True,
+    table: Table, source: DataFrame, keys: Sequence[str], updates: Mapping[str, Column], only_if: Column | None = None
 ) -> None:
     """SQL's MERGE, for a ``source`` with one row per key: update matching rows and insert the other ones.
 
@@ -111,9 +108,8 @@ def merge(
         return
     months = _months(_days_of(source, table)) if table.definition.monthly_by in keys else None
     stored = table.read(months)
-    merged = update_matches(stored, source, keys, updates, only_if)
-    if insert:
-        merged = merged.unionByName(table.complete(absent_from(source, stored, keys)))
+    added = table.complete(absent_from(source, stored, keys))
+    merged = update_matches(stored, source, keys, updates, only_if).unionByName(added)
     table.replace(merged, only_their_months=months is not None)
 
 

@@ -2,13 +2,14 @@
 
 An append adds files to a table's current folder. Anything that changes stored rows writes a new folder and
 then points the catalog there, so a failed write leaves the table as it was. Jobs may take turns at a table,
-but no two may write it at the same time.
+but only to a log may several append at the same time.
 """
 
 from __future__ import annotations
 
 import secrets
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
@@ -20,10 +21,9 @@ from feedhouse import files
 from feedhouse.functions.columns import column, quote
 from feedhouse.model import Field, TableDef
 from feedhouse.operators.quality import with_defaults
-from feedhouse.operators.ranking import number_rows
-from feedhouse.session import prepare, scratch_folder
+from feedhouse.operators.ranking import number_rows, unique_number
+from feedhouse.session import prepare, scratch_folder, stage
 from feedhouse.warehouse.folders import DROPPED, MONTH, MONTHS, START, WHOLE, TableFolder
-from feedhouse.warehouse.tables import STANDARD_TABLES
 
 # The catalog's comment on a table names its newest folder, and that on a view what it reads.
 _STORED_IN = "Stored in "
@@ -63,6 +63,7 @@ class Table:
         self.name = name
         self.folder = folder
         self._in_catalog = ""
+        self._own_folders: list[str] = []
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The stored rows; of a table partitioned by month, optionally only those of some yyyyMM months."""
@@ -100,7 +101,7 @@ class Table:
             if natural_key:
                 rows = number_rows(rows, natural_key, key, self.first_unused_key())
             else:
-                rows = rows.withColumn(key, F.monotonically_increasing_id() + self.first_unused_key())
+                rows = rows.withColumn(key, unique_number() + self.first_unused_key())
         return with_defaults(rows, self.definition.fields)
 
     def append(self, rows: DataFrame) -> int:
@@ -121,13 +122,14 @@ class Table:
             writer = completed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             path = self.folder.unused(MONTHS if only_their_months else WHOLE)
             writer.parquet(path, partitionBy=MONTH if self.definition.monthly_by else None)
+            self._own_folders.append(path)
             self._point_catalog_at([path])
 
         return self._write(rows, to_new_folder)
 
     def clear(self) -> None:
         """Leave the table without rows."""
-        self.folder.add_empty(START)
+        self._own_folders.append(self.folder.add_empty(START))
         self._point_catalog_at(self.folder.current())
 
     def superseded_folders(self) -> list[str]:
@@ -136,12 +138,17 @@ class Table:
         in_use = {current[0], current[-1], *self.folder.partitions(current).values()}
         return [folder for folder in self.folder.numbered() if folder not in in_use]
 
+    def discard_own_versions(self) -> None:
+        """Remove the superseded folders that this run wrote, but for the newest, which may still have readers."""
+        superseded = self.superseded_folders() if len(self._own_folders) > 2 else []
+        for folder in [folder for folder in self._own_folders if folder in superseded][:-1]:
+            files.remove_own(self.spark, folder)
+            self._own_folders.remove(folder)
+
     def register(self) -> None:
         """Enter the table in the catalog unless it is there, and catch up with whatever is stored."""
         definition = self.definition
-        if not self.folder.holds_table():
-            self.folder.add_empty(START)
-            self.folder.mark_next_key(1)
+        self.folder.create()
         properties = {
             "feedhouse.unique_keys": "; ".join(", ".join(key) for key in definition.unique_keys),
             "feedhouse.parents": ", ".join(definition.parents),
@@ -149,12 +156,14 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column_clause, definition.fields))}) "
             f"USING parquet {f'PARTITIONED BY ({MONTH} int)' if definition.monthly_by else ''} "
+            f"OPTIONS (recursiveFileLookup {definition.is_log}) "
             f"LOCATION {_literal(self.folder.current()[0])} COMMENT {_literal(f'{_STORED_IN}{self.folder.path}/')} "
             + _properties_clause(properties)
         )
         self._in_catalog = _comment_on(self.spark, self.name, _STORED_IN)
         if not self._in_catalog.startswith(f"{self.folder.path}/"):
             raise ValueError(f"{self.name} belongs to something other than {self.folder.path}; use another prefix")
+        self.folder.store_definition(definition.to_json())
         self._catch_up()
 
     def unregister(self) -> None:
@@ -200,6 +209,44 @@ class Table:
         self._in_catalog = folders[-1]
 
 
+class Log(Table):
+    """A table whose every append is written to a hidden folder of its own, and then renamed into view."""
+
+    def read(self, months: Iterable[int] | None = None) -> DataFrame:
+        """The stored rows. They are listed anew, since the catalog's listing may be another thread's older one."""
+        reader = self.spark.read.schema(self.definition.schema)
+        return reader.parquet(self.folder.current()[0], recursiveFileLookup=True)
+
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not files.children(self.spark, self.folder.current()[0]) or self.read().isEmpty()
+
+    def first_unused_key(self) -> int:
+        """The time in nanoseconds, which passes faster than rows are numbered and needs no shared counter."""
+        return max(time.time_ns(), self.folder.next_key())
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """New rows in the table's shape. Those without a key are numbered without gaps, in their order."""
+        key = self.definition.primary_key
+        if key and key not in rows.columns:
+            placed = stage(rows.withColumn("__place", F.monotonically_increasing_id()))
+            rows = number_rows(placed, ["__place"], key, self.first_unused_key())
+        return super().complete(rows)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether rows were appended under that name since the table was last replaced."""
+        return files.exists(self.spark, f"{self.folder.current()[0]}/{batch}")
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Add all the rows or none, optionally under the name of a new ``batch``, and return their number."""
+        self._catch_up()
+        folder, attempt, written = self.folder.current()[0], uuid.uuid4().hex, Observation()
+        self.complete(rows).observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/_{attempt}")
+        files.move(self.spark, f"{folder}/_{attempt}", f"{folder}/{batch or attempt}")
+        self.spark.catalog.refreshTable(self.name)
+        return written.get["rows"]
+
+
 class Warehouse:
     """Tables under one ``root`` folder, in one catalog database per layer, named ``prefix`` plus the layer.
 
@@ -233,11 +280,29 @@ class Warehouse:
         with self._lock:
             if definition not in self._tables:
                 self.create_layer(definition.layer)
-                table = Table(self.spark, definition, self.name(definition.label), self._folder(definition.label))
+                kind = Log if definition.is_log else Table
+                table = kind(self.spark, definition, self.name(definition.label), self._folder(definition.label))
                 table.register()
                 self._tables[definition] = table
             return self._tables[definition]
 
+    def definition(self, label: str) -> TableDef:
+        """The columns, types, defaults, limits and keys that are stored with a table, whoever created it."""
+        folder = self._folder(label)
+        if not folder.holds_table() or not (stored := folder.definition()):
+            raise ValueError(f"there is no table {label} in {self.root}")
+        return TableDef.from_json(stored)
+
+    def definitions(self) -> list[TableDef]:
+        """The definitions of all stored tables."""
+        folders = (
+            self._folder(f"{layer}.{name}")
+            for layer in files.children(self.spark, self.root)
+            for name in files.children(self.spark, f"{self.root}/{layer}")
+        )
+        stored = (folder.definition() for folder in folders if folder.holds_table())
+        return [TableDef.from_json(text) for text in stored if text]
+
     def exists(self, label: str) -> bool:
         """Whether there is such a table or view, in the catalog or only in storage."""
         return self.spark.catalog.tableExists(self.name(label)) or self._folder(label).holds_table()
@@ -253,15 +318,11 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(label)} COMMENT {comment} AS {query}")
 
     def truncate(self, definition: TableDef, cascade: bool = False) -> None:
-        """Empty a table. Tables that refer to it are emptied first with ``cascade``, and forbid it without.
-
-        Those are looked for among the standard tables and the ones that :meth:`table` has opened.
-        """
-        known = dict.fromkeys([*self._tables, *STANDARD_TABLES])
+        """Empty a table. Tables that refer to it are emptied first with ``cascade``, and forbid it without."""
+        others = [other for other in self.definitions() if other.label != definition.label]
         doomed = [definition]
         for parent in doomed:
-            referring = [other for other in known if parent.label in other.parents and other not in doomed]
-            doomed.extend(other for other in referring if self.exists(other.label))
+            doomed.extend([other for other in others if parent.label in other.parents and other not in doomed])
         if len(doomed) > 1 and not cascade:
             raise ValueError(f"{[other.label for other in doomed[1:]]} refer to {definition.label}; use cascade")
         for table in reversed(doomed):
@@ -282,6 +343,11 @@ class Warehouse:
         self.table(definition).unregister()
         del self._tables[definition]
 
+    def discard_own_versions(self) -> None:
+        """:meth:`Table.discard_own_versions` for every table that was opened."""
+        for table in list(self._tables.values()):
+            table.discard_own_versions()
+
     def _folder(self, label: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.root}/{label.replace('.', '/')}")
 

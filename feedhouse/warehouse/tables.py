@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -21,6 +23,7 @@ PRICE, AMOUNT = DecimalType(18, 8), DecimalType(18, 2)
 
 NOW = "current_timestamp()"
 ID = Field("id", BIGINT, required=True)
+RUN_ID = Field("run_id", BIGINT)
 LOADED_AT = Field("_loaded_at", TIMESTAMP, default=NOW)
 STAGING_TIMES = (Field("_extracted_at", TIMESTAMP, default=NOW), LOADED_AT)
 MODEL_TIMES = (Field("_extracted_at", TIMESTAMP), LOADED_AT)
@@ -38,6 +41,7 @@ RAW_PAGES = TableDef(
         Field("extracted_at", TIMESTAMP, default=NOW),
         Field("loaded_at", TIMESTAMP, default=NOW),
     ),
+    is_log=True,
 )
 
 COIN_SNAPSHOTS = TableDef(
@@ -255,6 +259,7 @@ FACT_EVENTS = TableDef(
     monthly_by="date_key",
 )
 
+# The ledger as its readers see it. It is a view over the two logs below.
 ETL_JOBS = TableDef(
     "metadata",
     "etl_jobs",
@@ -270,10 +275,29 @@ ETL_JOBS = TableDef(
         Field("started_at", TIMESTAMP, default=NOW),
         Field("finished_at", TIMESTAMP),
         Field("duration_seconds", DecimalType(10, 2)),
-        # For an ingest run, the landed pages that it accounts for: those of that extraction up to that id.
+        # What a run stands for: an extraction, with the greatest of its page ids, or a triggered run.
         Field("extracted_at", TIMESTAMP),
         Field("last_page_id", BIGINT),
+        RUN_ID,
+    ),
+)
+
+JOB_STARTS = replace(ETL_JOBS, name="job_starts", is_log=True)
+
+JOB_FINISHES = TableDef(
+    "metadata",
+    "job_finishes",
+    (
+        Field("call_id", BIGINT),
+        Field("job_id", BIGINT),
+        Field("status", TEXT, required=True),
+        Field("records_extracted", BIGINT),
+        Field("records_loaded", BIGINT),
+        Field("error_message", TEXT),
+        Field("called_at", TIMESTAMP, required=True, default=NOW),
     ),
+    primary_key=None,
+    is_log=True,
 )
 
 STANDARD_TABLES = (
@@ -294,6 +318,27 @@ STANDARD_TABLES = (
 
 # The tables below are created by the first job that needs them.
 
+# The landed pages that each ingest run accounts for.
+JOB_PAGES = TableDef(
+    "metadata",
+    "job_pages",
+    (Field("job_name", TEXT), Field("job_id", BIGINT), Field("page_id", BIGINT)),
+    primary_key=None,
+    is_log=True,
+)
+
+# Per run, every field that its target has no column for, and in how many records it had a value.
+UNKNOWN_FIELDS = TableDef(
+    "metadata",
+    "unknown_fields",
+    (Field("job_name", TEXT), Field("job_id", BIGINT), Field("name", TEXT), Field("present", BIGINT)),
+    primary_key=None,
+    is_log=True,
+)
+
+# New versions of coins that a stream has not yet folded into the dimension's own files.
+COIN_CHANGES = replace(DIM_COINS, name="coin_changes", primary_key=None, natural_key=(), is_log=True)
+
 ENTITIES = TableDef(
     "staging",
     "entities",
@@ -312,12 +357,22 @@ ENTITIES = TableDef(
 )
 
 
+def stored_as(table: TableDef) -> TableDef:
+    """The table that takes the rows of a standard table: for the ledger its log of starts, otherwise itself."""
+    return JOB_STARTS if table == ETL_JOBS else table
+
+
+def with_run_id(table: TableDef) -> TableDef:
+    """A table ``<name>_by_run`` that also says which triggered run brought each row."""
+    return replace(table, name=f"{table.name}_by_run", fields=(*table.fields, RUN_ID))
+
+
 def rejects_of(target: TableDef) -> TableDef:
-    """Where the rows that a table could not take are kept. Each has its own, so that jobs share no writes."""
+    """Where the rows that a table could not take are kept."""
     fields = (
         Field("reason", TEXT, required=True),
         Field("record", TEXT, required=True, holds_json=True),
         Field("digest", TEXT, required=True),
         Field("rejected_at", TIMESTAMP, default=NOW),
     )
-    return TableDef(target.layer, f"{target.name}_rejects", fields, primary_key=None)
+    return TableDef(target.layer, f"{target.name}_rejects", fields, primary_key=None, is_log=True)

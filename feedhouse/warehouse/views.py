@@ -11,14 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from feedhouse.model import TableDef
+from feedhouse.warehouse import hot_keys
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import (
     BOOKS,
+    COIN_CHANGES,
     DIM_COINS,
     DIM_DATE,
     ETL_JOBS,
     FACT_COIN_DAILY,
     GLOBAL_SNAPSHOTS,
+    JOB_FINISHES,
+    JOB_STARTS,
     TRENDING_SNAPSHOTS,
 )
 
@@ -36,12 +40,55 @@ class View:
         inputs = {table.name: frame for table, frame in zip(self.tables, frames, strict=True)}
         return frames[0].sparkSession.sql(self.query, **inputs)
 
-    def publish(self, warehouse: Warehouse) -> None:
-        """Create or replace the view over a warehouse's stored tables."""
-        names = {table.name: warehouse.table(table).name for table in self.tables}
+    def publish(self, warehouse: Warehouse, **sources: str) -> None:
+        """Create or replace the view over a warehouse's stored tables, or the SQL that ``sources`` has for them."""
+        names = {table.name: sources.get(table.name) or warehouse.table(table).name for table in self.tables}
         warehouse.create_view(self.label, self.query.format(**names), [table.label for table in self.tables])
 
 
+# The last finish call of a run decides. Missing counts, and those of a failure, become 0.
+LEDGER = View(
+    ETL_JOBS.label,
+    (JOB_STARTS, JOB_FINISHES),
+    """
+    WITH calls AS (
+        SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY called_at DESC, call_id DESC) AS age
+        FROM {job_finishes}
+    ), finish AS (
+        SELECT job_id, status, error_message, called_at,
+               if(status = 'failed', 0, coalesce(records_extracted, 0)) AS records_extracted,
+               if(status = 'failed', 0, coalesce(records_loaded, 0)) AS records_loaded
+        FROM calls WHERE age = 1
+    )
+    SELECT id, job_name, source_api, endpoint, coalesce(finish.status, run.status) AS status,
+           coalesce(finish.records_extracted, run.records_extracted) AS records_extracted,
+           coalesce(finish.records_loaded, run.records_loaded) AS records_loaded,
+           nvl2(job_id, finish.error_message, run.error_message) AS error_message,
+           started_at, coalesce(called_at, finished_at) AS finished_at,
+           nvl2(job_id,
+                try_cast((unix_micros(called_at) * 1.0 - unix_micros(started_at)) / 1000000 AS DECIMAL(10, 2)),
+                duration_seconds) AS duration_seconds,
+           run.* EXCEPT (id, job_name, source_api, endpoint, status, records_extracted, records_loaded,
+                         error_message, started_at, finished_at, duration_seconds)
+    FROM {job_starts} AS run LEFT JOIN finish ON job_id = id
+    """,
+)
+
+CURRENT_COINS = View(
+    "dim.v_current_coins",
+    (DIM_COINS, COIN_CHANGES),
+    """
+    SELECT * FROM {dim_coins} AS coin ANTI JOIN {coin_changes} AS change ON change.coin_id = coin.coin_id
+    UNION ALL
+    SELECT * EXCEPT (age)
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY _extracted_at DESC, _listing_id DESC) AS age
+        FROM {coin_changes}
+    )
+    WHERE age = 1
+    """,
+)
+
 COIN_STAR = (FACT_COIN_DAILY, DIM_COINS, DIM_DATE)
 
 # The mean is taken from the exact sum, as the average of a decimal would be rounded to twelve places.
@@ -172,7 +219,17 @@ REPORT_VIEWS = (
 )
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Create or replace all reporting views. They show later loads without being published again."""
-    for view in REPORT_VIEWS:
+def publish_views(warehouse: Warehouse, find_hot_coins: bool = True) -> None:
+    """Create or replace all reporting views. They show later loads without being published again.
+
+    Those that join every fact to its coin split the hot coins, which ``find_hot_coins`` looks for anew.
+    """
+    if find_hot_coins:
+        hot_keys.measure(warehouse, FACT_COIN_DAILY, "coin_key")
+    for view in (LEDGER, CURRENT_COINS):
         view.publish(warehouse)
+    current = {"etl_jobs": warehouse.name(LEDGER.label), "dim_coins": warehouse.name(CURRENT_COINS.label)}
+    facts, coins = hot_keys.salted(warehouse, FACT_COIN_DAILY, "coin_key", current["dim_coins"], "id")
+    for view in REPORT_VIEWS:
+        joins_every_fact = view in (COIN_DAILY_SUMMARY, TOP_COINS_BY_MARKET_CAP)
+        view.publish(warehouse, **({"fact_coin_daily": facts, "dim_coins": coins} if joins_every_fact else current))

@@ -1,6 +1,7 @@
 """Stored tables: writes, merges, failures, cascades and the ledger."""
 
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.model import Field, TableDef
 from feedhouse.operators.quality import REASON
+from feedhouse.session import concurrently
 from feedhouse.sources.statements import run_sql
 from feedhouse.warehouse import ledger
 from feedhouse.warehouse.loading import (
@@ -22,6 +24,7 @@ from feedhouse.warehouse.loading import (
 )
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import BIGINT, ETL_JOBS, ID, INT, TEXT, rejects_of
+from feedhouse.warehouse.views import LEDGER
 from tests.support import at, records, table_of, tuples
 
 ITEMS = TableDef(
@@ -268,26 +271,55 @@ def test_sql_parameters_are_only_ever_values(spark, items):
     assert tuples(found) == [("q",)]
 
 
+def test_a_new_session_knows_a_table_by_its_name_alone(spark, warehouse):
+    nested = TableDef.like("staging.nested", spark.sql("SELECT array(named_struct('a b', 1.5)) AS `c.d`").schema)
+    for definition in (ITEMS, SALES, nested):
+        warehouse.table(definition)
+        assert _from_storage_alone(warehouse).definition(definition.label) == definition
+    warehouse.drop(nested)
+    assert _from_storage_alone(warehouse).definitions() == [ITEMS, SALES]
+    with pytest.raises(ValueError, match="no table staging.nested"):
+        warehouse.definition(nested.label)
+
+
+def test_many_partitions_use_up_few_keys(spark, warehouse):
+    table = warehouse.table(SALES)
+    table.append(spark.range(128, numPartitions=64).selectExpr("20260101 AS date_key"))
+    assert len(set(tuples(table.read(), "id"))) == 128 and table.first_unused_key() < 2**21
+
+
 def test_a_recorded_run_is_open_while_it_works_and_closed_either_way(warehouse):
     def entries():
-        stored = warehouse.table(ETL_JOBS).read()
-        return tuples(stored, "id", "status", "records_extracted", "records_loaded", "error_message")
+        stored = ledger.entries(warehouse)
+        return tuples(stored, "job_name", "status", "records_extracted", "records_loaded", "error_message")
 
     with ledger.recorded_run(warehouse, "good", "api", "/path") as run:
-        assert entries() == [(1, "running", 0, 0, None)]
+        assert entries() == [("good", "running", 0, 0, None)]
         run.extracted, run.loaded = 2**33, 4
     with pytest.raises(OSError), ledger.recorded_run(warehouse, "bad") as run:
         run.extracted = 9
         raise OSError("no route")
     ledger.finish_run(warehouse, 99, ledger.SUCCESS)
-    assert entries() == [(1, "success", 2**33, 4, None), (2, "failed", 0, 0, "OSError: no route")]
+    assert entries() == [("bad", "failed", 0, 0, "OSError: no route"), ("good", "success", 2**33, 4, None)]
+
+
+def test_jobs_that_start_and_finish_together_each_keep_their_own_entry(warehouse):
+    together, files_while_open = Barrier(3, timeout=120), set()
 
+    def job(number):
+        own = Warehouse(warehouse.spark, warehouse.root, f"{warehouse.prefix}job{number}_")
+        together.wait()
+        with ledger.recorded_run(own, f"job {number}") as run:
+            run.loaded = number
+            together.wait()
+            files_while_open.update(ledger.entries(own).inputFiles())
+            together.wait()
+        return run.job_id, "success", number
 
-def test_another_job_may_run_while_one_is_open(warehouse):
-    with ledger.recorded_run(warehouse, "long"), ledger.recorded_run(_from_storage_alone(warehouse), "short"):
-        pass
-    closed = [(1, "long", "success"), (2, "short", "success")]
-    assert tuples(warehouse.table(ETL_JOBS).read(), "id", "job_name", "status") == closed
+    expected = concurrently(warehouse.spark, job, range(3))
+    LEDGER.publish(warehouse)
+    assert tuples(warehouse.read(ETL_JOBS.label), "id", "status", "records_loaded") == sorted(expected)
+    assert files_while_open < set(ledger.entries(warehouse).inputFiles())
 
 
 def test_the_last_call_closes_a_run(spark):
@@ -301,7 +333,7 @@ def test_the_last_call_closes_a_run(spark):
         "call_id long, job_id long, status string, records_extracted int, records_loaded int, error_message string, "
         "called_at timestamp",
     )
-    closed = ledger.with_outcomes(runs, ledger.last_calls(calls))
+    closed = LEDGER.over(runs, calls)
     assert tuples(closed, "id", "status", "records_extracted", "records_loaded", "duration_seconds") == [
         (1, "success", 7, 0, Decimal("1.01")),
         (2, "failed", 0, 0, None),
