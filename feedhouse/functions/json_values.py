@@ -101,22 +101,27 @@ def number_text(tree: Column) -> Column:
     return let(tree, lambda value: F.when(kind(value) == "number", value.cast("string")))
 
 
-def leaves(tree: Column, depth: int) -> Column:
-    """An object's entries as ``(key, value)`` structs, with objects ``depth`` levels down as parent_child keys."""
+def leaves(tree: Column) -> Column:
+    """An object's entries as ``(key, value)`` structs, with objects at any depth opened into parent_child keys."""
 
     def open_up(entry: Column) -> Column:
-        inner = F.transform(
+        return F.transform(
             F.map_entries(members(entry["value"])),
-            lambda leaf: F.struct(
-                F.concat_ws("_", entry["key"], leaf["key"]).alias("key"), leaf["value"].alias("value")
-            ),
+            lambda leaf: leaf.withField("key", F.concat_ws("_", entry["key"], leaf["key"])),
         )
-        return F.coalesce(inner, F.array(entry))
 
-    entries = F.map_entries(members(tree))
-    for _ in range(depth):
-        entries = F.flatten(F.transform(entries, open_up))
-    return entries
+    def sorted_out(entries: Column, found: Column) -> Column:
+        nested = F.filter(entries, lambda entry: is_object(entry["value"]))
+        plain = F.filter(entries, lambda entry: ~is_object(entry["value"]))
+        return F.array(nested, F.concat(found, plain)).cast("array<array<struct<key string, value variant>>>")
+
+    def next_level(state: Column, _: Column) -> Column:
+        deeper = let(F.flatten(F.transform(state[0], open_up)), lambda entries: sorted_out(entries, state[1]))
+        return F.when(F.size(state[0]) > 0, deeper).otherwise(state)
+
+    top = let(F.map_entries(members(tree)), lambda entries: sorted_out(entries, F.array()))
+    # There cannot be more levels than opening braces.
+    return F.aggregate(F.regexp_extract_all(F.to_json(tree), F.lit(r"\{"), 0), top, next_level)[1]
 
 
 def _node(tree: Column, text: Column) -> Column:
@@ -151,16 +156,23 @@ def child(node: Column, key: Column | str) -> Column:
     return let(node, below)
 
 
-def _step_down(key: str, node: Column) -> Column:
-    return let(F.coalesce(child(node, key), node), lambda found: F.coalesce(elements(found), F.array(found)))
-
-
-def descend(nodes: Column, path: str | None) -> Column:
-    """Follow a dotted path from each node of an array, in document order.
+def descend(values: Column, path: str | None, as_nodes: bool = True) -> Column:
+    """Follow a dotted path from each node, or else each tree, of an array, in document order.
 
-    A node that lacks a key stays as it is, so missing levels are tolerated. After each key, arrays are
+    One that lacks a key stays as it is, so missing levels are tolerated. After each key, arrays are
     replaced by their elements.
     """
+    below, parts = (child, elements) if as_nodes else (member, items)
+
+    def step_down(key: str, value: Column) -> Column:
+        return let(F.coalesce(below(value, key), value), lambda found: F.coalesce(parts(found), F.array(found)))
+
     for key in path.split(".") if path else ():
-        nodes = F.flatten(F.transform(nodes, partial(_step_down, key)))
-    return nodes
+        values = F.flatten(F.transform(values, partial(step_down, key)))
+    return values
+
+
+def with_member(tree: Column, key: str, value: Column) -> Column:
+    """An object with a key set to a value, whether or not it had that key."""
+    others = F.map_filter(members(tree), lambda name, _: name != key)
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(key), value.cast("variant"))))

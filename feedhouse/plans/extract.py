@@ -34,7 +34,7 @@ def report_failures(warehouse: Warehouse, scans: Replay) -> int:
 def land_pages(
     warehouse: Warehouse, scans: Replay, source_api: str | None = None, extracted_at: datetime | None = None
 ) -> int:
-    """Append each page of the successful scans to ``staging.raw_pages``, and return their number.
+    """Append the pages of the successful scans to ``staging.raw_pages``, all or none, and return their number.
 
     Ids follow the order of the pages, by which an upsert later tells the last record. By default each scan
     is a run of its own, from its base URL and at the time of its first page.
@@ -59,8 +59,9 @@ def extract(warehouse: Warehouse, feed: Feed, base_url: str, options: HttpOption
     The ledger records it as ``extract_<feed>``, with the records received and the pages landed.
     """
     query = urlencode(feed.query_params, doseq=True)
+    paging = (feed.results_key or "results", feed.page_size, query, feed.cursor_key, feed.numeric_cursors)
     scans = [
-        Scan(number, feed.pagination_type, base_url, endpoint, feed.results_key or "results", feed.page_size, query)
+        Scan(number, feed.pagination_type, base_url, endpoint, *paging)
         for number, endpoint in enumerate(feed.endpoints)
     ]
     workers = min(options.workers, len(scans) * feed.lanes)

@@ -48,7 +48,8 @@ NEXT_LINK = (
 class Scan(NamedTuple):
     """One walk through an endpoint, or one of the ``lanes`` that take turns at its pages.
 
-    ``query`` holds the extra query parameters, URL-encoded.
+    ``query`` holds the extra query parameters, URL-encoded. The next cursor is the string under the body's
+    ``cursor_key`` or, with ``numeric_cursors``, also an integer other than 0 there.
     """
 
     scan_id: int
@@ -58,6 +59,8 @@ class Scan(NamedTuple):
     results_key: str = "results"
     page_size: int = 100
     query: str = ""
+    cursor_key: str = CURSOR_KEY
+    numeric_cursors: bool = False
     lane: int = 0
     lanes: int = 1
 
@@ -136,8 +139,8 @@ def _next_position(scan: Scan, position: Any, response: requests.Response) -> An
         return None
     if scan.pagination_type == "page":
         return position + scan.lanes
-    if scan.pagination_type == "cursor" and isinstance(envelope.get(CURSOR_KEY), str):
-        return envelope[CURSOR_KEY] or None
+    if scan.pagination_type == "cursor" and (cursor := envelope.get(scan.cursor_key)):
+        return str(cursor) if type(cursor) is str or scan.numeric_cursors and type(cursor) is int else None
     if scan.pagination_type == "offset" and envelope:
         offset, total = position + len(records), envelope.get(TOTAL_KEY)
         if scan.lanes > 1 and offset % scan.page_size == 0:

@@ -9,7 +9,7 @@ mode      next request                               ends
 none      --                                         after one response
 offset    offset plus the records received           on an empty page, a bare array or the body's total
 page      the next page number                       on an empty page
-cursor    the body's ``next_cursor``                 on an empty page, or a missing or repeated cursor
+cursor    the body's value under ``cursor_key``      on an empty page, or a missing or repeated cursor
 link      the Link header's ``rel=next``             on a missing or repeated link
 ========  =========================================  ====================================================
 """
@@ -42,6 +42,7 @@ SCAN = ("scan_id", "pagination_type")
 
 _FIRST_REQUEST = "the first request"
 _UNASKED = "a request that no scan makes"
+_NOT_ZERO = r"^-?[1-9]\d*\z"
 
 
 def _in_mode(*modes: str) -> Column:
@@ -75,16 +76,27 @@ def _request() -> Column:
     return F.coalesce(request, F.lit(_UNASKED))
 
 
+def _next_cursor(body: Column) -> Column:
+    key = F.coalesce("cursor_key", F.lit(CURSOR_KEY))
+    # A tree keeps neither all digits of a huge integer nor the point of 5.0, so numbers are read from the text.
+    digits = json_values.child(F.struct(body.alias("tree"), F.col("body").alias("text")), key)["text"]
+    return let(
+        json_values.member(body, key),
+        lambda found: F.when(
+            F.col("numeric_cursors") & (json_values.kind(found) == "number"), F.regexp_extract(digits, _NOT_ZERO, 0)
+        ).otherwise(json_values.string(found)),
+    )
+
+
 def _next_request(body: Column, records: Column) -> Column:
     offset = F.col("req_offset").cast("bigint") + records
     total = json_values.number_text(json_values.member(body, TOTAL_KEY)).cast("double")
-    cursor = json_values.string(json_values.member(body, CURSOR_KEY))
     link = F.regexp_extract("link_header", NEXT_LINK, 1)
     more_to_come = json_values.is_object(body) & F.coalesce(offset < total, F.lit(True))
     position = (
         F.when(_in_mode("link"), link)
         .when(records == 0, None)
-        .when(_in_mode("cursor"), cursor)
+        .when(_in_mode("cursor"), _next_cursor(body))
         .when(_in_mode("page"), (F.col("req_page").cast("bigint") + 1).cast("string"))
         .when(_in_mode("offset") & more_to_come, offset.cast("string"))
     )
@@ -97,10 +109,25 @@ def _results_key(body: Column) -> Column:
     return F.when(_in_mode("link"), for_links).otherwise(F.col("results_key"))
 
 
+def results_of(body: Column) -> Column:
+    """The tree under an envelope's key for records, by the row's ``pagination_type`` and ``results_key``."""
+    return json_values.member(body, _results_key(body))
+
+
+def record_trees(body: Column) -> Column:
+    """The trees of a page's records, be it a bare array or an envelope; null if it is malformed."""
+    return let(
+        results_of(body),
+        lambda results: F.when(body.isNull() | json_values.is_array(body), json_values.items(body))
+        .when(_in_mode("none") & (results.isNull() | json_values.is_object(results)), F.array(F.nvl(results, body)))
+        .otherwise(F.coalesce(json_values.items(results), F.array())),
+    )
+
+
 def _record_count(body: Column) -> Column:
-    """The size of :func:`_records`, without the cost of their text."""
+    """The size of :func:`record_trees`, without the cost of copying them."""
     return let(
-        json_values.member(body, _results_key(body)),
+        results_of(body),
         lambda results: F.when(json_values.is_array(body), _length(body))
         .when(_in_mode("none") & (results.isNull() | json_values.is_object(results)), 1)
         .otherwise(_length(results)),
@@ -118,7 +145,7 @@ def _records(body: Column) -> Column:
     )
 
 
-def _link(body: Column) -> Column:
+def _link(body: Column, objects_only: bool) -> Column:
     """What a response means for its scan: the ``next`` request, and a ``payload`` that describes the page."""
     status = F.col("http_status")
     problem = (
@@ -127,6 +154,8 @@ def _link(body: Column) -> Column:
         .when(body.isNull(), "got malformed JSON")
         .when(~(_in_mode("none") | json_values.is_object(body) | json_values.is_array(body)), "got a bare JSON value")
     )
+    if objects_only:
+        problem = problem.when(~F.forall(record_trees(body), json_values.is_object), "got a record that is no object")
     return let(
         _record_count(body),
         lambda records: F.struct(
@@ -178,19 +207,22 @@ class Replay:
         )
 
 
-def replay(responses: DataFrame, max_retries: int = MAX_RETRIES) -> Replay:
+def replay(responses: DataFrame, max_retries: int = MAX_RETRIES, objects_only: bool = False) -> Replay:
     """Walk every scan of a response log from its first request, ignoring responses that it never asks for.
 
     A request's responses answer it in ``response_id`` order, and retryable statuses are passed over
-    ``max_retries`` times. A scan fails as a whole if a request then lacks a readable response with status 200.
+    ``max_retries`` times. A scan fails as a whole if a request then lacks a readable response with status 200
+    or, with ``objects_only``, gets another kind of record. The log may lack ``cursor_key`` and ``numeric_cursors``.
     """
+    defaults = {"cursor_key": F.lit(CURSOR_KEY), "numeric_cursors": F.lit(False)}
+    responses = responses.withColumns({name: defaults[name] for name in defaults if name not in responses.columns})
     request = [*SCAN, "node"]
     described = spread(responses, "response_id").select(
         *SCAN,
         _request().alias("node"),
         "response_id",
         _is_retried().alias("retried"),
-        let(_parsed_body(), _link).alias("link"),
+        let(_parsed_body(), lambda body: _link(body, objects_only)).alias("link"),
     )
     attempt = F.row_number().over(Window.partitionBy(*request).orderBy("response_id"))
     attempts = described.withColumn("attempt", attempt).where(F.col("attempt") <= max_retries + 1)

@@ -27,7 +27,7 @@ from feedhouse.sources.http import ADDRESSABLE_MODES, Fetcher, HttpOptions, Scan
 
 SCAN_SCHEMA = (
     "scan_id bigint, pagination_type string, base_url string, endpoint string, results_key string, "
-    "page_size int, query string, lane int, lanes int"
+    "page_size int, query string, cursor_key string, numeric_cursors boolean, lane int, lanes int"
 )
 
 RESPONSE_LOG = pa.schema(
@@ -39,6 +39,8 @@ RESPONSE_LOG = pa.schema(
         "endpoint": pa.string(),
         "results_key": pa.string(),
         "page_size": pa.int32(),
+        "cursor_key": pa.string(),
+        "numeric_cursors": pa.bool_(),
         "req_offset": pa.int64(),
         "req_page": pa.int64(),
         "req_cursor": pa.string(),
@@ -136,6 +138,6 @@ class _RestReader(DataSourceReader):
         return _fetch(self.scans[partition.value :: self.options.workers], self.options, partition.value)
 
 
-# The only Python that runs on executors travels with its tasks, so they need not have this package installed.
+# The fetcher travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(http)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from feedhouse import files
 from feedhouse.plans.extract import ExtractionError, extract, land_pages, report_failures
 from feedhouse.plans.feeds import feed_named
 from feedhouse.plans.ingest import ingest
@@ -17,7 +18,8 @@ from feedhouse.sources import http
 from feedhouse.sources.http import Fetcher, HttpOptions, Scan
 from feedhouse.sources.paging import replay
 from feedhouse.sources.rest import RESPONSE_LOG, RestSource, fetch_responses, scans_table
-from feedhouse.warehouse.tables import BOOKS, ETL_JOBS, RAW_PAGES, rejects_of
+from feedhouse.warehouse import ledger
+from feedhouse.warehouse.tables import BOOKS, RAW_PAGES, rejects_of
 from tests.scripted_api import BASE_URL, TIMEOUT, ScriptedApi, reply
 from tests.support import tuples
 
@@ -81,6 +83,30 @@ def test_lanes_together_fetch_every_record_once_and_in_order(spark):
     assert [record_id for *_, record_id in found] == [record["id"] for record in stock] * 2
 
 
+@pytest.mark.parametrize(("numeric_cursors", "expected"), [(True, "abc"), (False, "a")])
+def test_cursors_may_be_integers_under_any_key(spark, numeric_cursors, expected):
+    script = {
+        "/cursor?limit=5": [reply({"results": [A], "page.next": 2**53 + 1, "next_cursor": "decoy"})],
+        f"/cursor?cursor={2**53 + 1}&limit=5": [reply({"results": [B], "page.next": -(10**40)})],
+        f"/cursor?cursor={-(10**40)}&limit=5": [reply({"results": [C], "page.next": 5.0})],
+    }
+    scans = scans_table(spark, [_scan("cursor", cursor_key="page.next", numeric_cursors=numeric_cursors)])
+    walked = replay(stage(fetch_responses(scans, _options(ScriptedApi(script), workers=1))))
+    assert tuples(walked.records(), "record_id") == list(zip(expected))
+
+
+def test_a_landing_that_stops_shows_none_of_its_pages(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise OSError("power cut")
+
+    table, walked = warehouse.table(RAW_PAGES), replay(_log(spark, (1, "none", [A], {}), (2, "none", [B], {})))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "move", stop)
+        land_pages(warehouse, walked)
+    assert table.read().isEmpty() and warehouse.read(RAW_PAGES.label).isEmpty()
+    assert land_pages(warehouse, walked) == table.read().count() == warehouse.read(RAW_PAGES.label).count() == 2
+
+
 def test_the_source_takes_its_paging_as_options(spark):
     api = ScriptedApi({f"/{name}?vs=usd": [reply({"coins": [{"id": name}]})] for name in "ab"})
 
@@ -198,7 +224,7 @@ def test_a_feed_is_extracted_as_one_run_or_not_at_all(warehouse):
     assert extract(warehouse, feed, BASE_URL, options) == 2
     ingest(warehouse, warehouse.table(RAW_PAGES).read(), feed)
     assert tuples(warehouse.table(BOOKS).read(), "olid", "subject") == [("w", "art"), ("w", "law")]
-    assert tuples(warehouse.table(ETL_JOBS).read(), "job_name", "status", "records_extracted") == [
+    assert tuples(ledger.entries(warehouse), "job_name", "status", "records_extracted") == [
         ("extract_subject_books", "failed", 0),
         ("extract_subject_books", "success", 2),
         ("subject_books", "success", 2),
