@@ -1,9 +1,10 @@
-"""Loading the coin tables into a relational database."""
+"""Loading and looking after the coin tables in a relational database. Each job works in a new schema."""
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import UTC, datetime
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 
 from feedhouse import files
 from feedhouse.model import TableDef
-from feedhouse.operators.joins import lookup
+from feedhouse.operators.quality import screen
 from feedhouse.operators.ranking import first_per_key
-from feedhouse.session import is_local, scratch_folder
+from feedhouse.plans.feeds import feed_named
+from feedhouse.plans.ingest import ingest
+from feedhouse.session import is_local, literal_rows, scratch_folder
 from feedhouse.sources.datasets import read_table
 from feedhouse.sources.jdbc import Database
-from feedhouse.warehouse.tables import COIN_SNAPSHOTS, DIM_COINS
+from feedhouse.warehouse.loading import set_aside
+from feedhouse.warehouse.store import Warehouse
+from feedhouse.warehouse.tables import COIN_LIST, COIN_SNAPSHOTS, DIM_COINS
 
 URL_SETTING = "spark.feedhouse.jdbc.url"
 
@@ -33,43 +38,110 @@ def _database(spark: SparkSession) -> Database:
     return Database(spark, f"jdbc:derby:{folder}/data;create=true")
 
 
-def _narrowed(table: TableDef, schema: str, *columns: str) -> TableDef:
-    return replace(table, layer=schema, fields=tuple(map(table.field, columns)), natural_key=())
+def _new_schema(database: Database) -> str:
+    schema = f"load_{uuid.uuid4().hex:.12}"
+    database.execute(f"CREATE SCHEMA {schema}")
+    return schema
+
+
+def _fitting(warehouse: Warehouse, data_dir: str, table: TableDef) -> DataFrame:
+    """The rows of a dataset's table that its definition allows. A database would refuse the others."""
+    accepted, rejected = screen(read_table(warehouse.spark, data_dir, table.name), table)
+    set_aside(warehouse, table, rejected)
+    return accepted
 
 
 def relational_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append coins and quotes to a new database schema, upsert each coin's latest picture, and read both back.
+    """Append whole coins and snapshots to a database, upsert each coin's latest picture, and read both back.
 
-    One row per stored coin, with the number of its stored quotes and the time of the last.
+    One row per stored coin, with the number of its stored quotes and every column of the last.
     """
-    database = _database(spark)
-    schema = f"load_{uuid.uuid4().hex:.12}"
-    coins = _narrowed(DIM_COINS, schema, "id", "coin_id", "symbol", "name", "image_url")
-    quotes = _narrowed(COIN_SNAPSHOTS, schema, "id", "coin_id", "current_price", "total_volume", "last_updated")
-    dimension, snapshots = read_table(spark, data_dir, "dim_coins"), read_table(spark, data_dir, "coin_snapshots")
-    database.execute(f"CREATE SCHEMA {schema}")
-    for table, rows in ((coins, dimension), (quotes, snapshots)):
+    database, warehouse = _database(spark), Warehouse.scratch(spark)
+    schema = _new_schema(database)
+    coins, quotes = replace(DIM_COINS, layer=schema), replace(COIN_SNAPSHOTS, layer=schema)
+    contents = {table: _fitting(warehouse, data_dir, table) for table in (coins, quotes)}
+    for table, rows in contents.items():
         database.create(table)
-        database.append(table, rows.select(*table.columns))
+        database.append(table, rows)
+    latest = first_per_key(contents[quotes], ["coin_id"], [F.desc("id")]).withColumnRenamed("image", "image_url")
+    database.upsert(coins, latest.select("coin_id", "symbol", "name", "image_url"), ["coin_id"], ["image_url"])
 
-    # Coins are matched here and upserted by id, because a database may ignore case or trailing spaces in text.
-    latest = first_per_key(snapshots, ["coin_id"], [F.desc("id")]).select("coin_id", "symbol", "name", "image")
-    keyed = lookup(latest, dimension.select("coin_id", "id"), ["coin_id"], "left")
-    unused_id = F.monotonically_increasing_id() + (dimension.agg(F.max("id")).first()[0] or 0) + 1
-    offered = keyed.withColumn("id", F.coalesce("id", unused_id)).withColumnRenamed("image", "image_url")
-    database.upsert(coins, offered, update_columns=["image_url"])
+    last = F.max_by(F.struct(*(name for name in quotes.columns if name != "coin_id")), "id")
+    quoted = database.read(quotes).groupBy("coin_id").agg(F.count("*").alias("quotes"), last.alias("last"))
+    listed = database.read(coins).selectExpr("coin_id", "symbol AS listed_symbol", "name AS listed_name", "image_url")
+    return listed.join(quoted, "coin_id", "left").fillna(0, ["quotes"]).select(*listed.columns, "quotes", "last.*")
 
-    figures = F.count("*").alias("quotes"), F.max("last_updated").alias("last_quote")
-    quoted = database.read(quotes).groupBy("coin_id").agg(*figures)
-    return database.read(coins).drop("id").join(quoted, "coin_id", "left").fillna(0, ["quotes"])
 
+_FITS_SQL = "length(coin_id) <= 100 AND length(symbol) <= 20 AND length(name) <= 255"
 
-RELATIONAL_DATABASE_LOAD_SQL = """
+RELATIONAL_DATABASE_LOAD_SQL = f"""
     WITH quoted AS (
-        SELECT *, count(*) OVER coin AS quotes, max(last_updated) OVER coin AS last_quote FROM coin_snapshots
+        SELECT *, count(*) OVER coin AS quotes FROM coin_snapshots WHERE {_FITS_SQL}
         WINDOW coin AS (PARTITION BY coin_id) QUALIFY id = max(id) OVER coin
     )
-    SELECT coin_id, coalesce(coin.symbol, quoted.symbol) AS symbol, coalesce(coin.name, quoted.name) AS name,
-           if(quoted.id IS NULL, image_url, image) AS image_url, coalesce(quotes, 0) AS quotes, last_quote
-    FROM dim_coins AS coin FULL JOIN quoted USING (coin_id)
+    SELECT coin_id, coalesce(coin.symbol, quoted.symbol) AS listed_symbol,
+           coalesce(coin.name, quoted.name) AS listed_name, if(quoted.id IS NULL, image_url, image) AS image_url,
+           coalesce(quotes, 0) AS quotes, quoted.* EXCLUDE (coin_id, quotes)
+    FROM (FROM dim_coins WHERE {_FITS_SQL}) AS coin FULL JOIN quoted USING (coin_id)
+"""
+
+
+def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the landed market pages into a database table that starts with each coin's last staged snapshot.
+
+    The ingest knows the table only by name. ``stored_id`` is null for the coins that are new.
+    """
+    database, warehouse = _database(spark), Warehouse.scratch(spark)
+    table = replace(COIN_SNAPSHOTS, layer=_new_schema(database), natural_key=("coin_id",))
+    snapshots = _fitting(warehouse, data_dir, table)
+    database.create(table)
+    database.append(table, first_per_key(snapshots, ["coin_id"], [F.desc("id")]))
+
+    target = database.definition(table.label)
+    feed = feed_named("coin_markets", target=target, conflict_columns=["coin_id"], nested_text=False)
+    ingest(warehouse, read_table(spark, data_dir, "raw_pages"), feed, database=database)
+    stored_id = F.when(F.col("id") <= snapshots.agg(F.max("id")).first()[0], F.col("id")).alias("stored_id")
+    content = (name for name in target.columns if name not in ("id", "coin_id", "_loaded_at"))
+    return database.read(target).select("coin_id", stored_id, *content)
+
+
+# The dots keep a database that ignores trailing spaces from doing so.
+_PURGE = """
+    DELETE FROM {table} WHERE "_extracted_at" < :cutoff OR "name" || '.' = CAST(:bad_name AS VARCHAR(500)) || '.'
+"""
+_PURGE_PARAMETERS = {"cutoff": datetime(2026, 1, 1, tzinfo=UTC), "bad_name": "x' OR '1'='1"}
+
+
+def database_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create, fill, purge, empty, refill and drop the coin list in a database, and report on it after each step."""
+    database = _database(spark)
+    table = replace(COIN_LIST, layer=_new_schema(database))
+    listing = _fitting(Warehouse.scratch(spark), data_dir, table)
+    operations = {
+        "create": lambda: database.create(table),
+        "append": lambda: database.append(table, listing),
+        "delete": lambda: database.execute(_PURGE.format(table=table.label), parameters=_PURGE_PARAMETERS),
+        "truncate": lambda: database.truncate(table.label),
+        "drop": lambda: database.drop(table.label),
+    }
+    report = []
+    for step, name in enumerate(("create", "append", "create", "delete", "truncate", "append", "drop", "drop"), 1):
+        affected, present = operations[name](), database.exists(table.label)
+        report.append((step, name, affected, present, database.row_count(table.label) if present else None))
+    columns = "step int, operation string, rows_affected bigint, present boolean, row_count bigint"
+    return literal_rows(spark, report, columns)
+
+
+DATABASE_TABLE_UPKEEP_SQL = """
+    WITH sizes AS (
+        SELECT count(*) AS fitting,
+               count(*) FILTER (_extracted_at < '2026-01-01 00:00:00+00' OR name = 'x'' OR ''1''=''1') AS purged
+        FROM coin_list WHERE length(coin_id) <= 200 AND length(symbol) <= 100 AND length(name) <= 500
+    )
+    SELECT unnest([1, 2, 3, 4, 5, 6, 7, 8]) AS step,
+           unnest(['create', 'append', 'create', 'delete', 'truncate', 'append', 'drop', 'drop']) AS operation,
+           unnest([NULL, fitting, NULL, purged, NULL, fitting, NULL, NULL]) AS rows_affected,
+           unnest([true, true, true, true, true, true, false, false]) AS present,
+           unnest([0, fitting, fitting, fitting - purged, 0, fitting, NULL, NULL]) AS row_count
+    FROM sizes
 """

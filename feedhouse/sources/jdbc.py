@@ -1,33 +1,48 @@
 """Loading and reading an external relational database through JDBC.
 
 Spark's writer commits task by task and cannot upsert. So executors fill a work table in parallel, and one
-statement in the database moves its rows into the target: all of them or none. The SQL is standard, and needs
+transaction in the database moves its rows into the target: all of them or none. The SQL is standard, and needs
 MERGE for upserts, which PostgreSQL has since version 15.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
-from feedhouse.functions.columns import quote
-from feedhouse.model import TableDef
+from feedhouse.functions.columns import column, quote
+from feedhouse.model import Field, TableDef
 from feedhouse.operators.merge import repeated_keys
-from feedhouse.session import checkpoint, literal_rows
+from feedhouse.operators.ranking import number_rows
+from feedhouse.session import checkpoint, stage
 
 BATCH_SIZE = 5_000
 CONNECTIONS = 8
 UPLOAD_ATTEMPTS = 3
 
+# A :name in a statement, and the quotes, comments and casts in which there is none.
+_PARAMETER = re.compile(r"""'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:(\w+)""", re.DOTALL)
+
 
 def _quoted(*names: str) -> str:
     return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
 
 
+def _answers(results: Any, *names: str) -> list[tuple]:
+    """Some columns of a JDBC result set that describes the database's catalog."""
+    with closing(results):
+        return [tuple(map(results.getObject, names)) for _ in iter(results.next, False)]
+
+
 class Database:
     """A database whose tables are named by their definitions' labels.
 
@@ -48,16 +63,19 @@ class Database:
         self.properties = dict(properties or {})
         self.batch_size = batch_size
         self.connections = connections
+        self._is_derby = url.startswith("jdbc:derby:")
+        # Derby measures text in UTF-16 units, of which a code point may take two.
+        self._units = 2 if self._is_derby else 1
 
-    def execute(self, *statements: str) -> int:
-        """Run statements in one transaction and return the number of rows that the last one affected."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(self.properties)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+    def execute(self, *statements: str, parameters: Mapping[str, Any] | None = None) -> int:
+        """Run statements in one transaction and return the number of rows that the last one affected.
+
+        Each ``:name`` is bound to its value in ``parameters``, which therefore never becomes part of the SQL.
+        """
+        with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
-                affected = [connection.createStatement().executeLargeUpdate(statement) for statement in statements]
+                affected = [self._run(connection, statement, parameters or {}) for statement in statements]
                 connection.commit()
             except Exception:
                 connection.rollback()
@@ -69,26 +87,64 @@ class Database:
         return self.spark.read.jdbc(self.url, f"({statement}) answer", properties=self.properties)
 
     def read(self, table: TableDef) -> DataFrame:
-        """A whole table, read in parallel by ranges of its primary key."""
-        key = _quoted(table.primary_key)
-        lowest, highest = self.query(f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.label}").first()
-        return self.spark.read.jdbc(
-            self.url, table.label, table.primary_key, lowest or 0, highest or 0, self.connections, None, self.properties
-        )
+        """A whole table, read in parallel by ranges of its primary key if it has one."""
+        ranges = (table.primary_key, *self._key_range(table), self.connections) if table.primary_key else ()
+        rows = self.spark.read.jdbc(self.url, table.label, *ranges, properties=self.properties)
+        return rows.select(*map(column, table.columns))
+
+    def exists(self, label: str) -> bool:
+        """Whether there is a table ``schema.name``."""
+        return bool(self._columns(label))
+
+    def row_count(self, label: str) -> int:
+        """A table's number of rows, as the database counts them."""
+        return self.query(f"SELECT COUNT(*) AS counted FROM {label}").first()[0]
+
+    def definition(self, label: str) -> TableDef:
+        """A table's columns, types, limits and whole-number primary key, as the database declares them."""
+        if not (declared := self._columns(label)):
+            raise ValueError(f"the database has no table {label}")
+        schema = self.spark.read.jdbc(self.url, label, properties=self.properties).schema
+        fields = tuple(Field(name, schema[name].dataType, limit, required) for name, limit, required in declared)
+        with self._connect() as connection:
+            found = connection.getMetaData().getPrimaryKeys(None, *self._as_stored(connection, label))
+            key = [name for (name,) in _answers(found, "COLUMN_NAME")]
+        is_serial = len(key) == 1 and schema[key[0]].dataType.typeName() in ("integer", "long")
+        return TableDef(*label.split("."), fields, key[0] if is_serial else None)
 
     def create(self, table: TableDef) -> None:
-        """Create an empty table, with a unique index for each of its keys."""
-        self._write(literal_rows(self.spark, [], table.schema.toDDL()), table.label, table)
-        for number, key in enumerate(table.unique_keys):
-            self.execute(f"CREATE UNIQUE INDEX {table.name}_key_{number} ON {table.label} ({_quoted(*key)})")
+        """Create a table with its limits and keys, unless it exists."""
+        if self.exists(table.label):
+            return
+        self._create_bare(table.label, table.fields)
+        alter, statements = f"ALTER TABLE {table.label} ADD", []
+        if table.primary_key:
+            statements.append(f"{alter} PRIMARY KEY ({_quoted(table.primary_key)})")
+        if table.natural_key:
+            lengths = {f"{name}__length": name for name in self._padded(table, table.natural_key)}
+            for length, name in lengths.items():
+                statements.append(f"{alter} {_quoted(length)} GENERATED ALWAYS AS (LENGTH({_quoted(name)}))")
+            statements.append(f"{alter} UNIQUE ({_quoted(*table.natural_key, *lengths)})")
+        if statements:
+            self.execute(*statements)
+
+    def truncate(self, label: str) -> None:
+        """Leave a table without rows."""
+        self.execute(f"TRUNCATE TABLE {label}")
+
+    def drop(self, label: str) -> None:
+        """Drop a table if it exists."""
+        if self.exists(label):
+            self.execute(f"DROP TABLE {label}")
 
     def append(self, table: TableDef, rows: DataFrame, replace: bool = False) -> int:
         """Add the rows, or with ``replace`` make them the content, and return their number.
 
-        Input without rows changes nothing.
+        Rows without a key get an unused one. Input without rows changes nothing.
         """
+        rows = self._completed(table, rows)
         names = _quoted(*rows.columns)
-        with self._uploaded(table, checkpoint(rows)) as (work, count):
+        with self._uploaded(table, rows) as (work, count):
             clearing = [f"DELETE FROM {table.label}"] if replace and count else []
             self.execute(*clearing, f"INSERT INTO {table.label} ({names}) SELECT {names} FROM {work}")
         return count
@@ -99,50 +155,117 @@ class Database:
         rows: DataFrame,
         keys: Sequence[str] = ("id",),
         update_columns: Sequence[str] | None = None,
+        kept_if: Mapping[str, str] | None = None,
     ) -> int:
         """Insert new keys and overwrite ``update_columns``, by default all others, of stored ones.
 
-        Returns the number of rows submitted. Repeated keys are refused. Keys compare by the database's rules.
+        Returns the number of rows submitted. Repeated keys are refused, and trailing spaces count. ``kept_if``
+        maps a column to a boolean one of the rows that says where it keeps its stored value all the same.
         """
-        rows = checkpoint(rows)
+        kept_if = kept_if or {}
+        if update_columns is None:
+            update_columns = [name for name in rows.columns if name not in {*keys, *kept_if.values()}]
+        rows = self._completed(table, rows)
         if repeated := repeated_keys(rows, keys).first():
             raise ValueError(f"keys repeat, such as {repeated.asDict()}")
-        if update_columns is None:
-            update_columns = [name for name in rows.columns if name not in keys]
-        same_key = " AND ".join(f"stored.{key} = offered.{key}" for key in map(_quoted, keys))
-        assignments = ", ".join(f"{name} = offered.{name}" for name in map(_quoted, update_columns))
-        values = ", ".join(f"offered.{name}" for name in map(_quoted, rows.columns))
-        with self._uploaded(table, rows) as (work, count):
+
+        def assignment(name: str) -> str:
+            value = f"offered.{_quoted(name)}"
+            if name in kept_if:
+                value = f"CASE WHEN offered.{_quoted(kept_if[name])} THEN stored.{_quoted(name)} ELSE {value} END"
+            return f"{_quoted(name)} = {value}"
+
+        same_key = [f"stored.{key} = offered.{key}" for key in map(_quoted, keys)]
+        same_key += [f"LENGTH(stored.{key}) = LENGTH(offered.{key})" for key in map(_quoted, self._padded(table, keys))]
+        matches, assignments = " AND ".join(same_key), ", ".join(map(assignment, update_columns))
+        names = _quoted(*(name for name in rows.columns if name not in kept_if.values()))
+        with self._uploaded(table, rows, keys) as (work, count):
+            merge = f"MERGE INTO {table.label} stored USING {work} offered ON {matches}"
             self.execute(
-                f"MERGE INTO {table.label} stored USING {work} offered ON {same_key} "
-                + (f"WHEN MATCHED THEN UPDATE SET {assignments} " if assignments else "")
-                + f"WHEN NOT MATCHED THEN INSERT ({_quoted(*rows.columns)}) VALUES ({values})"
+                *([f"{merge} WHEN MATCHED THEN UPDATE SET {assignments}"] if assignments else []),
+                f"INSERT INTO {table.label} ({names}) SELECT {names} FROM {work} offered "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table.label} stored WHERE {matches})",
             )
         return count
 
-    def _write(self, rows: DataFrame, name: str, like: TableDef, mode: str = "errorifexists") -> None:
-        # Some databases cannot compare or index unbounded text, so keys get the length of their definition.
-        keys = [like.field(key) for key in like.natural_key if key in rows.columns]
-        bounded = [field for field in keys if field.data_type == StringType() and field.max_length]
+    def _connect(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _run(self, connection: Any, statement: str, parameters: Mapping[str, Any]) -> int:
+        java = self.spark._jvm.java
+        positional = _PARAMETER.sub(lambda found: "?" if found[1] else found[0], statement)
+        with closing(connection.prepareStatement(positional)) as prepared:
+            for place, name in enumerate(filter(None, _PARAMETER.findall(statement)), start=1):
+                value = parameters[name]
+                if isinstance(value, datetime):
+                    instant = value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
+                    value = getattr(java.sql.Timestamp, "from")(java.time.Instant.parse(instant.isoformat()))
+                prepared.setObject(place, value)
+            return prepared.executeLargeUpdate()
+
+    def _as_stored(self, connection: Any, label: str) -> list[str]:
+        """A label's schema and name in the case that the database gives to names without quotes."""
+        return (label.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else label.lower()).split(".")
+
+    def _columns(self, label: str) -> list[tuple[str, int | None, bool]]:
+        """Each column that can be written: its name, how many code points surely fit, and whether it is required."""
+        details = ("TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "IS_NULLABLE")
+        with self._connect() as connection:
+            stored = self._as_stored(connection, label)
+            found = _answers(connection.getMetaData().getColumns(None, *stored, "%"), *details, "IS_GENERATEDCOLUMN")
+        return [
+            (name, size // self._units if "char" in type_name.lower() else None, nullable == "NO")
+            for *table, name, type_name, size, nullable, generated in found
+            if table == stored and generated != "YES"
+        ]
+
+    def _padded(self, table: TableDef, keys: Sequence[str]) -> list[str]:
+        """The key columns whose lengths must be compared too, because the database ignores trailing spaces."""
+        return [key for key in keys if self._is_derby and table.field(key).data_type == StringType()]
+
+    def _key_range(self, table: TableDef) -> tuple[int, int]:
+        key = _quoted(table.primary_key)
+        lowest, highest = self.query(f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.label}").first()
+        return lowest or 0, highest or 0
+
+    def _completed(self, table: TableDef, rows: DataFrame) -> DataFrame:
+        """A checkpoint of the rows, with a key and the definition's defaults where they lack them."""
+        if table.primary_key and table.primary_key not in rows.columns:
+            placed = stage(rows.withColumn("__place", F.monotonically_increasing_id()))
+            rows = number_rows(placed, ["__place"], table.primary_key, self._key_range(table)[1] + 1).drop("__place")
+        absent = (field for field in table.fields if field.default and field.name not in rows.columns)
+        defaults = {field.name: F.expr(field.default).cast(field.data_type) for field in absent}
+        return checkpoint(rows.withColumns(defaults))
+
+    def _create_bare(self, name: str, fields: Sequence[Field]) -> None:
+        schema = StructType([StructField(field.name, field.data_type, not field.required) for field in fields])
+        bounded = (field for field in fields if field.max_length)
+        types = ", ".join(f"{quote(field.name)} VARCHAR({field.max_length * self._units})" for field in bounded)
+        writer = self.spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema).write
+        writer.options(**{"createTableColumnTypes": types} if types else {}).jdbc(self.url, name, None, self.properties)
+
+    def _write(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
-        if bounded:
-            types = ", ".join(f"{quote(field.name)} VARCHAR({field.max_length})" for field in bounded)
-            writer = writer.option("createTableColumnTypes", types)
-        writer.jdbc(self.url, name, mode, self.properties)
+        writer.jdbc(self.url, name, "append", self.properties)
 
     @contextmanager
-    def _uploaded(self, table: TableDef, rows: DataFrame) -> Iterator[tuple[str, int]]:
+    def _uploaded(self, table: TableDef, rows: DataFrame, keys: Sequence[str] = ()) -> Iterator[tuple[str, int]]:
         """A new work table that holds each of the checkpointed rows exactly once, and their number.
 
         A task whose executor is lost just after its commit runs again and doubles its rows. The count shows
         that, and the upload starts over.
         """
         work, expected = f"{table.layer}.load_{uuid.uuid4().hex}", rows.count()
-        self._write(literal_rows(self.spark, [], rows.schema.toDDL()), work, table)
+        # Spark sends a null text as unbounded, which not every database takes for a bounded column.
+        limits = {field.name: field.max_length for field in table.fields if field.required or field.name in keys}
+        self._create_bare(work, [Field(field.name, field.dataType, limits.get(field.name)) for field in rows.schema])
         try:
             for _ in range(UPLOAD_ATTEMPTS):
-                self._write(rows, work, table, "append")
-                if self.query(f"SELECT COUNT(*) AS uploaded FROM {work}").first()[0] == expected:
+                self._write(rows, work)
+                if self.row_count(work) == expected:
                     yield work, expected
                     return
                 self.execute(f"DELETE FROM {work}")

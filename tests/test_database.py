@@ -1,12 +1,16 @@
 """JDBC loads against the embedded Derby that ships with Spark. It runs inside the JVM and opens no port."""
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from feedhouse.model import Field, TableDef
+from feedhouse.plans.feeds import Feed
+from feedhouse.plans.ingest import ingest
 from feedhouse.sources.jdbc import Database
-from feedhouse.warehouse.tables import ID, INT, TEXT
-from tests.support import tuples
+from feedhouse.warehouse.tables import ID, INT, MODEL_TIMES, TEXT
+from tests.support import PAGE_SCHEMA, page, tuples
 
 ITEMS = TableDef(
     "shop", "items", (ID, Field("code", TEXT, 5), Field("name", TEXT), Field("stock", INT)), natural_key=("code",)
@@ -53,11 +57,50 @@ def test_a_refused_load_changes_nothing_and_leaves_no_work_table(database, items
 def test_rows_that_a_retried_task_doubled_never_reach_the_target(database, items, monkeypatch):
     write, uploads = database._write, []
 
-    def write_first_upload_twice(rows, name, like, mode="errorifexists"):
-        write(rows, name, like, mode)
-        if mode == "append" and not uploads:
-            uploads.append(write(rows, name, like, mode))
+    def write_first_upload_twice(rows, name):
+        write(rows, name)
+        if not uploads:
+            uploads.append(write(rows, name))
 
     monkeypatch.setattr(database, "_write", write_first_upload_twice)
     assert database.append(ITEMS, items((2, "c", "cog", 1))) == 1
     assert database.read(ITEMS).count() == 3
+
+
+def test_keys_are_exact_and_limits_count_code_points(database, items):
+    offered = items((0, "a ", "padded", 1), (0, "A", "upper", 1), (0, "😀" * 5, "", 1))
+    database.upsert(ITEMS, offered.drop("id"), ["code"])
+    assert tuples(database.read(ITEMS), "code", "name")[:3] == [("A", "upper"), ("a", "axle"), ("a ", "padded")]
+    assert tuples(database.read(ITEMS), "id") == [(1,), (50,), (51,), (52,), (53,)]
+
+
+def test_creating_and_dropping_can_be_repeated(database):
+    database.create(ITEMS)
+    assert database.row_count(ITEMS.label) == 2 and not database.exists("shop.item_")
+    assert database.definition(ITEMS.label) == replace(ITEMS, natural_key=())
+    database.truncate(ITEMS.label)
+    assert database.row_count(ITEMS.label) == 0
+    for _ in range(2):
+        database.drop(ITEMS.label)
+    assert not database.exists(ITEMS.label)
+
+
+def test_parameters_are_only_ever_values(database):
+    statement = """UPDATE shop.items SET "name" = :name WHERE "stock" = :n AND "code" <> ':n' AND "id" > :n -- :none"""
+    assert database.execute(statement, parameters={"name": "x' OR '1'='1", "n": 2}) == 1
+    assert tuples(database.read(ITEMS), "name") == [("axle",), ("x' OR '1'='1",)]
+
+
+@pytest.mark.parametrize(
+    ("conflict_columns", "expected"),
+    [(["code"], [("a", "axle", 2), ("b", None, 3)]), ([], [("a", None, 2), ("a", "axle", 1), ("b", None, 3)])],
+)
+def test_a_feed_loads_a_table_that_it_knows_only_by_name(spark, warehouse, database, conflict_columns, expected):
+    database.create(replace(ITEMS, name="parts", fields=(*ITEMS.fields, *MODEL_TIMES), natural_key=()))
+    target = database.definition("shop.parts")
+    feed = Feed("parts", "api", "/parts", target, results_key=None, conflict_columns=conflict_columns)
+    runs = [{"code": "a", "name": "axle", "stock": 1}], [{"code": "a", "stock": 2}, {"code": "b", "stock": 3}]
+    pages = [page(day, "/parts", run, f"2026-01-0{day}") for day, run in enumerate([*runs, [{"code": "too long"}]], 1)]
+    for landed in (pages[:1], pages):
+        ingest(warehouse, spark.createDataFrame(landed, PAGE_SCHEMA), feed, database=database)
+    assert tuples(database.read(target), "code", "name", "stock") == expected
