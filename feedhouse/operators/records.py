@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedhouse.functions import json_values
-from feedhouse.functions.columns import standard_name_of
+from feedhouse.functions.columns import let, standard_name_of
 from feedhouse.operators.joins import lookup
 from feedhouse.operators.sizing import spread
-from feedhouse.session import concurrently, stage
+from feedhouse.session import concurrently, scratch_folder, stage
 
-Schema = tuple[tuple[str, str], ...]
+Schema = Sequence[tuple[str, str]]
+
+SCHEMAS_AT_ONCE = 64
 
 _TABLE = "endpoint_digest"
 
@@ -31,28 +31,46 @@ def descend_record_path(pages: DataFrame, results_key: str, path: str) -> DataFr
     return found.select(F.col("id").alias("page_id"), (F.col("pos") + 1).alias("pos"), "record")
 
 
-def array_records(pages: DataFrame) -> DataFrame:
-    """One row per object in the pages that are JSON arrays: ``endpoint`` and ``fields``, a map of trees."""
-    records = json_values.parse(F.col("raw_payload"), "array<map<string,variant>>")
-    arrays = spread(pages.where(F.col("raw_payload").rlike(r"^\s*\[")), "id")
-    return arrays.select("endpoint", F.explode(records).alias("fields")).where(F.col("fields").isNotNull())
+def _described(record: Column) -> Column:
+    def describe(_: Column, tree: Column) -> Column:
+        def with_kind(kind: Column) -> Column:
+            whole = F.when(kind == "number", F.schema_of_variant(tree) == "BIGINT")
+            return F.struct(kind.alias("kind"), whole.alias("whole"), tree.cast("string").alias("text"))
+
+        return let(json_values.kind(tree), with_kind)
+
+    return F.transform_values(record, describe)
+
+
+def array_records(pages: DataFrame, results_key: str | None = None) -> DataFrame:
+    """Parse pages that are JSON arrays, or have one under a key, into a row per object. Stage it to use it twice.
+
+    A row has the page's ``id`` and ``endpoint``, and ``fields``: a map from key to the ``kind`` and ``text`` of
+    its value, and whether that is a ``whole`` number. Any other page gets one row without fields.
+    """
+    record_type = "array<map<string,variant>>"
+    if results_key is None:
+        payload = F.col("raw_payload")
+        records = F.when(payload.rlike(r"^\s*\["), json_values.parse(payload, record_type))
+    else:
+        records = json_values.member(json_values.parse(F.col("raw_payload")), results_key).try_cast(record_type)
+    listed = F.explode(F.coalesce(F.array_compact(records), F.array(F.lit(None)))).alias("record")
+    parsed = spread(pages, "id").select("id", "endpoint", listed)
+    return parsed.select("id", "endpoint", _described(F.col("record")).alias("fields"))
 
 
-def discover_columns(pages: DataFrame) -> DataFrame:
-    """One row per ``endpoint`` and ``column_name``, from every key of every record.
+def discover_columns(records: DataFrame) -> DataFrame:
+    """One row per ``endpoint`` and ``column_name``, from every key of all :func:`array_records`.
 
     ``kind`` is the JSON kind of all the values, 'mixed' or 'null'; ``whole`` says that all are 64-bit integers.
     ``records`` counts the endpoint's records and ``non_null`` those with a value in the column.
     """
     # One more entry without a key stands for the record itself, so that one pass also counts the records.
     entries = F.concat(F.map_entries("fields"), F.array(F.lit(None)))
-    values = array_records(pages).select("endpoint", F.inline(entries))
-    is_whole = F.when(F.col("kind") == "number", F.schema_of_variant("value") == "BIGINT")
+    values = records.where("fields IS NOT NULL").select("endpoint", F.inline(entries))
     kind = F.when(F.min("kind") < F.max("kind"), "mixed").otherwise(F.coalesce(F.min("kind"), F.lit("null")))
-    per_kind = (
-        values.withColumn("kind", json_values.kind(F.col("value")))
-        .groupBy("endpoint", "key", "kind")
-        .agg(F.count("*").alias("uses"), F.bool_and(is_whole).alias("whole"))
+    per_kind = values.groupBy("endpoint", "key", F.col("value.kind").alias("kind")).agg(
+        F.count("*").alias("uses"), F.bool_and("value.whole").alias("whole")
     )
     keys = stage(
         per_kind.groupBy("endpoint", F.col("key").alias("column_name")).agg(
@@ -74,18 +92,18 @@ def name_collisions(pages: DataFrame) -> DataFrame:
     return lookup(names, shared, ["endpoint", "standard_name"]).select(*names.columns, "collides")
 
 
-def endpoint_schemas(columns: DataFrame) -> dict[str, Schema]:
-    """What :func:`discover_columns` found, as each endpoint's keys with their types. Mixed and nested ones are text.
+def endpoint_schemas(columns: DataFrame) -> DataFrame:
+    """What :func:`discover_columns` found, as each ``endpoint``'s ``schema``: its keys in order, with their types.
 
-    A table's columns must be known to plan its write, so the schemas, and nothing else, are collected.
+    Mixed and nested columns are text.
     """
     data_type = (
         F.when(F.col("kind") == "number", F.when(F.col("whole"), "bigint").otherwise("double"))
         .when(F.col("kind") == "boolean", "boolean")
         .otherwise("string")
     )
-    found = sorted(columns.select("endpoint", "column_name", data_type).collect())
-    return {endpoint: tuple(row[1:] for row in rows) for endpoint, rows in groupby(found, lambda row: row.endpoint)}
+    schema = F.sort_array(F.collect_list(F.struct("column_name", data_type.alias("data_type"))))
+    return columns.groupBy("endpoint").agg(schema.alias("schema"))
 
 
 def _typed_fields(schema: Schema) -> Iterator[Column]:
@@ -96,32 +114,32 @@ def _typed_fields(schema: Schema) -> Iterator[Column]:
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        yield F.try_element_at("fields", F.lit(key)).cast(data_type).alias(name)
+        yield F.try_element_at("fields", F.lit(key))["text"].cast(data_type).alias(name)
 
 
-def records_table(pages: DataFrame, schema: Schema) -> DataFrame:
-    """One row per record, with a column for each key of the schema."""
-    return array_records(pages).select(*_typed_fields(schema))
+def records_table(records: DataFrame, schema: Schema) -> DataFrame:
+    """The :func:`array_records` with a column for each key of the schema."""
+    return records.where("fields IS NOT NULL").select(*_typed_fields(schema))
 
 
-def write_endpoint_tables(pages: DataFrame, columns: DataFrame, folder: str) -> dict[str, str]:
-    """Write one Parquet table per endpoint in ``columns`` to a new folder; returns each endpoint's path.
+def write_endpoint_tables(records: DataFrame, columns: DataFrame, folder: str) -> DataFrame:
+    """Write one Parquet table per endpoint in ``columns`` to a new folder; returns each ``endpoint``'s ``path``.
 
-    Endpoints with the same schema, as those of a fan-out have, are written by one job.
+    The records are sorted out by schema once, and one job per schema writes the tables of all its endpoints.
+    A write has to know its columns, so the distinct schemas, and nothing else, are fetched a few at a time.
     """
-    alike = defaultdict(list)
-    for endpoint, schema in endpoint_schemas(columns).items():
-        alike[schema].append(endpoint)
-    folders = {schema: f"{folder}/schema-{number}" for number, schema in enumerate(alike)}
-
-    def write(schema: Schema) -> None:
-        found = array_records(pages.where(F.col("endpoint").isin(alike[schema])))
-        tables = found.select(*_typed_fields(schema), F.sha2("endpoint", 256).alias(_TABLE))
-        tables.write.partitionBy(_TABLE).parquet(folders[schema])
-
-    concurrently(pages.sparkSession, write, alike)
-    return {
-        endpoint: f"{folders[schema]}/{_TABLE}={hashlib.sha256(endpoint.encode()).hexdigest()}"
-        for schema, endpoints in alike.items()
-        for endpoint in endpoints
-    }
+    spark = records.sparkSession
+    schemas = stage(endpoint_schemas(columns).withColumn("shape", F.sha2(F.to_json("schema"), 256)))
+    shaped = lookup(records.where("fields IS NOT NULL"), schemas.drop("schema"), ["endpoint"])
+    by_shape = scratch_folder(spark, "records")
+    shaped.hint("rebalance", "endpoint").write.partitionBy("shape").parquet(by_shape)
+
+    def write(found: Row) -> None:
+        alike = spark.read.schema(records.schema).parquet(f"{by_shape}/shape={found.shape}")
+        tables = alike.select(*_typed_fields(found.schema), F.sha2("endpoint", 256).alias(_TABLE))
+        tables.write.partitionBy(_TABLE).parquet(f"{folder}/{found.shape}")
+
+    for some in batched(schemas.drop("endpoint").distinct().toLocalIterator(), SCHEMAS_AT_ONCE):
+        concurrently(spark, write, some)
+    path = F.concat(F.lit(f"{folder}/"), "shape", F.lit(f"/{_TABLE}="), F.sha2("endpoint", 256))
+    return schemas.select("endpoint", path.alias("path"))

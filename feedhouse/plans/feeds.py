@@ -9,7 +9,7 @@ from typing import Any
 
 from feedhouse.model import Field, TableDef
 from feedhouse.operators.cleaning import NULL_THRESHOLD
-from feedhouse.sources.http import check_mode
+from feedhouse.sources.http import CURSOR_KEY, check_mode
 from feedhouse.warehouse import tables
 
 PLACEHOLDER = re.compile(r"\{(\w+)\}")
@@ -25,18 +25,23 @@ class Feed:
         endpoint: May hold one ``{column}``, which takes each of ``fan_out`` and then fills that column.
         rate_limit: The most requests per second that the API allows.
         lanes: How many tasks fetch an endpoint's pages side by side, if those have numbers or offsets.
+        cursor_key: Key of the next cursor in each page: a string, or with ``numeric_cursors`` also an integer.
         results_key: Key of the records in each page; ``None`` if pages are bare arrays of objects.
+        any_shape: Whether bare arrays and envelopes both give records, as in paging. Each must be an object.
         single_record: Whether the key holds one object instead of an array. A page without it is the record.
         record_path: Dotted path from each result to the records. Missing levels are tolerated.
         wrapper: Key of an object that stands for its record, where a record has one.
         flatten: Whether nested objects become parent_child fields.
         standardize_names: Whether field names are tidied. Names that then collide fail their run.
         null_threshold: A run drops the fields that are missing in more than this share of its records.
+        check_sparse: Whether a value that does not fit fails its run even in a field that the run drops.
         fill_nulls: Whether missing numbers become 0 and missing text ''.
         duplicates: Which records of a run count once: those equal in every field as received ('same_record'),
             those that give the same row in the target ('same_row'), or none ('keep').
         quoted_numbers: Whether a number may come as a JSON string.
-        field_names: The field that fills a column, where their names differ.
+        nested_text: Whether a plain text column takes an object or array as JSON, instead of failing the run.
+        field_names: The field that fills a column, where their names differ, or the keys that lead to it.
+        page_columns: Columns that are copied from a record's page.
         epoch_columns: Timestamp columns that come as epoch seconds instead of ISO 8601 text.
         templates: Columns made of text with ``{column}`` placeholders; null if one of those is null.
         conflict_columns: The key to upsert on. Without one, records are appended.
@@ -53,8 +58,11 @@ class Feed:
     fan_out: Sequence[str] = ()
     rate_limit: float = 10
     lanes: int = 1
+    cursor_key: str = CURSOR_KEY
+    numeric_cursors: bool = False
 
     results_key: str | None = "results"
+    any_shape: bool = False
     single_record: bool = False
     record_path: str | None = None
     wrapper: str | None = None
@@ -62,11 +70,14 @@ class Feed:
 
     standardize_names: bool = True
     null_threshold: float = NULL_THRESHOLD
+    check_sparse: bool = False
     fill_nulls: bool = True
     duplicates: str = "same_record"
     quoted_numbers: bool = True
+    nested_text: bool = True
 
-    field_names: Mapping[str, str] = field(default_factory=dict)
+    field_names: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    page_columns: Sequence[str] = ()
     epoch_columns: Sequence[str] = ()
     templates: Mapping[str, str] = field(default_factory=dict)
     conflict_columns: Sequence[str] = ()
@@ -75,8 +86,8 @@ class Feed:
         check_mode(self.pagination_type)
         if self.duplicates not in DUPLICATE_RULES:
             raise ValueError(f"unknown rule for duplicates {self.duplicates!r}; choose from {DUPLICATE_RULES}")
-        named = {*LOAD_TIMES, *self.field_names, *self.epoch_columns, *self.templates, *self.conflict_columns}
-        if unknown := (named | set(PLACEHOLDER.findall(self.endpoint))) - set(self.target.columns):
+        named = {*self.field_names, *self.page_columns, *self.epoch_columns, *self.templates, *self.conflict_columns}
+        if unknown := {"_extracted_at", *named, *PLACEHOLDER.findall(self.endpoint)} - set(self.target.columns):
             raise ValueError(f"{self.target.label} has no columns {sorted(unknown)}")
 
     @property
@@ -104,8 +115,13 @@ class Feed:
         """
         own = {self.target.primary_key, *(name for name in self.target.columns if name.startswith("_"))}
         elsewhere = (own - {*self.conflict_columns, *self.field_names}) | {*self.templates, self.endpoint_column}
-        filled = (column for column in self.target.fields if column.name not in elsewhere)
-        return {column: self.field_names.get(column.name, column.name) for column in filled}
+        filled = (column for column in self.target.fields if column.name not in {*elsewhere, *self.page_columns})
+        return {column: self.key_path(column)[0] for column in filled}
+
+    def key_path(self, column: Field) -> Sequence[str]:
+        """The keys that lead from a record to the value for a column."""
+        path = self.field_names.get(column.name, column.name)
+        return (path,) if isinstance(path, str) else path
 
 
 COIN_MARKETS = Feed(
@@ -141,14 +157,15 @@ GLOBAL_MARKET = Feed(
     pagination_type="none",
     results_key="data",
     single_record=True,
-    flatten=True,
     standardize_names=False,
     null_threshold=1,
     fill_nulls=False,
     quoted_numbers=False,
     field_names={
-        "bitcoin_dominance_pct": "market_cap_percentage_btc",
-        "ethereum_dominance_pct": "market_cap_percentage_eth",
+        "total_market_cap_usd": ("total_market_cap", "usd"),
+        "total_volume_usd": ("total_volume", "usd"),
+        "bitcoin_dominance_pct": ("market_cap_percentage", "btc"),
+        "ethereum_dominance_pct": ("market_cap_percentage", "eth"),
         "market_cap_change_pct_24h": "market_cap_change_percentage_24h_usd",
     },
     epoch_columns=("updated_at",),
@@ -163,6 +180,7 @@ TRENDING_COINS = Feed(
     results_key="coins",
     wrapper="item",
     standardize_names=False,
+    nested_text=False,
     field_names={"coin_id": "id"},
 )
 
@@ -180,6 +198,7 @@ SUBJECT_BOOKS = Feed(
     null_threshold=1,
     fill_nulls=False,
     duplicates="keep",
+    nested_text=False,
     field_names={"olid": "key"},
     templates={"cover_url": "https://covers.books.example/b/id/{cover_id}-L.jpg"},
 )
@@ -200,7 +219,10 @@ FEEDS = {feed.name: feed for feed in (COIN_MARKETS, COIN_LIST, GLOBAL_MARKET, TR
 
 
 def feed_named(name: str, /, **overrides: Any) -> Feed:
-    """A configured feed, with some of its parameters overridden."""
+    """A configured feed, with some of its parameters overridden. Its JSON fields stay JSON in another target."""
     if name not in FEEDS:
         raise ValueError(f"unknown feed {name!r}; choose from {sorted(FEEDS)}")
-    return replace(FEEDS[name], **overrides)
+    feed = replace(FEEDS[name], **overrides)
+    as_json = {column.name for column in FEEDS[name].target.fields if column.holds_json}
+    fields = (replace(column, holds_json=True) if column.name in as_json else column for column in feed.target.fields)
+    return replace(feed, target=replace(feed.target, fields=tuple(fields)))

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.columns import column
@@ -21,19 +21,19 @@ from feedhouse.operators.merge import incoming
 from feedhouse.operators.sizing import spread
 from feedhouse.plans import runs
 from feedhouse.plans.feeds import Feed
-from feedhouse.session import checkpoint, concurrently, stage, stage_and_measure
-from feedhouse.warehouse.ledger import FAILED, RUNNING, SUCCESS, finish_runs
+from feedhouse.session import concurrently, stage, stage_and_measure
+from feedhouse.sources.jdbc import Database
+from feedhouse.warehouse import ledger
+from feedhouse.warehouse.ledger import FAILED, RUNNING, SUCCESS
 from feedhouse.warehouse.loading import merge
-from feedhouse.warehouse.store import Table, Warehouse
-from feedhouse.warehouse.tables import ETL_JOBS
+from feedhouse.warehouse.store import Warehouse
+from feedhouse.warehouse.tables import JOB_PAGES, UNKNOWN_FIELDS
 
 log = logging.getLogger(__name__)
 
 # Starts the error of a run that failed through no fault of its pages. The next job takes such a run up again.
 LOAD_ERROR = "load error: "
-FIELDS_IN_WARNING = 50
-
-_RUN = ("job_name", "extraction")
+COUNTS = ("records_extracted", "records_loaded")
 
 
 @dataclass(frozen=True)
@@ -41,138 +41,175 @@ class OpenRuns:
     """The runs that are open in the ledger.
 
     Attributes:
-        entries: Each run's ``job_id``, and its pages: an extraction's ids in (``after_page_id``, ``last_page_id``].
-        earliest: The earliest time among their extractions, in epoch microseconds.
+        pages: One row per ``page_id`` of these runs, with ``job_name`` and ``job_id``.
+        page_ids: The least and the greatest of those ids; ``None`` twice if there is nothing to do.
         interrupted: For feeds with an unfinished earlier attempt, when that began, in epoch microseconds.
     """
 
-    entries: DataFrame
-    earliest: int | None
-    interrupted: Mapping[str, int]
+    pages: DataFrame
+    page_ids: tuple[int | None, int | None]
+    interrupted: Mapping[str, int | None]
 
     def of(self, feed: Feed) -> DataFrame:
-        """The entries of one feed."""
-        return self.entries.where(F.col("job_name") == feed.name)
+        """The ``id`` and the ``job_id`` of one feed's pages."""
+        return self.pages.where(F.col("job_name") == feed.name).select(F.col("page_id").alias("id"), "job_id")
 
 
-def _extraction() -> Column:
-    # Wrapped in a struct, the null of unstamped pages joins like any other time.
-    return F.struct("extracted_at").alias("extraction")
+def open_since(retry_failed: bool = False) -> Column:
+    """When a ledger entry began, in epoch microseconds, if its run is still to be done; otherwise null."""
+    unfinished = [RUNNING, FAILED] if retry_failed else [RUNNING]
+    is_open = F.col("status").isin(unfinished) | F.col("error_message").startswith(LOAD_ERROR)
+    return F.when(is_open, F.unix_micros("started_at")).alias("open_since")
 
 
-def _landed_runs(pages: DataFrame, feed: Feed) -> DataFrame:
-    landed = runs.pages_of(pages, feed).groupBy("extracted_at").agg(F.max("id").alias("last_page_id"))
+def _landed(pages: DataFrame, feed: Feed) -> DataFrame:
     labels = {"job_name": feed.name, "source_api": feed.source_api, "endpoint": feed.endpoint}
-    return landed.select("*", _extraction(), *(F.lit(value).alias(name) for name, value in labels.items()))
+    constants = (F.lit(value).alias(name) for name, value in labels.items())
+    return runs.pages_of(pages, feed).select(F.col("id").alias("page_id"), "extracted_at", *constants)
 
 
 def open_runs(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed], retry_failed: bool = False) -> OpenRuns:
-    """Enter a 'running' row for every run with pages that the ledger does not cover yet.
+    """Enter a 'running' row for every run with pages that no run in the ledger accounts for yet.
 
-    Page ids rise in the order of landing, so pages that land after their run was opened form a further run.
+    Pages are known by their ids, in whatever order those land. Late pages of an extraction form a further run.
     """
-    ledger = warehouse.table(ETL_JOBS)
-    unfinished = [RUNNING, FAILED] if retry_failed else [RUNNING]
-    is_open = F.col("status").isin(unfinished) | F.col("error_message").startswith(LOAD_ERROR)
-
-    def entries() -> DataFrame:
-        of_feeds = F.col("job_name").isin([feed.name for feed in feeds]) & F.col("last_page_id").isNotNull()
-        return ledger.read().where(of_feeds).select("*", _extraction())
-
-    began = entries().groupBy("job_name").agg(F.min(F.when(is_open, F.unix_micros("started_at")))).collect()
-    new = reduce(DataFrame.unionByName, (_landed_runs(pages, feed) for feed in feeds))
-    if began:
-        covered = entries().groupBy(*_RUN).agg(F.max("last_page_id").alias("covered"))
-        new = new.join(covered, list(_RUN), "left").where("covered IS NULL OR last_page_id > covered")
-    ledger.append(new)
-    after_page_id = F.lag("last_page_id").over(Window.partitionBy(*_RUN).orderBy("last_page_id"))
-    opened = entries().withColumn("after_page_id", after_page_id).where(is_open)
-    staged, found = stage_and_measure(
-        opened.select(F.col("id").alias("job_id"), *_RUN, "after_page_id", "last_page_id"),
-        earliest=F.min(F.unix_micros("extraction.extracted_at")),
+    claims, of_feeds = warehouse.table(JOB_PAGES), F.col("job_name").isin([feed.name for feed in feeds])
+    due = reduce(DataFrame.unionByName, (_landed(pages, feed) for feed in feeds))
+    if claims.is_empty():
+        due = due.withColumns(dict.fromkeys(["job_id", "open_since"], F.lit(None).cast("bigint")))
+    else:
+        entries = ledger.entries(warehouse).where(of_feeds)
+        states = stage(entries.select(F.col("id").alias("job_id"), open_since(retry_failed)))
+        claimed = lookup(claims.read().where(of_feeds), states, ["job_id"])
+        due = due.join(claimed, ["job_name", "page_id"], "left").where("job_id IS NULL OR open_since IS NOT NULL")
+    due, found = stage_and_measure(
+        due.withColumn("job_id", F.coalesce("job_id", ledger.new_job_id("job_name", "extracted_at"))),
+        first=F.min("page_id"),
+        last=F.max("page_id"),
+        new=F.count_if(F.isnull("open_since")),
+        **{f"since {feed.name}": F.min(F.when(F.col("job_name") == feed.name, F.col("open_since"))) for feed in feeds},
     )
-    return OpenRuns(staged, found["earliest"], {job_name: since for job_name, since in began if since is not None})
-
-
-def _pending_pages(pages: DataFrame, feed: Feed, opened: OpenRuns) -> DataFrame:
-    """The pages of a feed's open runs, with their ``job_id``. Files that hold only older pages are skipped."""
-    is_recent = F.col("extracted_at").isNull() | (F.col("extracted_at") >= F.timestamp_micros(F.lit(opened.earliest)))
-    landed = spread(runs.pages_of(pages, feed).where(is_recent), "id").withColumn("extraction", _extraction())
-    candidates = lookup(landed, opened.of(feed), ["extraction"])
-    return candidates.where("id <= last_page_id AND (after_page_id IS NULL OR id > after_page_id)")
-
-
-def _warn_of_unknown_fields(usage: DataFrame, feed: Feed) -> None:
-    unknown = usage.where(~F.col("name").isin(*feed.record_fields.values())).select("name").distinct()
-    if names := [name for (name,) in unknown.orderBy("name").take(FIELDS_IN_WARNING)]:
-        log.warning("%s takes no value from these fields of %s: %s", feed.target.label, feed.endpoint, names)
-
-
-def _append(table: Table, rows: DataFrame, interrupted: int | None) -> None:
+    if found["new"]:
+        # Pages count as claimed only once their run is in the ledger, so a stop between these writes does no harm.
+        new = due.where(F.isnull("open_since"))
+        claims.append(new)
+        by_run = new.groupBy("job_id", "job_name", "source_api", "endpoint", "extracted_at")
+        ledger.start_runs(warehouse, by_run.agg(F.max("page_id").alias("last_page_id")))
+    return OpenRuns(due, (found["first"], found["last"]), {feed.name: found[f"since {feed.name}"] for feed in feeds})
+
+
+def _assess(warehouse: Warehouse, records: DataFrame, feed: Feed) -> DataFrame:
+    """The verdict on each run. Every field that the target lacks is listed in a table, and a warning says so."""
+    unknown = ~F.col("name").isin(*feed.record_fields.values())
+    usage, found = stage_and_measure(
+        runs.field_usage(records), total=F.count_if(unknown), example=F.min(F.when(unknown, F.col("name")))
+    )
+    if found["total"]:
+        listing = warehouse.table(UNKNOWN_FIELDS)
+        listing.append(usage.where(unknown).withColumn("job_name", F.lit(feed.name)))
+        log.warning(
+            "%s takes no value from some fields of %s, such as %r; %s lists all %d, run by run",
+            feed.target.label, feed.endpoint, found["example"], listing.name, found["total"],
+        )
+    return stage(runs.assess_runs(records, usage, feed))
+
+
+def _append(
+    warehouse: Warehouse, database: Database | None, feed: Feed, rows: DataFrame, interrupted: int | None
+) -> None:
     if interrupted is not None:
+        written = database.read(feed.target) if database else warehouse.table(feed.target).read()
+        if "_loaded_at" in written.columns:
+            written = written.where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(interrupted)))
         # As a difference of multisets, this is right whether the earlier attempt wrote all, some or none.
-        written = table.read().where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(interrupted)))
         rows = rows.exceptAll(written.select(*map(column, rows.columns)))
-    table.append(rows)
+    if database:
+        database.append(feed.target, rows)
+    else:
+        warehouse.table(feed.target).append(rows)
+
 
+def _upsert(warehouse: Warehouse, database: Database | None, feed: Feed, latest: DataFrame) -> None:
+    droppable = feed.record_fields if feed.drops_sparse_fields else {}
+    kept_if = {target.name: f"__keeps_{number}" for number, target in enumerate(droppable)}
+    flags = (F.array_contains("dropped", name).alias(kept_if[target.name]) for target, name in droppable.items())
+    source, brought = latest.select("row.*", *flags), latest.schema["row"].dataType.names
+    if database:
+        database.upsert(feed.target, source, feed.conflict_columns, kept_if=kept_if)
+        return
+    updates = {name: incoming(name) for name in brought}
+    updates |= {name: F.when(incoming(flag), column(name)).otherwise(updates[name]) for name, flag in kept_if.items()}
+    merge(warehouse.table(feed.target), source, feed.conflict_columns, updates)
 
-def _upsert(table: Table, latest: DataFrame, feed: Feed) -> None:
-    source = latest.select("row.*", F.col("dropped").alias("__dropped"))
-    updates = {name: incoming(name) for name in source.columns if name in table.definition.columns}
-    for target, name in feed.record_fields.items():
-        was_dropped = F.array_contains(incoming("__dropped"), name)
-        updates[target.name] = F.when(was_dropped, column(target.name)).otherwise(incoming(target.name))
-    merge(table, source, feed.conflict_columns, updates)
 
+def load_pages(
+    warehouse: Warehouse, pages: DataFrame, feed: Feed, interrupted: int | None, database: Database | None = None
+) -> DataFrame:
+    """Validate the runs of pages that carry a ``job_id``, and write the successful ones. Returns their outcomes.
 
-def load_runs(warehouse: Warehouse, pages: DataFrame, feed: Feed, opened: OpenRuns) -> DataFrame:
-    """Validate a feed's open runs and write the successful ones. Returns each run's outcome."""
-    records = checkpoint(runs.read_records(_pending_pages(pages, feed, opened), feed))
-    usage = checkpoint(runs.field_usage(records))
-    _warn_of_unknown_fields(usage, feed)
-    verdicts = stage(runs.assess_runs(records, usage, feed))
+    Rows that an attempt stored from the epoch microsecond ``interrupted`` on are not stored again.
+    """
+    records = stage(runs.read_records(pages, feed))
+    verdicts = _assess(warehouse, records, feed)
     cleaned = runs.clean_records(records, verdicts, feed)
     counted = runs.distinct_records(cleaned, feed)
-    table = warehouse.table(feed.target)
     if feed.conflict_columns:
-        _upsert(table, runs.last_per_key(cleaned, feed), feed)
+        _upsert(warehouse, database, feed, runs.last_per_key(cleaned, feed))
     else:
-        counted = checkpoint(counted)
-        _append(table, counted.select("row.*"), opened.interrupted.get(feed.name))
+        counted = stage(counted)
+        _append(warehouse, database, feed, counted.select("row.*"), interrupted)
     return verdicts.join(counted.groupBy("job_id").agg(F.count("*").alias("records_loaded")), "job_id", "left").select(
         "job_id", F.col("records").alias("records_extracted"), "records_loaded", F.col("error").alias("error_message")
     )
 
 
-def close_runs(warehouse: Warehouse, outcomes: Sequence[DataFrame]) -> None:
-    """Close runs in the ledger: with their counts, or as failed if they have an ``error_message``."""
-    status = F.when(F.col("error_message").isNull(), SUCCESS).otherwise(FAILED)
-    calls = reduce(DataFrame.unionByName, outcomes).withColumns({"status": status, "called_at": F.current_timestamp()})
-    finish_runs(warehouse, calls)
+def load_runs(
+    warehouse: Warehouse, pages: DataFrame, feed: Feed, opened: OpenRuns, database: Database | None = None
+) -> DataFrame:
+    """:func:`load_pages` for a feed's open runs. Files that hold only pages with other ids are skipped."""
+    candidates = runs.pages_of(pages, feed).where(F.col("id").between(*opened.page_ids))
+    pending = spread(candidates, "id").join(opened.of(feed), "id")
+    return load_pages(warehouse, pending, feed, opened.interrupted[feed.name], database)
+
+
+def failed_with(job_ids: DataFrame, error: Column | str) -> DataFrame:
+    """The outcome of each ``job_id`` as a failure."""
+    counts = (F.lit(0).alias(name) for name in COUNTS)
+    return job_ids.select("job_id", *counts, F.lit(error).alias("error_message")).distinct()
+
+
+def with_status(outcomes: Sequence[DataFrame]) -> DataFrame:
+    """Outcomes with their ``status``: failed if they have an ``error_message``, and then without counts."""
+    succeeded = F.col("error_message").isNull()
+    counts = {name: F.when(succeeded, F.zeroifnull(name)).otherwise(0) for name in COUNTS}
+    status = F.when(succeeded, SUCCESS).otherwise(FAILED)
+    return reduce(DataFrame.unionByName, outcomes).withColumns({"status": status, **counts})
 
 
-def ingest(warehouse: Warehouse, pages: DataFrame, *feeds: Feed, retry_failed: bool = False) -> None:
+def ingest(
+    warehouse: Warehouse, pages: DataFrame, *feeds: Feed, retry_failed: bool = False, database: Database | None = None
+) -> None:
     """Load the pages, shaped like ``staging.raw_pages``, that the ledger does not show as done.
 
     Feeds load side by side. A run with bad pages is recorded as failed and stops nothing else. If a write
     itself fails, its runs are recorded as failed too, and the error is raised once all feeds are through.
-    ``retry_failed`` gives the runs with bad pages another try, as after a column was widened.
+    ``retry_failed`` gives the runs with bad pages another try, as after a column was widened. With a
+    ``database`` the feeds' targets are tables there, and only the ledger is kept in the warehouse.
     """
     if min(len({feed.name for feed in feeds}), len({feed.target.label for feed in feeds})) < len(feeds):
         raise ValueError("feeds that load together need different names and targets")
     opened = open_runs(warehouse, pages, feeds, retry_failed)
-    if opened.entries.isEmpty():
+    if None in opened.page_ids:
         return
     errors = []
 
     def attempt(feed: Feed) -> DataFrame:
         try:
-            return load_runs(warehouse, pages, feed, opened)
+            return load_runs(warehouse, pages, feed, opened, database)
         except Exception as error:
             errors.append(error)
-            failure = {"records_extracted": 0, "records_loaded": 0, "error_message": f"{LOAD_ERROR}{error}"}
-            return opened.of(feed).select("job_id", *(F.lit(value).alias(name) for name, value in failure.items()))
+            return failed_with(opened.of(feed), f"{LOAD_ERROR}{error}")
 
-    close_runs(warehouse, concurrently(warehouse.spark, attempt, feeds))
+    ledger.finish_runs(warehouse, with_status(concurrently(warehouse.spark, attempt, feeds)))
     if errors:
         raise errors[0]

@@ -7,21 +7,26 @@ They take one aggregate over all records and a join back, so no run is looped ov
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, TimestampType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType, TimestampType
 
 from feedhouse.functions import json_values
 from feedhouse.functions.columns import exceeds_share, let, standard_name_of
 from feedhouse.functions.dates import from_epoch_seconds
+from feedhouse.functions.json_values import is_object, member
 from feedhouse.functions.parsing import parse_number, parse_text
 from feedhouse.model import Field
 from feedhouse.operators.cleaning import blank
 from feedhouse.operators.joins import lookup
 from feedhouse.plans.feeds import PLACEHOLDER, Feed
+from feedhouse.sources.paging import record_trees, results_of
 from feedhouse.warehouse.tables import NOW
 
+PAGE_OPTIONS = ("pagination_type", "results_key")
+
 
 def pages_of(pages: DataFrame, feed: Feed) -> DataFrame:
     """The landed pages of a feed's endpoint."""
@@ -32,62 +37,75 @@ def pages_of(pages: DataFrame, feed: Feed) -> DataFrame:
     return pages.where(endpoint.startswith(fixed_start) & endpoint.rlike(_endpoint_pattern(feed)))
 
 
+def endpoint_value(feed: Feed) -> Column:
+    """What a page's ``endpoint`` has in place of the feed's placeholder."""
+    return F.regexp_extract("endpoint", _endpoint_pattern(feed), 1)
+
+
 def _endpoint_pattern(feed: Feed) -> str:
     before, _, after = PLACEHOLDER.split(feed.endpoint)
     return rf"(?s)^{re.escape(before)}(.*){re.escape(after)}\z"
 
 
-def _is_object(node: Column) -> Column:
-    return json_values.is_object(node["tree"])
-
-
 def _records_in(page: Column, feed: Feed) -> Column:
-    """The nodes of a page's records; null if the page does not have the feed's shape."""
+    """The trees of a page's records; null if the page does not have the feed's shape."""
 
     def unwrapped(record: Column) -> Column:
-        inner = json_values.child(record, feed.wrapper)
-        return let(inner, lambda found: F.when(_is_object(found), found).otherwise(record))
+        return let(member(record, feed.wrapper), lambda found: F.when(is_object(found), found).otherwise(record))
 
-    if feed.results_key is None:
-        results = let(json_values.elements(page), lambda found: F.when(F.forall(found, _is_object), found))
+    if feed.any_shape or feed.results_key is None:
+        listed = record_trees(page) if feed.any_shape else json_values.items(page)
+        results = let(listed, lambda found: F.when(F.forall(found, is_object), found))
     elif feed.single_record:
-        results = F.when(_is_object(page), F.array(F.coalesce(json_values.child(page, feed.results_key), page)))
+        results = F.when(is_object(page), F.array(F.coalesce(member(page, feed.results_key), page)))
     else:
-        listed = json_values.elements(json_values.child(page, feed.results_key))
-        results = F.when(_is_object(page), F.coalesce(listed, F.array()))
-    records = F.filter(json_values.descend(results, feed.record_path), _is_object)
+        listed = json_values.items(F.coalesce(member(page, feed.results_key), results_of(page)))
+        results = F.when(is_object(page), F.coalesce(listed, F.array()))
+    records = F.filter(json_values.descend(results, feed.record_path, as_nodes=False), is_object)
     return F.transform(records, unwrapped) if feed.wrapper else records
 
 
-def _one_row_per_record(pages: DataFrame, feed: Feed) -> DataFrame:
-    """An unreadable page gets a row with a position but no ``record``, and an empty page one with neither."""
-    records = let(json_values.document(F.col("raw_payload")), lambda page: _records_in(page, feed))
+def one_row_per_record(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Parse each page, once, into rows with the tree of a ``record`` and its ``pos`` from 0.
+
+    An unreadable page gets a row with a position but no record, and an empty page one with neither. Pages may
+    bring a ``pagination_type`` and ``results_key`` of their own.
+    """
+    options = {name: F.lit(getattr(feed, name)).cast("string") for name in PAGE_OPTIONS if name not in pages.columns}
+    records = let(json_values.parse(F.col("raw_payload")), lambda page: _records_in(page, feed))
     listed = F.posexplode_outer(F.coalesce(records, F.array(F.lit(None)))).alias("pos", "record")
-    return pages.select("job_id", "extracted_at", F.col("id").alias("page_id"), "endpoint", listed)
+    return pages.withColumns(options).withColumnRenamed("id", "page_id").select("*", listed).drop("raw_payload")
 
 
 def _with_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add parallel arrays of a record's fields: ``paths`` as received, ``names``, ``trees`` and ``texts``."""
-    # No level below the one that the longest field name can spell out has to be opened.
-    depth = max(name.count("_") + 1 for name in feed.record_fields.values()) if feed.flatten else 0
+    """Give each ``record`` its final keys, and list its fields: ``paths`` as received, ``names`` and ``texts``."""
+    record = F.col("record")
+    if not (feed.flatten or feed.standardize_names):
+        return records.withColumn("fields", record.try_cast("map<string,string>")).withColumns(
+            {"paths": F.map_keys("fields"), "names": F.map_keys("fields"), "texts": F.map_values("fields")}
+        )
+    entries = json_values.leaves(record) if feed.flatten else F.map_entries(json_values.members(record))
     paths, trees = F.col("entries.key"), F.col("entries.value")
     names = F.transform(paths, standard_name_of) if feed.standardize_names else paths
-    return records.withColumn("entries", json_values.leaves(F.col("record.tree"), depth)).withColumns(
-        {"paths": paths, "names": names, "trees": trees, "texts": trees.cast("array<string>")}
-    )
+    # Names that collide fail their run, so it does not matter which of them stays.
+    once = F.filter(F.arrays_zip("names", trees), lambda entry, at: F.array_position("names", entry["names"]) == at + 1)
+    named = records.withColumn("entries", entries).withColumns({"paths": paths, "names": names})
+    renamed = F.to_variant_object(F.map_from_entries(once))
+    return named.withColumns({"texts": trees.cast("array<string>"), "record": renamed})
 
 
-def _text_of(target: Field, name: str, feed: Feed) -> Column:
+def _tree_of(target: Field, feed: Feed) -> Column:
+    return reduce(member, feed.key_path(target), F.col("record"))
+
+
+def _text_of(target: Field, feed: Feed) -> Column:
     """A field's value as the text to convert; null if it is missing."""
-    index = F.array_position("names", name).cast("int") - 1
-    text = F.get("texts", index)
+    name, *below = feed.key_path(target)
+    text = _tree_of(target, feed).cast("string") if below else F.col("sent")[name]
     is_numeric = isinstance(target.data_type, NumericType) or target.name in feed.epoch_columns
     if not target.holds_json and (feed.quoted_numbers or not is_numeric):
         return text
-    as_json = F.to_json(F.get("trees", index))
-    if target.holds_json:
-        as_json = F.coalesce(json_values.child(F.col("record"), F.get("paths", index))["text"], as_json)
-    return F.when(text.isNotNull(), as_json)
+    return F.when(text.isNotNull(), F.to_json(_tree_of(target, feed)))
 
 
 def _with_row(records: DataFrame, feed: Feed) -> DataFrame:
@@ -99,21 +117,28 @@ def _with_row(records: DataFrame, feed: Feed) -> DataFrame:
             return from_epoch_seconds(parse_number(text, DoubleType()))
         return parse_text(text, target.data_type)
 
-    texts = {target: _text_of(target, name, feed) for target, name in feed.record_fields.items()}
+    schema = StructType([StructField(name, StringType()) for name in dict.fromkeys(feed.record_fields.values())])
+    texts = {target: _text_of(target, feed) for target in feed.record_fields}
     if feed.endpoint_column:
-        texts[feed.target.field(feed.endpoint_column)] = F.regexp_extract("endpoint", _endpoint_pattern(feed), 1)
-    with_text = records.withColumn("text", F.struct(*(text.alias(target.name) for target, text in texts.items())))
-    return with_text.withColumn("row", F.struct(*(value(target).alias(target.name) for target in texts)))
+        texts[feed.target.field(feed.endpoint_column)] = endpoint_value(feed)
+    return (
+        records.withColumn("sent", F.col("record").try_cast(schema))
+        .withColumn("text", F.struct(*(text.alias(target.name) for target, text in texts.items())))
+        .withColumn("row", F.struct(*(value(target).alias(target.name) for target in texts), *feed.page_columns))
+    )
 
 
-def _is_unfit(target: Field) -> Column:
+def _is_unfit(target: Field, feed: Feed) -> Column:
     """Whether a field has a value that its column cannot hold. An unreadable time is merely null."""
     text, value = F.col("text")[target.name], F.col("row")[target.name]
-    if target.max_length is not None:
-        return F.length(value) > target.max_length
     if isinstance(target.data_type, TimestampType) and not target.required:
         return F.lit(False)
-    return text.isNotNull() & value.isNull()
+    if not isinstance(target.data_type, StringType):
+        return text.isNotNull() & value.isNull()
+    is_too_long = F.length(value) > F.lit(target.max_length)
+    if feed.nested_text or target.holds_json or target.name == feed.endpoint_column:
+        return is_too_long
+    return is_too_long | text.rlike(r"^[\[{]") & json_values.string(_tree_of(target, feed)).isNull()
 
 
 def _page_problem(feed: Feed) -> Column:
@@ -122,7 +147,7 @@ def _page_problem(feed: Feed) -> Column:
         repeated = F.filter("paths", lambda path, index: F.array_position("paths", path) <= index)
         problem = F.coalesce(problem, F.concat(F.lit("has fields that collide as "), F.get(repeated, 0)))
     if feed.endpoint_column:
-        is_unfit = _is_unfit(feed.target.field(feed.endpoint_column))
+        is_unfit = _is_unfit(feed.target.field(feed.endpoint_column), feed)
         problem = F.coalesce(problem, F.when(is_unfit, f"has an endpoint that does not fit {feed.endpoint_column}"))
     return F.when(F.col("pos").isNotNull(), F.concat(F.lit("page "), "page_id", F.lit(" "), problem))
 
@@ -140,8 +165,8 @@ def read_records(pages: DataFrame, feed: Feed) -> DataFrame:
     def mark(name: Column, text: Column) -> Column:
         return F.when(text.isin(blanks) | name.isin(replaced), 0).when(text.isNotNull(), F.xxhash64(name, text))
 
-    unfit = F.array(*(F.when(_is_unfit(target), name) for target, name in feed.record_fields.items()))
-    return _with_row(_with_fields(_one_row_per_record(pages, feed), feed), feed).select(
+    unfit = F.array(*(F.when(_is_unfit(target, feed), name) for target, name in feed.record_fields.items()))
+    return _with_row(_with_fields(one_row_per_record(pages, feed), feed), feed).select(
         "job_id", "extracted_at", "page_id", "pos", "row", "paths", "names",
         F.zip_with("names", "texts", mark).alias("marks"),
         F.array_compact(unfit).alias("unfit"),
@@ -176,6 +201,7 @@ def assess_runs(records: DataFrame, usage: DataFrame, feed: Feed) -> DataFrame:
     is_known = F.col("name").isin(known)
     count, present = F.col("records"), F.col("present")
     is_dense = ~exceeds_share(count - present, count, feed.null_threshold)
+    is_checked = is_dense | feed.check_sparse
     totals = records.groupBy("job_id").agg(F.count("pos").alias("records"), F.min("page_problem").alias("page_problem"))
     runs = (
         totals.join(usage, "job_id", "left")
@@ -184,7 +210,7 @@ def assess_runs(records: DataFrame, usage: DataFrame, feed: Feed) -> DataFrame:
             F.collect_list(F.when(is_known & is_dense, F.col("name"))).alias("dense"),
             F.collect_list(F.when(is_known & (present == count), F.col("name"))).alias("complete"),
             F.collect_list(F.when(~is_known & is_dense & feed.drops_sparse_fields, F.col("name"))).alias("extras"),
-            F.coalesce(F.min("collision"), F.min(F.when(is_dense, F.col("misfit")))).alias("field_problem"),
+            F.coalesce(F.min("collision"), F.min(F.when(is_checked, F.col("misfit")))).alias("field_problem"),
         )
         .withColumn("dropped", F.array_except(_texts(known if feed.drops_sparse_fields else []), "dense"))
     )

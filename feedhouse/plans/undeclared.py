@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions import json_values
+from feedhouse.functions.columns import standard_name
 from feedhouse.model import TableDef
 from feedhouse.operators.cleaning import clean, convert_epoch_columns
-from feedhouse.operators.records import discover_columns, endpoint_schemas, records_table
-from feedhouse.session import checkpoint
-from feedhouse.warehouse.loading import bulk_insert
+from feedhouse.operators.quality import REASON
+from feedhouse.operators.records import array_records, discover_columns, endpoint_schemas, records_table
+from feedhouse.session import stage
+from feedhouse.warehouse.loading import bulk_insert, set_aside
 from feedhouse.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
+
+def column_names(keys: Iterable[str], renames: Mapping[str, str]) -> list[str]:
+    """A different standard name for each key. One that would be taken or empty gets a number, with a warning."""
+    names: list[str] = []
+    for key in keys:
+        wanted = standard_name(renames.get(key, key))
+        choices = chain([wanted], (f"{wanted or 'field'}_{number}" for number in count(2)))
+        names.append(next(name for name in choices if name and name not in names))
+        if names[-1] != wanted:
+            log.warning("field %r has no standard name of its own and becomes %s; rename it to choose", key, names[-1])
+    return names
+
 
 def load_undeclared(
     warehouse: Warehouse,
@@ -25,25 +42,28 @@ def load_undeclared(
     results_key: str | None = None,
     not_epochs: Collection[str] = (),
     extracted_at: datetime | None = None,
+    renames: Mapping[str, str] | None = None,
 ) -> TableDef | None:
     """Clean all landed records of an endpoint into a new table ``layer.name``, and return its definition.
 
-    Unreadable pages are passed over, and without any field no table is created. The definition is a good
+    Unreadable pages are set aside, and without any field no table is created. The definition is a good
     start for a :class:`feedhouse.plans.feeds.Feed`, whose types then no longer depend on the day's values.
 
     Args:
         results_key: Key of the array of records in each page; by default pages are bare arrays.
         not_epochs: Standard names of columns that hold amounts even if all of them look like epoch seconds.
+        renames: Column names for some keys, such as those whose standard names would be the same.
     """
     pages = pages.where(F.col("endpoint") == endpoint)
-    if results_key:
-        results = json_values.child(json_values.document(F.col("raw_payload")), results_key)
-        pages = checkpoint(pages.select("id", "endpoint", results["text"].alias("raw_payload")))
-    schema = endpoint_schemas(discover_columns(pages)).get(endpoint)
-    if not schema:
+    records = stage(array_records(pages, results_key))
+    unreadable = pages.join(stage(records.where("fields IS NULL").select("id")), "id", "left_semi")
+    reason = F.lit("the page holds no JSON array of records")
+    set_aside(warehouse, TableDef.like(label, pages.schema), unreadable.withColumn(REASON, reason))
+    found = endpoint_schemas(discover_columns(records)).first()
+    if not found:
         return None
-    cleaned = clean(checkpoint(records_table(pages, schema)), extracted_at=extracted_at)
-    rows = convert_epoch_columns(cleaned, skip=not_epochs)
+    table = records_table(records, found.schema).toDF(*column_names((key for key, _ in found.schema), renames or {}))
+    rows = convert_epoch_columns(clean(stage(table), extracted_at=extracted_at), skip=not_epochs)
     definition = TableDef.like(label, rows.schema)
     bulk_insert(warehouse, definition, rows, "fail")
     return definition

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions import json_values
 from feedhouse.operators import records
-from feedhouse.session import scratch_folder
+from feedhouse.session import scratch_folder, stage
 from feedhouse.sources.datasets import read_table
 
 _FIELDS_SQL = """
@@ -24,9 +24,9 @@ _FIELDS_SQL = """
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one table per endpoint, with the columns found in all its records, and report those columns."""
-    pages = read_table(spark, data_dir, "raw_pages")
-    columns = records.discover_columns(pages)
-    records.write_endpoint_tables(pages, columns, scratch_folder(spark, "endpoints"))
+    parsed = stage(records.array_records(read_table(spark, data_dir, "raw_pages")))
+    columns = records.discover_columns(parsed)
+    records.write_endpoint_tables(parsed, columns, scratch_folder(spark, "endpoints"))
     return columns.select("endpoint", "column_name", "kind", "records", "non_null")
 
 

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import product
 
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, NumericType, StringType, TimestampType
 
@@ -127,10 +128,10 @@ _COIN_FEEDS = {
 }
 
 
-def coin_runs(pages, endpoint):
+def coin_runs(pages, endpoint, target=None, check_sparse=False):
     """Each run's rows, its distinct rows and the columns that it dropped."""
     find, table = _COIN_FEEDS[endpoint]
-    fields = {"id" if field.name == "coin_id" else field.name: field for field in _content_fields(table)}
+    fields = {"id" if field.name == "coin_id" else field.name: field for field in _content_fields(target or table)}
 
     def filler(key):
         if key not in fields or fields[key].holds_json:
@@ -143,6 +144,9 @@ def coin_runs(pages, endpoint):
     def load(bodies):
         found = [record for _, body in bodies for record in find(body)]
         keys = {key for record in found for key in record}
+        for record, key in product(found if check_sparse else [], fields):
+            if record.get(key) is not None:
+                to_column(record[key], fields[key])
         kept = [key for key in keys if 100 * sum(record.get(key) is None for record in found) <= 95 * len(found)]
         filled = [{key: filler(key) if record.get(key) is None else record[key] for key in kept} for record in found]
         dropped = {field.name for key, field in fields.items() if key not in kept}
@@ -151,12 +155,12 @@ def coin_runs(pages, endpoint):
     return _runs(pages, endpoint, load)
 
 
-def appended_coins(pages, endpoint):
-    return [{**row, "_extracted_at": time} for time, run in coin_runs(pages, endpoint) if run for row in run[1]]
+def appended_coins(pages, endpoint, target=None):
+    return [{**row, "_extracted_at": time} for time, run in coin_runs(pages, endpoint, target) if run for row in run[1]]
 
 
-def upserted_coins(pages, endpoint):
-    stored = {}
+def upserted_coins(pages, endpoint, before=()):
+    stored = {row["coin_id"]: dict(row) for row in before}
     for time, run in coin_runs(pages, endpoint):
         rows, _, dropped = run or ([], [], [])
         for row in rows:
@@ -275,7 +279,9 @@ def _chained_pages(responses, mode):
         elif not found or isinstance(body, list):
             return
         elif mode == "cursor":
-            position = (isinstance(body.get("next_cursor"), str) and body["next_cursor"]) or None
+            cursor = body.get(answer.get("cursor_key") or "next_cursor")
+            kinds = (str, int) if answer.get("numeric_cursors") else (str,)
+            position = str(cursor) if cursor and type(cursor) in kinds else None
         elif not is_json_number(body.get("total")) or position + len(found) < body["total"]:
             position += len(found)
 
@@ -297,6 +303,46 @@ def scans(responses):
     return {scan: walk(scan[1], rows) for scan, rows in grouped.items()}
 
 
+def triggered_runs(runs, responses):
+    """Each run with the records that it fetches, by endpoint; ``None`` if the fetch fails or one is no object."""
+    logged = defaultdict(list)
+    for row in responses:
+        logged[row["run_id"], row["endpoint"]].append(row)
+
+    def fetch(run, endpoint):
+        log = [{**run, **row, "scan_id": 0, "numeric_cursors": True} for row in logged[run["run_id"], endpoint]]
+        outcome, pages = scans(log).get((0, run["pagination_type"]), ("failed", []))
+        return _bare_objects([record for page in pages for record in page] if outcome == "success" else None)
+
+    for run in runs:
+        endpoints = [run["endpoint"]]
+        if "{subject}" in run["endpoint"]:
+            run = {**run, "pagination_type": "none", "results_key": "works"}
+            usual = ["fiction", "science", "history", "technology", "philosophy"]
+            subjects = {*(usual if run["subjects"] is None else run["subjects"])} - {None}
+            endpoints = [f"/subjects/{subject}.json" for subject in subjects]
+        try:
+            yield run, {endpoint: fetch(run, endpoint) for endpoint in endpoints}
+        except Unfit:
+            yield run, None
+
+
+def loaded_rows(fetched):
+    """The staging rows for the fetched records of one run; ``None`` if one of their values is refused."""
+    rows = []
+    for endpoint, found in fetched.items():
+        shapes = {"/coins/markets": [found], "/global": [{"data": record} for record in found]}
+        pages = [
+            {"id": 0, "endpoint": endpoint, "raw_payload": json.dumps(body), "extracted_at": None}
+            for body in shapes.get(endpoint, [{"coins": found, "works": found}])
+        ]
+        loaded = appended_coins(pages, endpoint) if endpoint in _COIN_FEEDS else global_rows(pages) + book_rows(pages)
+        if found and not loaded:
+            return None
+        rows += loaded
+    return rows
+
+
 def string_field(record, key):
     return record[key] if isinstance(record, dict) and isinstance(record.get(key), str) else None
 

@@ -201,8 +201,8 @@ def test_a_null_breaks_only_a_not_null_rule(spark):
 def test_ragged_records_become_one_table_per_endpoint(spark, tmp_path):
     ragged = [{"n": 1, "N": 1.5, "mixed": 7, "": True, "void": None}, "no record", {"mixed": "x", "a.b": {"c": 1}}, {}]
     landed = [page(1, "/a", ragged, None), page(2, "/a", '[{"cut": ', None), page(3, "/b", {"no": "array"}, None)]
-    pages = spark.createDataFrame(landed, PAGE_SCHEMA)
-    columns = json_records.discover_columns(pages)
+    parsed = json_records.array_records(spark.createDataFrame(landed, PAGE_SCHEMA))
+    columns = json_records.discover_columns(parsed)
     assert tuples(columns, "column_name", "kind", "records", "non_null") == [
         ("", "boolean", 3, 1),
         ("N", "number", 3, 1),
@@ -211,7 +211,7 @@ def test_ragged_records_become_one_table_per_endpoint(spark, tmp_path):
         ("n", "number", 3, 1),
         ("void", "null", 3, 0),
     ]
-    (path,) = json_records.write_endpoint_tables(pages, columns, str(tmp_path)).values()
+    ((_, path),) = json_records.write_endpoint_tables(parsed, columns, str(tmp_path)).collect()
     table = spark.read.parquet(path)
     assert table.columns == ["_", "N", "a.b", "mixed", "n_", "void"]
     nested_text = json.dumps({"c": 1}, separators=",:")
@@ -220,7 +220,7 @@ def test_ragged_records_become_one_table_per_endpoint(spark, tmp_path):
 
 def test_endpoints_with_one_schema_still_get_a_table_each(spark, tmp_path):
     landed = [page(1, "/é?a=1", [{"n": 1}], None), page(2, "/É?a=1", [{"n": 2}], None)]
-    pages = spark.createDataFrame(landed, PAGE_SCHEMA)
-    paths = json_records.write_endpoint_tables(pages, json_records.discover_columns(pages), str(tmp_path))
-    tables = {endpoint: tuples(spark.read.parquet(path)) for endpoint, path in paths.items()}
+    parsed = json_records.array_records(spark.createDataFrame(landed, PAGE_SCHEMA))
+    paths = json_records.write_endpoint_tables(parsed, json_records.discover_columns(parsed), str(tmp_path))
+    tables = {endpoint: tuples(spark.read.parquet(path)) for endpoint, path in paths.collect()}
     assert tables == {"/é?a=1": [(1,)], "/É?a=1": [(2,)]}

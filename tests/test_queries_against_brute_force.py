@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from contextlib import suppress
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from feedhouse.plans.market import DAILY_CHANGE
-from feedhouse.queries import cleaning, ingestion, market, scans, statistics, streams
+from feedhouse.queries import cleaning, database, ingestion, market, scans, statistics, streams
 from feedhouse.queries import records as record_queries
 from feedhouse.queries.common import LATEST_SNAPSHOTS_SQL, MERGED_COINS_SQL
 from feedhouse.sources.datasets import read_table
@@ -44,6 +45,23 @@ def test_market_pages_are_upserted(spark, data_dir, pages):
     assert_same_rows(records(ingestion.ingest_coin_markets_upsert(spark, data_dir)), expected, ["roi"])
 
 
+def test_market_pages_follow_a_users_own_table(spark, data_dir, pages):
+    loaded = brute_force.appended_coins(pages, "/coins/markets", ingestion.PRICE_WATCH)
+    expected = [{**row, "currency": "usd" if row["currency"] is None else row["currency"]} for row in loaded]
+    assert_same_rows(records(ingestion.ingest_into_existing_table(spark, data_dir)), expected)
+
+
+def test_market_pages_are_upserted_into_a_database(spark, data_dir, pages):
+    before = []
+    for row in sorted(input_rows(data_dir, "coin_snapshots"), key=lambda row: row["id"]):
+        del row["_loaded_at"]
+        if len(row["coin_id"]) <= 100 and len(row["symbol"]) <= 20 and len(row["name"]) <= 255:
+            before.append({"stored_id": row.pop("id"), **row, "roi": row["roi"] and json.loads(row["roi"])})
+    after = brute_force.upserted_coins(pages, "/coins/markets", before).values()
+    actual = records(database.ingest_to_database(spark, data_dir))
+    assert_same_rows(actual, [{"stored_id": None, **row} for row in after], ["roi"])
+
+
 def test_trending_pages(spark, data_dir, pages):
     expected = brute_force.appended_coins(pages, "/search/trending")
     assert_same_rows(records(ingestion.ingest_trending_coins(spark, data_dir)), expected, ["data"])
@@ -63,13 +81,14 @@ def test_entity_pages(spark, data_dir, pages):
 
 
 def test_an_undeclared_endpoint_keeps_its_dense_fields_and_distinct_records(spark, data_dir, pages):
-    arrays = (body for _, body in _bodies(pages, "/coins/markets") if isinstance(body, list))
+    arrays = (body for _, body in _bodies(pages, "/legacy/export") if isinstance(body, list))
     found = [record for body in arrays for record in body if isinstance(record, dict)]
     present = Counter(key for record in found for key, value in record.items() if value is not None)
     dense = sorted(key for key, count in present.items() if 20 * count >= len(found))
     distinct = {json.dumps([record.get(key) or None for key in dense], sort_keys=True) for record in found}
     profile = records(ingestion.ingest_undeclared_endpoint(spark, data_dir))
-    assert [row["column_name"] for row in profile] == ([*dense, "_extracted_at"] if found else [])
+    names = ("_".join(re.findall("[a-z0-9]+", ingestion.LEGACY_NAMES.get(key, key).lower())) for key in dense)
+    assert [row["column_name"] for row in profile] == ([*names, "_extracted_at"] if found else [])
     assert all(row["total_rows"] == len(distinct) for row in profile)
 
 
@@ -105,7 +124,7 @@ def test_every_run_is_in_the_ledger(spark, data_dir, pages):
             "records_loaded": len(run[1]) if run else 0,
         }
         for endpoint in ("/coins/markets", "/coins/list", "/search/trending")
-        for time, run in brute_force.coin_runs(pages, endpoint)
+        for time, run in brute_force.coin_runs(pages, endpoint, check_sparse=True)
     ]
     assert_same_rows(actual, expected)
 
