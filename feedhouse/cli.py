@@ -19,18 +19,17 @@ from feedhouse.plans.ingest import ingest
 from feedhouse.session import build_session
 from feedhouse.sources.datasets import has_table
 from feedhouse.sources.http import HttpOptions
+from feedhouse.sources.jdbc import Database
 from feedhouse.sources.statements import run_sql
-from feedhouse.streaming.coins import COIN_DAYS
-from feedhouse.streaming.loads import FINISH_CALLS, LOAD_SUMMARY
-from feedhouse.streaming.pages import MARKET_QUOTES
+from feedhouse.streaming.coins import COIN_DAYS, DAY_PARTS
+from feedhouse.warehouse import ledger
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import ENTITIES, ETL_JOBS, RAW_PAGES, STANDARD_TABLES, rejects_of
+from feedhouse.warehouse.tables import RAW_PAGES, STANDARD_TABLES, stored_as
 from feedhouse.warehouse.views import publish_views
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
-_OPTIONAL_TABLES = (ENTITIES, MARKET_QUOTES, COIN_DAYS, FINISH_CALLS, LOAD_SUMMARY)
-_TABLES = {table.name: table for table in (*STANDARD_TABLES, *_OPTIONAL_TABLES)}
+_TABLES = {table.name: table for table in STANDARD_TABLES}
 _REPORTS = {"market": reports.market_report, "library": reports.library_report}
 
 
@@ -61,13 +60,11 @@ def _from_environment(name: str) -> str:
     return os.environ[name]
 
 
-def _feed(name: str, assignments: Sequence[tuple[str, Any]]) -> Feed:
+def _feed(name: str, assignments: Sequence[tuple[str, Any]], holder: Warehouse | Database) -> Feed:
+    """A feed with its overrides. A ``target`` is the name of any table that the warehouse or the database holds."""
     overrides = dict(assignments)
-    if "target" in overrides:
-        target = str(overrides["target"]).rpartition(".")[2]
-        if target not in _TABLES:
-            raise ValueError(f"unknown table {target!r}; choose from {sorted(_TABLES)}")
-        overrides["target"] = _TABLES[target]
+    if "target" in overrides or isinstance(holder, Database):
+        overrides["target"] = holder.definition(str(overrides.get("target", FEEDS[name].target.label)))
     return feed_named(name, **overrides)
 
 
@@ -75,7 +72,7 @@ def _init(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     lifecycle.create_tables(warehouse)
     if arguments.data:
         offered = [table for table in STANDARD_TABLES if has_table(warehouse.spark, arguments.data, table.name)]
-        empty = [table for table in offered if warehouse.table(table).is_empty()]
+        empty = [table for table in offered if warehouse.table(stored_as(table)).is_empty()]
         lifecycle.import_tables(warehouse, arguments.data, empty)
     publish_views(warehouse)
     lifecycle.inventory(warehouse, (table.label for table in STANDARD_TABLES)).show(truncate=False)
@@ -88,8 +85,9 @@ def _extract(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    ingest(warehouse, warehouse.table(RAW_PAGES).read(), *arguments.feeds, retry_failed=arguments.retry_failed)
-    runs = warehouse.table(ETL_JOBS).read().where(F.col("job_name").isin([feed.name for feed in arguments.feeds]))
+    pages = warehouse.table(RAW_PAGES).read()
+    ingest(warehouse, pages, *arguments.feeds, retry_failed=arguments.retry_failed, database=arguments.database)
+    runs = ledger.entries(warehouse).where(F.col("job_name").isin([feed.name for feed in arguments.feeds]))
     totals = runs.groupBy("job_name", "status").agg(F.count("*").alias("runs"), F.sum("records_loaded").alias("loaded"))
     totals.orderBy("job_name", "status").show(truncate=False)
 
@@ -99,16 +97,18 @@ def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    headline = _REPORTS[arguments.report](lambda name: warehouse.table(_TABLES[name]).read(), arguments.folder)
+    report = _REPORTS[arguments.report]
+    headline = report(lambda name: lifecycle.current_rows(warehouse, _TABLES[name]), arguments.folder)
     headline.show(truncate=False, vertical=True)
 
 
 def _sql(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
     # Without a metastore each process starts with an empty catalog.
-    for table in (*_TABLES.values(), *map(rejects_of, _TABLES.values())):
-        if warehouse.exists(table.label):
-            warehouse.table(table)
-    publish_views(warehouse)
+    for table in warehouse.definitions():
+        warehouse.table(table)
+    publish_views(warehouse, find_hot_coins=False)
+    if warehouse.exists(DAY_PARTS.label):
+        COIN_DAYS.publish(warehouse)
     run_sql(warehouse.spark, arguments.statement, dict(arguments.param)).show(arguments.rows, truncate=False)
 
 
@@ -122,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     parser.add_argument("--prefix", default="", help="prefix of the warehouse's catalog databases")
     parser.add_argument("--master", help="Spark master; by default that of the environment")
+    parser.set_defaults(feeds=(), jdbc_url=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
@@ -129,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    init = command("init", _init, "create the tables, the calendar and the views")
+    init = command("init", _init, "create the tables, the calendar and the views, and find the hot coins")
     init.add_argument("--data", help="folder of <table>.parquet files to import into tables that are still empty")
 
     fetch = command("extract", _extract, "fetch feeds and land their pages")
@@ -148,6 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     load = command("ingest", _ingest, "load landed pages into staging")
     load.add_argument("feeds", nargs="+", choices=FEEDS)
     load.add_argument("--retry-failed", action="store_true", help="also take up the runs that failed before")
+    load.add_argument(
+        "--jdbc-url-variable",
+        dest="jdbc_url",
+        type=_from_environment,
+        metavar="NAME",
+        help="the environment variable with the URL of a database that holds the targets",
+    )
     _add_pairs(load, "--set", "override a parameter of the feeds")
 
     refresh = command("refresh", _refresh, "ingest the coin feeds, then bring the dimension and the facts up to date")
@@ -168,10 +176,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if "feeds" in arguments:
-        try:
-            arguments.feeds = [_feed(name, arguments.set) for name in arguments.feeds]
-        except (TypeError, ValueError) as error:
-            parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    arguments.run(Warehouse(build_session(arguments.master), arguments.warehouse, arguments.prefix), arguments)
+    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse, arguments.prefix)
+    arguments.database = Database(warehouse.spark, arguments.jdbc_url) if arguments.jdbc_url else None
+    try:
+        arguments.feeds = [_feed(name, arguments.set, arguments.database or warehouse) for name in arguments.feeds]
+    except (TypeError, ValueError) as error:
+        parser.error(str(error))
+    arguments.run(warehouse, arguments)

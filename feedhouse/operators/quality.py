@@ -69,16 +69,29 @@ def screen(rows: DataFrame, target: TableDef, parents: Mapping[str, DataFrame] |
         marked = lookup(marked, allowed.toDF(name).withColumn(f"__known_{name}", F.lit(True)), [name], "left")
         rules.append(RowRule(name, "foreign_key", column(name).isNotNull() & column(f"__known_{name}").isNull()))
     unfit = reduce(or_, (rule.broken.eqNullSafe(True) for rule in rules), F.lit(False))
-    reason = F.concat_ws(", ", *(F.when(rule.broken, f"{rule.column_name}_{rule.kind}") for rule in rules))
+    return Screened(
+        with_types(marked.where(~unfit).select(*map(column, rows.columns)), target),
+        marked.where(unfit).select(*map(column, rows.columns), _reason(rules).alias(REASON)),
+    )
+
+
+def _reason(rules: Sequence[RowRule]) -> Column:
+    return F.concat_ws(", ", *(F.when(rule.broken, f"{rule.column_name}_{rule.kind}") for rule in rules))
+
+
+def with_reasons(rows: DataFrame, target: TableDef, more_rules: Sequence[RowRule] = ()) -> DataFrame:
+    """All rows, with the ``_reason`` for which :func:`screen` would reject them or null, to be stored in one pass."""
+    return rows.withColumn(REASON, F.nullif(_reason([*row_rules(rows, target), *more_rules]), F.lit("")))
+
+
+def with_types(rows: DataFrame, target: TableDef) -> DataFrame:
+    """Give the rows' columns the types that they have in the target. A value that does not fit becomes null."""
     types = {field.name: field.data_type for field in target.fields}
     typed = (
         convert(column(source.name), source.dataType, types.get(source.name, source.dataType)).alias(source.name)
         for source in rows.schema
     )
-    return Screened(
-        marked.where(~unfit).select(*typed),
-        marked.where(unfit).select(*map(column, rows.columns), reason.alias(REASON)),
-    )
+    return rows.select(*typed)
 
 
 def with_defaults(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

@@ -4,20 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.model import TableDef
+from feedhouse.model import Field, TableDef
+from feedhouse.operators.joins import lookup
 from feedhouse.operators.profiling import row_counts
-from feedhouse.plans import feeds
-from feedhouse.plans.coin_star import refresh_star
+from feedhouse.plans import coin_star, feeds
 from feedhouse.plans.ingest import ingest
-from feedhouse.session import concurrently, literal_rows
+from feedhouse.session import concurrently, literal_rows, stage
 from feedhouse.sources.datasets import read_table
+from feedhouse.warehouse import ledger
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import COIN_LIST, COIN_SNAPSHOTS, LAYERS, STANDARD_TABLES
+from feedhouse.warehouse.tables import (
+    COIN_LIST,
+    COIN_SNAPSHOTS,
+    DIM_COINS,
+    ETL_JOBS,
+    LAYERS,
+    STANDARD_TABLES,
+    TEXT,
+    stored_as,
+)
+from feedhouse.warehouse.views import LEDGER
+
+OFFERED_FILES = TableDef("metadata", "offered_snapshot_files", (Field("file", TEXT),), primary_key=None)
+WAITING_SNAPSHOTS = TableDef(
+    "staging",
+    "waiting_snapshots",
+    (*OFFERED_FILES.fields, *map(COIN_SNAPSHOTS.field, coin_star.FACT_INPUTS)),
+    primary_key=None,
+)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -25,7 +45,8 @@ def create_tables(warehouse: Warehouse) -> None:
     for layer in LAYERS:
         warehouse.create_layer(layer)
     for table in STANDARD_TABLES:
-        warehouse.table(table)
+        warehouse.table(stored_as(table))
+    LEDGER.publish(warehouse)
     extend_calendar(warehouse)
 
 
@@ -33,7 +54,7 @@ def import_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[TableDef
     """Make a dataset's tables the content of the warehouse's tables of the same names, unchanged and unchecked."""
 
     def copy(table: TableDef) -> int:
-        return warehouse.table(table).replace(read_table(warehouse.spark, data_dir, table.name))
+        return warehouse.table(stored_as(table)).replace(read_table(warehouse.spark, data_dir, table.name))
 
     concurrently(warehouse.spark, copy, tables)
 
@@ -47,14 +68,43 @@ def inventory(warehouse: Warehouse, labels: Iterable[str]) -> DataFrame:
     return literal_rows(warehouse.spark, lines, "layer string, name string, present boolean, row_count bigint")
 
 
+def current_rows(warehouse: Warehouse, table: TableDef) -> DataFrame:
+    """A standard table's rows as readers see them, with whatever is stored in logs beside it."""
+    readers = {ETL_JOBS: ledger.entries, DIM_COINS: coin_star.current_coins}
+    return readers[table](warehouse) if table in readers else warehouse.table(table).read()
+
+
+def load_new_facts(warehouse: Warehouse) -> int:
+    """Load the staged files that no earlier call has read, and the snapshots that still wait for their coin.
+
+    Staged files never change, so their names say what was read. After a rewrite of the table all are new.
+    """
+    spark, waiting = warehouse.spark, warehouse.table(WAITING_SNAPSHOTS)
+    staged = {path.rpartition("/")[2]: path for path in warehouse.table(COIN_SNAPSHOTS).read().inputFiles()}
+    listed = literal_rows(spark, zip(staged), "file string")
+    done = stage(warehouse.table(OFFERED_FILES).read().join(listed, "file", "left_semi"))
+    new = [unquote(staged[name]) for (name,) in listed.join(done, "file", "left_anti").collect()]
+    due = lookup(waiting.read(), done, ["file"], "left_semi")
+    if new:
+        fresh = spark.read.schema(COIN_SNAPSHOTS.schema).parquet(*new)
+        due = due.unionByName(fresh.withColumn("file", F.col("_metadata.file_name")).select(*due.columns))
+    offer = coin_star.screen_facts(warehouse, due)
+    added = coin_star.store_facts(warehouse, offer)
+    # In this order, a stop after any of the three writes only makes the next call offer the same rows again.
+    waiting.replace(lookup(due, stage(offer.unlisted), ["coin_id"], "left_semi"))
+    warehouse.table(OFFERED_FILES).replace(listed)
+    return added
+
+
 def daily_refresh(warehouse: Warehouse, pages: DataFrame, since: datetime | None = None) -> int:
     """Stage the new catalogue and market pages, then refresh the star. Returns the number of facts added.
 
-    By default all staged snapshots are offered, which picks up old ones whose coin has been listed since.
-    With ``since``, only those staged from that time on are, and the work no longer grows with the history.
+    The work follows what is new, not the history. With ``since``, the snapshots staged from that time on are
+    offered instead, read before or not, as is needed after the calendar was extended.
     """
     ingest(warehouse, pages, feeds.COIN_LIST, feeds.COIN_MARKETS)
-    snapshots = warehouse.table(COIN_SNAPSHOTS).read()
-    if since:
-        snapshots = snapshots.where(F.col("_loaded_at") >= since)
-    return refresh_star(warehouse, warehouse.table(COIN_LIST).read(), snapshots)
+    extend_calendar(warehouse)
+    coin_star.merge_coins(warehouse, warehouse.table(COIN_LIST).read())
+    if since is None:
+        return load_new_facts(warehouse)
+    return coin_star.load_facts(warehouse, warehouse.table(COIN_SNAPSHOTS).read().where(F.col("_loaded_at") >= since))

@@ -43,11 +43,17 @@ TOP_COINS_BY_MARKET_CAP_SQL = f"""
 
 
 def latest_top_coins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten by market cap as they stand: the same facts, but only those of the newest day."""
-    return views.TOP_COINS_BY_MARKET_CAP.over(*_star(spark, data_dir).latest_day().balanced())
+    """The top ten by market cap as they stand: the same facts, but only those of the newest day that has any."""
+    newest = _star(spark, data_dir).latest_day(among=F.col("market_cap_rank") <= 10)
+    return views.TOP_COINS_BY_MARKET_CAP.over(*newest.balanced())
 
 
-LATEST_TOP_COINS_SQL = f"{TOP_COINS_BY_MARKET_CAP_SQL} AND full_date = (SELECT max(full_date) FROM ({FACTS_SQL}))"
+LATEST_TOP_COINS_SQL = f"""
+    {TOP_COINS_BY_MARKET_CAP_SQL} AND full_date = (
+        SELECT max(full_date) FROM ({FACTS_SQL})
+        WHERE market_cap_rank <= 10 AND coalesce(full_date <= CAST(_extracted_at AS DATE), true)
+    )
+"""
 
 
 def coin_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:

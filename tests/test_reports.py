@@ -29,6 +29,16 @@ def test_the_latest_day_is_the_latest_with_a_real_fact(spark):
     assert tuples(_star(spark, *quotes).latest_day().facts, "current_price") == [(2,)]
 
 
+def test_a_stray_date_leaves_the_top_ten_standing(spark):
+    def quote(rank, day, extracted_on):
+        return {"coin_id": "a", "market_cap_rank": rank, "last_updated": at(day), "_extracted_at": at(extracted_on)}
+
+    quotes = [quote(1, "2026-01-02", "2026-01-02"), quote(2, "2027-06-01", "2026-01-02")]
+    snapshots = table_of(spark, COIN_SNAPSHOTS, [*quotes, quote(900, "2027-06-01", "2027-06-01")])
+    star = Star.staged(snapshots, table_of(spark, DIM_COINS, [{"coin_id": "a"}]))
+    assert tuples(star.latest_day(among=star.facts["market_cap_rank"] <= 10).facts, "market_cap_rank") == [(1,)]
+
+
 def test_rankings_take_undated_snapshots_as_newest_and_put_nulls_last(spark):
     snapshots = [
         {"id": 1, "coin_id": "a", "symbol": "ß", "market_cap_rank": 0, "price_change_percentage_24h": Decimal(0)},
