@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.plans.coin_star import FACT_INPUTS, fold_coin_changes
 from feedhouse.queries.common import (
     FACTS_SQL,
     FINISHED_RUNS_SQL,
@@ -14,25 +15,26 @@ from feedhouse.queries.common import (
     SUMMARY_OF_RUNS_SQL,
     warehouse_with,
 )
-from feedhouse.sources.datasets import read_table, table_path
+from feedhouse.sources.datasets import read_table
 from feedhouse.streaming import coins, loads, pages
 from feedhouse.streaming.runner import backfill
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import COIN_LIST, DIM_COINS, FACT_COIN_DAILY
+from feedhouse.warehouse.tables import DIM_COINS, FACT_COIN_DAILY
 
 
 def stream_page_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load market pages as they land, without holding a whole extraction."""
     warehouse = Warehouse.scratch(spark)
-    backfill(spark, table_path(data_dir, "raw_pages"), pages.PAGE_COLUMNS, partial(pages.load_pages, warehouse))
+    backfill(pages.market_pages(read_table(spark, data_dir, "raw_pages")), partial(pages.load_pages, warehouse))
     return warehouse.table(pages.MARKET_QUOTES).read().drop("_loaded_at")
 
 
 def stream_coin_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the coin dimension current from catalogue rows that may come late or twice."""
     warehouse = warehouse_with(spark, data_dir, DIM_COINS)
-    backfill(spark, table_path(data_dir, "coin_list"), COIN_LIST.columns, partial(coins.maintain_dimension, warehouse))
+    backfill(read_table(spark, data_dir, "coin_list"), partial(coins.maintain_dimension, warehouse))
+    fold_coin_changes(warehouse)
     return warehouse.table(DIM_COINS).read().select("coin_id", "id", "symbol", "name", "image_url", "_extracted_at")
 
 
@@ -41,7 +43,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, DIM_COINS)
     extend_calendar(warehouse)
     job = partial(coins.maintain_facts, warehouse)
-    backfill(spark, table_path(data_dir, "coin_snapshots"), coins.FACT_INPUTS, job)
+    backfill(read_table(spark, data_dir, "coin_snapshots").select(*FACT_INPUTS), job)
     return warehouse.table(FACT_COIN_DAILY).read().drop("id", "_loaded_at")
 
 
@@ -52,8 +54,8 @@ def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each coin's daily price, high, low and volume up to date as snapshots arrive."""
     warehouse = Warehouse.scratch(spark)
     job = partial(coins.maintain_days, warehouse)
-    backfill(spark, table_path(data_dir, "coin_snapshots"), coins.DAY_INPUTS, job)
-    days = warehouse.table(coins.COIN_DAYS).read()
+    backfill(read_table(spark, data_dir, "coin_snapshots").select(*coins.DAY_INPUTS), job)
+    days = warehouse.read(coins.COIN_DAYS.label)
     return days.select("coin_id", "full_date", "avg_price", "max_high", "min_low", "total_volume", "data_points")
 
 
@@ -67,7 +69,7 @@ def stream_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the load summary per source live as finish calls arrive and revise earlier outcomes."""
     warehouse = Warehouse.scratch(spark)
     job = partial(loads.maintain_load_summary, warehouse, read_table(spark, data_dir, "etl_jobs"))
-    backfill(spark, table_path(data_dir, "job_finishes"), loads.FINISH_CALLS.columns, job)
+    backfill(read_table(spark, data_dir, "job_finishes"), job)
     return warehouse.table(loads.LOAD_SUMMARY).read()
 
 

@@ -1,67 +1,97 @@
 """Keeping the coin dimension, the facts and the daily performance current from streams.
 
 Rows may come days late and must still count, so no watermark could ever expire streaming state. These jobs
-keep none: the stored tables themselves say what has been seen, and a batch reads only the part that it touches.
+keep none. A batch reads only the part of the stored tables that it touches and appends what it changes; views
+put the appended rows together, and now and then they are compacted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from feedhouse.functions.dates import date_key, utc_day
 from feedhouse.model import Field, TableDef
-from feedhouse.operators.merge import incoming
-from feedhouse.plans.coin_star import FACT_IDENTITY, MEASURES, merge_coins, screen_facts
-from feedhouse.session import stage
-from feedhouse.streaming.runner import start
-from feedhouse.warehouse.loading import insert_absent, merge, set_aside
+from feedhouse.operators.ranking import number_rows
+from feedhouse.plans import coin_star
+from feedhouse.plans.coin_star import FACT_IDENTITY, FACT_INPUTS, MEASURES, RECENCY
+from feedhouse.session import stage, stage_and_measure
+from feedhouse.streaming.runner import COMPACT_EVERY, start
+from feedhouse.warehouse.loading import insert_absent
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import BIGINT, DATE, DOUBLE, FACT_COIN_DAILY, INT, PRICE, TEXT
-from feedhouse.warehouse.views import PRICE_MEASURES
+from feedhouse.warehouse.tables import BIGINT, COIN_CHANGES, DATE, DIM_COINS, FACT_COIN_DAILY, INT, PRICE, TEXT
+from feedhouse.warehouse.views import CURRENT_COINS, PRICE_MEASURES, View
 
 # Spark cannot prune a stream's columns by what its batch function reads, so the jobs select theirs first.
-FACT_INPUTS = ("id", "coin_id", *MEASURES, "last_updated", "_extracted_at")
 DAY_INPUTS = ("coin_id", "current_price", "high_24h", "low_24h", "total_volume", "last_updated")
 
-COIN_DAYS = TableDef(
+# A coin's day may have several rows, whose figures add up.
+DAY_PARTS = TableDef(
     "analytics",
-    "coin_days",
+    "coin_day_parts",
     (
         Field("coin_id", TEXT, required=True),
         Field("date_key", INT, required=True),
         Field("full_date", DATE, required=True),
-        Field("avg_price", DOUBLE),
+        Field("price_sum", DecimalType(38, 8)),
+        Field("prices", BIGINT, required=True),
         Field("max_high", PRICE),
         Field("min_low", PRICE),
         Field("total_volume", DecimalType(38, 0)),
         Field("data_points", BIGINT, required=True),
-        # What it takes to add later rows to the mean, and to add no batch twice.
-        Field("_price_sum", DecimalType(36, 8)),
-        Field("_prices", BIGINT, required=True),
-        Field("_batch_id", BIGINT, required=True),
     ),
     primary_key=None,
-    monthly_by="date_key",
+    is_log=True,
 )
 
+COIN_DAYS = View(
+    "analytics.coin_days",
+    (DAY_PARTS,),
+    """
+    SELECT coin_id, date_key, full_date, try_divide(CAST(sum(price_sum) AS DOUBLE), sum(prices)) AS avg_price,
+           max(max_high) AS max_high, min(min_low) AS min_low, sum(total_volume) AS total_volume,
+           sum(data_points) AS data_points, sum(price_sum) AS price_sum, sum(prices) AS prices
+    FROM {coin_day_parts}
+    GROUP BY coin_id, date_key, full_date
+    """,
+)
 
-def maintain_dimension(warehouse: Warehouse, listing: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``dim.dim_coins`` current from catalogue rows that may come late or twice."""
-    return start(
-        warehouse, "dim_coins", listing, lambda batch, _: merge_coins(warehouse, batch, skip_older=True), every
+
+def add_coin_changes(warehouse: Warehouse, listing: DataFrame, batch_id: int) -> None:
+    """Store a new version of each coin for which a batch has a newer row than any before, and number new coins."""
+    if batch_id % COMPACT_EVERY == 0:
+        coin_star.fold_coin_changes(warehouse)
+    offered, span = stage_and_measure(
+        coin_star.newest_listings(warehouse, listing), first=F.min("coin_id"), last=F.max("coin_id")
     )
+    nearby = coin_star.current_coins(warehouse).where(F.col("coin_id").between(span["first"], span["last"]))
+    stored = nearby.select("coin_id", "id", "image_url", F.struct(*RECENCY).alias("was"))
+    compared = offered.join(stored.join(offered, "coin_id", "left_semi"), "coin_id", "left")
+    is_newer = F.isnull("was._listing_id") | (F.struct(*RECENCY) > F.col("was"))
+    versions, found = stage_and_measure(compared.where(is_newer), new=F.count_if(F.isnull("id")))
+    changes = warehouse.table(COIN_CHANGES)
+    if found["new"]:
+        greatest = changes.read().agg(F.max("id")).first()[0] or 0
+        unused = max(warehouse.table(DIM_COINS).first_unused_key(), greatest + 1)
+        added = number_rows(versions.where("id IS NULL"), ["coin_id"], "id", unused)
+        versions = versions.where("id IS NOT NULL").unionByName(added)
+    changes.append(versions)
+
+
+def maintain_dimension(warehouse: Warehouse, listing: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the coins, as ``dim.v_current_coins`` shows them, current from rows that may come late or twice."""
+    CURRENT_COINS.publish(warehouse)
+    return start(warehouse, "dim_coins", listing, lambda *batch: add_coin_changes(warehouse, *batch), every)
 
 
 def load_fact_batch(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Add the facts that differ in some value from every stored one, and set rejected snapshots aside."""
     content = [*FACT_IDENTITY, *MEASURES]
-    accepted, rejected = screen_facts(warehouse, snapshots)
-    set_aside(warehouse, FACT_COIN_DAILY, rejected)
-    facts = stage(accepted.select(*content).distinct())
-    insert_absent(warehouse.table(FACT_COIN_DAILY), facts, content, nulls_match=True)
+    offer = coin_star.screen_facts(warehouse, snapshots)
+    facts = stage(offer.facts.select(*content).distinct())
+    insert_absent(warehouse.table(FACT_COIN_DAILY), facts, content, nulls_match=True, days=offer.days)
 
 
 def maintain_facts(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -70,34 +100,21 @@ def maintain_facts(warehouse: Warehouse, snapshots: DataFrame, every: str | None
     return start(warehouse, "fact_coin_daily", inputs, lambda batch, _: load_fact_batch(warehouse, batch), every)
 
 
-def _added(name: str) -> Column:
-    return F.coalesce(F.col(name) + incoming(name), F.col(name), incoming(name))
-
-
 def add_to_days(warehouse: Warehouse, snapshots: DataFrame, batch_id: int) -> None:
-    """Add a batch's figures to the days that it touches, unless they already include it."""
-    figures = (
-        snapshots.where(F.col("last_updated").isNotNull())
-        .groupBy("coin_id", utc_day("last_updated").alias("full_date"))
-        .agg(
-            *map(F.expr, PRICE_MEASURES),
-            F.sum("current_price").alias("_price_sum"),
-            F.count("current_price").alias("_prices"),
-        )
-        .withColumns({"date_key": date_key("full_date"), "_batch_id": F.lit(batch_id)})
-    )
-    updates = {
-        **{name: _added(name) for name in ("total_volume", "data_points", "_price_sum", "_prices")},
-        "avg_price": F.try_divide(_added("_price_sum").cast("double"), _added("_prices")),
-        "max_high": F.greatest("max_high", incoming("max_high")),
-        "min_low": F.least("min_low", incoming("min_low")),
-        "_batch_id": incoming("_batch_id"),
-    }
-    is_new_batch = incoming("_batch_id") > F.col("_batch_id")
-    merge(warehouse.table(COIN_DAYS), figures, ["coin_id", "date_key"], updates, is_new_batch)
+    """Append a batch's figures per coin and day, unless they are there."""
+    parts, batch = warehouse.table(DAY_PARTS), f"batch-{batch_id}"
+    if parts.has_batch(batch):
+        return
+    # Compacting forgets the names of batches, so it comes before an append: no earlier batch can come again.
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        parts.replace(COIN_DAYS.over(parts.read()).orderBy("date_key", "coin_id"))
+    sums = (F.sum("current_price").alias("price_sum"), F.count("current_price").alias("prices"))
+    days = snapshots.where("last_updated IS NOT NULL").groupBy("coin_id", utc_day("last_updated").alias("full_date"))
+    parts.append(days.agg(*map(F.expr, PRICE_MEASURES), *sums).withColumn("date_key", date_key("full_date")), batch)
 
 
 def maintain_days(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each coin's daily price, high, low and volume current in ``analytics.coin_days``."""
+    COIN_DAYS.publish(warehouse)
     inputs = snapshots.select(*DAY_INPUTS)
-    return start(warehouse, "coin_days", inputs, lambda batch, number: add_to_days(warehouse, batch, number), every)
+    return start(warehouse, "coin_days", inputs, lambda *batch: add_to_days(warehouse, *batch), every)

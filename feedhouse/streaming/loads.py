@@ -1,66 +1,85 @@
-"""Keeping the load summary current as finish calls arrive, including calls that revise an earlier outcome."""
+"""Keeping the load summary current as finish calls arrive, including calls that revise an earlier outcome.
+
+A revised run can lower a source's latest finish time, which no running total could take back. So totals are
+kept per source and range of run ids, and a batch works out anew only the ranges that its calls fall in.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.model import Field, TableDef
-from feedhouse.streaming.runner import start
+from feedhouse.session import stage, stage_and_measure
+from feedhouse.streaming.runner import COMPACT_EVERY, start
 from feedhouse.warehouse import views
-from feedhouse.warehouse.ledger import last_calls, with_outcomes
-from feedhouse.warehouse.loading import insert_absent
 from feedhouse.warehouse.store import Warehouse
-from feedhouse.warehouse.tables import BIGINT, TEXT, TIMESTAMP
+from feedhouse.warehouse.tables import BIGINT, JOB_FINISHES, TEXT, TIMESTAMP
 
-FINISH_CALLS = TableDef(
-    "metadata",
-    "finish_calls",
-    (
-        Field("call_id", BIGINT, required=True),
-        Field("job_id", BIGINT),
-        Field("status", TEXT, required=True),
-        Field("records_extracted", BIGINT),
-        Field("records_loaded", BIGINT),
-        Field("error_message", TEXT),
-        Field("called_at", TIMESTAMP, required=True),
-    ),
-    primary_key="call_id",
-)
+# The ids of a range differ only in their trailing bits. There are under 100,000 ranges, be ids serial or random.
+LEADING_BITS, MIN_TRAILING_BITS = 12, 10
 
+FINISH_CALLS = replace(JOB_FINISHES, name="finish_calls")
+
+_SUMS = ("total_jobs", "successful_jobs", "failed_jobs", "total_extracted", "total_loaded")
 LOAD_SUMMARY = TableDef(
     "metadata",
     "load_summary",
-    (
-        Field("source_api", TEXT),
-        Field("total_jobs", BIGINT),
-        Field("successful_jobs", BIGINT),
-        Field("failed_jobs", BIGINT),
-        Field("total_extracted", BIGINT),
-        Field("total_loaded", BIGINT),
-        Field("last_run", TIMESTAMP),
-    ),
+    (Field("source_api", TEXT), *(Field(name, BIGINT) for name in _SUMS), Field("last_run", TIMESTAMP)),
     primary_key=None,
 )
+RANGE_TOTALS = replace(LOAD_SUMMARY, name="load_summary_parts", fields=(Field("ids", BIGINT), *LOAD_SUMMARY.fields))
+
+
+def _trailing_bits(job_id: str) -> str:
+    return f"greatest(length(bin({job_id})) - {LEADING_BITS}, {MIN_TRAILING_BITS})"
+
+
+def _range_of(job_id: str) -> Column:
+    """The first id of the range that an id is in."""
+    return F.expr(f"{job_id} & shiftleft(-1L, {_trailing_bits(job_id)})").alias("ids")
+
+
+def _range_totals(runs: DataFrame, calls: DataFrame) -> DataFrame:
+    revised = views.LEDGER.over(runs, calls).withColumn("source_api", F.struct(_range_of("id"), "source_api"))
+    return views.LOAD_SUMMARY.over(revised).select("source_api.*", *_SUMS, "last_run")
+
+
+def _store(warehouse: Warehouse, totals: DataFrame) -> None:
+    parts = warehouse.table(RANGE_TOTALS)
+    parts.replace(totals)
+    sums = (F.sum(name).alias(name) for name in _SUMS)
+    summary = parts.read().groupBy("source_api").agg(*sums, F.max("last_run").alias("last_run"))
+    warehouse.table(LOAD_SUMMARY).replace(summary)
 
 
-def _summarise(warehouse: Warehouse, runs: DataFrame) -> None:
-    # A revised run can lower a source's latest finish time, which no running total could take back.
-    revised = with_outcomes(runs, last_calls(warehouse.table(FINISH_CALLS).read()))
-    warehouse.table(LOAD_SUMMARY).replace(views.LOAD_SUMMARY.over(revised))
+def add_calls(warehouse: Warehouse, runs: DataFrame, calls: DataFrame, batch_id: int) -> None:
+    """Store a batch of calls unless it is there, and summarise anew the ledger rows in ``runs`` near its ids."""
+    stored, batch = warehouse.table(FINISH_CALLS), f"batch-{batch_id}"
+    addressed = stage(calls.where("job_id IS NOT NULL"))
+    if not stored.has_batch(batch):
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            stored.replace(stored.read().orderBy("job_id", "call_id"))
+        stored.append(addressed, batch)
+    ranges = addressed.select(_range_of("job_id")).distinct()
+    last_id = F.expr(f"ids + (shiftleft(1L, {_trailing_bits('ids')}) - 1)")
+    touched, span = stage_and_measure(ranges, first=F.min("ids"), last=F.max(last_id))
 
+    def in_touched(rows: DataFrame, job_id: str) -> DataFrame:
+        nearby = rows.where(F.col(job_id).between(span["first"], span["last"]))
+        return nearby.select("*", _range_of(job_id)).join(touched, "ids", "left_semi").drop("ids")
 
-def add_calls(warehouse: Warehouse, runs: DataFrame, calls: DataFrame) -> None:
-    """Store the calls that are new, and summarise the ledger rows in ``runs`` as all stored calls leave them."""
-    insert_absent(warehouse.table(FINISH_CALLS), calls.where(F.col("job_id").isNotNull()), ["call_id"])
-    _summarise(warehouse, runs)
+    redone = _range_totals(in_touched(runs, "id"), in_touched(stored.read(), "job_id"))
+    _store(warehouse, warehouse.table(RANGE_TOTALS).read().join(touched, "ids", "left_anti").unionByName(redone))
 
 
 def maintain_load_summary(
     warehouse: Warehouse, runs: DataFrame, calls: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``metadata.load_summary`` current from a stream of finish calls for the ledger rows in ``runs``."""
+    """Keep ``metadata.load_summary`` current from a stream of finish calls for the fixed ledger rows in ``runs``."""
     if warehouse.table(LOAD_SUMMARY).is_empty():
-        _summarise(warehouse, runs)
-    return start(warehouse, "load_summary", calls, lambda batch, _: add_calls(warehouse, runs, batch), every)
+        _store(warehouse, _range_totals(runs, warehouse.table(FINISH_CALLS).read()))
+    return start(warehouse, "load_summary", calls, lambda *batch: add_calls(warehouse, runs, *batch), every)

@@ -77,7 +77,12 @@ def load_page_batch(warehouse: Warehouse, pages: DataFrame) -> None:
     insert_absent(warehouse.table(MARKET_QUOTES), quotes.where("NOT unreadable"), ["page_id", "pos"], within=same_pages)
 
 
+def market_pages(pages: DataFrame) -> DataFrame:
+    """What :func:`load_pages` reads of the landed pages."""
+    return pages_of(pages, COIN_MARKETS).select(*PAGE_COLUMNS)
+
+
 def load_pages(warehouse: Warehouse, pages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Fill ``staging.market_quotes`` from a stream of landed pages."""
-    market_pages = pages_of(pages, COIN_MARKETS).select(*PAGE_COLUMNS)
-    return start(warehouse, "market_quotes", market_pages, lambda batch, _: load_page_batch(warehouse, batch), every)
+    inputs = market_pages(pages)
+    return start(warehouse, "market_quotes", inputs, lambda batch, _: load_page_batch(warehouse, batch), every)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse import files
-from feedhouse.session import scratch_folder
+from feedhouse.session import scratch_folder, temporary_stages
 from feedhouse.warehouse.store import Warehouse
 
 Job = Callable[[DataFrame], StreamingQuery]
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# A job that appends its changes to a log compacts that once in so many batches.
+COMPACT_EVERY = 100
 
 
 def start(
@@ -24,32 +26,30 @@ def start(
     """Run ``load`` on each batch: ``every`` so long, such as '1 minute', or without it until the input is drained.
 
     Progress is kept in the warehouse under ``name``. After a stop the last batch may come again, so ``load``
-    must change nothing the second time.
+    must change nothing the second time. What a batch stages, and table versions that it supersedes, are removed.
     """
-    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
+    def load_and_tidy(batch: DataFrame, number: int) -> None:
+        with temporary_stages(warehouse.spark):
+            load(batch, number)
+        warehouse.discard_own_versions()
+
+    writer = stream.writeStream.foreachBatch(load_and_tidy)
+    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-def backfill(spark: SparkSession, path: str, columns: Sequence[str], job: Job, batches: int = BATCHES) -> None:
-    """Put some columns of a whole Parquet table through a streaming job, in at least ``batches`` batches."""
-    rows = spark.read.parquet(path).select(*columns)
-    files_per_batch = min(len(rows.inputFiles()) // batches, MAX_FILES_PER_BATCH)
-    if files_per_batch:
-        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        job(stream).awaitTermination()
-    else:
-        _deliver_in_portions(rows, job, batches)
 
+def backfill(rows: DataFrame, job: Job, batches: int = BATCHES) -> None:
+    """Put stored rows through a streaming job in about ``batches`` batches, or more if they are very many.
 
-def _deliver_in_portions(rows: DataFrame, job: Job, portions: int) -> None:
-    """Split a table of too few files, and start the job for each portion as a schedule would."""
+    A stream reads whole files, so the rows are first dealt into new ones, which takes no shuffle. Select and
+    filter beforehand what the job reads.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "backfill")
-    dealt = rows.withColumn("portion", F.pmod(F.xxhash64(*rows.columns), F.lit(portions)))
-    dealt.write.partitionBy("portion").parquet(f"{folder}/waiting")
-    inbox = files.make_folder(spark, f"{folder}/inbox")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{inbox}/*")
-    for portion in range(portions):
-        if files.exists(spark, waiting := f"{folder}/waiting/portion={portion}"):
-            files.move(spark, waiting, f"{inbox}/{portion}")
-        job(stream).awaitTermination()
+    portion = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
+    rows.withColumn("portion", portion).write.partitionBy("portion").parquet(folder)
+    written = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    files_per_batch = min(math.ceil(written / batches), MAX_FILES_PER_BATCH) or 1
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    job(reader.parquet(folder, recursiveFileLookup=True)).awaitTermination()

@@ -1,16 +1,20 @@
 """Dimensions, facts and views on hand-made rows, loaded in batches and from streams."""
 
 import math
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedhouse.plans import coin_star
 from feedhouse.plans.entity_star import load_entities
+from feedhouse.plans.lifecycle import WAITING_SNAPSHOTS, load_new_facts
 from feedhouse.streaming import coins, loads, pages, runner
-from feedhouse.warehouse import tables
+from feedhouse.warehouse import hot_keys, tables
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.views import publish_views
@@ -76,15 +80,43 @@ def test_views_show_later_loads_and_merges(spark, market):
     assert tuples(spark.sql(summary), "name") == [("New",)]
 
 
-def test_adaptive_execution_can_split_a_hot_coin_in_a_published_view(spark, market, as_if_large, configure):
-    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k"})
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
-    facts = spark.range(4000, numPartitions=4).selectExpr("id", "7 AS coin_key", "20260101 + id % 28 AS date_key")
+def test_a_hot_coin_is_spread_evenly_in_a_published_view(spark, market, as_if_large, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    facts = spark.range(8000).selectExpr("id", "if(id % 200 = 0, 3, 7) AS coin_key", "20260101 + id % 28 AS date_key")
     market.table(tables.FACT_COIN_DAILY).append(facts)
     publish_views(market)
     summary = market.read("analytics.v_coin_daily_summary")
-    assert len(summary.collect()) == 4000
-    assert "SortMergeJoin(skew=true) [coin_key" in plan_of(summary)
+    assert tuples(summary.groupBy("coin_id").count()) == [("a", 7960), ("z", 40)] and "salt" in plan_of(summary)
+    sides = hot_keys.salted(market, tables.FACT_COIN_DAILY, "coin_key", market.name("dim.dim_coins"), "id")
+    tasks = spark.sql(f"SELECT spark_partition_id() FROM {' JOIN '.join(sides)} AS coin ON coin.id = coin_key")
+    assert max(Counter(tasks.collect()).values()) < 8000 / 5
+
+
+def test_a_load_reads_its_snapshots_once(spark, market, as_if_large):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    snapshots = table_of(spark, tables.COIN_SNAPSHOTS, [snapshot(1), snapshot(2, change=10000), snapshot(3, "new")])
+    assert [coin_star.load_facts(market, snapshots.mapInArrow(counting, snapshots.schema)) for _ in range(2)] == [1, 0]
+    assert reads.value == 2 * 3
+
+
+def test_a_second_day_reads_no_old_file_and_a_coin_listed_late_gets_its_old_facts(spark, market):
+    staged = market.table(tables.COIN_SNAPSHOTS)
+    staged.append(table_of(spark, tables.COIN_SNAPSHOTS, [snapshot(5), snapshot(6, "late"), snapshot(7, "late")]))
+    assert load_new_facts(market) == 1
+    # The old files are spoilt on purpose, so that reading one would fail.
+    for path in staged.read().inputFiles():
+        Path(urlsplit(path).path).write_bytes(b"spoilt")
+    staged.append(table_of(spark, tables.COIN_SNAPSHOTS, [snapshot(1, time=at("2026-01-02")), snapshot(2, "never")]))
+    assert load_new_facts(market) == 1
+    coin_star.merge_coins(market, table_of(spark, tables.COIN_LIST, [listed(1, "late")]))
+    assert [load_new_facts(market) for _ in range(2)] == [2, 0]
+    assert tuples(market.table(WAITING_SNAPSHOTS).read(), "coin_id") == [("never",)]
 
 
 def test_a_change_feed_may_be_loaded_in_any_order_and_again(spark, warehouse):
@@ -115,6 +147,7 @@ def stream_with_a_crash(spark, market, tmp_path, monkeypatch):
     def run(job, module, loader, definition, batches):
         stream = spark.readStream.schema(definition.schema).parquet(str(tmp_path))
         load = getattr(module, loader)
+        monkeypatch.setattr(module, "COMPACT_EVERY", 1, raising=False)
 
         def load_then_crash(*arguments, **options):
             load(*arguments, **options)
@@ -145,7 +178,7 @@ def test_a_backfill_delivers_every_row_once_in_several_batches(spark, warehouse,
 
     batches = []
     spark.range(60, numPartitions=files).write.parquet(str(tmp_path / "table"))
-    runner.backfill(spark, str(tmp_path / "table"), ["id"], job)
+    runner.backfill(spark.read.parquet(str(tmp_path / "table")), job)
     assert len(batches) == 3
     assert sorted(row for batch in batches for row in batch) == [(number,) for number in range(60)]
 
@@ -165,9 +198,12 @@ def test_streamed_pages_are_stored_once(stream_with_a_crash):
 def test_a_late_catalogue_row_never_replaces_a_newer_one(stream_with_a_crash):
     first = [listed(5, "a", "Undated", None), listed(6, "c", "Newest", "2026-01-09")]
     later = [listed(4, "a", "Lower id", None), listed(7, "c", "Older"), listed(8, "b", "Added")]
-    restarted = stream_with_a_crash(coins.maintain_dimension, coins, "merge_coins", tables.COIN_LIST, [first, later])
-    members = tuples(restarted.table(tables.DIM_COINS).read(), "id", "name")
+    batches = [first, later]
+    restarted = stream_with_a_crash(coins.maintain_dimension, coins, "add_coin_changes", tables.COIN_LIST, batches)
+    members = tuples(restarted.read("dim.v_current_coins"), "id", "name")
     assert members == [(3, "Name"), (7, "Undated"), (8, "Newest"), (9, "Added")]
+    coin_star.fold_coin_changes(restarted)
+    assert tuples(restarted.table(tables.DIM_COINS).read(), "id", "name") == members
 
 
 def test_a_snapshot_delivered_again_is_no_new_fact(stream_with_a_crash):
@@ -183,7 +219,7 @@ def test_a_late_snapshot_corrects_its_day_once(stream_with_a_crash):
     later = [snapshot(4, price=6, total_volume=2**62), snapshot(5, price=None, total_volume=2**62)]
     later += [snapshot(6, time=None)]
     restarted = stream_with_a_crash(coins.maintain_days, coins, "add_to_days", tables.COIN_SNAPSHOTS, [first, later])
-    days = tuples(restarted.table(coins.COIN_DAYS).read(), "date_key", "avg_price", "total_volume", "data_points")
+    days = tuples(restarted.read(coins.COIN_DAYS.label), "date_key", "avg_price", "total_volume", "data_points")
     assert days == [(19700101, None, None, 1), (20260101, 3.0, 2**63, 4)]
 
 
