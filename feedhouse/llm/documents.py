@@ -32,7 +32,9 @@ def fetch_rows(documents: DataFrame, picks: DataFrame) -> DataFrame:
 
     Rows that share an identity are reduced to one, always the same, before they are shuffled for the join.
     """
-    more = picks.schema["identity"].dataType.names[2:]
+    # With another type, even in nullability alone, the join could not use the partitions of the step before it.
+    wanted = picks.schema["identity"].dataType
+    key = identity(*wanted.names[2:]).cast(wanted).alias("identity")
     others = F.struct(*(column(name) for name in documents.columns if name != "text")).cast("string")
-    rows = documents.select(identity(*more), F.struct("*").alias("row"), others.alias("others"))
+    rows = documents.select(key, F.struct("*").alias("row"), others.alias("others"))
     return first_per_key(rows, ["identity"], ["others", F.isnull("row.text")]).drop("others").join(picks, "identity")
