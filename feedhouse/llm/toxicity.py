@@ -7,6 +7,7 @@ sample, and only the finished lexicon is collected.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Iterable, Mapping
@@ -14,6 +15,7 @@ from dataclasses import dataclass, field
 from functools import cache, cached_property
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ STEM_LENGTHS = range(4, 9)
 
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”„«»,:.!?;\n]")
 _PLAIN = (Role.WORD, 0.0)
-_SKETCHES = 8
+_PHRASE_WORDS, _SKETCH_SIZE = 5, 4
 _grammar = cache(Grammar)
 
 
@@ -121,28 +123,34 @@ class ToxicityModel:
         return re.compile(f"\n(({stems}).+)")
 
 
-def _words() -> Column:
-    def split_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([list(set(_tokens(value))) for value in texts.to_pylist()], pa.list_(pa.string()))
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    return pa.array([list(set(_tokens(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
 
-    return in_batches(split_batch, "array<string>", or_empty())
 
+def _sketches(texts: pa.Array) -> pa.Array:
+    def sketch(words: list[bytes]) -> list[int]:
+        phrases = map(b" ".join, zip(*(words[start:] for start in range(min(_PHRASE_WORDS, len(words))))))
+        return heapq.nsmallest(_SKETCH_SIZE, {xxhash.xxh64_intdigest(phrase) >> 1 for phrase in phrases})
 
-def _independent(examples: DataFrame) -> DataFrame:
-    """The distinct ``words`` of the examples that resemble no earlier one with their label.
+    return pa.array([sketch(text.lower().encode().split()) for text in texts.to_pylist()], pa.list_(pa.int64()))
 
-    Otherwise every rare word of a much-copied toxic document would look like an insult. Resemblance is sharing
-    the words with the three smallest hashes, under any of a few hash functions.
-    """
 
-    def sketch(seed: int) -> Column:
-        hashes = F.transform("words", lambda word: F.xxhash64(F.lit(seed), word))
-        return F.xxhash64("toxic", F.slice(F.sort_array(hashes), 1, 3))
+def _independent(examples: DataFrame) -> DataFrame:
+    """The distinct ``words`` of the examples that share none of a few sampled phrases with an earlier one.
 
-    split = stage(examples.select(F.xxhash64("doc_id", "text").alias("example"), "toxic", _words().alias("words")))
-    sketches = stage(split.select("example", F.explode(F.array(*map(sketch, range(_SKETCHES)))).alias("sketch")))
-    earliest = sketches.groupBy("sketch").agg(F.min("example").alias("earliest"))
-    echoes = sketches.join(earliest, "sketch").where("example > earliest").select("example")
+    Otherwise every rare word of a much-copied toxic document would look like an insult.
+    """
+    split = stage(
+        examples.select(
+            F.xxhash64("doc_id", "text").alias("example"),
+            "toxic",
+            in_batches(_distinct_words, "array<string>", or_empty()).alias("words"),
+            in_batches(_sketches, "array<bigint>", or_empty()).alias("sketches"),
+        )
+    )
+    sketches = split.select("example", "toxic", F.explode("sketches").alias("sketch"))
+    earliest = sketches.groupBy("toxic", "sketch").agg(F.min("example").alias("earliest"))
+    echoes = sketches.join(earliest, ["toxic", "sketch"]).where("example > earliest").select("example")
     return split.join(stage(echoes.distinct()), "example", "left_anti").dropDuplicates(["example"])
 
 
