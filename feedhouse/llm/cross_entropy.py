@@ -23,14 +23,19 @@ from pyspark.sql import functions as F
 from feedhouse.llm.documents import or_empty
 from feedhouse.llm.hashing import scramble
 from feedhouse.llm.workers import as_lists, flattened, group_count, offsets_of, prepare_workers
+from feedhouse.session import stage
 
 TOKENS_PER_BLOCK = 600_000
 NGRAMS_PER_SHARD = 3_000_000
 
 _END_OF_TEXT = np.uint64(1)
-# Nearly all counts fit a byte. This one says that the count is the next in the list of large ones.
-_LARGE = 127
-_COUNTS = "block int, shard int, small array<tinyint>, large array<bigint>"
+# Messages are most of what is shuffled. A count takes half a byte, unless that is full and so refers to the next
+# in the list of medium counts, which may in turn refer to the next large one.
+_SMALL, _MEDIUM = 15, (1 << 15) - 1
+_COUNTS = "block int, shard int, small array<tinyint>, medium array<smallint>, large array<bigint>"
+# Sorted hashes go as the gaps between them, in parts, of which the highest is nearly always 0 and compresses away.
+_GAP = np.dtype([("low", "<i4"), ("middle", "<i2"), ("high", "<i2")])
+_REQUEST = f"{_COUNTS}, low array<int>, middle array<smallint>, high array<smallint>"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, in_target boolean"
 
 
@@ -54,27 +59,42 @@ def _word_counts(batches):
 
 def _pack(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     """Rows of (target, background) counts, cut at ``bounds`` into the lists of one message each."""
-    flat = counts.ravel()
-    large = np.flatnonzero(flat >= _LARGE)
+    flat, halves = counts.ravel(), np.minimum(counts, _SMALL).astype(np.int8)
+    medium, large = np.flatnonzero(flat >= _SMALL), np.flatnonzero(flat >= _MEDIUM)
     return {
-        "small": as_lists(2 * bounds, np.minimum(flat, _LARGE).astype(np.int8)),
+        "small": as_lists(bounds, halves[:, 0] << 4 | halves[:, 1]),
+        "medium": as_lists(np.searchsorted(medium, 2 * bounds), np.minimum(flat[medium], _MEDIUM).astype(np.int16)),
         "large": as_lists(np.searchsorted(large, 2 * bounds), flat[large]),
     }
 
 
 def _unpack(messages: pa.Table) -> np.ndarray:
-    flat = flattened(messages["small"]).astype(np.int64)
-    flat[flat == _LARGE] = flattened(messages["large"])
-    return flat.reshape(-1, 2)
+    small = flattened(messages["small"])
+    counts = (np.stack([small >> 4, small], axis=1) & _SMALL).astype(np.int64)
+    counts[counts == _SMALL] = flattened(messages["medium"])
+    counts[counts == _MEDIUM] = flattened(messages["large"])
+    return counts
+
+
+def _pack_ngrams(ngrams: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    gaps = np.diff(ngrams, prepend=np.uint64(0))
+    gaps[bounds[:-1]] = ngrams[bounds[:-1]]
+    return {part: as_lists(bounds, gaps.view(_GAP)[part].copy()) for part in _GAP.names}
+
+
+def _unpack_ngrams(requests: pa.Table, bounds: np.ndarray) -> np.ndarray:
+    gaps = np.rec.fromarrays([flattened(requests[part]) for part in _GAP.names], _GAP).view(np.uint64, np.ndarray)
+    running = np.cumsum(gaps)
+    return running - np.repeat(running[bounds[:-1]] - gaps[bounds[:-1]], np.diff(bounds))
 
 
 def _answer_shard(requests: pa.Table) -> pa.Table:
     """Sum the counts of a shard's n-grams, and give each block the totals in the order in which it asked."""
-    _, places = np.unique(flattened(requests["ngrams"]), return_inverse=True)
+    bounds = offsets_of(pc.list_value_length(requests["small"]).to_numpy())
+    _, places = np.unique(_unpack_ngrams(requests, bounds), return_inverse=True)
     counts = _unpack(requests)
     for model in counts.T:
         model[:] = np.bincount(places, model)[places]
-    bounds = offsets_of(pc.list_value_length(requests["ngrams"]).to_numpy())
     return pa.table({"block": requests["block"], "shard": requests["shard"], **_pack(counts, bounds)})
 
 
@@ -127,8 +147,7 @@ class _Models:
         shards, starts = np.unique((block.ngrams >> 32) * np.uint64(self.shards) >> 32, return_index=True)
         bounds = np.append(starts, len(block.ngrams))
         address = {"block": documents["block"].take(np.zeros(len(shards), int)), "shard": shards.astype(np.int32)}
-        ngrams = as_lists(bounds, block.ngrams.view(np.int64))
-        return pa.table({**address, **_pack(block.counts(), bounds), "ngrams": ngrams})
+        return pa.table({**address, **_pack(block.counts(), bounds), **_pack_ngrams(block.ngrams, bounds)})
 
     def score(self, documents: pa.Table, messages: pa.Table) -> pa.Table:
         """The mean loss of each of a block's documents under both models, from the shards' answers."""
@@ -176,12 +195,10 @@ def cross_entropy_difference(
         return F.pmod(F.xxhash64(key), F.lit(block_count)).cast("int").alias("block")
 
     target_id = F.col("doc_id").cast("bigint")
-    targets = target_ids.select(block_of(target_id), target_id.alias("target_id")).distinct()
+    targets = stage(target_ids.select(block_of(target_id), target_id.alias("target_id")).distinct())
     # Both steps read the same shuffle of the texts, which Spark writes once.
     blocks = texts.select(block_of(F.coalesce("doc_id", F.xxhash64("text"))), "*").groupBy("block")
-    requests = blocks.cogroup(targets.groupBy("block")).applyInArrow(
-        lambda block, chosen: models.ask(block, chosen), f"{_COUNTS}, ngrams array<bigint>"
-    )
+    requests = blocks.cogroup(targets.groupBy("block")).applyInArrow(lambda own, ids: models.ask(own, ids), _REQUEST)
     answers = requests.groupBy("shard").applyInArrow(_answer_shard, _COUNTS)
     messages = answers.unionByName(targets, allowMissingColumns=True).groupBy("block")
     scores = blocks.cogroup(messages).applyInArrow(lambda block, received: models.score(block, received), _SCORES)
