@@ -75,7 +75,7 @@ class BytePairCodec:
             ids = [np.concatenate(list(self._encode(value))) for value in texts.to_pylist()]
             return as_lists(offsets_of(list(map(len, ids))), np.concatenate([_NO_IDS, *ids]).view(np.int32))
 
-        return in_batches(encode_batch, "array<int>", or_empty(text))
+        return in_batches(encode_batch, "array<int>", or_empty(text), once=True)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The raw bytes of an array of ids, which need not end at a character. Null counts as no ids.

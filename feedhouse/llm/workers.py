@@ -47,10 +47,14 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
-def in_batches(function: Callable[..., pa.Array], result_type: str, *arguments: Column | str) -> Column:
-    """Apply a function from Arrow arrays to an Arrow array. No other column of a row leaves the JVM."""
+def in_batches(function: Callable[..., pa.Array], returns: str, *inputs: Column | str, once: bool = False) -> Column:
+    """Apply a function from Arrow arrays to an Arrow array. No other column of a row leaves the JVM.
+
+    Spark repeats a function inside every other that takes only its result, unless it is to run ``once``.
+    """
     prepare_workers(SparkSession.active())
-    return F.arrow_udf(function, result_type)(*arguments)
+    batched = F.arrow_udf(function, returns)
+    return (batched.asNondeterministic() if once else batched)(*inputs)
 
 
 def group_count(spark: SparkSession, items: int, per_group: int) -> int:
