@@ -63,10 +63,13 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
 def plan_mix(documents: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: int = 1, seed: int = 0) -> Mix:
     """Plan a mix of ``volume`` times all the documents' words, by a table of ``source`` and ``weight``.
 
-    Documents are taken whole and at most ``max_epochs`` times, and the mix never exceeds its budget. It depends
-    on the rows and the seed alone: ties are broken by a hash, then by id. A null source is a source like any
-    other. Null and empty texts are never taken, nor are sources without a positive weight; of several weights
-    for a source the largest holds. Rows with null or repeated ids each count as a document.
+    Documents are taken whole and at most ``max_epochs`` times. Each source ends within one document of its
+    target, and the mix never exceeds its budget. It depends on the rows and the seed alone: ties are broken by a
+    hash, then by id.
+
+    A null source is a source like any other. Null and empty texts are never taken, nor are sources without a
+    positive weight; of several weights for a source the largest holds. Rows with null or repeated ids each count
+    as a document, no rows give an empty mix, and other columns play no part.
     """
     if volume < 0 or max_epochs < 1:
         raise ValueError("a mix needs a volume of at least 0 and at least one epoch")
@@ -87,7 +90,9 @@ def plan_mix(documents: DataFrame, weights: DataFrame, volume: float = 1.0, max_
     )
     given = weights.groupBy(queue).agg(F.max(F.nanvl(F.col("weight").cast("double"), F.lit(0.0))).alias("weight"))
     sources = stage(totals.join(given, "queue", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
-    finish = F.try_divide(F.col("queued_before") - F.col("queue_start") + F.col("size"), "target")
+    ahead = F.col("queued_before") - F.col("queue_start")
+    # A queue closes at its target, so no source gains more than one document from what the others leave over.
+    finish = F.when(ahead < F.col("target"), (ahead + F.col("size")) / F.col("target"))
     timed = lookup(queued, source_targets(sources, budget, max_epochs), ["queue"]).select(
         *in_turn, "size", "source_size", "target", finish.alias("finish")
     )
