@@ -1,6 +1,9 @@
 """Operators that turn a table of raw documents into training data for language models.
 
 A document is a row with an integer ``doc_id`` and a ``text``. Operators that look at one text at a time are
-column functions, and those that compare documents take and return DataFrames. Nothing else in the library
-imports this package.
+column functions, and those that compare documents take and return DataFrames.
+
+Every operator reads whole texts of any length, and a task needs memory in proportion to its longest one. A table
+without rows gives a result without rows. Further columns may have any name: they are passed through or left
+out, and replaced only by a result column of the same name. Nothing else in the library imports this package.
 """

@@ -57,15 +57,15 @@ class BinaryFuseFilter:
         # The sum of the numbers of a slot's keys, which names the key once only one is left.
         tenants = np.zeros(len(self.slots), np.int64)
         np.add.at(tenants, places.ravel(), np.tile(np.arange(len(keys)), _ARITY))
-        rounds = []
+        waves = []
         lonely = np.flatnonzero(crowd == 1)
         while lonely.size:
             peeled, first = np.unique(tenants[lonely], return_index=True)
-            rounds.append((peeled, lonely[first]))
+            waves.append((peeled, lonely[first]))
             left = places[:, peeled].ravel()
             np.subtract.at(crowd, left, 1)
             np.subtract.at(tenants, left, np.tile(peeled, _ARITY))
             lonely = left[crowd[left] == 1]
-        for peeled, own_slots in reversed(rounds):
+        for peeled, own_slots in reversed(waves):
             self.slots[own_slots] = fingerprints[peeled] ^ np.bitwise_xor.reduce(self.slots[places[:, peeled]])
         return not crowd.any()

@@ -13,8 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str = "text") -> Column:
-    """A text, with the empty one in place of null."""
-    return F.coalesce(text, F.lit(""))
+    """A text as every operator reads it: empty in place of null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def word_count(text: Column | str = "text") -> Column:

@@ -139,7 +139,7 @@ def _state_maps(table: TransitionTable, entry: State, chunks: tuple[str, ...]) -
 def prefix_scan(emitted: np.ndarray, successor: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``length`` arcs on the way from arc 0, and the tokens emitted before each, by recursive doubling.
 
-    Every round composes each map with the one that follows it, so after round r a map spans 2**r chunks.
+    Every pass composes each map with the one that follows it, so after n passes a map spans 2**n chunks.
     """
     path, before = np.zeros(1, np.int64), np.zeros(1, np.int64)
     while len(path) < length:

@@ -56,7 +56,7 @@ def _ngram_hashes(part: Column, name: str) -> Column:
         starts = F.sequence(F.lit(1), last_start, F.lit(_UTF32_BYTES))
         return F.transform(starts, lambda at: F.hash(F.lit(name), F.substring(wide, at, length * _UTF32_BYTES)))
 
-    marked = F.encode(F.concat(F.lit("^"), F.make_valid_utf8(part), F.lit("$")), "UTF-32")
+    marked = F.encode(F.concat(F.lit("^"), part, F.lit("$")), "UTF-32")
     return let(marked, lambda wide: F.concat(*(of_length(wide, length) for length in NGRAM_LENGTHS)))
 
 

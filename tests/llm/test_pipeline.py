@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedhouse.session import literal_rows
@@ -40,3 +41,12 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, planted_dir, odd_documents
         assert result.dtypes == odd_documents.dtypes
         assert {row[:3] for row in rows} <= set(ODD_ROWS)
     assert stage(spark, no_documents, planted_dir).collect() == []
+
+
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, planted_dir):
+    # The text is corrupted on purpose.
+    docs = corpus(spark, [(1, None)]).withColumn("text", F.expr("CAST(X'61FF2062' AS STRING)"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, planted_dir)
+    mended = corpus_pipeline.encode(spark, corpus(spark, [(1, "a\ufffd b")]), planted_dir)
+    assert docs.collect() == mended.collect()
