@@ -88,10 +88,10 @@ def load_new_facts(warehouse: Warehouse) -> int:
     if new:
         fresh = spark.read.schema(COIN_SNAPSHOTS.schema).parquet(*new)
         due = due.unionByName(fresh.withColumn("file", F.col("_metadata.file_name")).select(*due.columns))
-    offer = coin_star.screen_facts(warehouse, due)
+    offer = coin_star.screen_facts(warehouse, due, "file", "id", "last_updated")
     added = coin_star.store_facts(warehouse, offer)
     # In this order, a stop after any of the three writes only makes the next call offer the same rows again.
-    waiting.replace(lookup(due, stage(offer.unlisted), ["coin_id"], "left_semi"))
+    waiting.replace(offer.unlisted())
     warehouse.table(OFFERED_FILES).replace(listed)
     return added
 
@@ -103,8 +103,7 @@ def daily_refresh(warehouse: Warehouse, pages: DataFrame, since: datetime | None
     offered instead, read before or not, as is needed after the calendar was extended.
     """
     ingest(warehouse, pages, feeds.COIN_LIST, feeds.COIN_MARKETS)
-    extend_calendar(warehouse)
-    coin_star.merge_coins(warehouse, warehouse.table(COIN_LIST).read())
+    coin_star.refresh_dimensions(warehouse, warehouse.table(COIN_LIST).read())
     if since is None:
         return load_new_facts(warehouse)
     return coin_star.load_facts(warehouse, warehouse.table(COIN_SNAPSHOTS).read().where(F.col("_loaded_at") >= since))

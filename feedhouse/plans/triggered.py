@@ -21,7 +21,7 @@ from feedhouse.operators.ranking import number_rows
 from feedhouse.operators.sizing import spread
 from feedhouse.plans.feeds import Feed
 from feedhouse.plans.ingest import LOAD_ERROR, failed_with, load_pages, open_since, with_status
-from feedhouse.plans.runs import PAGE_OPTIONS
+from feedhouse.plans.runs import PAGE_OPTIONS, pages_of
 from feedhouse.session import stage, stage_and_measure
 from feedhouse.sources.paging import replay
 from feedhouse.warehouse import ledger
@@ -91,7 +91,8 @@ def land_runs(warehouse: Warehouse, runs: DataFrame, feed: Feed, source: Source)
     requests = lookup(walked.requests.select("scan_id", "page_no", "response_id"), complete, ["scan_id"])
     pages = number_rows(requests, ["run_id", "endpoint", "page_no"], "id", table.first_unused_key())
     table.append(pages.join(walked.responses.select("response_id", F.col("body").alias("raw_payload")), "response_id"))
-    return Landing(lookup(spread(table.read(), "id"), runs.select("run_id", *PAGE_OPTIONS), ["run_id"]), failures)
+    landed = spread(pages_of(table.read(), feed), "id")
+    return Landing(lookup(landed, runs.select("run_id", *PAGE_OPTIONS), ["run_id"]), failures)
 
 
 def _open(warehouse: Warehouse, runs: DataFrame, feed: Feed) -> tuple[DataFrame, int | None]:

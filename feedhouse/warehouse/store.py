@@ -242,8 +242,11 @@ class Log(Table):
         self._catch_up()
         folder, attempt, written = self.folder.current()[0], uuid.uuid4().hex, Observation()
         self.complete(rows).observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/_{attempt}")
-        files.move(self.spark, f"{folder}/_{attempt}", f"{folder}/{batch or attempt}")
-        self.spark.catalog.refreshTable(self.name)
+        if written.get["rows"]:
+            files.move(self.spark, f"{folder}/_{attempt}", f"{folder}/{batch or attempt}")
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            files.remove_own(self.spark, f"{folder}/_{attempt}")
         return written.get["rows"]
 
 
