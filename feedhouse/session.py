@@ -22,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_JOBS = 4
 
 # JSON allows an object to repeat a key. Without this setting Spark would call such a document malformed.
@@ -80,6 +81,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files as it ends, not at some later garbage collection, unless told otherwise."""
+    is_unset = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but through Parquet, so that later joins are planned from the true size.
 
@@ -87,7 +101,8 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "stage")
     _temporary_stages.get([]).append(path)
-    rows.write.parquet(path)
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
