@@ -6,7 +6,7 @@ Ann in the news section" and "Posted on Friday by Bob in the news section" have
 log parser's, the result does not depend on the order of the lines.
 
 All steps are DataFrame aggregates and equi-joins. A line that many documents hold is counted before it is
-shuffled, only one example of it is taken apart, and the texts are shuffled once.
+shuffled, and only one example of it is taken apart. Texts are joined twice: for examples, and to drop lines.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.documents import SPACE, identity
+from feedhouse.functions.columns import let
+from feedhouse.llm.documents import SPACE, WORD, identity
 from feedhouse.operators.joins import lookup
 from feedhouse.session import stage
 
@@ -22,24 +23,28 @@ WILDCARD = "<*>"
 # A token with a digit, or an address, is a variable field wherever it stands.
 VARIABLE_TOKEN = r"[0-9@]|://"
 
+_MAY_NEED_MASKING = r"[0-9@/\x09-\x0D]"
+
 
 def _lines(text: Column | str = "text") -> Column:
     return F.split(text, "\n")
 
 
-def _tokens(line: Column) -> Column:
+def _masked(line: Column) -> Column:
+    """A line's tokens with one space between them and wildcards for variable ones. Most lines are so already."""
     tokens = F.array_remove(F.split(line, SPACE), "")
-    return F.transform(tokens, lambda token: F.when(token.rlike(VARIABLE_TOKEN), WILDCARD).otherwise(token))
+    masked = F.transform(tokens, lambda token: F.when(token.rlike(VARIABLE_TOKEN), WILDCARD).otherwise(token))
+    is_plain = ~(line.contains("  ") | line.rlike(_MAY_NEED_MASKING))
+    return F.when(is_plain, F.trim(line)).otherwise(F.array_join(masked, " "))
 
 
 def _parse(texts: DataFrame, depth: int) -> DataFrame:
     """Each line that has tokens, as hashes: of its ``leaf`` in the tree, and of its whole ``shape``."""
-    lines = texts.select("identity", F.posexplode(_lines()).alias("line_no", "line"))
-    # Out of a generator, the tokens are computed once for the filter and both hashes.
-    parsed = lines.select("identity", "line_no", F.explode(F.array(_tokens(F.col("line")))).alias("tokens"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    return parsed.where(F.size("tokens") > 0).select(
-        "identity", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("shape")
+    lines = texts.select("identity", F.posexplode(_lines()).alias("line_no", "line")).where(F.col("line").rlike(WORD))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leaf = F.xxhash64(spaces, F.substring_index("line", " ", depth))
+    return lines.withColumn("line", _masked(F.col("line"))).select(
+        "identity", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("shape")
     )
 
 
@@ -48,16 +53,17 @@ def _fields(texts: DataFrame, shapes: DataFrame) -> DataFrame:
     wanted = shapes.groupBy("example.identity").agg(
         F.collect_list(F.struct("example.line_no", "leaf", "shape", "documents")).alias("wanted")
     )
-    examples = texts.join(wanted, "identity").select(_lines().alias("lines"), F.inline("wanted"))
-    parsed = examples.select("leaf", "shape", "documents", _tokens(F.get("lines", "line_no")).alias("tokens"))
-    tokens = parsed.select("*", F.size("tokens").alias("length"), F.posexplode("tokens"))
+    read = let(_lines(), lambda lines: F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]])))
+    examples = stage(texts.join(wanted, "identity").select(F.inline(read)).distinct())
+    parsed = examples.withColumn("tokens", F.split(_masked(F.col("line")), " "))
+    tokens = parsed.withColumn("length", F.size("tokens")).select("*", F.posexplode("tokens"))
     return tokens.select("shape", "length", "documents", F.xxhash64("leaf", "pos", "col").alias("field"))
 
 
 def _generalise(fields: DataFrame, similarity: float, min_constants: int) -> DataFrame:
     """The ``template`` of each shape that shares enough fields with others: its best-supported ones, with ties."""
     support = fields.groupBy("field").agg(F.sum("documents").alias("support"), F.count("*").alias("shapes"))
-    shared = fields.join(support.where("shapes > 1"), "field").groupBy("shape", "length")
+    shared = lookup(fields, stage(support.where("shapes > 1")), ["field"]).groupBy("shape", "length")
     ranked = shared.agg(F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked"))
     needed = F.greatest(F.ceil(F.col("length") * similarity), F.lit(min_constants)).cast("int")
     similar = ranked.withColumn("least", F.get("ranked", needed - 1)["support"]).where("least IS NOT NULL")
