@@ -1,3 +1,3 @@
 """Spark jobs that turn paginated JSON feeds into a star-schema warehouse and report on it."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
