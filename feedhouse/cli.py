@@ -93,7 +93,7 @@ def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
-    print(f"added {lifecycle.daily_refresh(warehouse, warehouse.table(RAW_PAGES).read(), arguments.since)} facts")
+    print(f"added {lifecycle.daily_refresh(warehouse, since=arguments.since)} facts")
 
 
 def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> None:

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from feedhouse.functions.columns import column
-from feedhouse.functions.json_values import NESTED_TYPES
 from feedhouse.operators.sizing import fits_broadcast
 
 # A key with this share of the rows is split, so at most 100 keys are. Adaptive execution evens out the rest.
@@ -25,6 +25,12 @@ def salt_pieces(spark: SparkSession) -> int:
     return max(PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MIN_PIECES)
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    return not isinstance(data_type, (ArrayType, MapType, VariantType))
+
+
 def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare both sides of a join; returns them with the columns to join on.
 
@@ -37,8 +43,8 @@ def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     pieces = salt_pieces(rows.sparkSession)
     key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    scalars = [column(field.name) for field in rows.schema if not isinstance(field.dataType, NESTED_TYPES)]
-    salt = F.when(is_hot, F.pmod(F.hash(key_hash, *scalars), F.lit(pieces))).otherwise(0)
+    content = [column(field.name) for field in rows.schema if _is_hashable(field.dataType)]
+    salt = F.when(is_hot, F.pmod(F.hash(key_hash, *content), F.lit(pieces))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
     return rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt), [*keys, _SALT]
 

@@ -80,7 +80,8 @@ def open_runs(warehouse: Warehouse, pages: DataFrame, feeds: Sequence[Feed], ret
     else:
         entries = ledger.entries(warehouse).where(of_feeds)
         states = stage(entries.select(F.col("id").alias("job_id"), open_since(retry_failed)))
-        claimed = lookup(claims.read().where(of_feeds), states, ["job_id"])
+        nearby = F.col("page_id").between(*due.agg(F.min("page_id"), F.max("page_id")).first())
+        claimed = lookup(claims.read().where(of_feeds & nearby), states, ["job_id"])
         due = due.join(claimed, ["job_name", "page_id"], "left").where("job_id IS NULL OR open_since IS NOT NULL")
     due, found = stage_and_measure(
         due.withColumn("job_id", F.coalesce("job_id", ledger.new_job_id("job_name", "extracted_at"))),

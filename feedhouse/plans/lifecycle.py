@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.model import Field, TableDef
+from feedhouse.model import TableDef
 from feedhouse.operators.joins import lookup
 from feedhouse.operators.profiling import row_counts
 from feedhouse.plans import coin_star, feeds
 from feedhouse.plans.ingest import ingest
-from feedhouse.session import concurrently, literal_rows, stage
+from feedhouse.session import concurrently, literal_rows
 from feedhouse.sources.datasets import read_table
 from feedhouse.warehouse import ledger
+from feedhouse.warehouse.bookmarks import FILE, Bookmark
 from feedhouse.warehouse.calendar import extend_calendar
 from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import (
@@ -25,18 +25,14 @@ from feedhouse.warehouse.tables import (
     DIM_COINS,
     ETL_JOBS,
     LAYERS,
+    RAW_PAGES,
     STANDARD_TABLES,
-    TEXT,
     stored_as,
 )
 from feedhouse.warehouse.views import LEDGER
 
-OFFERED_FILES = TableDef("metadata", "offered_snapshot_files", (Field("file", TEXT),), primary_key=None)
 WAITING_SNAPSHOTS = TableDef(
-    "staging",
-    "waiting_snapshots",
-    (*OFFERED_FILES.fields, *map(COIN_SNAPSHOTS.field, coin_star.FACT_INPUTS)),
-    primary_key=None,
+    "staging", "waiting_snapshots", (FILE, *map(COIN_SNAPSHOTS.field, coin_star.FACT_INPUTS)), primary_key=None
 )
 
 
@@ -75,34 +71,28 @@ def current_rows(warehouse: Warehouse, table: TableDef) -> DataFrame:
 
 
 def load_new_facts(warehouse: Warehouse) -> int:
-    """Load the staged files that no earlier call has read, and the snapshots that still wait for their coin.
-
-    Staged files never change, so their names say what was read. After a rewrite of the table all are new.
-    """
-    spark, waiting = warehouse.spark, warehouse.table(WAITING_SNAPSHOTS)
-    staged = {path.rpartition("/")[2]: path for path in warehouse.table(COIN_SNAPSHOTS).read().inputFiles()}
-    listed = literal_rows(spark, zip(staged), "file string")
-    done = stage(warehouse.table(OFFERED_FILES).read().join(listed, "file", "left_semi"))
-    new = [unquote(staged[name]) for (name,) in listed.join(done, "file", "left_anti").collect()]
-    due = lookup(waiting.read(), done, ["file"], "left_semi")
-    if new:
-        fresh = spark.read.schema(COIN_SNAPSHOTS.schema).parquet(*new)
-        due = due.unionByName(fresh.withColumn("file", F.col("_metadata.file_name")).select(*due.columns))
+    """Load the staged snapshots that no earlier call has read, and those that still wait for their coin."""
+    staged, waiting = Bookmark(warehouse, COIN_SNAPSHOTS, "refresh"), warehouse.table(WAITING_SNAPSHOTS)
+    backlog = lookup(waiting.read(), staged.old_files, ["file"], "left_semi")
+    due = backlog.unionByName(staged.new_rows.select(*backlog.columns))
     offer = coin_star.screen_facts(warehouse, due, "file", "id", "last_updated")
     added = coin_star.store_facts(warehouse, offer)
     # In this order, a stop after any of the three writes only makes the next call offer the same rows again.
     waiting.replace(offer.unlisted())
-    warehouse.table(OFFERED_FILES).replace(listed)
+    staged.advance()
     return added
 
 
-def daily_refresh(warehouse: Warehouse, pages: DataFrame, since: datetime | None = None) -> int:
-    """Stage the new catalogue and market pages, then refresh the star. Returns the number of facts added.
+def daily_refresh(warehouse: Warehouse, pages: DataFrame | None = None, since: datetime | None = None) -> int:
+    """Stage catalogue and market pages, by default those that landed since the last call, then refresh the star.
 
     The work follows what is new, not the history. With ``since``, the snapshots staged from that time on are
-    offered instead, read before or not, as is needed after the calendar was extended.
+    offered instead, read before or not, as is needed after the calendar was extended. Returns the facts added.
     """
-    ingest(warehouse, pages, feeds.COIN_LIST, feeds.COIN_MARKETS)
+    landed = Bookmark(warehouse, RAW_PAGES, "refresh") if pages is None else None
+    ingest(warehouse, landed.new_rows if landed else pages, feeds.COIN_LIST, feeds.COIN_MARKETS)
+    if landed:
+        landed.advance()
     coin_star.refresh_dimensions(warehouse, warehouse.table(COIN_LIST).read())
     if since is None:
         return load_new_facts(warehouse)

@@ -348,8 +348,9 @@ class Warehouse:
 
     def discard_own_versions(self) -> None:
         """:meth:`Table.discard_own_versions` for every table that was opened."""
-        for table in list(self._tables.values()):
-            table.discard_own_versions()
+        with self._lock:
+            for table in self._tables.values():
+                table.discard_own_versions()
 
     def _folder(self, label: str) -> TableFolder:
         return TableFolder(self.spark, f"{self.root}/{label.replace('.', '/')}")

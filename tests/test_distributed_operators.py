@@ -140,3 +140,9 @@ def test_subtree_sums_count_each_descendant_once(spark, shape):
     weighted = [(node, parent, node * node + 1) for node, parent in parents.items()]
     rows = spark.createDataFrame(weighted, "id long, parent long, weight long")
     assert tuples(hierarchy.subtree_sums(rows, "id", "parent", ["weight"])) == sorted(expected.items())
+
+
+def test_rows_that_differ_only_inside_a_struct_are_spread_too(spark, as_if_large):
+    rows = spark.range(4000).selectExpr("7 AS key", "struct(id) AS content", "map(1, id) AS unhashable")
+    tasks = lookup(rows, spark.range(9).selectExpr("int(id) AS key"), ["key"]).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tasks.collect()) < 4000 / 5
