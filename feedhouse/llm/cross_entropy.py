@@ -4,9 +4,8 @@ Both are interpolated word n-gram models of the same order and smoothing, over o
 corpus. The background counts every document and the target those that the caller names. No count is pruned.
 
 The models are as large as the corpus, so they are neither broadcast nor joined token by token. Documents are
-dealt into blocks, and n-grams by their 64-bit hash into shards. A block sends each shard its distinct n-grams
-with their counts; the shard adds up what all blocks sent and answers each with the totals. The most frequent
-word thus costs one entry per block, and blocks and shards keep their size as the corpus grows.
+dealt into blocks of bounded size. Each block counts its n-grams, by their 64-bit hashes, learns their totals
+through :mod:`feedhouse.llm.count_exchange`, and scores its own tokens.
 """
 
 from __future__ import annotations
@@ -20,22 +19,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedhouse.llm import count_exchange
 from feedhouse.llm.documents import or_empty
 from feedhouse.llm.hashing import scramble
-from feedhouse.llm.workers import as_lists, flattened, group_count, offsets_of, prepare_workers
+from feedhouse.llm.workers import group_count, offsets_of, prepare_workers
 from feedhouse.session import stage
 
 TOKENS_PER_BLOCK = 600_000
 NGRAMS_PER_SHARD = 3_000_000
 
 _END_OF_TEXT = np.uint64(1)
-# Messages are most of what is shuffled. A count takes half a byte, unless that is full and so refers to the next
-# in the list of medium counts, which may in turn refer to the next large one.
-_SMALL, _MEDIUM = 15, (1 << 15) - 1
-_COUNTS = "block int, shard int, small array<tinyint>, medium array<smallint>, large array<bigint>"
-# Sorted hashes go as the gaps between them, in parts, of which the highest is nearly always 0 and compresses away.
-_GAP = np.dtype([("low", "<i4"), ("middle", "<i2"), ("high", "<i2")])
-_REQUEST = f"{_COUNTS}, low array<int>, middle array<smallint>, high array<smallint>"
 _SCORES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double, in_target boolean"
 
 
@@ -57,47 +50,6 @@ def _word_counts(batches):
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _pack(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    """Rows of (target, background) counts, cut at ``bounds`` into the lists of one message each."""
-    flat, halves = counts.ravel(), np.minimum(counts, _SMALL).astype(np.int8)
-    medium, large = np.flatnonzero(flat >= _SMALL), np.flatnonzero(flat >= _MEDIUM)
-    return {
-        "small": as_lists(bounds, halves[:, 0] << 4 | halves[:, 1]),
-        "medium": as_lists(np.searchsorted(medium, 2 * bounds), np.minimum(flat[medium], _MEDIUM).astype(np.int16)),
-        "large": as_lists(np.searchsorted(large, 2 * bounds), flat[large]),
-    }
-
-
-def _unpack(messages: pa.Table) -> np.ndarray:
-    small = flattened(messages["small"])
-    counts = (np.stack([small >> 4, small], axis=1) & _SMALL).astype(np.int64)
-    counts[counts == _SMALL] = flattened(messages["medium"])
-    counts[counts == _MEDIUM] = flattened(messages["large"])
-    return counts
-
-
-def _pack_ngrams(ngrams: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
-    gaps = np.diff(ngrams, prepend=np.uint64(0))
-    gaps[bounds[:-1]] = ngrams[bounds[:-1]]
-    return {part: as_lists(bounds, gaps.view(_GAP)[part].copy()) for part in _GAP.names}
-
-
-def _unpack_ngrams(requests: pa.Table, bounds: np.ndarray) -> np.ndarray:
-    gaps = np.rec.fromarrays([flattened(requests[part]) for part in _GAP.names], _GAP).view(np.uint64, np.ndarray)
-    running = np.cumsum(gaps)
-    return running - np.repeat(running[bounds[:-1]] - gaps[bounds[:-1]], np.diff(bounds))
-
-
-def _answer_shard(requests: pa.Table) -> pa.Table:
-    """Sum the counts of a shard's n-grams, and give each block the totals in the order in which it asked."""
-    bounds = offsets_of(pc.list_value_length(requests["small"]).to_numpy())
-    _, places = np.unique(_unpack_ngrams(requests, bounds), return_inverse=True)
-    counts = _unpack(requests)
-    for model in counts.T:
-        model[:] = np.bincount(places, model)[places]
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **_pack(counts, bounds)})
-
-
 class _Block:
     """The tokens of some documents. ``places[n]`` says where in ``ngrams`` the n-gram that ends at each one is."""
 
@@ -139,20 +91,17 @@ class _Models:
     order: int
     smoothing: float
     vocabulary_size: int
-    shards: int
+    first_hop: count_exchange.Hop
 
-    def ask(self, documents: pa.Table, targets: pa.Table) -> pa.Table:
-        """A block's message to each shard that holds one of its n-grams."""
+    def ask(self, number: pa.Scalar, documents: pa.Table, targets: pa.Table) -> pa.Table:
+        """A block's requests for the totals of its n-grams."""
         block = _Block(documents, targets["target_id"], self.order)
-        shards, starts = np.unique((block.ngrams >> 32) * np.uint64(self.shards) >> 32, return_index=True)
-        bounds = np.append(starts, len(block.ngrams))
-        address = {"block": documents["block"].take(np.zeros(len(shards), int)), "shard": shards.astype(np.int32)}
-        return pa.table({**address, **_pack(block.counts(), bounds), **_pack_ngrams(block.ngrams, bounds)})
+        return self.first_hop.requests(number.as_py(), block.ngrams, block.counts())
 
     def score(self, documents: pa.Table, messages: pa.Table) -> pa.Table:
-        """The mean loss of each of a block's documents under both models, from the shards' answers."""
+        """The mean loss of each of a block's documents under both models, from the answers to its requests."""
         block = _Block(documents, messages["target_id"], self.order)
-        totals = _unpack(messages.sort_by("shard"))
+        totals = count_exchange.totals(messages)
         sizes = block.elsewhere(totals, 0)
         # Background counts are scaled to the target's size, so that neither model wins by having read more.
         scale = (sizes[:, :1] + 1) / (sizes + 1)
@@ -189,7 +138,8 @@ def cross_entropy_difference(
     vocabulary_size, tokens = words.agg(F.count_distinct("word"), F.coalesce(F.sum("count"), F.lit(0))).first()
 
     block_count = group_count(spark, tokens, TOKENS_PER_BLOCK)
-    models = _Models(order, smoothing, vocabulary_size, group_count(spark, order * tokens, NGRAMS_PER_SHARD))
+    first_hop, *onward = count_exchange.route(group_count(spark, order * tokens, NGRAMS_PER_SHARD))
+    models = _Models(order, smoothing, vocabulary_size, first_hop)
 
     def block_of(key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(block_count)).cast("int").alias("block")
@@ -198,8 +148,9 @@ def cross_entropy_difference(
     targets = stage(target_ids.select(block_of(target_id), target_id.alias("target_id")).distinct())
     # Both steps read the same shuffle of the texts, which Spark writes once.
     blocks = texts.select(block_of(F.coalesce("doc_id", F.xxhash64("text"))), "*").groupBy("block")
-    requests = blocks.cogroup(targets.groupBy("block")).applyInArrow(lambda own, ids: models.ask(own, ids), _REQUEST)
-    answers = requests.groupBy("shard").applyInArrow(_answer_shard, _COUNTS)
+    with_targets = blocks.cogroup(targets.groupBy("block"))
+    requests = with_targets.applyInArrow(lambda key, block, ids: models.ask(*key, block, ids), count_exchange.REQUEST)
+    answers = count_exchange.answer(requests, onward).withColumnRenamed("sender", "block")
     messages = answers.unionByName(targets, allowMissingColumns=True).groupBy("block")
     scores = blocks.cogroup(messages).applyInArrow(lambda block, received: models.score(block, received), _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -7,7 +7,7 @@ from statistics import mean
 
 import pytest
 
-from feedhouse.llm import queries
+from feedhouse.llm import count_exchange, queries
 from feedhouse.llm.cross_entropy import cross_entropy_difference
 from feedhouse.session import literal_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose
@@ -61,6 +61,14 @@ def test_scores_of_odd_rows(spark, odd_documents, order):
     assert_same_rows(records(result), list(plain_scores(ODD_ROWS, {5, 2}, order, smoothing=3.0)))
 
 
+@pytest.mark.parametrize("fan_out", [2, 3, 8])
+def test_relays_and_very_large_counts_change_no_score(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(count_exchange, "MAX_FAN_OUT", fan_out)
+    rows = [(number, prose(number, 200, vocabulary=50) + " again" * 2000) for number in range(40)]
+    result = cross_entropy_difference(corpus(spark, rows), ids(spark, range(0, 40, 2)))
+    assert_same_rows(records(result), list(plain_scores(rows, range(0, 40, 2))))
+
+
 def test_unlabelled_documents_of_the_target_kind_score_lowest(spark):
     rows = [(number, prose(number, 80, vocabulary=3000 if number % 2 else 100)) for number in range(200)]
     scored = cross_entropy_difference(corpus(spark, rows), ids(spark, range(0, 100, 2))).where("NOT in_target")
