@@ -7,7 +7,7 @@ whether it is aimed at someone. Weights multiply along the cascade.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from enum import IntEnum, auto
 from functools import reduce
 from typing import NamedTuple
@@ -116,14 +116,14 @@ class Grammar:
                     states.append(target)
             self._arcs.append([(numbers[target], written, weight) for target, written, weight in arcs])
 
-    def clause_weights(self, words: Iterable[tuple[Role, float]]) -> list[float]:
-        """The weight of each closed clause that has a match, from the role and the own weight of every word."""
-        state, matched, clauses = 0, 0.0, []
-        for role, own_weight in words:
+    def clauses(self, words: Iterable[tuple[Role, float]]) -> Iterator[tuple[slice, float]]:
+        """The place and the weight of each closed clause with a match, from the role and own weight of every word."""
+        state, start, matched = 0, 0, 0.0
+        for place, (role, own_weight) in enumerate(words):
             state, written, weight = self._arcs[state][role]
             if written == Role.MATCH:
                 matched += own_weight * weight
-            elif matched and written in ENDS:
-                clauses.append(matched * weight)
-                matched = 0.0
-        return clauses
+            elif written in ENDS:
+                if matched:
+                    yield slice(start, place), matched * weight
+                start, matched = place + 1, 0.0

@@ -90,20 +90,29 @@ class ToxicityModel:
         """The chance, from 0 to 1, that a text of any length holds an abusive clause; 0 if it is null or empty."""
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            weights = (sum(self.clause_weights(value)) for value in texts.to_pylist())
+            weights = (sum(weight for _, weight in self._clauses(value)) for value in texts.to_pylist())
             return pa.array([1 - math.exp(-weight) for weight in weights], pa.float64())
 
         return in_batches(score_batch, "double", or_empty(text))
 
-    def clause_weights(self, text: str) -> list[float]:
-        """The weight of each clause of a text in which the grammar finds an insult or a threat."""
+    def matches(self, text: Column | str = "text") -> Column:
+        """What a score rests on: the words of each ``clause`` with an insult or a threat, and its ``weight``."""
+        entry = pa.struct({"clause": pa.string(), "weight": pa.float64()})
+
+        def match_batch(texts: pa.Array) -> pa.Array:
+            return pa.array(map(self._clauses, texts.to_pylist()), pa.list_(entry))
+
+        return in_batches(match_batch, "array<struct<clause string, weight double>>", or_empty(text))
+
+    def _clauses(self, text: str) -> list[tuple[str, float]]:
         tokens = _tokens(text)
         words = set(tokens)
         found = {word: self._stems[stem] for word, stem in self._stemmed.findall("\n".join(["", *words]))}
         found |= {word: self._lexicon[word] for word in self._lexicon.keys() & words}
         if not any(role in (Role.INSULT, Role.VIOLENCE) for role, _ in found.values()):
             return []
-        return _grammar().clause_weights(found.get(token, _PLAIN) for token in tokens)
+        clauses = _grammar().clauses(found.get(token, _PLAIN) for token in tokens)
+        return [(" ".join(tokens[place]), weight) for place, weight in clauses]
 
     @cached_property
     def _lexicon(self) -> dict[str, tuple[Role, float]]:

@@ -44,8 +44,10 @@ def test_clauses_are_scored_and_not_words(spark):
     assert scores[-2:] == [0, 0] and max(scores) <= 1
 
 
-def test_weights_multiply_within_a_clause_and_start_afresh_in_the_next():
-    plain, aimed, negated, both = ToxicityModel().clause_weights("idiot. you idiot! no idiot\nsaid you are no idiot")
+def test_weights_multiply_within_a_clause_and_start_afresh_in_the_next(spark):
+    (found,) = values(spark, ["Idiot. Fine. You idiot! No idiot\nsaid you are no idiot"], ToxicityModel().matches())
+    clauses, (plain, aimed, negated, both) = zip(*found)
+    assert clauses == ("idiot", "you idiot", "no idiot", "said you are no idiot")
     assert [aimed, negated, both] == pytest.approx([plain * 2, plain * 0.1, plain * 2 * 0.1 * 0.2])
 
 
