@@ -117,7 +117,7 @@ class _Models:
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target_ids: DataFrame, order: int = 2, smoothing: float = 100.0
+    documents: DataFrame, target_ids: DataFrame, order: int = 2, smoothing: float = 1000.0
 ) -> DataFrame:
     """Score every row by how much it is like the documents whose ``doc_id`` is in ``target_ids``.
 
@@ -127,7 +127,8 @@ def cross_entropy_difference(
 
     A row is left out of both models while it is scored, so the target's own documents have no head start.
     Repeated rows are counted and scored each. A null or empty text is just an end mark, a null id is never in
-    the target, and without any target all words are equally likely under the target model.
+    the target, and without any target all words are equally likely under the target model. Blocks are dealt by
+    id, so copies of a text are spread like any other rows.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")

@@ -20,7 +20,7 @@ def ids(spark, numbers):
     return literal_rows(spark, [(number,) for number in numbers], "doc_id bigint")
 
 
-def plain_scores(rows, target_ids, order=2, smoothing=100.0):
+def plain_scores(rows, target_ids, order=2, smoothing=1000.0):
     texts = [[*(word.decode() for word in (row[1] or "").lower().encode().split()), END] for row in rows]
     vocabulary = len(set().union(*texts))
 
