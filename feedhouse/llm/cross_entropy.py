@@ -136,7 +136,8 @@ def cross_entropy_difference(
     prepare_workers(spark)
     texts = documents.select(F.col("doc_id").cast("bigint"), or_empty().alias("text"))
     words = texts.select("text").mapInArrow(_word_counts, "word bigint, count bigint")
-    vocabulary_size, tokens = words.agg(F.count_distinct("word"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    sizes = words.agg(F.count_distinct("word"), F.zeroifnull(F.sum("count")))
+    vocabulary_size, tokens = stage(sizes.toDF("words", "tokens")).first()
 
     block_count = group_count(spark, tokens, TOKENS_PER_BLOCK)
     first_hop, *onward = count_exchange.route(group_count(spark, order * tokens, NGRAMS_PER_SHARD))
