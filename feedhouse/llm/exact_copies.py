@@ -127,7 +127,8 @@ def _with_content(holder: Batch | Snapshot, digests: DataFrame) -> DataFrame:
     """The buckets with these digests, each with the normalised ``content`` of its first document."""
     buckets = stage(holder.buckets.join(digests, "digest", "left_semi").select("*", "first.identity"))
     # While positives are few, Spark takes them to the texts, and no other text is shuffled.
-    found = holder.documents.select("doc_id", "text", identity()).join(buckets.select("identity"), "identity", "semi")
+    wanted = stage(buckets.select("identity"))
+    found = holder.documents.select("doc_id", "text", identity()).join(wanted, "identity", "left_semi")
     fetched = fetch_rows(found.drop("identity"), buckets)
     return fetched.select(*holder.buckets.columns, normalised("row.text").alias("content"))
 
