@@ -17,13 +17,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from feedhouse.functions.columns import column, quote
 from feedhouse.model import Field, TableDef
 from feedhouse.operators.merge import repeated_keys
 from feedhouse.operators.ranking import number_rows
 from feedhouse.session import checkpoint, stage
+from feedhouse.warehouse.tables import NOW
 
 BATCH_SIZE = 5_000
 CONNECTIONS = 8
@@ -31,12 +32,22 @@ UPLOAD_ATTEMPTS = 3
 
 # A :name in a statement, and the quotes, comments and casts in which there is none.
 _PARAMETER = re.compile(r"""'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:(\w+)""", re.DOTALL)
+# Starts the name of a constraint that marks a table whose texts were declared with room for any code points.
+_WIDENED = "widened "
 
 
 def _quoted(*names: str) -> str:
     return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
 
 
+def _plain_default(declared: str) -> str | None:
+    """A column's default in Spark's SQL, if it is the current time or a simple constant."""
+    if declared.lower() in ("current_timestamp", "now()"):
+        return NOW
+    constant = re.fullmatch(r"('[^'\\]*'|-?[\d.]+|true|false)(?:::[\w ]+)?", declared, re.IGNORECASE)
+    return constant[1] if constant else None
+
+
 def _answers(results: Any, *names: str) -> list[tuple]:
     """Some columns of a JDBC result set that describes the database's catalog."""
     with closing(results):
@@ -101,32 +112,43 @@ class Database:
         return self.query(f"SELECT COUNT(*) AS counted FROM {label}").first()[0]
 
     def definition(self, label: str) -> TableDef:
-        """A table's columns, types, limits and whole-number primary key, as the database declares them."""
+        """A table's columns, types, limits, plain defaults and whole-number key, as the database declares them."""
         if not (declared := self._columns(label)):
             raise ValueError(f"the database has no table {label}")
         schema = self.spark.read.jdbc(self.url, label, properties=self.properties).schema
-        fields = tuple(Field(name, schema[name].dataType, limit, required) for name, limit, required in declared)
+        units = self._units if self._is_derby and self._was_widened(label) else 1
+
+        def as_field(name: str, type_name: str, size: int, nullable: str, default: str | None) -> Field:
+            limit = size // units if "char" in type_name.lower() else None
+            return Field(name, schema[name].dataType, limit, nullable == "NO", _plain_default(default or ""))
+
         with self._connect() as connection:
             found = connection.getMetaData().getPrimaryKeys(None, *self._as_stored(connection, label))
             key = [name for (name,) in _answers(found, "COLUMN_NAME")]
-        is_serial = len(key) == 1 and schema[key[0]].dataType.typeName() in ("integer", "long")
+        is_serial = len(key) == 1 and isinstance(schema[key[0]].dataType, IntegralType)
+        fields = tuple(as_field(*details) for *details, generated in declared if generated != "YES")
         return TableDef(*label.split("."), fields, key[0] if is_serial else None)
 
     def create(self, table: TableDef) -> None:
-        """Create a table with its limits and keys, unless it exists."""
+        """Create a table with its limits, defaults and keys, unless it exists."""
         if self.exists(table.label):
             return
-        self._create_bare(table.label, table.fields)
-        alter, statements = f"ALTER TABLE {table.label} ADD", []
+        changes = [
+            f"ALTER COLUMN {_quoted(field.name)} SET DEFAULT {field.default.removesuffix('()')}"
+            for field in table.fields
+            if field.default
+        ]
+        lengths = {f"{name}__length": f"LENGTH({_quoted(name)})" for name in self._padded(table, table.natural_key)}
+        changes += [f"ADD {_quoted(name)} GENERATED ALWAYS AS ({value})" for name, value in lengths.items()]
+        if self._is_derby:
+            changes.append(f"ADD CONSTRAINT {_quoted(_WIDENED + table.label.lower())} CHECK (1 = 1)")
         if table.primary_key:
-            statements.append(f"{alter} PRIMARY KEY ({_quoted(table.primary_key)})")
+            changes.append(f"ADD PRIMARY KEY ({_quoted(table.primary_key)})")
         if table.natural_key:
-            lengths = {f"{name}__length": name for name in self._padded(table, table.natural_key)}
-            for length, name in lengths.items():
-                statements.append(f"{alter} {_quoted(length)} GENERATED ALWAYS AS (LENGTH({_quoted(name)}))")
-            statements.append(f"{alter} UNIQUE ({_quoted(*table.natural_key, *lengths)})")
-        if statements:
-            self.execute(*statements)
+            changes.append(f"ADD UNIQUE ({_quoted(*table.natural_key, *lengths)})")
+        self._create_bare(table.label, table.fields)
+        if changes:
+            self.execute(*(f"ALTER TABLE {table.label} {change}" for change in changes))
 
     def truncate(self, label: str) -> None:
         """Leave a table without rows."""
@@ -169,25 +191,34 @@ class Database:
         if repeated := repeated_keys(rows, keys).first():
             raise ValueError(f"keys repeat, such as {repeated.asDict()}")
 
-        def assignment(name: str) -> str:
+        def new_value(name: str) -> str:
             value = f"offered.{_quoted(name)}"
-            if name in kept_if:
-                value = f"CASE WHEN offered.{_quoted(kept_if[name])} THEN stored.{_quoted(name)} ELSE {value} END"
-            return f"{_quoted(name)} = {value}"
+            if name not in kept_if:
+                return value
+            return f"CASE WHEN offered.{_quoted(kept_if[name])} THEN stored.{_quoted(name)} ELSE {value} END"
 
         same_key = [f"stored.{key} = offered.{key}" for key in map(_quoted, keys)]
         same_key += [f"LENGTH(stored.{key}) = LENGTH(offered.{key})" for key in map(_quoted, self._padded(table, keys))]
-        matches, assignments = " AND ".join(same_key), ", ".join(map(assignment, update_columns))
+        matches, updates = " AND ".join(same_key), {_quoted(name): new_value(name) for name in update_columns}
         names = _quoted(*(name for name in rows.columns if name not in kept_if.values()))
         with self._uploaded(table, rows, keys) as (work, count):
-            merge = f"MERGE INTO {table.label} stored USING {work} offered ON {matches}"
             self.execute(
-                *([f"{merge} WHEN MATCHED THEN UPDATE SET {assignments}"] if assignments else []),
+                f"CREATE INDEX {work.partition('.')[2]}_key ON {work} ({_quoted(*keys)})",
+                *([self._update(table.label, work, matches, updates)] if updates else []),
                 f"INSERT INTO {table.label} ({names}) SELECT {names} FROM {work} offered "
                 f"WHERE NOT EXISTS (SELECT 1 FROM {table.label} stored WHERE {matches})",
             )
         return count
 
+    def _update(self, label: str, work: str, matches: str, updates: Mapping[str, str]) -> str:
+        if not self._is_derby:
+            changes = ", ".join(f"{name} = {value}" for name, value in updates.items())
+            return f"MERGE INTO {label} stored USING {work} offered ON {matches} WHEN MATCHED THEN UPDATE SET {changes}"
+        # Derby's MERGE breaks on a table with a generated column or a default of the current time.
+        partner = f"FROM {work} offered WHERE {matches}"
+        changes = ", ".join(f"{name} = (SELECT {value} {partner})" for name, value in updates.items())
+        return f"UPDATE {label} stored SET {changes} WHERE EXISTS (SELECT 1 {partner})"
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -210,17 +241,16 @@ class Database:
         """A label's schema and name in the case that the database gives to names without quotes."""
         return (label.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else label.lower()).split(".")
 
-    def _columns(self, label: str) -> list[tuple[str, int | None, bool]]:
-        """Each column that can be written: its name, how many code points surely fit, and whether it is required."""
-        details = ("TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "IS_NULLABLE")
+    def _columns(self, label: str) -> list[tuple]:
+        details = ("COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "IS_NULLABLE", "COLUMN_DEF", "IS_GENERATEDCOLUMN")
         with self._connect() as connection:
             stored = self._as_stored(connection, label)
-            found = _answers(connection.getMetaData().getColumns(None, *stored, "%"), *details, "IS_GENERATEDCOLUMN")
-        return [
-            (name, size // self._units if "char" in type_name.lower() else None, nullable == "NO")
-            for *table, name, type_name, size, nullable, generated in found
-            if table == stored and generated != "YES"
-        ]
+            similar = connection.getMetaData().getColumns(None, *stored, "%")
+            return [row[2:] for row in _answers(similar, "TABLE_SCHEM", "TABLE_NAME", *details) if [*row[:2]] == stored]
+
+    def _was_widened(self, label: str) -> bool:
+        names = self.query("SELECT constraintname FROM sys.sysconstraints").toDF("name")
+        return not names.where(F.col("name") == _WIDENED + label.lower()).isEmpty()
 
     def _padded(self, table: TableDef, keys: Sequence[str]) -> list[str]:
         """The key columns whose lengths must be compared too, because the database ignores trailing spaces."""

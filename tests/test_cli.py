@@ -5,8 +5,11 @@ import uuid
 import pytest
 
 from feedhouse import cli
+from feedhouse.queries.ingestion import PRICE_WATCH
+from feedhouse.sources.jdbc import Database
+from feedhouse.warehouse.store import Warehouse
 from feedhouse.warehouse.tables import RAW_PAGES
-from tests.support import page, table_of
+from tests.support import page, table_of, tuples
 
 
 @pytest.fixture
@@ -40,6 +43,25 @@ def test_from_landed_pages_to_a_report(spark, tmp_path, command):
     assert len(list((tmp_path / "report").iterdir())) == 12
 
 
+@pytest.mark.parametrize("holder", ["warehouse", "database"])
+def test_a_new_process_loads_a_users_own_table_by_its_name(spark, tmp_path, command, monkeypatch, holder):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), f"owner_{uuid.uuid4().hex}_")
+    pages = [page(1, "/coins/markets", [{"id": "acoin", "current_price": 2.5}], "2026-01-01")]
+    warehouse.table(RAW_PAGES).append(table_of(spark, RAW_PAGES, pages).drop("id"))
+    load = ("ingest", "coin_markets", "--set", f"target={PRICE_WATCH.label}")
+    if holder == "warehouse":
+        warehouse.table(PRICE_WATCH)
+        command(*load)
+        assert "|acoin  |usd     |2.5" in command("sql", "SELECT * FROM $staging.price_watch")
+    else:
+        spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+        database = Database(spark, f"jdbc:derby:memory:{tmp_path};create=true")
+        database.create(PRICE_WATCH)
+        monkeypatch.setenv("SHOP_DB_URL", database.url)
+        command(*load, "--jdbc-url-variable", "SHOP_DB_URL")
+        assert tuples(database.read(PRICE_WATCH), "coin_id", "currency", "current_price") == [("acoin", "usd", 2.5)]
+
+
 @pytest.mark.parametrize("setting", ["nonsense", "colour=red", "target=nowhere", "pagination_type=keyset"])
 def test_a_wrong_parameter_is_a_usage_error(command, setting):
     with pytest.raises(SystemExit):

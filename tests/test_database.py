@@ -9,7 +9,7 @@ from feedhouse.model import Field, TableDef
 from feedhouse.plans.feeds import Feed
 from feedhouse.plans.ingest import ingest
 from feedhouse.sources.jdbc import Database
-from feedhouse.warehouse.tables import ID, INT, MODEL_TIMES, TEXT
+from feedhouse.warehouse.tables import ID, INT, MODEL_TIMES, NOW, TEXT, TIMESTAMP
 from tests.support import PAGE_SCHEMA, page, tuples
 
 ITEMS = TableDef(
@@ -39,7 +39,9 @@ def test_a_table_is_read_back_in_parallel(database):
     assert tuples(stored) == STOCK
 
 
-def test_an_upsert_on_a_natural_key(database, items):
+@pytest.mark.parametrize("as_derby", [True, False], ids=["update", "standard merge"])
+def test_an_upsert_on_a_natural_key(database, items, monkeypatch, as_derby):
+    monkeypatch.setattr(database, "_is_derby", as_derby)
     assert database.upsert(ITEMS, items((7, "a", None, 9), (8, "c", "cog", 9)), ["code"], ["name"]) == 2
     assert tuples(database.read(ITEMS)) == [(1, "a", None, 1), (8, "c", "cog", 9), (50, "b", None, 2)]
     with pytest.raises(ValueError, match="keys repeat"):
@@ -85,6 +87,12 @@ def test_creating_and_dropping_can_be_repeated(database):
     assert not database.exists(ITEMS.label)
 
 
+def test_a_users_own_table_is_described_as_declared(database):
+    database.execute("CREATE TABLE shop.own (code VARCHAR(7) NOT NULL, seen TIMESTAMP DEFAULT CURRENT_TIMESTAMP)")
+    fields = (Field("CODE", TEXT, 7, required=True), Field("SEEN", TIMESTAMP, default=NOW))
+    assert database.definition("shop.own") == TableDef("shop", "own", fields, primary_key=None)
+
+
 def test_parameters_are_only_ever_values(database):
     statement = """UPDATE shop.items SET "name" = :name WHERE "stock" = :n AND "code" <> ':n' AND "id" > :n -- :none"""
     assert database.execute(statement, parameters={"name": "x' OR '1'='1", "n": 2}) == 1
