@@ -95,9 +95,9 @@ class RestSource(DataSource):
     """``spark.read.format("rest")``, once registered with ``spark.dataSource.register(RestSource)``.
 
     Options: ``base_url``; ``endpoints``, separated by white space; ``pagination_type`` (default 'offset'),
-    ``page_size``, ``results_key`` and ``query`` as in :class:`Scan`; ``headers`` (a JSON object), ``timeout``,
-    ``rate_limit``, ``max_retries`` and ``lanes`` as in :class:`HttpOptions`; and the API key as ``token``, a
-    name whose value Spark keeps out of its logs.
+    ``page_size``, ``results_key``, ``query``, ``cursor_key`` and ``numeric_cursors`` as in :class:`Scan`;
+    ``headers`` (a JSON object), ``timeout``, ``rate_limit``, ``max_retries`` and ``lanes`` as in
+    :class:`HttpOptions`; and the API key as ``token``, a name whose value Spark keeps out of its logs.
     """
 
     defaults = HttpOptions()
@@ -111,7 +111,7 @@ class RestSource(DataSource):
 
     def reader(self, schema: StructType) -> DataSourceReader:
         mode = check_mode(self.options.get("pagination_type", "offset"))
-        paging = self._given(results_key=str, page_size=int, query=str)
+        paging = self._given(results_key=str, page_size=int, query=str, cursor_key=str, numeric_cursors=json.loads)
         given = self._given(headers=json.loads, timeout=float, rate_limit=float, max_retries=int, lanes=int)
         options = replace(self.defaults, api_key=self.options.get("token"), **given)
         lanes = options.lanes if mode in ADDRESSABLE_MODES else 1

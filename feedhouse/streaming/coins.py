@@ -71,13 +71,11 @@ def add_coin_changes(warehouse: Warehouse, listing: DataFrame, batch_id: int) ->
     compared = offered.join(stored.join(offered, "coin_id", "left_semi"), "coin_id", "left")
     is_newer = F.isnull("was._listing_id") | (F.struct(*RECENCY) > F.col("was"))
     versions, found = stage_and_measure(compared.where(is_newer), new=F.count_if(F.isnull("id")))
-    changes = warehouse.table(COIN_CHANGES)
     if found["new"]:
-        greatest = changes.read().agg(F.max("id")).first()[0] or 0
-        unused = max(warehouse.table(DIM_COINS).first_unused_key(), greatest + 1)
+        unused = warehouse.table(DIM_COINS).reserve_keys(found["new"])
         added = number_rows(versions.where("id IS NULL"), ["coin_id"], "id", unused)
         versions = versions.where("id IS NOT NULL").unionByName(added)
-    changes.append(versions)
+    warehouse.table(COIN_CHANGES).append(versions)
 
 
 def maintain_dimension(warehouse: Warehouse, listing: DataFrame, every: str | None = None) -> StreamingQuery:

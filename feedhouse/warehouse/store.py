@@ -24,6 +24,7 @@ from feedhouse.operators.quality import with_defaults
 from feedhouse.operators.ranking import number_rows, unique_number
 from feedhouse.session import prepare, scratch_folder, stage
 from feedhouse.warehouse.folders import DROPPED, MONTH, MONTHS, START, WHOLE, TableFolder
+from feedhouse.warehouse.tables import stored_as
 
 # The catalog's comment on a table names its newest folder, and that on a view what it reads.
 _STORED_IN = "Stored in "
@@ -82,6 +83,12 @@ class Table:
         greatest = self.read().agg(self._greatest_key()).first()[0] if self.folder.was_interrupted() else 0
         return max(self.folder.next_key(), greatest + 1)
 
+    def reserve_keys(self, count: int) -> int:
+        """Set so many keys aside for rows that are stored elsewhere for now, and return the first."""
+        first = self.first_unused_key()
+        self.folder.mark_next_key(first + count)
+        return first
+
     def left_unfinished(self) -> Column | None:
         """Which rows got their generated key from a write that was interrupted; ``None`` if there was none.
 
@@ -280,6 +287,8 @@ class Warehouse:
 
     def table(self, definition: TableDef) -> Table:
         """The table of that definition, created empty if nothing is stored for it."""
+        if stored_as(definition) != definition:
+            raise ValueError(f"{definition.label} is a view; its rows go to {stored_as(definition).label}")
         with self._lock:
             if definition not in self._tables:
                 self.create_layer(definition.layer)

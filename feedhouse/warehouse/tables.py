@@ -337,7 +337,9 @@ UNKNOWN_FIELDS = TableDef(
 )
 
 # New versions of coins that a stream has not yet folded into the dimension's own files.
-COIN_CHANGES = replace(DIM_COINS, name="coin_changes", primary_key=None, natural_key=(), is_log=True)
+COIN_CHANGES = TableDef(
+    "dim", "coin_changes", (replace(ID, parent=DIM_COINS.label), *DIM_COINS.fields[1:]), primary_key=None, is_log=True
+)
 
 ENTITIES = TableDef(
     "staging",
