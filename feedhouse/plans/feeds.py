@@ -166,7 +166,7 @@ GLOBAL_MARKET = Feed(
         "total_volume_usd": ("total_volume", "usd"),
         "bitcoin_dominance_pct": ("market_cap_percentage", "btc"),
         "ethereum_dominance_pct": ("market_cap_percentage", "eth"),
-        "market_cap_change_pct_24h": "market_cap_change_percentage_24h_usd",
+        "market_cap_change_pct_24h": ("market_cap_change_percentage_24h_usd",),
     },
     epoch_columns=("updated_at",),
 )

@@ -103,7 +103,7 @@ def _assess(warehouse: Warehouse, records: DataFrame, feed: Feed) -> DataFrame:
     """The verdict on each run. Every field that the target lacks is listed in a table, and a warning says so."""
     unknown = ~F.col("name").isin(*feed.record_fields.values())
     usage, found = stage_and_measure(
-        runs.field_usage(records), total=F.count_if(unknown), example=F.min(F.when(unknown, F.col("name")))
+        runs.field_usage(records, feed), total=F.count_if(unknown), example=F.min(F.when(unknown, F.col("name")))
     )
     if found["total"]:
         listing = warehouse.table(UNKNOWN_FIELDS)

@@ -6,6 +6,7 @@ They take one aggregate over all records and a join back, so no run is looped ov
 
 from __future__ import annotations
 
+import json
 import re
 from functools import reduce
 
@@ -77,21 +78,30 @@ def one_row_per_record(pages: DataFrame, feed: Feed) -> DataFrame:
     return pages.withColumns(options).withColumnRenamed("id", "page_id").select("*", listed).drop("raw_payload")
 
 
+def _known_names(feed: Feed) -> list[str]:
+    return list(dict.fromkeys(feed.record_fields.values()))
+
+
 def _with_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """Give each ``record`` its final keys, and list its fields: ``paths`` as received, ``names`` and ``texts``."""
-    record = F.col("record")
+    """Give each ``record`` its final keys, and list as ``others`` the fields that are unknown or might collide."""
+    record, entry_type = F.col("record"), "array<struct<path string, name string, text string>>"
     if not (feed.flatten or feed.standardize_names):
-        return records.withColumn("fields", record.try_cast("map<string,string>")).withColumns(
-            {"paths": F.map_keys("fields"), "names": F.map_keys("fields"), "texts": F.map_values("fields")}
+        # Hardly any value can be cast to this type, so none is copied.
+        keys = F.map_keys(record.try_cast("map<string,array<boolean>>"))
+        unknown = F.array_except(keys, _texts(_known_names(feed)))
+        others = let(
+            record.try_cast("map<string,string>"),
+            lambda texts: F.transform("unknown", lambda key: F.struct(key, key, texts[key])).cast(entry_type),
         )
+        return records.withColumn("unknown", unknown).withColumn("others", F.when(F.size("unknown") > 0, others))
     entries = json_values.leaves(record) if feed.flatten else F.map_entries(json_values.members(record))
     paths, trees = F.col("entries.key"), F.col("entries.value")
     names = F.transform(paths, standard_name_of) if feed.standardize_names else paths
     # Names that collide fail their run, so it does not matter which of them stays.
     once = F.filter(F.arrays_zip("names", trees), lambda entry, at: F.array_position("names", entry["names"]) == at + 1)
     named = records.withColumn("entries", entries).withColumns({"paths": paths, "names": names})
-    renamed = F.to_variant_object(F.map_from_entries(once))
-    return named.withColumns({"texts": trees.cast("array<string>"), "record": renamed})
+    others = F.arrays_zip("paths", "names", trees.cast("array<string>")).cast(entry_type)
+    return named.withColumns({"others": others, "record": F.to_variant_object(F.map_from_entries(once))})
 
 
 def _tree_of(target: Field, feed: Feed) -> Column:
@@ -117,7 +127,7 @@ def _with_row(records: DataFrame, feed: Feed) -> DataFrame:
             return from_epoch_seconds(parse_number(text, DoubleType()))
         return parse_text(text, target.data_type)
 
-    schema = StructType([StructField(name, StringType()) for name in dict.fromkeys(feed.record_fields.values())])
+    schema = StructType([StructField(name, StringType()) for name in _known_names(feed)])
     texts = {target: _text_of(target, feed) for target in feed.record_fields}
     if feed.endpoint_column:
         texts[feed.target.field(feed.endpoint_column)] = endpoint_value(feed)
@@ -155,36 +165,48 @@ def _page_problem(feed: Feed) -> Column:
 def read_records(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per record of pages that carry their run's ``job_id``, and one per page without records.
 
-    ``row`` holds the values in the target's types and ``unfit`` names the fields that do not fit. ``paths``,
-    ``names`` and ``marks`` cover every field, known or not. A mark is a hash of the field's value: null if
-    that is missing, and 0 if it is what filling would put there or if another field replaces this one.
+    ``row`` holds the values in the target's types. Of the feed's known fields, ``missing`` and ``unfit`` name
+    some and ``marks`` covers all, in order; ``others`` has the ``path``, ``name`` and ``mark`` of the rest. A mark is
+    a hash of a value: null if that is missing, and 0 if it is what filling would put there or if another field
+    is renamed to replace this one.
     """
-    blanks = ["", "0"] if feed.fill_nulls else []
-    replaced = list(feed.field_names.keys() - feed.record_fields.values())
+    known, blanks = _known_names(feed), ["", "0"] if feed.fill_nulls else []
+    replaced = [column for column, name in feed.field_names.items() if isinstance(name, str) and column not in known]
 
     def mark(name: Column, text: Column) -> Column:
         return F.when(text.isin(blanks) | name.isin(replaced), 0).when(text.isNotNull(), F.xxhash64(name, text))
 
+    def marked(other: Column) -> Column:
+        return other.withField("mark", mark(other["name"], other["text"])).dropFields("text")
+
+    sent = F.array(*(F.col("sent")[name] for name in known))
     unfit = F.array(*(F.when(_is_unfit(target, feed), name) for target, name in feed.record_fields.items()))
-    return _with_row(_with_fields(one_row_per_record(pages, feed), feed), feed).select(
-        "job_id", "extracted_at", "page_id", "pos", "row", "paths", "names",
-        F.zip_with("names", "texts", mark).alias("marks"),
+    read = _with_row(_with_fields(one_row_per_record(pages, feed), feed), feed).select(
+        "job_id", "extracted_at", "page_id", "pos", "row",
+        F.zip_with(_texts(known), sent, mark).alias("marks"),
+        F.transform("others", marked).alias("others"),
         F.array_compact(unfit).alias("unfit"),
         _page_problem(feed).alias("page_problem"),
     )
+    return read.withColumn("missing", F.filter(_texts(known), lambda _, at: F.col("marks")[at].isNull()))
 
 
-def field_usage(records: DataFrame) -> DataFrame:
-    """Per run and field ``name``: in how many records it is ``present``, and any ``collision`` or ``misfit``."""
-    field = F.inline(F.arrays_zip("paths", "names", "marks")).alias("path", "name", "mark")
-    unfit_page = F.when(F.array_contains("unfit", F.col("name")), F.col("page_id"))
-    spellings = (
-        records.select("job_id", "page_id", "unfit", field)
-        .groupBy("job_id", "name", "path")
-        .agg(F.count("mark").alias("present"), F.min(unfit_page).alias("unfit_page"))
+def field_usage(records: DataFrame, feed: Feed) -> DataFrame:
+    """Per run and field ``name``: in how many records it is ``present``, and any ``collision`` or ``misfit``.
+
+    Known fields are counted for all records with the same gaps together.
+    """
+    alike = records.groupBy("job_id", "missing", "unfit").agg(F.count("*").alias("n"), F.min("page_id").alias("page"))
+    name = F.col("name")
+    known = alike.withColumn("name", F.explode(_texts(_known_names(feed)))).select(
+        "job_id", "name",
+        F.when(F.array_contains("missing", name), 0).otherwise(F.col("n")).alias("present"),
+        F.when(F.array_contains("unfit", name), F.col("page")).alias("unfit_page"),
     )
+    is_present = F.col("mark").isNotNull() & ~name.isin(_known_names(feed))
+    others = records.select("job_id", F.inline("others")).withColumn("present", is_present.cast("bigint"))
     first, last = F.min("path"), F.max("path")
-    return spellings.groupBy("job_id", "name").agg(
+    return known.unionByName(others, allowMissingColumns=True).groupBy("job_id", "name").agg(
         F.sum("present").alias("present"),
         F.when(first < last, F.format_string("fields '%s' and '%s' collide", first, last)).alias("collision"),
         F.concat("name", F.lit(" does not fit its column on page "), F.min("unfit_page")).alias("misfit"),
@@ -197,7 +219,7 @@ def assess_runs(records: DataFrame, usage: DataFrame, feed: Feed) -> DataFrame:
     ``dropped`` names the known fields that are too sparse, and ``extras`` the unknown ones that are not.
     There are few of those however ragged the records are, as each must occur in a fixed share of them.
     """
-    known = list(feed.record_fields.values())
+    known = _known_names(feed)
     is_known = F.col("name").isin(known)
     count, present = F.col("records"), F.col("present")
     is_dense = ~exceeds_share(count - present, count, feed.null_threshold)
@@ -230,7 +252,8 @@ def assess_runs(records: DataFrame, usage: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _texts(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")
+    """A constant array, made in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
 
 
 def _filler(target: Field, feed: Feed) -> Column | None:
@@ -250,16 +273,18 @@ def _from_template(template: str, values: dict[str, Column]) -> Column:
 
 def _fingerprint(feed: Feed) -> Column:
     """Tells records with equal rows apart by the fields that their run keeps, as received and in any order."""
-
-    def kept_mark(name: Column, mark: Column) -> Column:
-        is_known = name.isin(*feed.record_fields.values())
-        is_kept = F.when(is_known, ~F.array_contains("dropped", name)).otherwise(F.array_contains("extras", name))
-        return F.when(is_kept, mark)
-
     if feed.duplicates != "same_record":
         return F.lit(0)
-    marks = F.zip_with("names", "marks", kept_mark) if feed.drops_sparse_fields else F.col("marks")
-    return F.aggregate(F.array_compact(marks), F.lit(0).cast("bigint"), lambda so_far, mark: so_far.bitwiseXOR(mark))
+    known = _texts(_known_names(feed))
+
+    def is_extra(other: Column) -> Column:
+        name = other["name"]
+        return F.array_contains("extras", name) if feed.drops_sparse_fields else ~F.array_contains(known, name)
+
+    # Under XOR, the marks of the dropped fields cancel out when they come a second time.
+    dropped = F.transform("dropped", lambda name: F.element_at("marks", F.array_position(known, name).cast("int")))
+    marks = F.concat("marks", dropped, F.coalesce(F.filter("others", is_extra)["mark"], F.array()))
+    return F.aggregate(marks, F.lit(0).cast("bigint"), lambda so_far, mark: so_far.bitwiseXOR(F.zeroifnull(mark)))
 
 
 def clean_records(records: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
