@@ -8,6 +8,7 @@ and started again without losing or doubling a row.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -105,14 +106,17 @@ def _assess(warehouse: Warehouse, records: DataFrame, feed: Feed) -> DataFrame:
     usage, found = stage_and_measure(
         runs.field_usage(records, feed), total=F.count_if(unknown), example=F.min(F.when(unknown, F.col("name")))
     )
-    if found["total"]:
+
+    def report_unknown() -> None:
         listing = warehouse.table(UNKNOWN_FIELDS)
         listing.append(usage.where(unknown).withColumn("job_name", F.lit(feed.name)))
         log.warning(
             "%s takes no value from some fields of %s, such as %r; %s lists all %d, run by run",
             feed.target.label, feed.endpoint, found["example"], listing.name, found["total"],
         )
-    return stage(runs.assess_runs(records, usage, feed))
+
+    steps = [lambda: stage(runs.assess_runs(records, usage, feed)), *([report_unknown] if found["total"] else [])]
+    return concurrently(warehouse.spark, operator.call, steps)[0]
 
 
 def _append(

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import re
-from functools import reduce
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,10 +120,12 @@ def _text_of(target: Field, feed: Feed) -> Column:
 
 
 def _with_row(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add structs with a member per column: the ``text`` that came for it, and the converted ``row``."""
+    """Add structs with a member per column: the ``text`` that came for it, and the converted ``row``.
 
-    def value(target: Field) -> Column:
-        text = F.col("text")[target.name]
+    Columns of one type go through one conversion together, which keeps the plan and its generated code small.
+    """
+
+    def convert(target: Field, text: Column) -> Column:
         if target.name in feed.epoch_columns:
             return from_epoch_seconds(parse_number(text, DoubleType()))
         return parse_text(text, target.data_type)
@@ -131,10 +134,18 @@ def _with_row(records: DataFrame, feed: Feed) -> DataFrame:
     texts = {target: _text_of(target, feed) for target in feed.record_fields}
     if feed.endpoint_column:
         texts[feed.target.field(feed.endpoint_column)] = endpoint_value(feed)
+    alike, converted, values = defaultdict(list), {}, {}
+    for target in texts:
+        alike[target.data_type, target.name in feed.epoch_columns].append(target)
+    for number, targets in enumerate(alike.values()):
+        together = F.array(*(F.col("text")[target.name] for target in targets))
+        converted[f"converted_{number}"] = F.transform(together, partial(convert, targets[0]))
+        values |= {target: F.col(f"converted_{number}")[at].alias(target.name) for at, target in enumerate(targets)}
     return (
         records.withColumn("sent", F.col("record").try_cast(schema))
         .withColumn("text", F.struct(*(text.alias(target.name) for target, text in texts.items())))
-        .withColumn("row", F.struct(*(value(target).alias(target.name) for target in texts), *feed.page_columns))
+        .withColumns(converted)
+        .withColumn("row", F.struct(*map(values.get, texts), *feed.page_columns))
     )
 
 
