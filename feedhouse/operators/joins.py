@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from feedhouse.functions.columns import column
 from feedhouse.operators.sizing import fits_broadcast
 
-# A key with this share of the rows is split, so at most 100 keys are. Adaptive execution evens out the rest.
+# A key with this share of the rows is split. Adaptive execution evens out the rest.
 HOT_SHARE = 0.01
+# A sketch of this size overstates a share by a third of HOT_SHARE at most, so every hot key is among those reported.
+TRACKED_KEYS, REPORTED_KEYS = 750, 200
 # Pieces are hashed to partitions, so there must be more pieces than partitions for each to get its share.
 PIECES_PER_PARTITION = 4
 MIN_PIECES = 256
@@ -31,18 +33,26 @@ def _is_hashable(data_type: DataType) -> bool:
     return not isinstance(data_type, (ArrayType, MapType, VariantType))
 
 
+def _hot_values(rows: DataFrame, key: Column) -> list[int]:
+    """The keys with about ``HOT_SHARE`` of the rows or more, from one pass with a sketch of fixed size."""
+    sketch = F.expr(f"approx_top_k(key, {REPORTED_KEYS}, {TRACKED_KEYS})")
+    frequent, total = rows.select(key.alias("key")).agg(sketch, F.count("*")).first()
+    return [value for value, count in frequent if count >= HOT_SHARE * total]
+
+
 def split_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare both sides of a join; returns them with the columns to join on.
 
-    Nothing changes if either side is small. Otherwise the frequent keys of ``rows`` are found in one pass
-    over the key columns. Their rows are salted over all shuffle partitions, and only their partners in
+    Nothing changes if either side is small or no key of ``rows`` is hot, so a side that is partitioned by the keys
+    already stays where it is. The rows of hot keys are salted over all shuffle partitions, and only their partners in
     ``table`` are copied to each. The salt is a hash of the row, so a retried task sends it to the same place.
     """
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows, table, list(keys)
-    pieces = salt_pieces(rows.sparkSession)
     key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    if not (hot := _hot_values(rows, key_hash)):
+        return rows, table, list(keys)
+    is_hot, pieces = key_hash.isin(hot), salt_pieces(rows.sparkSession)
     content = [column(field.name) for field in rows.schema if _is_hashable(field.dataType)]
     salt = F.when(is_hot, F.pmod(F.hash(key_hash, *content), F.lit(pieces))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 PAGE_SCHEMA = "id bigint, endpoint string, raw_payload string, extracted_at timestamp"
 
@@ -98,6 +100,12 @@ def assert_same_rows(actual, expected, json_columns=()):
         assert all(_same(mine[name], theirs[name]) for name in names), f"{mine} != {theirs}"
 
 
+def largest_task_share(frame):
+    """The share of a DataFrame's rows that its busiest task makes."""
+    sizes = Counter(frame.select(F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def plan_of(frame):
     """The physical plan that a DataFrame starts out with."""
     return frame._jdf.queryExecution().executedPlan().toString()

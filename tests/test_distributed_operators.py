@@ -12,7 +12,7 @@ from feedhouse.operators.chains import follow_chains
 from feedhouse.operators.joins import absent_from, lookup
 from feedhouse.operators.ranking import first_per_key, number_rows, rank_rows, top, weight_before
 from feedhouse.session import stage
-from tests.support import plan_of, tuples
+from tests.support import largest_task_share, plan_of, tuples
 
 
 @pytest.fixture
@@ -30,6 +30,20 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, skewed, as_if_large):
     assert max(Counter(task for *_, task in found).values()) < 1.2 * 9000 / 8
 
 
+def test_without_a_hot_key_a_grouped_side_is_not_shuffled_again(spark, as_if_large):
+    rows, stored = stage(spark.range(9000)), stage(spark.range(5, 9000))
+    absent = absent_from(rows, stored, ["id"])
+    assert plan_of(absent).count("Exchange") == 2 and "salt" not in plan_of(absent)
+    assert tuples(absent) == [(number,) for number in range(5)]
+    assert absent_from(rows.where("id < 0"), stored, ["id"]).isEmpty()
+
+
+def test_a_key_that_is_only_just_hot_is_found_among_many(spark, as_if_large):
+    rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 100 == 0, 0).otherwise(F.col("id")))
+    joined = lookup(rows, spark.range(1).toDF("key"), ["key"])
+    assert largest_task_share(joined) < 0.25
+
+
 def test_a_small_table_is_broadcast_without_salt(spark, skewed):
     plan = plan_of(lookup(skewed, spark.range(5).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "salt" not in plan
