@@ -104,8 +104,13 @@ def merge(
     the table is partitioned by a key column, only the months that the source touches are rewritten.
     """
     source, size = stage_and_measure(source, rows=F.count("*"))
-    if size["rows"] == 0:
-        return
+    if size["rows"]:
+        _merge_staged(table, source, keys, updates, only_if)
+
+
+def _merge_staged(
+    table: Table, source: DataFrame, keys: Sequence[str], updates: Mapping[str, Column], only_if: Column | None = None
+) -> None:
     months = _months(_days_of(source, table)) if table.definition.monthly_by in keys else None
     stored = table.read(months)
     added = table.complete(absent_from(source, stored, keys))
@@ -123,19 +128,22 @@ def upsert(
     """Insert new keys and overwrite columns of stored ones, by nulls too. Returns the rows submitted.
 
     Args:
-        keys: The conflict columns. A key with a null part matches nothing and is always inserted.
+        keys: The conflict columns, compared in the table's types. A key with a null part is always inserted.
         update_columns: What a match overwrites; by default every other column that the rows bring.
         winner_by: Of several rows with one key, the first in this order wins. Without it they are refused.
     """
-    submitted = rows.count()
-    if winner_by:
-        rows = one_per_key(rows, keys, winner_by)
-    elif repeated := repeated_keys(rows, keys).first():
+    brought = [field for field in table.definition.fields if field.name in rows.columns]
+    keyed = rows.withColumns({key: column(key).cast(table.definition.field(key).data_type) for key in keys})
+    winners = one_per_key(keyed, keys, winner_by) if winner_by else keyed
+    source, size = stage_and_measure(with_defaults(winners, brought), rows=F.count("*"))
+    if not winner_by and (repeated := repeated_keys(source, keys).first()):
         raise ConstraintError(f"keys repeat, such as {repeated.asDict()}, and no order says which row wins")
-    source = with_defaults(rows, [field for field in table.definition.fields if field.name in rows.columns])
+    # Losers are dropped before a shuffle, where a task that is run again would be observed twice.
+    submitted = rows.count() if winner_by else size["rows"]
     if update_columns is None:
         update_columns = [name for name in source.columns if name not in keys]
-    merge(table, source, keys, overwrite(update_columns))
+    if submitted:
+        _merge_staged(table, source, keys, overwrite(update_columns))
     log.info("%d rows were submitted to %s", submitted, table.name)
     return submitted
 

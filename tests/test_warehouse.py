@@ -128,6 +128,21 @@ def test_repeated_keys_need_an_order_and_null_keys_never_match(stocked, items):
     assert tuples(stocked.read(), "id", "name") == [(1, "second"), (2, "bolt"), (3, "loose"), (4, "loose")]
 
 
+def test_keys_that_are_equal_only_in_the_stored_type_are_one_key(spark, stocked):
+    offered = spark.createDataFrame([("7", "plain"), ("07", "padded")], "id string, name string")
+    with pytest.raises(ConstraintError, match="'id': 7"):
+        upsert(stocked, offered)
+    assert upsert(stocked, offered, winner_by=["name"]) == 2
+    assert tuples(stocked.read(), "id", "name") == [(1, "axle"), (2, "bolt"), (7, "padded")]
+
+
+def test_an_upsert_computes_its_rows_once(spark, stocked):
+    calls = spark.sparkContext.accumulator(0)
+    name = F.udf(lambda number: calls.add(1) or f"item {number}").asNondeterministic()
+    assert upsert(stocked, spark.range(1, 4).select("id", name("id").alias("name")).where("name != ''")) == 3
+    assert calls.value == 3
+
+
 def test_an_empty_upsert_writes_nothing(stocked, items):
     assert upsert(stocked, items(), ["code"]) == 0
     assert stocked.superseded_folders() == []
