@@ -156,6 +156,9 @@ class Table:
         """Enter the table in the catalog unless it is there, and catch up with whatever is stored."""
         definition = self.definition
         self.folder.create()
+        location = self.folder.current()[0]
+        # A partitioned table is not up to date until its partitions are entered too.
+        entered = f"{self.folder.path}/" if definition.monthly_by else location
         properties = {
             "feedhouse.unique_keys": "; ".join(", ".join(key) for key in definition.unique_keys),
             "feedhouse.parents": ", ".join(definition.parents),
@@ -164,7 +167,7 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(map(_column_clause, definition.fields))}) "
             f"USING parquet {f'PARTITIONED BY ({MONTH} int)' if definition.monthly_by else ''} "
             f"OPTIONS (recursiveFileLookup {definition.is_log}) "
-            f"LOCATION {_literal(self.folder.current()[0])} COMMENT {_literal(f'{_STORED_IN}{self.folder.path}/')} "
+            f"LOCATION {_literal(location)} COMMENT {_literal(_STORED_IN + entered)} "
             + _properties_clause(properties)
         )
         self._in_catalog = _comment_on(self.spark, self.name, _STORED_IN)
