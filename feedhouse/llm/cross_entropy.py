@@ -16,13 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm import count_exchange
 from feedhouse.llm.documents import or_empty
 from feedhouse.llm.hashing import scramble
 from feedhouse.llm.workers import group_count, offsets_of, prepare_workers
+from feedhouse.operators.joins import lookup
 from feedhouse.session import stage
 
 TOKENS_PER_BLOCK = 600_000
@@ -53,8 +54,8 @@ def _word_counts(batches):
 class _Block:
     """The tokens of some documents. ``places[n]`` says where in ``ngrams`` the n-gram that ends at each one is."""
 
-    def __init__(self, documents: pa.Table, target_ids: pa.ChunkedArray, order: int) -> None:
-        self.in_target = pc.is_in(documents["doc_id"], target_ids.combine_chunks(), skip_nulls=True).to_numpy()
+    def __init__(self, documents: pa.Table, target_keys: pa.ChunkedArray, order: int) -> None:
+        self.in_target = pc.is_in(documents["key"], target_keys.combine_chunks()).to_numpy()
         words, self.owners = _tokens(documents["text"].combine_chunks())
         self.lengths = np.bincount(self.owners)
         self.starts = offsets_of(self.lengths)[:-1]
@@ -95,12 +96,12 @@ class _Models:
 
     def ask(self, number: pa.Scalar, documents: pa.Table, targets: pa.Table) -> pa.Table:
         """A block's requests for the totals of its n-grams."""
-        block = _Block(documents, targets["target_id"], self.order)
+        block = _Block(documents, targets["key"], self.order)
         return self.first_hop.requests(number.as_py(), block.ngrams, block.counts())
 
     def score(self, documents: pa.Table, messages: pa.Table) -> pa.Table:
         """The mean loss of each of a block's documents under both models, from the answers to its requests."""
-        block = _Block(documents, messages["target_id"], self.order)
+        block = _Block(documents, messages["key"], self.order)
         totals = count_exchange.totals(messages)
         sizes = block.elsewhere(totals, 0)
         # Background counts are scaled to the target's size, so that neither model wins by having read more.
@@ -116,6 +117,16 @@ class _Models:
         return pa.table({"doc_id": documents["doc_id"], **losses, "in_target": block.in_target})
 
 
+def _with_row_keys(texts: DataFrame) -> DataFrame:
+    """Add a ``key`` that no two rows share, and that a retried task gives again.
+
+    That is the id, unless ids are null or repeat. Then the rows are numbered and kept in shared storage.
+    """
+    if texts.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return texts.withColumn("key", F.col("doc_id"))
+    return stage(texts.withColumn("key", F.monotonically_increasing_id()))
+
+
 def cross_entropy_difference(
     documents: DataFrame, target_ids: DataFrame, order: int = 2, smoothing: float = 1000.0
 ) -> DataFrame:
@@ -128,13 +139,14 @@ def cross_entropy_difference(
     A row is left out of both models while it is scored, so the target's own documents have no head start.
     Repeated rows are counted and scored each. A null or empty text is just an end mark, a null id is never in
     the target, and without any target all words are equally likely under the target model. Blocks are dealt by
-    id, so copies of a text are spread like any other rows.
+    row, so neither a much-copied text nor a much-repeated id overfills one.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")
     spark = documents.sparkSession
     prepare_workers(spark)
-    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty().alias("text"))
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = _with_row_keys(documents.select(doc_id, or_empty().alias("text")))
     words = texts.select("text").mapInArrow(_word_counts, "word bigint, count bigint")
     sizes = words.agg(F.count_distinct("word"), F.zeroifnull(F.sum("count")))
     vocabulary_size, tokens = stage(sizes.toDF("words", "tokens")).first()
@@ -143,13 +155,11 @@ def cross_entropy_difference(
     first_hop, *onward = count_exchange.route(group_count(spark, order * tokens, NGRAMS_PER_SHARD))
     models = _Models(order, smoothing, vocabulary_size, first_hop)
 
-    def block_of(key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(block_count)).cast("int").alias("block")
-
-    target_id = F.col("doc_id").cast("bigint")
-    targets = stage(target_ids.select(block_of(target_id), target_id.alias("target_id")).distinct())
+    own_block = F.pmod(F.xxhash64("key"), F.lit(block_count)).cast("int").alias("block")
+    chosen = lookup(texts.select("doc_id", "key"), target_ids.select(doc_id).distinct(), ["doc_id"], "left_semi")
+    targets = stage(chosen.select(own_block, "key"))
     # Both steps read the same shuffle of the texts, which Spark writes once.
-    blocks = texts.select(block_of(F.coalesce("doc_id", F.xxhash64("text"))), "*").groupBy("block")
+    blocks = texts.select(own_block, "*").groupBy("block")
     with_targets = blocks.cogroup(targets.groupBy("block"))
     requests = with_targets.applyInArrow(lambda key, block, ids: models.ask(*key, block, ids), count_exchange.REQUEST)
     answers = count_exchange.answer(requests, onward).withColumnRenamed("sender", "block")

@@ -11,7 +11,7 @@ from feedhouse.llm import count_exchange, queries
 from feedhouse.llm.cross_entropy import cross_entropy_difference
 from feedhouse.session import literal_rows
 from tests.llm.corpora import ODD_ROWS, corpus, prose
-from tests.support import assert_same_rows, input_rows, plan_of, records, tuples
+from tests.support import assert_same_rows, input_rows, largest_task_share, plan_of, records, tuples
 
 END = "\n"
 
@@ -69,6 +69,14 @@ def test_relays_and_very_large_counts_change_no_score(spark, monkeypatch, fan_ou
     assert_same_rows(records(result), list(plain_scores(rows, range(0, 40, 2))))
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_much_repeated_row_is_spread_over_the_blocks(spark, as_if_large, hot_id):
+    rows = [(number, prose(number, 20, vocabulary=50)) for number in range(200)] + [(hot_id, prose("hot", 20))] * 400
+    result = cross_entropy_difference(corpus(spark, rows), ids(spark, range(50)))
+    assert largest_task_share(result) < 0.45
+    assert_same_rows(records(result), list(plain_scores(rows, range(50))))
+
+
 def test_unlabelled_documents_of_the_target_kind_score_lowest(spark):
     rows = [(number, prose(number, 80, vocabulary=3000 if number % 2 else 100)) for number in range(200)]
     scored = cross_entropy_difference(corpus(spark, rows), ids(spark, range(0, 100, 2))).where("NOT in_target")
