@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.columns import column
+from feedhouse.operators.joins import lookup
 from feedhouse.operators.ranking import first_per_key
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -27,14 +28,16 @@ def identity(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty()).alias("text_hash"), *more).alias("identity")
 
 
-def fetch_rows(documents: DataFrame, picks: DataFrame) -> DataFrame:
+def fetch_rows(documents: DataFrame, picks: DataFrame, may_repeat: bool = False) -> DataFrame:
     """Give each of the ``picks`` the whole ``row`` of the document with its ``identity``, as a struct.
 
     Rows that share an identity are reduced to one, always the same, before they are shuffled for the join.
+    Where picks ``may_repeat`` without bound, those of a much-picked document are spread over all tasks.
     """
     # With another type, even in nullability alone, the join could not use the partitions of the step before it.
     wanted = picks.schema["identity"].dataType
     key = identity(*wanted.names[2:]).cast(wanted).alias("identity")
     others = F.struct(*(column(name) for name in documents.columns if name != "text")).cast("string")
     rows = documents.select(key, F.struct("*").alias("row"), others.alias("others"))
-    return first_per_key(rows, ["identity"], ["others", F.isnull("row.text")]).drop("others").join(picks, "identity")
+    one_each = first_per_key(rows, ["identity"], ["others", F.isnull("row.text")]).drop("others")
+    return lookup(picks, one_each, ["identity"]) if may_repeat else one_each.join(picks, "identity")

@@ -42,7 +42,7 @@ class Mix:
     def rows(self) -> DataFrame:
         """The documents with their own columns, in the order of the mix and as often as it takes them."""
         draws = self.schedule.where("is_taken").select("identity", "position")
-        return fetch_rows(self.documents, draws).orderBy("position").select("row.*")
+        return fetch_rows(self.documents, draws, may_repeat=True).orderBy("position").select("row.*")
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
