@@ -85,8 +85,9 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines whose template recurs across documents, and which lines those were."""
-    return drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without the lines whose template an earlier document holds, and which lines those were."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_recurring_lines(documents, min_documents=2, keep_first=True)
 
 
 EXACT_COPIES_SQL = r"""

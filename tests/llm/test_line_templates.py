@@ -36,7 +36,10 @@ def plain_dropped_lines(texts):
     users = defaultdict(set)
     for tokens, documents in holders.items():
         users[template(tokens)] |= documents
-    return [[at for at, tokens in enumerate(shapes) if len(users[template(tokens)]) >= 3] for shapes in parsed]
+    return [
+        [at for at, tokens in enumerate(shapes) if tokens and min(users[template(tokens)]) < number]
+        for number, shapes in enumerate(parsed)
+    ]
 
 
 def cleaned(spark, texts, **options):
@@ -62,6 +65,13 @@ def test_the_first_of_some_copies_can_be_kept(spark):
     assert cleaned(spark, [prose(1, 60)] * 3, keep_first=True) == [prose(1, 60), "", ""]
 
 
+def test_a_line_of_only_two_documents_stays_in_the_first(spark, tmp_path):
+    texts = [f"{prose(at, 20)}\n{prose('shared', 60)}" for at in range(2)]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.without_boilerplate(spark, str(tmp_path))
+    assert tuples(result, "doc_id", "text", "dropped_lines") == [(0, texts[0], []), (1, prose(1, 20), [1])]
+
+
 def test_odd_rows_keep_their_columns(odd_documents, no_documents):
     result = drop_recurring_lines(odd_documents, min_documents=2)
     assert result.columns == [*odd_documents.columns, "dropped_lines"]
