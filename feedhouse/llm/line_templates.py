@@ -1,9 +1,9 @@
 """Dropping boilerplate lines by their templates, found with a fixed-depth parse tree as in log mining.
 
-The tree sorts a line by its number of tokens and then by its leading tokens. Within a leaf, the tokens that
-most documents share at a position are constant and the others are variable fields, so "Posted on Monday by
-Ann in the news section" and "Posted on Friday by Bob in the news section" have one template. Unlike a streaming
-log parser's, the result does not depend on the order of the lines.
+The tree sorts a line by its number of tokens and then by its leading tokens. Within a leaf, lines are alike if they
+agree at enough positions with each other or with the leaf's consensus. The other positions are variable fields, so
+"Posted on Monday by Ann in the news section" and "Posted on Friday by Bob in the news section" have one template.
+Unlike a streaming log parser's, the result does not depend on the order of the lines.
 
 All steps are DataFrame aggregates and equi-joins. A line that many documents hold is counted before it is
 shuffled, and only one example of it is taken apart. Texts are joined twice: for examples, and to drop lines.
@@ -11,13 +11,17 @@ shuffled, and only one example of it is taken apart. Texts are joined twice: for
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.columns import let
+from feedhouse.llm.components import connected_components
 from feedhouse.llm.documents import SPACE, WORD, identity
 from feedhouse.operators.joins import lookup
-from feedhouse.session import stage
+from feedhouse.session import stage, stage_and_measure
 
 WILDCARD = "<*>"
 # A token with a digit, or an address, is a variable field wherever it stands.
@@ -44,31 +48,105 @@ def _parse(texts: DataFrame, depth: int) -> DataFrame:
     spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     leaf = F.xxhash64(spaces, F.substring_index("line", " ", depth))
     return lines.withColumn("line", _masked(F.col("line"))).select(
-        "identity", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("shape")
+        "identity", "line_no", leaf.alias("leaf"), (spaces + 1).alias("length"), F.xxhash64("line").alias("shape")
     )
 
 
 def _fields(texts: DataFrame, shapes: DataFrame) -> DataFrame:
     """One row per shape and token, read from the shape's example line. ``field`` is the token at its place."""
     wanted = shapes.groupBy("example.identity").agg(
-        F.collect_list(F.struct("example.line_no", "leaf", "shape", "documents")).alias("wanted")
+        F.collect_list(F.struct("example.line_no", "leaf", "shape")).alias("wanted")
     )
     read = let(_lines(), lambda lines: F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]])))
     examples = stage(texts.join(wanted, "identity").select(F.inline(read)).distinct())
-    parsed = examples.withColumn("tokens", F.split(_masked(F.col("line")), " "))
-    tokens = parsed.withColumn("length", F.size("tokens")).select("*", F.posexplode("tokens"))
-    return tokens.select("shape", "length", "documents", F.xxhash64("leaf", "pos", "col").alias("field"))
-
-
-def _generalise(fields: DataFrame, similarity: float, min_constants: int) -> DataFrame:
-    """The ``template`` of each shape that shares enough fields with others: its best-supported ones, with ties."""
-    support = fields.groupBy("field").agg(F.sum("documents").alias("support"), F.count("*").alias("shapes"))
-    shared = lookup(fields, stage(support.where("shapes > 1")), ["field"]).groupBy("shape", "length")
-    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("ranked"))
-    needed = F.greatest(F.ceil(F.col("length") * similarity), F.lit(min_constants)).cast("int")
-    similar = ranked.withColumn("least", F.get("ranked", needed - 1)["support"]).where("least IS NOT NULL")
-    constants = F.filter("ranked", lambda field: field["support"] >= F.col("least"))["field"]
-    return similar.select("shape", F.xxhash64(constants).alias("template"))
+    tokens = examples.select("leaf", "shape", F.posexplode(F.split(_masked(F.col("line")), " ")))
+    return tokens.select("shape", "pos", F.xxhash64("leaf", "pos", "col").alias("field"))
+
+
+def _rarest_first(fields: DataFrame, is_shared: Column) -> DataFrame:
+    """One row per shape, with those of its ``fields`` whose holders meet ``is_shared``, sorted by their number."""
+    support = fields.groupBy("field").agg(F.count("*").alias("support"), is_shared.alias("is_shared"))
+    shared = lookup(fields, stage(support.where("is_shared").drop("is_shared")), ["field"])
+    ranked = F.sort_array(F.collect_list(F.struct("support", "field", "pos")))
+    return shared.groupBy(*fields.drop("field", "pos").columns).agg(ranked.alias("fields"))
+
+
+def _each_field(shapes: DataFrame) -> DataFrame:
+    return shapes.select("*", F.inline("fields")).drop("fields", "support")
+
+
+def _probes(shapes: DataFrame) -> DataFrame:
+    """So many of each shape's rarest fields that two shapes with ``needed`` fields in common share one of these."""
+    rarest = F.slice("fields.field", 1, F.size("fields") - F.col("needed") + 1)
+    return shapes.withColumn("field", F.explode(rarest)).drop("fields", "needed")
+
+
+def _alike(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The pairs of a ``shape`` and an ``other`` that have as many fields in common as both need."""
+    ones = shapes.select("shape", "needed", F.col("fields.field").alias("fields"))
+    pairs = stage(pairs.select("shape", "other").where("shape != other").distinct())
+    both = lookup(lookup(pairs, ones, ["shape"]), ones.toDF("other", "other_needed", "other_fields"), ["other"])
+    in_common = F.size(F.array_intersect("fields", "other_fields"))
+    return both.where(in_common >= F.greatest("needed", "other_needed")).select("shape", "other")
+
+
+def _consensus(fields: DataFrame) -> DataFrame:
+    """The field that most shapes share at each position of a leaf. A position with a tie has none."""
+    votes = fields.groupBy("leaf", "pos", "field").agg(F.count("*").alias("votes")).where("votes > 1")
+    untied = votes.groupBy("leaf", "pos", "votes").agg(F.when(F.count("*") == 1, F.min("field")).alias("field"))
+    return untied.groupBy("leaf", "pos").agg(F.max_by("field", "votes").alias("field")).select("field").dropna()
+
+
+def _links_by_consensus(shapes: DataFrame) -> Iterator[DataFrame]:
+    """Link the shapes that match their leaf's consensus, then those that match that of the rest, until none does."""
+    while True:
+        fields = _each_field(shapes)
+        marked = lookup(fields, stage(_consensus(fields)).withColumn("agrees", F.lit(True)), ["field"], "left")
+        scored = stage(marked.groupBy("leaf", "shape").agg((F.count("agrees") >= F.min("needed")).alias("matches")))
+        leaves, progress = stage_and_measure(
+            scored.groupBy("leaf").agg(
+                F.min(F.when(F.col("matches"), F.col("shape"))).alias("other"),
+                # The consensus of two shapes is what they have in common, so comparing pairs finds those.
+                (F.bool_or("matches") & (F.count_if(~F.col("matches")) > 2)).alias("is_open"),
+            ),
+            open=F.count_if("is_open"),
+        )
+        scored = lookup(scored, leaves, ["leaf"])
+        yield scored.where("matches").select("shape", "other")
+        if not progress["open"]:
+            return
+        shapes = stage(shapes.join(scored.where("is_open AND NOT matches"), "shape", "left_semi"))
+
+
+def _links_to_leaders(shapes: DataFrame) -> DataFrame:
+    """Compare each shape with just one holder of each of its probes, which joins a large group without pairing it."""
+    probes = _probes(shapes)
+    leaders = stage(probes.groupBy("field").agg(F.min("shape").alias("other")))
+    return _alike(lookup(probes, leaders, ["field"]), shapes)
+
+
+def _links_between(groups: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Every pair of alike shapes that are not in one group yet. No pairs are formed within a group."""
+    grouped = shapes.join(groups, "shape", "left").withColumn("root", F.coalesce("root", "shape"))
+    contested = _rarest_first(_each_field(grouped.drop("leaf")), F.min("root") != F.max("root"))
+    rest = stage(contested.where("size(fields) >= needed"))
+    probes = _probes(rest).select("field", "root", "shape")
+    others = probes.toDF("field", "other_root", "other")
+    facing = probes.join(others.drop("other").distinct(), "field").where("root < other_root")
+    return _alike(facing.join(others, ["field", "other_root"]), rest)
+
+
+def _generalise(fields: DataFrame, shapes: DataFrame, similarity: float, min_constants: int) -> DataFrame:
+    """The ``template`` of each shape that is like another: the least shape that a chain of alike ones leads to."""
+    needed = F.greatest(F.ceil(F.col("length") * similarity), F.lit(min_constants))
+    ranked = _rarest_first(fields, F.count("*") > 1).join(shapes, "shape").withColumn("needed", needed.cast("int"))
+    ranked = stage(ranked.select("leaf", "shape", "needed", "fields"))
+    similar = stage(ranked.where("size(fields) >= needed"))
+    # Shapes that cannot match still have a vote in their leaf's consensus.
+    voters = stage(lookup(ranked, stage(similar.select("leaf").distinct()), ["leaf"], "left_semi"))
+    links = reduce(DataFrame.union, _links_by_consensus(voters), _links_to_leaders(similar))
+    groups = connected_components(links).toDF("shape", "root")
+    return connected_components(groups.union(_links_between(groups, similar))).toDF("shape", "template")
 
 
 def drop_recurring_lines(
@@ -81,10 +159,12 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove every line whose template occurs in at least ``min_documents`` documents.
 
-    Lines share a template if they agree in their number of tokens, their first ``depth`` tokens and their
-    constant tokens, of which there must be ``min_constants`` and the share ``similarity``. Shorter lines have to
-    match wholly, but for spacing, numbers and addresses. Copies of a document lose all their lines, so either
-    deduplicate documents first or set ``keep_first``, which leaves each template in the document with the least id.
+    Lines with the same number of tokens and the same first ``depth`` tokens share a template if they agree, with
+    each other or with their consensus, at ``min_constants`` positions and the share ``similarity``, or if a chain of
+    such lines links them. Shorter lines have to match wholly, but for spacing, numbers and addresses.
+
+    Copies of a document lose all their lines, so either deduplicate documents first or set ``keep_first``, which
+    leaves each template in the document with the least id.
 
     Returns every row with its ``text`` shortened, ``n_lines`` as it came and ``dropped_lines``, counted from 0;
     other columns stay unless they have these names. Blank lines are kept, and a null text stays null with no
@@ -95,19 +175,19 @@ def drop_recurring_lines(
     texts = documents.select(identity(), F.struct("*").alias("row"))
     lines = stage(_parse(texts.select("identity", "row.text"), depth))
     shapes = stage(
-        lines.groupBy("leaf", "shape", "identity")
+        lines.groupBy("leaf", "length", "shape", "identity")
         .agg(F.min("line_no").alias("line_no"))
-        .groupBy("leaf", "shape")
+        .groupBy("leaf", "length", "shape")
         .agg(F.count("*").alias("documents"), F.min(F.struct("identity", "line_no")).alias("example"))
     )
     leaves = shapes.groupBy("leaf").agg(F.count("*").alias("shapes"), F.sum("documents").alias("in_leaf"))
     # No template is in more documents than its leaf, and a leaf of one shape has nothing to generalise.
     busy = stage(lookup(shapes, stage(leaves.where(F.col("in_leaf") >= min_documents)), ["leaf"]))
     fields = _fields(texts.select("identity", "row.text"), busy.where("shapes > 1"))
-    templates = busy.join(_generalise(fields, similarity, min_constants), "shape", "left").select(
+    templates = busy.join(_generalise(fields, busy, similarity, min_constants), "shape", "left").select(
         "shape", F.coalesce("template", "shape").alias("template")
     )
-    matched = stage(lookup(lines.drop("leaf"), stage(templates), ["shape"]).drop("shape"))
+    matched = stage(lookup(lines.drop("leaf", "length"), stage(templates), ["shape"]).drop("shape"))
     uses = matched.groupBy("template").agg(
         F.count_distinct("identity").alias("documents"), F.min("identity").alias("first")
     )

@@ -1,8 +1,10 @@
 """Dropping recurring line templates. The names and addresses in these lines are made up."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from feedhouse.llm import queries
 from feedhouse.llm.line_templates import drop_recurring_lines
@@ -10,38 +12,55 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import input_rows, plan_of, tuples
 
 
+def agreement(one, other):
+    return sum(mine == theirs for mine, theirs in zip(one, other))
+
+
+def consensus_groups(rest, needed):
+    def winner(tokens):
+        (token, votes), *others = Counter(tokens).most_common(2)
+        return token if votes > (others[0][1] if others else 1) else None
+
+    while True:
+        consensus = list(map(winner, zip(*rest)))
+        if not (matched := {tokens for tokens in rest if agreement(tokens, consensus) >= needed[tokens]}):
+            return
+        yield matched
+        rest = rest - matched
+
+
 def plain_dropped_lines(texts):
     def shape(line):
         return tuple("<*>" if re.search(r"\d|@|://", word, re.A) else word for word in re.findall(r"\S+", line, re.A))
 
-    def fields(tokens):
-        return [(len(tokens), tokens[:2], place, token) for place, token in enumerate(tokens)]
-
     parsed = [[shape(line) for line in (text or "").split("\n")] for text in texts]
-    holders, support, variants = defaultdict(set), Counter(), Counter()
+    first, leaves = {}, defaultdict(set)
     for number, shapes in enumerate(parsed):
         for tokens in filter(None, shapes):
-            holders[tokens].add(number)
-    for tokens, documents in holders.items():
-        support.update(dict.fromkeys(fields(tokens), len(documents)))
-        variants.update(fields(tokens))
-
-    def template(tokens):
-        shared = sorted((field for field in fields(tokens) if variants[field] > 1), key=support.get, reverse=True)
-        needed = max(math.ceil(len(tokens) * 0.6), 5)
-        if len(shared) < needed:
-            return tokens
-        return frozenset(field for field in shared if support[field] >= support[shared[needed - 1]])
-
-    users = defaultdict(set)
-    for tokens, documents in holders.items():
-        users[template(tokens)] |= documents
+            first.setdefault(tokens, number)
+            leaves[len(tokens), tokens[:2]].add(tokens)
+
+    template = {tokens: {tokens} for tokens in first}
+    for (length, _), leaf in leaves.items():
+        needed = dict.fromkeys(leaf, max(math.ceil(length * 0.6), 5))
+        pairs = [pair for pair in combinations(leaf, 2) if agreement(*pair) >= max(map(needed.get, pair))]
+        for alike in [*pairs, *consensus_groups(leaf, needed)]:
+            merged = set().union(*map(template.get, alike))
+            template.update(dict.fromkeys(merged, merged))
     return [
-        [at for at, tokens in enumerate(shapes) if tokens and min(users[template(tokens)]) < number]
+        [at for at, tokens in enumerate(shapes) if tokens and min(map(first.get, template[tokens])) < number]
         for number, shapes in enumerate(parsed)
     ]
 
 
+def variants(seed, count, words, changes):
+    """Made-up copies of one line, each with some of its words after the second replaced."""
+    chance, line = random.Random(seed), prose(seed, words).split()
+    for _ in range(count):
+        places = chance.sample(range(2, words), changes)
+        yield " ".join(prose(chance.random(), 1) if at in places else word for at, word in enumerate(line))
+
+
 def cleaned(spark, texts, **options):
     return [row[1] for row in tuples(drop_recurring_lines(corpus(spark, enumerate(texts)), **options))]
 
@@ -72,6 +91,25 @@ def test_a_line_of_only_two_documents_stays_in_the_first(spark, tmp_path):
     assert tuples(result, "doc_id", "text", "dropped_lines") == [(0, texts[0], []), (1, prose(1, 20), [1])]
 
 
+def test_all_variants_of_a_line_are_dropped_however_many_they_are(spark):
+    texts = [line for count in (10, 50, 1000) for line in variants(count, count, words=60, changes=3)]
+    assert cleaned(spark, texts) == [""] * len(texts)
+
+
+def test_variants_that_are_only_like_their_consensus_are_dropped_group_after_group(spark):
+    lines = [*variants("barely", 150, words=30, changes=11), *variants("fewer", 40, words=30, changes=11)]
+    texts = [f"one leaf {line.split(' ', 2)[2]}" for line in [*lines, prose("unlike", 30)]]
+    assert cleaned(spark, texts) == [""] * len(lines) + texts[-1:]
+
+
+def test_barely_alike_lines_are_grouped_as_by_comparing_all_pairs(spark):
+    texts = list(variants("barely", 300, words=15, changes=7))
+    texts += [" ".join([*text.split()[:9], prose(at, 6)]) for at, text in enumerate(texts[:60])]
+    expected = ["" if dropped else text for text, dropped in zip(texts, plain_dropped_lines(texts))]
+    assert 10 < expected.count("") < 140
+    assert cleaned(spark, texts, min_documents=2, keep_first=True) == expected
+
+
 def test_odd_rows_keep_their_columns(odd_documents, no_documents):
     result = drop_recurring_lines(odd_documents, min_documents=2)
     assert result.columns == [*odd_documents.columns, "dropped_lines"]
