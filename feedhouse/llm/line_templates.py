@@ -26,6 +26,8 @@ from feedhouse.session import stage, stage_and_measure
 WILDCARD = "<*>"
 # A token with a digit, or an address, is a variable field wherever it stands.
 VARIABLE_TOKEN = r"[0-9@]|://"
+# A token is established at its position if so many different lines, and this share of its leaf's, have it there.
+ESTABLISHED_LINES, ESTABLISHED_SHARE = 10, 0.2
 
 _MAY_NEED_MASKING = r"[0-9@/\x09-\x0D]"
 
@@ -136,9 +138,17 @@ def _links_between(groups: DataFrame, shapes: DataFrame) -> DataFrame:
     return _alike(facing.join(others, ["field", "other_root"]), rest)
 
 
+def _needed(similarity: float, min_constants: int) -> Column:
+    """At how many positions a shape must agree. Short lines agree by chance, unless their tokens are established."""
+    by_share = F.ceil(F.col("length") * similarity)
+    least = F.greatest(F.col("shapes") * ESTABLISHED_SHARE, F.lit(ESTABLISHED_LINES))
+    established = F.size(F.filter("fields", lambda field: field["support"] >= least))
+    return F.when(established >= by_share, by_share).otherwise(F.greatest(by_share, F.lit(min_constants)))
+
+
 def _generalise(fields: DataFrame, shapes: DataFrame, similarity: float, min_constants: int) -> DataFrame:
     """The ``template`` of each shape that is like another: the least shape that a chain of alike ones leads to."""
-    needed = F.greatest(F.ceil(F.col("length") * similarity), F.lit(min_constants))
+    needed = _needed(similarity, min_constants)
     ranked = _rarest_first(fields, F.count("*") > 1).join(shapes, "shape").withColumn("needed", needed.cast("int"))
     ranked = stage(ranked.select("leaf", "shape", "needed", "fields"))
     similar = stage(ranked.where("size(fields) >= needed"))
@@ -161,7 +171,8 @@ def drop_recurring_lines(
 
     Lines with the same number of tokens and the same first ``depth`` tokens share a template if they agree, with
     each other or with their consensus, at ``min_constants`` positions and the share ``similarity``, or if a chain of
-    such lines links them. Shorter lines have to match wholly, but for spacing, numbers and addresses.
+    such lines links them. The share alone is enough where many different lines have those tokens, as with "Posted by
+    Ann on Monday". Other short lines have to match wholly, but for spacing, numbers and addresses.
 
     Copies of a document lose all their lines, so either deduplicate documents first or set ``keep_first``, which
     leaves each template in the document with the least id.

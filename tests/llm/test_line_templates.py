@@ -42,7 +42,9 @@ def plain_dropped_lines(texts):
 
     template = {tokens: {tokens} for tokens in first}
     for (length, _), leaf in leaves.items():
-        needed = dict.fromkeys(leaf, max(math.ceil(length * 0.6), 5))
+        support, share = Counter(field for tokens in leaf for field in enumerate(tokens)), math.ceil(length * 0.6)
+        usual = {field for field, lines in support.items() if lines >= max(10, len(leaf) * 0.2)}
+        needed = {tokens: share if len(usual & {*enumerate(tokens)}) >= share else max(share, 5) for tokens in leaf}
         pairs = [pair for pair in combinations(leaf, 2) if agreement(*pair) >= max(map(needed.get, pair))]
         for alike in [*pairs, *consensus_groups(leaf, needed)]:
             merged = set().union(*map(template.get, alike))
@@ -110,6 +112,12 @@ def test_barely_alike_lines_are_grouped_as_by_comparing_all_pairs(spark):
     assert cleaned(spark, texts, min_documents=2, keep_first=True) == expected
 
 
+def test_a_short_template_with_many_values_is_dropped_but_a_chance_likeness_is_not(spark):
+    bylines = [f"Posted by {prose(at, 1)} on {prose(-1 - at, 1)}" for at in range(1000)]
+    others = ["Posted by mistake last night", "we went home to eat", "we went out to play", "we went there to see"]
+    assert cleaned(spark, bylines + others) == [""] * len(bylines) + others
+
+
 def test_odd_rows_keep_their_columns(odd_documents, no_documents):
     result = drop_recurring_lines(odd_documents, min_documents=2)
     assert result.columns == [*odd_documents.columns, "dropped_lines"]
