@@ -2,7 +2,8 @@
 
 A stretch of k characters is an anchor if the smallest of its substrings of s characters, by hash, is its first
 or its last. That depends on the stretch alone, so a passage has the same anchors in every text that holds it,
-and no two neighbouring anchors are more than k - s apart. Nothing here shuffles.
+and no two neighbouring anchors are more than k - s apart. Short texts hold too few such anchors to be compared by
+them, so they also get fine ones: every stretch of three characters. Nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ CHARS_AT_ONCE = 1 << 16
 _ANCHOR_BYTES, _HASH_BITS, _GAP_BITS = 6, 40, 8
 # Closes a text that is its own anchor. It is no code point.
 _END_MARK = 0x110000
+# Stands before a fingerprint's fine anchors. It is no character of base64.
+_FINE_MARK = "."
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,13 +65,18 @@ class Syncmers:
         """All anchors of a whole text with their positions, as a string. Equal texts have equal fingerprints.
 
         A null or empty text has the empty one. A text too short to have an anchor is its own single anchor.
+        One so short that half of it need not hold an anchor also carries its fine anchors, for :func:`likeness`.
         """
 
         def fingerprint_batch(texts: pa.Array) -> pa.Array:
-            return pa.array([value and _encode(*self._anchors(value)) for value in texts.to_pylist()], pa.string())
+            return pa.array([value and self._fingerprint(value) for value in texts.to_pylist()], pa.string())
 
         return in_batches(fingerprint_batch, "string", or_empty(text))
 
+    def _fingerprint(self, text: str) -> str:
+        is_short = len(text) < 2 * (2 * self.k - self.s)
+        return _FINE_MARK.join(_encode(*method._anchors(text)) for method in ([self, _FINE] if is_short else [self]))
+
     def _anchors(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
         positions, hashes = [], []
@@ -90,6 +98,9 @@ class Syncmers:
         return np.flatnonzero((order[: len(smallest)] == smallest) | (order[-len(smallest) :] == smallest))
 
 
+_FINE = Syncmers(k=3, s=2)
+
+
 def _hash_rows(characters: np.ndarray) -> np.ndarray:
     powers = np.cumprod(np.full(characters.shape[1], GOLDEN))
     return scramble(characters @ powers) >> 64 - _HASH_BITS
@@ -99,7 +110,7 @@ def anchors(fingerprint: Column | str) -> Column:
     """A fingerprint as an array of ``position``, in code points from 0, and ``hash``, to explode and join on."""
 
     def decode_batch(fingerprints: pa.Array) -> pa.Array:
-        decoded = [np.stack(_decode(value)) for value in ["", *fingerprints.to_pylist()]]
+        decoded = [np.stack(_decode(value.partition(_FINE_MARK)[0])) for value in ["", *fingerprints.to_pylist()]]
         entries = pa.StructArray.from_arrays(list(np.hstack(decoded)), ["position", "hash"])
         return as_lists(offsets_of([part.shape[1] for part in decoded[1:]]), entries)
 
@@ -118,7 +129,8 @@ def _occurrences(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
 def _likeness(one: str, other: str) -> float:
     if one == other:
         return 1.0
-    (my_positions, mine), (their_positions, theirs) = _occurrences(one), _occurrences(other)
+    *_, finest_of_both = zip(one.split(_FINE_MARK), other.split(_FINE_MARK))
+    (my_positions, mine), (their_positions, theirs) = map(_occurrences, finest_of_both)
     _, here, there = np.intersect1d(mine, theirs, assume_unique=True, return_indices=True)
     shifts, votes = np.unique(their_positions[there] - my_positions[here], return_counts=True)
     return 2 * int(votes[(votes > 1) | (shifts == 0)].sum()) / (len(mine) + len(theirs))
@@ -128,7 +140,7 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """The share, from 0 to 1, of two fingerprints' anchors that match by position.
 
     A shared anchor matches if it has not moved, or has moved as far as another, as those of a passage do. Equal
-    fingerprints give 1, even empty ones, and null counts as empty.
+    fingerprints give 1, even empty ones, and null counts as empty. Two short texts are compared by fine anchors.
     """
 
     def compare_batch(ones: pa.Array, others: pa.Array) -> pa.Array:

@@ -58,6 +58,14 @@ def test_shared_anchors_that_do_not_line_up_are_no_match(spark):
     assert likenesses(spark, [(text, scattered)]) == [0]
 
 
+def test_an_edited_text_is_like_its_original_at_every_length(spark):
+    texts = [prose(length, 40)[:length] for length in range(4, 140)]
+    pairs = [(text, text[: len(text) - len(text) // 4].ljust(len(text), "#")) for text in texts]
+    found = likenesses(spark, pairs)
+    assert min(found) > 0 and all(0.5 <= value < 0.85 for value in found[:80])
+    assert set(likenesses(spark, [(text, text.upper()) for text in texts])) == {0}
+
+
 def test_null_empty_and_short_texts(spark, odd_documents, no_documents):
     pairs = [(None, ""), ("", "short"), ("short", "short"), ("short", "shirt"), ("a", "a\x00")]
     assert likenesses(spark, pairs) == [1, 0, 1, 0, 0]
